@@ -1,0 +1,17 @@
+"""Side-by-side execution of independent writes, so that small ones don't leave a cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run the actions in the caller's job group, wait for all, and raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for future in running:
+        future.result()

@@ -1,0 +1,44 @@
+"""Spark sessions with the settings that the jobs are tuned for.
+
+Results don't depend on these settings, so any other session works as well.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even when the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def cluster_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that takes its master and sizing from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A single-machine session for samples and tests."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.host": "127.0.0.1",
+        "spark.driver.bindAddress": "127.0.0.1",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+        # Observations compress to a few bytes a row, so even small files are worth splitting.
+        "spark.sql.files.openCostInBytes": str(512 * 1024),
+    }
+    return cluster_session("thermoload", {**local, **(settings or {})})

@@ -1,0 +1,69 @@
+"""Small file operations through Hadoop, so that they work on any storage that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(conf), location
+
+
+def _without_checksums(filesystem):
+    """Local disks keep checksums in a second file, which a stop could leave out of step."""
+    return filesystem.getRawFileSystem() if filesystem.getScheme() == "file" else filesystem
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, as a catalog needs it."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when this application ends."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a small JSON note, replacing an earlier one."""
+    filesystem, location = _resolve(spark, path)
+    stream = _without_checksums(filesystem).create(location, True)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """A note of :func:`write_note`; empty if it is missing or its writer stopped halfway."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return {}
+    stream = _without_checksums(filesystem).open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return {}
+    finally:
+        stream.close()

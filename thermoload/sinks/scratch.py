@@ -1,0 +1,51 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+What is written there outlives any executor, unlike cached or locally checkpointed blocks.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from thermoload.sinks import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session gets a default."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="thermoload-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder inside :func:`shared_folder` that lasts as long as the application."""
+    path = f"{shared_folder(spark).rstrip('/')}/{purpose}_{uuid.uuid4().hex}"
+    files.make_transient_folder(spark, path)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts their lineage, and read them back."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and in the same pass the number of rows or the sum of ``weight``."""
+    total = F.count("*") if weight is None else F.sum(weight)
+    observation = Observation()
+    stored = materialize(rows.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
