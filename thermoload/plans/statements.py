@@ -1,36 +1,42 @@
 """Access to the DuckDB statements that stand beside the queries.
 
 A statement reads the landed tables under their own names. It can build on other statements, which
-it lists in a first line such as ``-- uses: silver_weather, markets``.
+it lists in a first line such as ``-- uses: silver_weather, markets``. To apply another statement to
+different input, it redefines that input and writes ``$name`` for the other's text.
+
+The statements favor the obvious formulation over a scalable one. They round exactly by casting to
+a decimal with nine places first.
 """
 
 from __future__ import annotations
 
 from functools import cache
 from pathlib import Path
+from string import Template
 
 USES = "-- uses:"
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+def _texts() -> dict[str, str]:
+    paths = Path(__file__).parent.glob("*/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
-def _gather(name: str, texts: dict[str, str]) -> None:
-    if name in texts:
+def _gather(name: str, parts: dict[str, str]) -> None:
+    if name in parts:
         return
-    text = _files()[name].read_text(encoding="utf-8")
-    first_line = text.partition("\n")[0]
+    first_line = _texts()[name].partition("\n")[0]
     if first_line.startswith(USES):
         for used in first_line.removeprefix(USES).split(","):
-            _gather(used.strip(), texts)
-    texts[name] = text
+            _gather(used.strip(), parts)
+    parts[name] = Template(_texts()[name]).safe_substitute(_texts())
 
 
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, with all that it uses as common table expressions."""
-    texts: dict[str, str] = {}
-    _gather(name, texts)
-    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    parts: dict[str, str] = {}
+    _gather(name, parts)
+    result = parts.pop(name)
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{result})" if parts else result
