@@ -33,9 +33,19 @@ def day_block() -> Column:
     return F.expr("shiftright(day, 6) AS block")
 
 
+def day_bit() -> Column:
+    """The mask of just the column ``day``."""
+    return F.expr("shiftleft(1L, day & 63)")
+
+
+def first_day_only(mask: str) -> Column:
+    """A mask without all days but its first. Negating overflows only if that is the last of 64."""
+    return F.expr(f"coalesce({mask} & try_subtract(0L, {mask}), {mask})")
+
+
 def pack_days(rows: DataFrame, *keys: str) -> DataFrame:
     """The distinct values of ``day`` per key, as ``block`` and ``mask``."""
-    return rows.groupBy(*keys, day_block()).agg(F.expr("bit_or(shiftleft(1L, day & 63)) AS mask"))
+    return rows.groupBy(*keys, day_block()).agg(F.bit_or(day_bit()).alias("mask"))
 
 
 def unpack_days(blocks: DataFrame) -> DataFrame:

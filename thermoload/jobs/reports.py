@@ -27,10 +27,15 @@ STANDARD_REPORTS = {
 }
 
 
+def read_analytical_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table of weather beside demand, without its audit column."""
+    remedy = "The analytical table must be built first, by the refresh-weather-energy job."
+    return read_required(spark, path, schemas.WEATHER_ENERGY, remedy)
+
+
 def publish_reports(spark: SparkSession, table_path: str, target: str) -> None:
     """Replace each of the ``STANDARD_REPORTS`` at ``target/<name>``."""
-    remedy = "The analytical table must be built first, by the refresh-weather-energy job."
-    joined = read_required(spark, table_path, schemas.WEATHER_ENERGY, remedy)
+    joined = read_analytical_table(spark, table_path)
 
     def publish(name: str) -> None:
         StoredTable(spark, f"{target}/{name}").replace(STANDARD_REPORTS[name](joined))

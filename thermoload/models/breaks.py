@@ -49,20 +49,24 @@ def _comparisons(months: DataFrame, positions: DataFrame, search: BreakSearch) -
 def _departures(series: DataFrame, comparisons: DataFrame, search: BreakSearch) -> DataFrame:
     """Per station and month, the median of how unusual its difference from each neighbor is."""
     temperatures = series.selectExpr(
-        "station AS neighbor", "month_date", "avg_temp_c + adjustment_c AS temp_c"
+        "station AS neighbor", "month_date", "avg_temp_c + adjustment_c AS temp_c", "is_break"
     )
-    own = F.max(F.expr("IF(neighbor = station, temp_c, NULL)"))
     same_month = Window.partitionBy("station", "month_date")
+    own = {
+        name: F.expr(f"max(IF(neighbor = station, {name}, NULL))").over(same_month)
+        for name in ("temp_c", "is_break")
+    }
     same_season = Window.partitionBy("station", "neighbor", F.month("month_date"))
     # Everything from here on is keyed by station, so this is the pass's only large shuffle.
     compared = comparisons.join(temperatures, "neighbor").repartition("station")
     return (
-        compared.withColumn("difference", own.over(same_month) - F.col("temp_c"))
+        compared.withColumn("difference", own["temp_c"] - F.col("temp_c"))
+        .withColumn("is_break", own["is_break"])
         .where("neighbor != station AND difference IS NOT NULL")
         .withColumn("usual", F.avg("difference").over(same_season))
         .withColumn("years", F.count("*").over(same_season))
         .where("years > 1")
-        .groupBy("station", "month_date")
+        .groupBy("station", "month_date", "is_break")
         .agg(F.expr("median(difference - usual) AS departure"), F.count("*").alias("neighbors"))
         .where(F.col("neighbors") >= search.min_neighbors)
     )
@@ -72,11 +76,14 @@ def _strongest_steps(departures: DataFrame, search: BreakSearch) -> DataFrame:
     """Each station's most significant step, if any: its first month and its size.
 
     Running sums give the least-squares step at every month at once. ``leverage`` is the sum of
-    squares of a step after the means of the calendar months are taken out of it.
+    squares of a step after the means of the calendar months are taken out of it. A known break may
+    be chosen again, which refines its size, but no month close to it.
     """
     station = Window.partitionBy("station")
     season = Window.partitionBy("station", F.month("month_date"))
     earlier = station.orderBy("month_date").rowsBetween(Window.unboundedPreceding, -1)
+    margin = search.min_segment_months - 1
+    nearby = station.orderBy("month_date").rowsBetween(-margin, margin)
     centred = departures.withColumns(
         {
             "departure": F.col("departure") - F.avg("departure").over(season),
@@ -89,13 +96,15 @@ def _strongest_steps(departures: DataFrame, search: BreakSearch) -> DataFrame:
             "months": F.count("*").over(station),
             "freedom": F.sum(F.expr("1 - 1 / years")).over(station) - 1,
             "squares": F.sum(F.expr("departure * departure")).over(station),
+            "near_break": F.max("is_break").over(nearby),
             "months_before": F.count("*").over(earlier),
             "sum_before": F.sum("departure").over(earlier),
             "leverage": F.sum(F.expr("(years - 2 * turn + 1) / years")).over(earlier),
         }
     )
     significant = (
-        splits.where(f"least(months_before, months - months_before) >= {search.min_segment_months}")
+        splits.where(f"least(months_before, months - months_before) > {margin}")
+        .where("is_break OR NOT near_break")
         .withColumn("shift_c", F.expr("try_divide(-sum_before, leverage)"))
         .withColumn("explained", F.expr("shift_c * shift_c * leverage"))
         .where(f"leverage >= 1 AND abs(shift_c) >= {search.min_shift_c}")

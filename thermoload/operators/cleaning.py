@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoload.functions.evaluation import once
 from thermoload.functions.markets import market_codes
 from thermoload.functions.parsing import parse_number, parse_period
 from thermoload.functions.temperature import mean_twentieths
@@ -71,9 +72,8 @@ def temperature_readings(silver: DataFrame) -> DataFrame:
 
 def type_demand(landed: DataFrame, *carried: str) -> DataFrame:
     """The bronze demand rows: every landed text row, typed and renamed. Bad text becomes null."""
-    parsed = F.struct(parse_period("period").alias("date"), parse_number("value").alias("demand_mwh"))
-    # Behind a generator the text is parsed once; a projection would be copied into later filters.
-    return landed.select("*", F.inline(F.array(parsed))).selectExpr(
+    dated = landed.withColumn("date", once(parse_period("period")))
+    return dated.withColumn("demand_mwh", once(parse_number("value"))).selectExpr(
         "date",
         "respondent AS region_code",
         "respondent_name AS region_name",

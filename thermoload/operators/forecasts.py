@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.functions.dates import utc_date
+from thermoload.functions.evaluation import once
 from thermoload.functions.markets import MARKETS, UNMAPPED, Market, energy_region
 from thermoload.functions.rounding import from_tenths
 from thermoload.functions.temperature import (
@@ -43,12 +44,13 @@ def market_outlook(
         "cooling_degree_days": cooling_twentieths(mean, base_c),
     }
     return (
-        current.groupBy(energy_region(markets).alias("energy_region"), "target_date")
+        current.withColumn("energy_region", once(energy_region(markets)))
+        .where(F.col("energy_region") != UNMAPPED)
+        .groupBy("energy_region", "target_date")
         .agg(
             F.count("*").alias("station_count"),
             *(from_tenths(F.avg(measure) / 2).alias(name) for name, measure in measures.items()),
         )
-        .where(F.col("energy_region") != UNMAPPED)
     )
 
 

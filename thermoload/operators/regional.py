@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.functions.dates import pack_days, unpack_days
+from thermoload.functions.evaluation import once
 from thermoload.functions.markets import MARKETS, Market, market_code, market_codes, market_index
 from thermoload.functions.rounding import (
     exact_mwh,
@@ -70,7 +71,7 @@ def market_readings(
     silver: DataFrame, since: dt.date = STUDY_START, markets: Sequence[Market] = MARKETS
 ) -> DataFrame:
     """The :func:`dated_readings` inside a market, with its index as their ``zone``."""
-    readings = dated_readings(silver, since).withColumn("zone", market_index(markets))
+    readings = dated_readings(silver, since).withColumn("zone", once(market_index(markets)))
     return readings.where("zone IS NOT NULL")
 
 

@@ -11,13 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoload.functions.dates import month_start
+from thermoload.functions.dates import first_day_only, month_start, pack_days, unpack_days
 from thermoload.functions.geo import ON_GLOBE
 from thermoload.functions.rounding import from_hundredths, from_tenths, tenths
 from thermoload.functions.temperature import mean_twentieths
 from thermoload.operators.quality import WEATHER_HISTORY_START
+from thermoload.operators.windows import greatest_per_key
 
 MIN_DAYS_PER_MONTH = 20
+DESCRIPTION = ("latitude", "longitude", "elevation", "name")
 
 
 def station_locations(weather: DataFrame) -> DataFrame:
@@ -42,18 +44,33 @@ def station_history(weather: DataFrame) -> DataFrame:
 
     Where a date has several descriptions the greatest counts. ``valid_to`` is exclusive, and null
     for the version still in force.
+
+    Descriptions rarely change. A block of days with only one is therefore reduced to its first day
+    before anything is compared day by day, which spares two shuffles of all observations.
     """
-    description = F.struct("latitude", "longitude", "elevation", "name")
-    days = weather.groupBy("station", "date").agg(F.max(description).alias("description"))
-    timeline = Window.partitionBy("station").orderBy("date")
+    block = ["station", "block"]
+    described = pack_days(weather.withColumn("day", F.unix_date("date")), "station", *DESCRIPTION)
+    described = described.select(*block, F.struct(*DESCRIPTION).alias("description"), "mask")
+    steady = (
+        described.groupBy(*block)
+        .agg(F.count("*").alias("variants"), F.max(F.struct("description", "mask")).alias("only"))
+        .where("variants = 1")
+        .select(*block, "only.description", first_day_only("only.mask").alias("start"))
+    )
+    candidates = described.join(steady, [*block, "description"], "left").select(
+        *block, "description", F.coalesce("start", "mask").alias("mask")
+    )
+    days = greatest_per_key(unpack_days(candidates), ["station", "day"], ["description"])
+
+    timeline = Window.partitionBy("station").orderBy("day")
     changes = days.withColumn("before", F.lag("description").over(timeline)).where(
         "description IS DISTINCT FROM before"
     )
     return changes.select(
         "station",
         F.row_number().over(timeline).alias("version"),
-        F.col("date").alias("valid_from"),
-        F.lead("date").over(timeline).alias("valid_to"),
+        F.date_from_unix_date("day").alias("valid_from"),
+        F.date_from_unix_date(F.lead("day").over(timeline)).alias("valid_to"),
         *(f"description.{part}" for part in ("name", "latitude", "longitude", "elevation")),
     )
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoload.functions.evaluation import once
 from thermoload.functions.geo import IN_BOX, ON_GLOBE, great_circle_km
 from thermoload.functions.markets import MARKETS, UNMAPPED, Market, energy_region, market_boxes
 from thermoload.operators import regional
@@ -48,10 +49,11 @@ def near_misses(
         km = great_circle_km(latitude, longitude, edge_lat, edge_lon)
         return F.struct(km.alias("km"), box["position"], box["code"].alias("code"))
 
+    nearest = F.array_min(F.transform(market_boxes(markets), distance_to))
     return (
         locations.where(F.col("energy_region") == UNMAPPED)
         .where(ON_GLOBE)
-        .withColumn("nearest", F.array_min(F.transform(market_boxes(markets), distance_to)))
+        .withColumn("nearest", once(nearest))
         .where(F.col("nearest.km") <= max_km)
         .selectExpr(
             "station",

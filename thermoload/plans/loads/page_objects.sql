@@ -9,4 +9,3 @@ SELECT page_id, fetched_at, is_counted,
     item ->> 'value' AS value,
     item ->> 'value-units' AS value_units
 FROM (SELECT page_id, fetched_at, is_counted, unnest(objects) AS item FROM judged_pages)
-WHERE json_type(item) = 'OBJECT'

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -36,14 +37,20 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when this application ends."""
+def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that goes when this application ends, or when the result is called."""
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
 
+    def discard() -> None:
+        filesystem.cancelDeleteOnExit(location)
+        filesystem.delete(location, True)
+
+    return discard
+
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Store a small JSON note, replacing an earlier one."""

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from thermoload.sinks import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets a default."""
@@ -29,12 +34,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder inside :func:`shared_folder` that lasts as long as the application."""
+    """A new folder inside :func:`shared_folder`.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else as the application.
+    """
     path = f"{shared_folder(spark).rstrip('/')}/{purpose}_{uuid.uuid4().hex}"
-    files.make_transient_folder(spark, path)
+    discard = files.make_transient_folder(spark, path)
+    if scope := _scope.get():
+        scope.callback(discard)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made within, so that an endless stream doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage, and read them back."""
     spark = rows.sparkSession

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoload.functions.evaluation import once
 from thermoload.functions.parsing import parse_count
 from thermoload.sources.schemas import SERVICE_FIELDS
 
@@ -76,8 +77,7 @@ def parse_pages(
         F.col("http_status") == HTTP_OK,
         F.coalesce(_response(body, object_type), _mixed_response(body, object_type)),
     )
-    # Behind a generator the JSON is parsed once; a projection would be copied into later filters.
-    parsed = pages.select("*", F.explode(F.array(response)).alias("response"))
+    parsed = pages.withColumn("response", once(response))
     return parsed.withColumns(
         {"total": parse_count("response.total"), "objects": F.array_compact("response.data")}
     ).drop("body", "response")

@@ -70,30 +70,38 @@ class CleanUpdates(StreamJob):
 
 
 class LatestConditions(StreamJob):
-    """Keeps each station's latest-dated observation up to ``today``, and whether it is silent.
+    """Keeps each station's latest-dated observation; Spark's state has one row per station.
 
-    Spark's state holds one row per station. ``today`` is fixed for the life of a checkpoint.
+    A row that arrives dated after ``today`` can't be an observation and is ignored. Without a
+    ``today`` the job follows the clock. Stations fall silent without any row arriving, so
+    ``is_silent`` isn't stored but worked out by :meth:`read`.
     """
 
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, target: str, today: dt.date, buckets: int = STATION_BUCKETS
+        self,
+        spark: SparkSession,
+        target: str,
+        today: dt.date | None = None,
+        buckets: int = STATION_BUCKETS,
     ):
         super().__init__(spark, target)
-        self.today = today
+        self.today = F.lit(today) if today else utc_date(F.current_timestamp())
         self.partitioning = by_hash("station", buckets)
 
     def prepare(self, weather: DataFrame) -> DataFrame:
         precedence = ["date", "temp_max_c", "temp_min_c", "precipitation_mm", "data_quality_score"]
         observed = clean_weather(weather).where(F.col("date") <= self.today)
-        silent = F.col("date") < self.today - dt.timedelta(RECENT_DAYS)
-        return greatest_per_key(observed, ["station"], precedence).withColumn("is_silent", silent)
+        return greatest_per_key(observed, ["station"], precedence)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
         publish(self.table, self.partitioning, changed.select("station"), changed, batch_id)
 
+    def read(self) -> DataFrame:
+        return super().read().withColumn("is_silent", F.datediff(self.today, "date") > RECENT_DAYS)
+
 
 class ExtremeSpells(StreamJob):
     """Keeps each station's spells of extreme heat or cold.

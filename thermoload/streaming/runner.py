@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoload.sinks.scratch import materialize
+from thermoload.sinks.scratch import materialize, scratch_scope
 from thermoload.sinks.tables import Partitioning, StoredTable, cluster
 
 STATION_BUCKETS = 8
@@ -47,7 +47,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*sources)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(scratch_scope()(self.process))
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**trigger)
             .start()
