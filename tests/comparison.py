@@ -40,6 +40,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same &= pc.equal(left, right).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~same)
         assert not len(wrong), (
-            f"{len(wrong)} rows differ in {field.name}, first "
-            f"{actual.take(wrong[:1]).to_pylist()} instead of {expected.take(wrong[:1]).to_pylist()}"
+            f"{len(wrong)} rows differ in {field.name}, first {actual.take(wrong[:1]).to_pylist()} "
+            f"instead of {expected.take(wrong[:1]).to_pylist()}"
         )

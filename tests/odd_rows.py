@@ -35,7 +35,10 @@ UPDATES = [
     update(ID + 4, "delete", hour(-1), station="LIMITS", date=day(4)),
     update(ID + 5, "delete", station="ANCIENT", date=dt.date(1763, 1, 1)),
     update(ID + 6, station="NEW", date=dt.date(2188, 1, 1), received_at=hour(11.99)),
-    *(update(ID + 7 + n, "delete", station=f"FUTURE {n}", date=dt.date(2199, 6, 1)) for n in range(5)),
+    *(
+        update(ID + 7 + n, "delete", station=f"FUTURE {n}", date=dt.date(2199, 6, 1))
+        for n in range(5)
+    ),
 ]
 
 FORECASTS = [
@@ -52,7 +55,10 @@ DEMAND = [
     report("2023-02-30"),
     report("2023-01-05\n"),
     report("٢٠٢٣٠١٠٥"),
-    *(report(value=text, respondent="TEXTS") for text in ("1e999", "Infinity", "1d", "\t5", ".5", "+5.")),
+    *(
+        report(value=text, respondent="TEXTS")
+        for text in ("1e999", "Infinity", "1d", "\t5", ".5", "+5.")
+    ),
     *(report("2023-03-01", text, "TIE") for text in ("0.1", "0.2", "0.3")),
     report("2023-02-01", "0.2", "TIE"),
     report(None, None, None, None),

@@ -100,7 +100,9 @@ def land(path, name: str, records: list[dict]) -> str:
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order in which they come, optionally only some columns."""
-    return [tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect()]
+    return [
+        tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect()
+    ]
 
 
 def values(result: DataFrame, column: str) -> list:

@@ -24,7 +24,12 @@ def test_the_base_temperature_is_a_parameter(spark):
 def test_the_join_needs_five_stations_and_keeps_every_demand_row(spark):
     records = [observation(name, day(0), 179, 179) for name in "ABCDE"]
     records += [observation(name, day(1)) for name in "ABCDD"]
-    reports = [(day(0), "PJM", 0.35), (day(0), "PJM", 2.0), (day(0), "pjm", 3.0), (day(1), "PJM", 4.0)]
+    reports = [
+        (day(0), "PJM", 0.35),
+        (day(0), "PJM", 2.0),
+        (day(0), "pjm", 3.0),
+        (day(1), "PJM", 4.0),
+    ]
     weather = regional.regional_daily_weather(rows.silver(spark, records))
     joined = regional.weather_with_demand(weather, rows.table(spark, DEMAND, reports))
     found = rows.tuples(joined, "demand_mwh", "avg_temp_f", "demand_per_hdd", "demand_per_cdd")
@@ -39,9 +44,18 @@ def test_temperature_classes_of_peak_days(spark):
 
 
 def test_peak_days_break_ties_by_region_then_date(spark):
-    records = [joined_row(1), joined_row(0), joined_row(5, region="FPL"), joined_row(9, 101.0, "TVA")]
+    records = [
+        joined_row(1),
+        joined_row(0),
+        joined_row(5, region="FPL"),
+        joined_row(9, 101.0, "TVA"),
+    ]
     peaks = analysis.peak_days(rows.joined(spark, [*records, joined_row(-1, 999.0)]), count=3)
-    assert rows.tuples(peaks, "region", "date") == [("TVA", day(9)), ("FPL", day(5)), ("PJM", day(0))]
+    assert rows.tuples(peaks, "region", "date") == [
+        ("TVA", day(9)),
+        ("FPL", day(5)),
+        ("PJM", day(0)),
+    ]
 
 
 def test_rain_classes_put_unmeasured_days_with_heavy_rain(spark):
@@ -75,21 +89,30 @@ def test_sensitivity_compares_rows_across_gaps_with_exact_limits(spark):
 def test_features_look_back_at_most_seven_rows(spark):
     records = [joined_row(3 * n, float(n)) for n in range(-1, 10)] + [joined_row(27, 50.0)]
     joined = rows.joined(spark, records[::-1])
-    found = rows.tuples(analysis.forecast_features(joined), "target_demand", "demand_lag1", "demand_avg_7d")
+    found = rows.tuples(
+        analysis.forecast_features(joined), "target_demand", "demand_lag1", "demand_avg_7d"
+    )
     assert found[:3] == [(0.0, None, None), (1.0, 0.0, 0.0), (2.0, 1.0, 0.5)]
     assert found[-2:] == [(9.0, 8.0, 5.0), (50.0, 9.0, 6.0)]
-    assert sorted(rows.values(analysis.forecast_examples(joined), "target_demand")) == list(range(1, 10))
+    actual = sorted(rows.values(analysis.forecast_examples(joined), "target_demand"))
+    assert actual == list(range(1, 10))
 
 
 def test_a_missing_day_ends_an_extreme_event(spark):
     records = [joined_row(n, 200.0, avg_temp_c=-10.0) for n in (0, 1, 3, 4, 6)]
     found = events.extreme_events(rows.joined(spark, records)).orderBy("start_date")
-    assert rows.tuples(found, "start_date", "days", "demand_ratio") == [(day(0), 2, None), (day(3), 2, 1.0)]
+    actual = rows.tuples(found, "start_date", "days", "demand_ratio")
+    assert actual == [(day(0), 2, None), (day(3), 2, 1.0)]
 
 
 def test_gas_prices_stay_in_force_for_a_week(spark):
     days = rows.joined(spark, [joined_row(n) for n in (-1, 0, 7, 8)])
-    prices = [("PJM", day(0), -1.0), ("PJM", day(0), 4.0), ("PJM", day(7), None), ("TVA", day(8), 9.0)]
+    prices = [
+        ("PJM", day(0), -1.0),
+        ("PJM", day(0), 4.0),
+        ("PJM", day(7), None),
+        ("TVA", day(8), 9.0),
+    ]
     quotes = rows.table(spark, "region_code string, trade_date date, usd_per_mmbtu double", prices)
     priced = events.with_gas_prices(days, quotes).orderBy(F.col("date"))
     assert rows.values(priced, "usd_per_mmbtu") == [None, 1.5, 1.5, None]

@@ -90,12 +90,16 @@ def test_monthly_summary_averages_each_measure_over_its_own_rows(spark):
 
 def test_demand_is_added_up_as_decimals(spark):
     texts = ["0.1"] * 25
-    bronze = cleaning.type_demand(rows.frame(spark, "demand_rows", [report(value=t) for t in texts]))
+    bronze = cleaning.type_demand(
+        rows.frame(spark, "demand_rows", [report(value=t) for t in texts])
+    )
     month = summaries.monthly_region_demand(cleaning.clean_demand(bronze)).first()
     assert (month.total_monthly_demand_mwh, month.days_reported) == (3.0, 25)
 
 
 def test_load_summary_survives_values_too_large_for_decimals(spark):
     records = [report(value="1e300"), report(value="3e300"), report(value="x")]
-    summary = audits.demand_load_summary(cleaning.type_demand(rows.frame(spark, "demand_rows", records)))
+    summary = audits.demand_load_summary(
+        cleaning.type_demand(rows.frame(spark, "demand_rows", records))
+    )
     assert rows.tuples(summary, "record_count", "avg_demand_mwh") == [(3, 2e300)]

@@ -89,7 +89,9 @@ def test_normalized_demand(spark, landing, regions):
         excess = days[DEGREE_DAYS] - days.groupby(days.date.dt.month)[DEGREE_DAYS].transform("mean")
         days = days.assign(normalized=days.demand_mwh - excess @ model[1:3])
         for year, part in days.groupby(days.date.dt.year):
-            expected.append((region, year, len(part), part.demand_mwh.mean(), part.normalized.mean()))
+            expected.append(
+                (region, year, len(part), part.demand_mwh.mean(), part.normalized.mean())
+            )
     check(queries.weather_normalized_demand(spark, landing), expected)
 
 
@@ -116,7 +118,9 @@ def test_backtest(spark, landing, regions):
     expected = []
     for region, days in regions().items():
         for month in pd.period_range("2024-01", "2024-12", freq="M"):
-            past, ahead = days[days.date < month.start_time], days[days.date.dt.to_period("M") == month]
+            past, ahead = days[days.date < month.start_time], days[
+                days.date.dt.to_period("M") == month
+            ]
             if len(ahead) and (model := fit(past)) is not None:
                 errors = inputs(ahead) @ model - ahead.demand_mwh
                 scores = errors.mean(), errors.abs().mean(), rmse(ahead, model)

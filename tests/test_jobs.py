@@ -39,7 +39,11 @@ def stored(warehouse, spec):
 
 
 def test_weather_refresh_replaces_audits_and_registers_its_tables(spark, warehouse, tmp_path):
-    records = [observation(date=TODAY), observation(date=dt.date(1899, 12, 31)), observation(temp_max=9999)]
+    records = [
+        observation(date=TODAY),
+        observation(date=dt.date(1899, 12, 31)),
+        observation(temp_max=9999),
+    ]
     source = rows.frame(spark, "weather_daily", records).withColumn("wind", F.lit(3))
     source.write.parquet(str(tmp_path / "weather"))
     for _ in range(2):
@@ -58,7 +62,8 @@ def test_weather_refresh_replaces_audits_and_registers_its_tables(spark, warehou
     silver = spark.table("thermoload_silver.silver_weather").first()
     gold = spark.table("thermoload_gold.dashboard_recent").first()
     assert (bronze["wind"], bronze["_source"]) == (3, catalog.WEATHER_SOURCE)
-    assert bronze["_ingested_at"] == silver["_ingested_at"] < silver["_processed_at"] < gold["_created_at"]
+    assert bronze["_ingested_at"] == silver["_ingested_at"]
+    assert silver["_ingested_at"] < silver["_processed_at"] < gold["_created_at"]
     for spec in refresh.WEATHER_TABLES:
         name = f"thermoload_{spec.layer}.{spec.name}"
         assert spark.catalog.getTable(name).description == spec.comment
@@ -72,19 +77,29 @@ def test_combined_refresh_touches_nothing_without_bronze_demand(warehouse, small
     assert not list(tmp_path.iterdir())
 
 
-def test_demand_ingest_replaces_the_table_and_reports_on_the_load(spark, warehouse, tmp_path, capsys):
+def test_demand_ingest_replaces_the_table_and_reports_on_the_load(
+    spark, warehouse, tmp_path, capsys
+):
     warehouse.replace(catalog.BRONZE_DEMAND, spark.range(5))
-    records = [page(1, body([report(), report("x")])), page(2, None, region_code="TVA", http_status=502)]
+    records = [
+        page(1, body([report(), report("x")])),
+        page(2, None, region_code="TVA", http_status=502),
+    ]
     pages = rows.land(tmp_path / "pages.parquet", "demand_pages", records)
     assert run("ingest-demand", pages=pages, warehouse=warehouse.root) == 0
     assert "Stored 2 rows" in capsys.readouterr().out
     assert set(rows.values(stored(warehouse, catalog.BRONZE_DEMAND), "date")) == {day(0), None}
     assert rows.values(warehouse.report("demand_page_failures").read(), "region_code") == ["TVA"]
-    assert rows.tuples(warehouse.report("demand_load_summary").read()) == [(None, 2, day(0), day(0), 100)]
+    actual = rows.tuples(warehouse.report("demand_load_summary").read())
+    assert actual == [(None, 2, day(0), day(0), 100)]
 
 
 def test_a_snapshot_is_never_overwritten(spark, tmp_path):
-    objects = [report(kind="NG") | {"timezone": "Eastern"}, report("2024-01-01"), report(respondent="TVA")]
+    objects = [
+        report(kind="NG") | {"timezone": "Eastern"},
+        report("2024-01-01"),
+        report(respondent="TVA"),
+    ]
     pages = rows.land(tmp_path / "pages.parquet", "demand_pages", [page(1, body(objects))])
     options = {"pages": pages, "target": tmp_path / "snapshot", "start": day(0), "end": day(364)}
     run("snapshot-demand", respondent="PJM", **options)
@@ -97,7 +112,10 @@ def test_a_snapshot_is_never_overwritten(spark, tmp_path):
 def test_a_resumed_load_keeps_finished_tables_and_rebuilds_a_half_written_one(
     spark, warehouse, small, tmp_path, monkeypatch, capsys
 ):
-    sources = {"weather": f"{small}/weather_daily.parquet", "pages": f"{small}/demand_pages.parquet"}
+    sources = {
+        "weather": f"{small}/weather_daily.parquet",
+        "pages": f"{small}/demand_pages.parquet",
+    }
     options = {**sources, "today": TODAY, "load_id": "night-1"}
     undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"))
     run("full-load", warehouse=undisturbed.root, **options)
@@ -123,14 +141,18 @@ def test_a_resumed_load_keeps_finished_tables_and_rebuilds_a_half_written_one(
 
     analytical = warehouse.table(catalog.WEATHER_ENERGY).path
     run("publish-reports", table=analytical, target=tmp_path / "reports")
-    assert {path.name for path in (tmp_path / "reports").iterdir()} == reports.STANDARD_REPORTS.keys()
+    actual = {path.name for path in (tmp_path / "reports").iterdir()}
+    assert actual == reports.STANDARD_REPORTS.keys()
     run("train-forecaster", table=analytical, year=2023, target=tmp_path / "forecaster")
     assert "area under the ROC curve" in capsys.readouterr().out
 
 
 def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MONTHLY_FROM_ROWS", 0)
-    records = [observation("A", day(0), 300)] * 2 + [observation("A", day(40)), observation("B", day(0))]
+    records = [observation("A", day(0), 300)] * 2 + [
+        observation("A", day(40)),
+        observation("B", day(0)),
+    ]
     changes = [
         update(1, station="A", date=day(0), temp_max=200),
         update(2, "delete", station="A", date=day(40)),
@@ -142,7 +164,9 @@ def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path
     bronze = warehouse.table(catalog.BRONZE_WEATHER)
     for _ in range(2):
         run("merge-weather", updates=updates, warehouse=warehouse.root)
-        run("update-monthly-summary", weather=bronze.path, updates=updates, warehouse=warehouse.root)
+        run(
+            "update-monthly-summary", weather=bronze.path, updates=updates, warehouse=warehouse.root
+        )
         found = rows.tuples(bronze.read().orderBy("station"), "station", "temp_max", "_update_id")
         assert found == [("A", 200, 1), ("B", 100, None), ("C", 100, 3)]
         months = warehouse.table(catalog.MONTHLY_STATIONS).read().orderBy("station")
@@ -162,7 +186,8 @@ def test_demand_merge_replaces_all_rows_of_a_key(warehouse, tmp_path):
     run("ingest-demand-rows", rows=flat, warehouse=warehouse.root)
     for _ in range(2):
         run("merge-demand", pages=pages, warehouse=warehouse.root)
-        assert sorted(rows.values(stored(warehouse, catalog.BRONZE_DEMAND), "demand_mwh")) == [7, 100, 100]
+        actual = sorted(rows.values(stored(warehouse, catalog.BRONZE_DEMAND), "demand_mwh"))
+        assert actual == [7, 100, 100]
 
 
 def test_quarantine_keeps_whole_rows(warehouse, tmp_path):
@@ -170,11 +195,16 @@ def test_quarantine_keeps_whole_rows(warehouse, tmp_path):
     weather = rows.land(tmp_path / "weather.parquet", "weather_daily", records)
     run("quarantine-weather", weather=weather, warehouse=warehouse.root)
     kept = stored(warehouse, catalog.WEATHER_QUARANTINE)
-    assert rows.tuples(kept, "station", "snowfall", "failed_rules") == [("B", 4, "temp_max_gte_min")]
+    actual = rows.tuples(kept, "station", "snowfall", "failed_rules")
+    assert actual == [("B", 4, "temp_max_gte_min")]
 
 
 def test_a_query_can_be_stored_and_previewed(tmp_path, capsys):
-    rows.land(tmp_path / "weather_daily.parquet", "weather_daily", [observation(), observation(date=TODAY)])
+    rows.land(
+        tmp_path / "weather_daily.parquet",
+        "weather_daily",
+        [observation(), observation(date=TODAY)],
+    )
     run("query", "dashboard_recent", data_dir=tmp_path, today=day(5), output=tmp_path / "result")
     run("preview", table=tmp_path / "result")
     printed = capsys.readouterr().out
@@ -183,6 +213,28 @@ def test_a_query_can_be_stored_and_previewed(tmp_path, capsys):
 
 def test_a_stream_can_be_started(spark, tmp_path):
     Path(tmp_path, "in").mkdir()
-    rows.land(tmp_path / "in/1.parquet", "weather_daily", [observation(), observation(date=day(99_999))])
+    rows.land(
+        tmp_path / "in/1.parquet", "weather_daily", [observation(), observation(date=day(99_999))]
+    )
     run("stream", "latest-conditions", source=tmp_path / "in", target=tmp_path / "out")
     assert rows.values(spark.read.parquet(str(tmp_path / "out/table")), "date") == [day(0)]
+
+
+def test_observations_can_come_from_a_catalog_table(spark, warehouse):
+    shared = rows.frame(spark, "weather_daily", [observation(temp_min=101)])
+    shared = shared.withColumn("temp_max", F.lit(100)).withColumn("wind speed", F.lit(3))
+    shared.createOrReplaceTempView("shared_observations")
+    run("quarantine-weather", weather="table:shared_observations", warehouse=warehouse.root)
+    kept = stored(warehouse, catalog.WEATHER_QUARANTINE).select("temp_max", "wind speed")
+    assert kept.dtypes == [("temp_max", "double"), ("wind speed", "int")]
+    assert rows.tuples(kept) == [(100, 3)]
+
+
+def test_demand_can_come_from_saved_answers(warehouse, tmp_path):
+    answers = {"PJM/1.json": body([report()]), "PJM/2.json": body([report()]), "TVA/1.json": "{\n"}
+    for name, text in answers.items():
+        Path(tmp_path, "answers", name).parent.mkdir(parents=True, exist_ok=True)
+        Path(tmp_path, "answers", name).write_text(text)
+    run("ingest-demand", pages=f"json:{tmp_path}/answers", warehouse=warehouse.root)
+    assert stored(warehouse, catalog.BRONZE_DEMAND).count() == 2
+    assert rows.values(warehouse.report("demand_page_failures").read(), "region_code") == ["TVA"]

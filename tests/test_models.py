@@ -23,7 +23,10 @@ QUERIES = all_queries()
 
 
 def test_smoothing_equals_the_plain_recursion(spark, landing, duck):
-    found = {row.region_code: row for row in QUERIES["smoothed_demand_forecast"](spark, landing).collect()}
+    found = {
+        row.region_code: row
+        for row in QUERIES["smoothed_demand_forecast"](spark, landing).collect()
+    }
     daily = duck.sql(statement("daily_demand")).df().sort_values("date")
     histories = {region: days for region, days in daily.groupby("region_code") if len(days) >= 30}
     assert found.keys() == histories.keys()
@@ -42,7 +45,9 @@ def test_smoothing_equals_the_plain_recursion(spark, landing, duck):
 
 
 def test_smoothing_prefers_the_smallest_of_equal_weights(spark):
-    values = [(region, day(2 * n), 5.0) for region, days in (("A", 30), ("B", 29)) for n in range(days)]
+    values = [
+        (region, day(2 * n), 5.0) for region, days in (("A", 30), ("B", 29)) for n in range(days)
+    ]
     daily = rows.table(spark, "region_code string, date date, demand_mwh double", values)
     assert rows.tuples(smoothing.smoothed_forecasts(daily)) == [("A", 30, day(58), 0.1, 0.0, 5.0)]
 
@@ -76,7 +81,9 @@ def test_huber_fit_shrugs_off_wild_values_and_collinear_inputs():
     heating = np.arange(200.0) % 17
     inputs = np.column_stack([np.ones(200), heating, heating, np.zeros(200)])
     demand = np.where(np.arange(200) % 25 == 0, 999_999, 1000 + 30 * heating)
-    assert inputs @ solvers.fit_huber(inputs, demand, 20) == pytest.approx(1000 + 30 * heating, abs=3)
+    assert inputs @ solvers.fit_huber(inputs, demand, 20) == pytest.approx(
+        1000 + 30 * heating, abs=3
+    )
 
 
 @pytest.mark.parametrize("outcomes", [[0, 0, 0, 0], [0, 0, 1, 1]])
@@ -155,7 +162,9 @@ def test_climate_zones_are_a_stable_repeatable_split(spark, landing):
 @pytest.mark.parametrize(("temps", "clusters"), [([9, 9], [0, 0]), ([9, 1, 9, 5], [2, 0, 2, 1])])
 def test_there_are_no_more_climate_zones_than_distinct_profiles(spark, temps, clusters):
     values = [(f"S{n}", [float(temp)] * 12) for n, temp in enumerate(temps)]
-    zones = climate_zones.climate_zones(rows.table(spark, "station string, profile array<double>", values))
+    zones = climate_zones.climate_zones(
+        rows.table(spark, "station string, profile array<double>", values)
+    )
     assert rows.values(zones.orderBy("station"), "cluster") == clusters
 
 
@@ -164,7 +173,9 @@ def test_planted_jumps_are_removed_and_a_shared_trend_is_kept(spark):
     calendar = [dt.date(2015 + n // 12, n % 12 + 1, 1) for n in range(120)]
     season = np.cos(np.arange(120) * np.pi / 6)
     weather = draw.normal(0, 2, 120) + np.arange(120) * 0.02
-    truth = np.array([n + (8 + n / 3) * season + weather + draw.normal(0, 0.15, 120) for n in range(13)])
+    truth = np.array(
+        [n + (8 + n / 3) * season + weather + draw.normal(0, 0.15, 120) for n in range(13)]
+    )
     jumps = {(0, 40): 2.0, (1, 30): -1.5, (1, 85): 1.2, (12, 60): 3.0}
     recorded = truth.copy()
     for (station, month), size in jumps.items():
@@ -188,7 +199,13 @@ def test_boundary_tuning_follows_the_weather_that_drives_demand(spark):
     draw = np.random.default_rng(1)
     west, east, elsewhere = draw.integers(0, 350, (3, 200))
     # The west's weather reaches into the eastern box, and the east's beyond its northern edge.
-    sites = {(1.2, 1.2): west, (1.2, 2.2): west, (1.2, 3.7): east, (2.2, 3.7): east, (-0.2, 1.2): elsewhere}
+    sites = {
+        (1.2, 1.2): west,
+        (1.2, 2.2): west,
+        (1.2, 3.7): east,
+        (2.2, 3.7): east,
+        (-0.2, 1.2): elsewhere,
+    }
     records = [
         observation(f"{site} {n}", day(offset), temp, temp, latitude=site[0], longitude=site[1])
         for site, temps in sites.items()
@@ -208,7 +225,9 @@ def test_boundary_tuning_follows_the_weather_that_drives_demand(spark):
     )
     markets = [Market("W", 0, 2, 0, 2), Market("E", 0, 2, 2, 4)]
     tuned = boundaries.tune_markets(*inputs, markets)
-    found = {row.region: row for row in boundaries.compare_markets(*inputs, markets, tuned).collect()}
+    found = {
+        row.region: row for row in boundaries.compare_markets(*inputs, markets, tuned).collect()
+    }
     counts = {region: (row.old_stations, row.new_stations) for region, row in found.items()}
     assert counts == {"W": (5, 10), "E": (10, 10), "OTHER": (10, 5)}
     assert found["E"].old_r_squared < 0.6 and found["E"].new_r_squared > 0.98

@@ -60,7 +60,8 @@ def test_an_offset_that_landed_twice_counts_once(spark):
         page(7, GOOD[:-3], fetch_id=7),
     ]
     landed = parsed(spark, records)
-    assert sorted(rows.values(pages.page_rows(pages.counted_pages(landed)), "value")) == list("2245")
+    actual = sorted(rows.values(pages.page_rows(pages.counted_pages(landed)), "value"))
+    assert actual == list("2245")
     assert sorted(rows.tuples(pages.fetch_completeness(landed))) == [
         (7, "PJM", 2, 2, 0, None, False),
         (8, "PJM", 1, 0, 1, 2, False),

@@ -50,7 +50,9 @@ def test_the_dashboard_reads_only_its_days(plan):
     assert "GreaterThanOrEqual(date,2024-12-01), LessThanOrEqual(date,2024-12-31)" in scan
 
 
-@pytest.mark.parametrize("name", ["bronze_demand", "silver_demand", "silver_weather", "dashboard_recent"])
+@pytest.mark.parametrize(
+    "name", ["bronze_demand", "silver_demand", "silver_weather", "dashboard_recent"]
+)
 def test_row_by_row_tables_need_no_shuffle(plan, name):
     assert "Exchange" not in plan(name)
 

@@ -27,7 +27,9 @@ def test_station_coverage_is_within_five_percent(spark, landing, duck):
 
 
 def test_source_profile_is_exact_but_for_distinct_values_and_median(spark, landing, duck):
-    years = dict(list(duck.sql("SELECT year(date) AS year, * FROM weather_daily").df().groupby("year")))
+    years = dict(
+        list(duck.sql("SELECT year(date) AS year, * FROM weather_daily").df().groupby("year"))
+    )
     found = queries.approx_source_profile(spark, landing).collect()
     assert len(found) == 5 * len(years)
     for row in found:

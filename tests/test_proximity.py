@@ -55,7 +55,9 @@ def test_colocated_groups_equal_an_exhaustive_search(spark):
     chain = [(10 + 0.0044 * n, 20.0) for n in range(40)]
     points = np.vstack([towns(3, 700, 0.02), chain])
     labels = least_reachable(kilometres(points, points) <= 0.5)
-    expected = [(f"S{n:04}", f"S{label:04}", (labels == label).sum()) for n, label in enumerate(labels)]
+    expected = [
+        (f"S{n:04}", f"S{label:04}", (labels == label).sum()) for n, label in enumerate(labels)
+    ]
     assert sorted(rows.tuples(proximity.colocated_groups(stations(spark, points)))) == expected
     assert expected[-1][2] == len(chain)
 
@@ -77,7 +79,11 @@ def test_components_of_a_star_a_ring_and_a_loop(spark):
     star, ring = [(0, n) for n in range(1, 50)], [(100 + n, 100 + (n + 1) % 9) for n in range(9)]
     labels = connected_components(rows.table(spark, "a bigint, b bigint", [*star, *ring, (-5, -5)]))
     members = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert sorted(rows.tuples(members.drop("component"))) == [(-5, -5, 1), (0, 49, 50), (100, 108, 9)]
+    assert sorted(rows.tuples(members.drop("component"))) == [
+        (-5, -5, 1),
+        (0, 49, 50),
+        (100, 108, 9),
+    ]
 
 
 def test_area_assignment_equals_testing_every_box(spark):
@@ -88,7 +94,9 @@ def test_area_assignment_equals_testing_every_box(spark):
         rows.box(n, lat, lat + height, lon, lon + width, priority=n % 3)
         for n, (lat, lon, height, width) in enumerate(np.hstack([corners, sizes]))
     ]
-    found = territories.assign_areas(stations(spark, points), rows.frame(spark, "service_areas", boxes))
+    found = territories.assign_areas(
+        stations(spark, points), rows.frame(spark, "service_areas", boxes)
+    )
     assigned = found.collect()
     assert len(assigned) == len(points)
     for row in assigned:
@@ -98,4 +106,6 @@ def test_area_assignment_equals_testing_every_box(spark):
             if box["lat_min"] <= row.latitude <= box["lat_max"]
             and box["lon_min"] <= row.longitude <= box["lon_max"]
         ]
-        assert (row.matching_boxes, row.box_id) == (len(containing), min(containing, default=(0, None))[1])
+        assert (row.matching_boxes, row.box_id) == (
+            len(containing), min(containing, default=(0, None))[1]
+        )

@@ -51,11 +51,13 @@ FIXED_ROWS = {
 
 
 def run_ahead(request, spark, test, data_dir):
-    """Start the selected cases' queries on a few threads, as planning them takes most of the time."""
+    """Start the selected cases' queries on a few threads; most of their time is planning."""
     selected = (item for item in request.session.items if getattr(item, "function", None) is test)
     names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), name) for name in names}
+    yield {
+        name: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), name) for name in names
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -34,7 +34,9 @@ class Feed:
         return self.folder / table / f"{len(list((self.folder / table).iterdir()))}.parquet"
 
     def run(self, job=None):
-        sources = (stream_input(self.spark, str(self.folder / name), name, 1) for name in self.tables)
+        sources = (
+            stream_input(self.spark, str(self.folder / name), name, 1) for name in self.tables
+        )
         return (job or self.new_job()).catch_up(*sources)
 
     def run_and_stop_before_the_commit(self):
@@ -94,7 +96,8 @@ def test_an_update_delivered_again_is_neither_stored_nor_counted_twice(spark, tm
     feed.run_and_stop_before_the_commit()
     assert sorted(rows.values(feed.deliver([*first, update(4)]), "update_id")) == [1, 4]
     log = feed.new_job().read_log("violations").where("rule_name = 'valid_temp_max_range'")
-    assert sorted(rows.tuples(log, "batch_id", "checked_rows", "failed_rows")) == [(0, 2, 1), (1, 1, 0)]
+    actual = sorted(rows.tuples(log, "batch_id", "checked_rows", "failed_rows"))
+    assert actual == [(0, 2, 1), (1, 1, 0)]
 
 
 def test_an_older_page_does_not_overwrite_a_newer_value(spark, tmp_path):
@@ -102,7 +105,8 @@ def test_an_older_page_does_not_overwrite_a_newer_value(spark, tmp_path):
     feed.deliver([page(1, body([report(value="1")]))])
     stored = feed.deliver([page(2, body([report(value="2")]), fetched_at=hour(-1)), page(3, "{")])
     assert rows.tuples(stored, "demand_mwh", "page_id") == [(1.0, 1)]
-    assert rows.tuples(feed.new_job().read_log("failures"), "cause", "batch_id") == [("unreadable", 1)]
+    actual = rows.tuples(feed.new_job().read_log("failures"), "cause", "batch_id")
+    assert actual == [("unreadable", 1)]
 
 
 def test_a_day_is_joined_once_both_sides_are_there_and_is_revised_later(spark, tmp_path):

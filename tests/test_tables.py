@@ -52,7 +52,9 @@ def test_creating_refuses_an_existing_table(spark, table):
 
 def test_a_failed_replacement_is_not_mistaken_for_a_table(spark, table):
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS value"))
+        table.replace(
+            spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS value")
+        )
     with pytest.raises(MissingTableError):
         table.read()
 
@@ -87,6 +89,12 @@ def test_a_merge_that_stopped_while_swapping_partitions_loses_and_doubles_nothin
     assert stored_values(table) == [1, 4, 5, 22, 26]
 
 
+def test_reading_from_a_date_on_opens_no_earlier_partition(table):
+    for old_file in Path(table.path, "part_year=2022").glob("*.parquet"):
+        old_file.write_text("made unreadable for this test")
+    assert rows.tuples(table.read_since(day(1))) == [(day(1), 4)]
+
+
 def test_larger_tables_get_finer_partitions():
     columns = [tables.by_date(count).column for count in (10**6, 10**9, 10**12)]
     assert columns == ["part_decade", "part_year", "part_month"]

@@ -24,7 +24,8 @@ DIGITS = r"\A[0-9]++\z"
 def period_layout(period: Column | str) -> Column:
     """The name of the layout that a period is written in, or null if it has none of them."""
     period = as_column(period)
-    return F.coalesce(*(F.when(period.rlike(shape), name) for name, shape in PERIOD_LAYOUTS.items()))
+    matches = (F.when(period.rlike(shape), name) for name, shape in PERIOD_LAYOUTS.items())
+    return F.coalesce(*matches)
 
 
 def parse_period(period: Column | str) -> Column:

@@ -206,8 +206,8 @@ def tune_markets(
         taken, busy = [], set()
         for score in sorted(scores, key=lambda score: (-gain(score), score.move)):
             move = moves[score.move]
-            free = busy.isdisjoint(score.zones) and not any(_overlap(move.box, box) for box in taken)
-            if free and gain(score) >= search.min_gain:
+            apart = not any(_overlap(move.box, box) for box in taken)
+            if apart and busy.isdisjoint(score.zones) and gain(score) >= search.min_gain:
                 markets[move.position] = move.box
                 taken.append(move.box)
                 busy.update(score.zones)
@@ -230,7 +230,8 @@ def compare_markets(
         boxes = spark.tvf.inline(market_boxes(markets)).selectExpr("code AS region", *BOUNDS)
         regions = boxes.unionByName(spark.sql(f"SELECT '{UNMAPPED}' AS region"), True)
         stations = positions.groupBy(energy_region(markets).alias("region")).count()
-        days = regional.region_days(regional.regional_daily_weather(silver, markets=markets), demand)
+        weather = regional.regional_daily_weather(silver, markets=markets)
+        days = regional.region_days(weather, demand)
         described = (
             regions.join(stations, "region", "left")
             .join(explained_variance(days, ["region"]), "region", "left")

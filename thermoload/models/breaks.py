@@ -111,7 +111,9 @@ def _strongest_steps(departures: DataFrame, search: BreakSearch) -> DataFrame:
         .where(f"explained * freedom >= {search.min_t_statistic**2} * (squares - explained)")
     )
     strongest = greatest_per_key(significant, ["station"], ["explained", "month_date", "shift_c"])
-    return strongest.selectExpr("station", "month_date AS break_date", "round(shift_c, 2) AS shift_c")
+    return strongest.selectExpr(
+        "station", "month_date AS break_date", "round(shift_c, 2) AS shift_c"
+    )
 
 
 def adjust_breaks(

@@ -62,9 +62,11 @@ def climate_zones(cycles: DataFrame, zones: int = 6) -> DataFrame:
     coldest_first = sorted(range(zones), key=lambda label: (sum(means[label]), means[label]))
     numbers = F.lit([coldest_first.index(label) for label in range(zones)]).cast("array<int>")
     mean = F.get(F.lit(means).cast("array<array<double>>"), "label")
+    total = " + ".join(f"profile[{m}]" for m in range(MONTHS))
+    squares = " + ".join(f"pow(profile[{m}] - mean[{m}], 2)" for m in range(MONTHS))
     return labelled.withColumns({"cluster": F.get(numbers, "label"), "mean": mean}).selectExpr(
         "station",
-        f"({' + '.join(f'profile[{m}]' for m in range(MONTHS))}) / {MONTHS} AS annual_temp_c",
+        f"({total}) / {MONTHS} AS annual_temp_c",
         "cluster",
-        f"sqrt({' + '.join(f'pow(profile[{m}] - mean[{m}], 2)' for m in range(MONTHS))}) AS distance_c",
+        f"sqrt({squares}) AS distance_c",
     )

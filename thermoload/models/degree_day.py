@@ -130,10 +130,12 @@ def best_bases(days_by_base: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Per region, the ``base_c`` whose degree days fit best; the lowest of those that tie."""
     region = Window.partitionBy("region")
     standard = F.when(F.col("base_c") == BASE_TEMP_C, F.col("rmse_mwh"))
-    fit = ("days", "mwh_per_hdd", "mwh_per_cdd", "rmse_mwh", f"rmse_at_{BASE_TEMP_C}_mwh")
+    standard_rmse = f"rmse_at_{BASE_TEMP_C}_mwh"
+    fit = ("days", "mwh_per_hdd", "mwh_per_cdd", "rmse_mwh", standard_rmse)
     return (
         fit_models(days_by_base, ("region", "base_c"))
-        .withColumns({"least": F.min("rmse_mwh").over(region), fit[-1]: F.max(standard).over(region)})
+        .withColumn("least", F.min("rmse_mwh").over(region))
+        .withColumn(standard_rmse, F.max(standard).over(region))
         .where(F.col("rmse_mwh") <= F.col("least") * (1 + tolerance))
         .groupBy("region")
         .agg(F.min(F.struct(F.col("base_c").alias("best_base_c"), *fit)).alias("best"))

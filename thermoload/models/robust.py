@@ -16,7 +16,9 @@ MODEL_SCHEMA = ", ".join(
 )
 
 
-def fit_robust_models(days: DataFrame, min_days: int = 60, threshold_share: float = 0.02) -> DataFrame:
+def fit_robust_models(
+    days: DataFrame, min_days: int = 60, threshold_share: float = 0.02
+) -> DataFrame:
     """One model per region. Errors beyond ``threshold_share`` of median demand count linearly.
 
     The regions are fitted in parallel, each from its one row per date.
@@ -31,7 +33,8 @@ def fit_robust_models(days: DataFrame, min_days: int = 60, threshold_share: floa
         threshold = threshold_share * np.median(demand)
         coefficients = fit_huber(inputs, demand, threshold)
         loss = huber_losses(demand - inputs @ coefficients, threshold).mean()
-        return pd.DataFrame([(region["region"].iloc[0], len(region), threshold, *coefficients, loss)])
+        model = (len(region), threshold, *coefficients, loss)
+        return pd.DataFrame([(region["region"].iloc[0], *model)])
 
     return (
         days.withColumn("weekend", weekend_flag("date"))

@@ -45,7 +45,9 @@ def smoothed_forecasts(
         for regions in batches:
             rmse, level = _smooth(regions.pop("history"), weights)
             best = rmse.argmin(axis=0), np.arange(len(regions))
-            yield regions.assign(alpha=weights[best[0]], rmse_mwh=rmse[best], forecast_mwh=level[best])
+            yield regions.assign(
+                alpha=weights[best[0]], rmse_mwh=rmse[best], forecast_mwh=level[best]
+            )
 
     in_order = F.sort_array(F.collect_list(F.struct("date", "demand_mwh")))
     return (

@@ -40,14 +40,15 @@ def fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, ridge: float = 1.0) -
 
     def loss(candidate: np.ndarray) -> float:
         scores = inputs @ candidate
-        return (np.logaddexp(0, scores) - outcomes * scores).sum() + ridge * candidate @ candidate / 2
+        penalty = ridge * candidate @ candidate / 2
+        return (np.logaddexp(0, scores) - outcomes * scores).sum() + penalty
 
     coefficients = np.zeros(inputs.shape[1])
     for _ in range(MAX_ITERATIONS):
         chance = (1 + np.tanh(inputs @ coefficients / 2)) / 2
         gradient = inputs.T @ (chance - outcomes) + ridge * coefficients
-        curvature = (inputs.T * (chance * (1 - chance))) @ inputs + ridge * np.eye(len(coefficients))
-        step = np.linalg.solve(curvature, gradient)
+        curvature = (inputs.T * (chance * (1 - chance))) @ inputs
+        step = np.linalg.solve(curvature + ridge * np.eye(len(gradient)), gradient)
         while loss(coefficients - step) > loss(coefficients):
             step /= 2
         coefficients = coefficients - step

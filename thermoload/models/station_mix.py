@@ -23,14 +23,17 @@ from thermoload.operators.regional import market_readings
 
 TERMS = ("weight", "target", "stations", "total")
 TERM_SCHEMA = "zone int, month int, other int, " + ", ".join(f"{name} double" for name in TERMS)
-LEVEL_SCHEMA = "zone int, month int, station_count bigint, raw_temp_f double, adjusted_temp_f double"
+LEVEL_SCHEMA = (
+    "zone int, month int, station_count bigint, raw_temp_f double, adjusted_temp_f double"
+)
 
 
 def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The non-zero ``weight`` of each pair of months; the other terms stand on the diagonal."""
     for batch in batches:
         for zone, stations in batch.groupby("zone"):
-            months, column = np.unique(np.concatenate(stations["months"].tolist()), return_inverse=True)
+            reported = np.concatenate(stations["months"].tolist())
+            months, column = np.unique(reported, return_inverse=True)
             row = np.repeat(np.arange(len(stations)), stations["months"].map(len))
             present, temps = np.zeros((2, len(stations), len(months)))
             present[row, column] = 1
@@ -45,14 +48,16 @@ def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             }
             i, j = weights.nonzero()
             pairs = {"zone": zone, "month": months[i], "other": months[j], "weight": weights[i, j]}
-            yield pd.DataFrame(pairs | {name: sums[i] * (i == j) for name, sums in by_month.items()})
+            diagonal = {name: sums[i] * (i == j) for name, sums in by_month.items()}
+            yield pd.DataFrame(pairs | diagonal)
 
 
 def _solve_levels(terms: pd.DataFrame) -> pd.DataFrame:
     diagonal = terms[terms["month"] == terms["other"]].sort_values("month")
     months = diagonal["month"].to_numpy()
     weights = np.zeros((len(months), len(months)))
-    weights[months.searchsorted(terms["month"]), months.searchsorted(terms["other"])] = terms["weight"]
+    i, j = months.searchsorted(terms["month"]), months.searchsorted(terms["other"])
+    weights[i, j] = terms["weight"]
     return diagonal[["zone", "month"]].assign(
         station_count=diagonal["stations"].astype("int64"),
         raw_temp_f=diagonal["total"] / diagonal["stations"],

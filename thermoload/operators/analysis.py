@@ -150,14 +150,14 @@ def weather_sensitivity(
     """
     days = (
         _since(joined, start)
-        .groupBy("region", F.unix_date("date").alias("day"))
+        .groupBy("region", "date")
         .agg(
             F.max("avg_temp_c").cast("decimal(4,1)").alias("temp_c"),
             exact_mwh(F.min("demand_mwh")).alias("lowest"),
             exact_mwh(F.max("demand_mwh")).alias("highest"),
         )
     )
-    calendar = Window.partitionBy("region").orderBy("day")
+    calendar = Window.partitionBy("region").orderBy("date")
     steps = days.select(
         "region",
         (F.col("temp_c") - F.lag("temp_c").over(calendar)).alias("warming"),
@@ -167,7 +167,10 @@ def weather_sensitivity(
     return (
         steps.where(F.abs("warming").between(min_change_c, max_change_c))
         .groupBy("region")
-        .agg(per_degree.alias("avg_demand_change_per_degree_c"), F.count("*").alias("days_analyzed"))
+        .agg(
+            per_degree.alias("avg_demand_change_per_degree_c"),
+            F.count("*").alias("days_analyzed"),
+        )
         .orderBy("region")
     )
 

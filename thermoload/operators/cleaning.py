@@ -18,7 +18,7 @@ from thermoload.functions.temperature import mean_twentieths
 from thermoload.operators.quality import STUDY_START, TEMPERATURE_RULES, VALID_DEMAND, is_kept
 from thermoload.sources.schemas import WEATHER_MEASURES
 
-ACTUAL_DEMAND = "D"
+ACTUAL_DEMAND, FORECAST_DEMAND = "D", "DF"
 SCORED_MEASURES = ("temp_max", "temp_min", "precipitation")
 
 
@@ -97,6 +97,11 @@ def clean_demand(bronze: DataFrame) -> DataFrame:
     return actual_demand(bronze).where(is_kept([VALID_DEMAND]))
 
 
+def forecast_demand(bronze: DataFrame) -> DataFrame:
+    """The plausible day-ahead forecasts that regions publish beside their demand."""
+    return bronze.where(F.col("data_type") == FORECAST_DEMAND).where(is_kept([VALID_DEMAND]))
+
+
 def requested_demand(
     bronze: DataFrame,
     end: dt.date,

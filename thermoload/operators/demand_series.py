@@ -81,7 +81,8 @@ def seasonal_profile(daily: DataFrame) -> DataFrame:
     cells = daily.groupBy(
         region, F.month("date").alias("month"), F.dayofweek("date").alias("day_of_week")
     ).agg(F.count("*").alias("days"), F.sum("demand_mwh").alias("total"))
-    levels = [[region, "month", "day_of_week"], [region, "month"], [region, "day_of_week"], [region]]
+    seasons = (["month", "day_of_week"], ["month"], ["day_of_week"], [])
+    levels = [[region, *season] for season in seasons]
     profile = cells.groupingSets(levels, *levels[0]).agg(
         F.sum("days").alias("days"), (F.sum("total") / F.sum("days")).alias("avg_demand_mwh")
     )
@@ -121,9 +122,10 @@ def coincident_peaks(daily: DataFrame) -> DataFrame:
     )
     # The broadcast has one row per year. Both sides read the same columns of the daily table, so
     # Spark computes it once.
-    days = daily.select(_year(), "region_code", "date", "exact_mwh").join(F.broadcast(peaks), "year")
+    days = daily.select(_year(), "region_code", "date", "exact_mwh")
     return (
-        days.groupBy("year", "region_code", "peak_date", "system_peak_mwh")
+        days.join(F.broadcast(peaks), "year")
+        .groupBy("year", "region_code", "peak_date", "system_peak_mwh")
         .agg(
             F.expr("double(max(IF(date = peak_date, exact_mwh, NULL))) AS demand_at_peak_mwh"),
             F.expr("double(max(exact_mwh)) AS own_peak_mwh"),
@@ -145,3 +147,42 @@ def per_capita(daily: DataFrame, population: DataFrame) -> DataFrame:
     return as_of_join(years, estimates, "region_code", "year", "estimate_year").withColumn(
         "kwh_per_person_day", F.col("avg_demand_mwh") * KWH_PER_MWH / F.col("population")
     )
+
+
+def missing_ranges(daily: DataFrame, end: dt.date, bridge_days: int = 30) -> DataFrame:
+    """The date ranges to request again so that each region has every day from its first to ``end``.
+
+    Gaps that lie at most ``bridge_days`` apart share a request, since a request costs more than
+    the few rows that it then fetches twice.
+    """
+    series = Window.partitionBy("region_code").orderBy("date")
+    last_missing = F.coalesce(F.date_sub(F.lead("date").over(series), 1), F.lit(end))
+    return (
+        daily.select("region_code", "date", last_missing.alias("gap_end"))
+        .where("gap_end > date")
+        .withColumn("apart", F.datediff("date", F.lag("gap_end").over(series)) > bridge_days)
+        .withColumn("request", F.count_if("apart").over(series))
+        .groupBy("region_code", "request")
+        .agg(
+            F.date_add(F.min("date"), 1).alias("start_date"),
+            F.max("gap_end").alias("end_date"),
+            F.sum(F.datediff("gap_end", "date")).alias("missing_days"),
+        )
+        .drop("request")
+    )
+
+
+def forecast_accuracy(daily: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The yearly errors of one :func:`daily_demand` series as a forecast of another."""
+    expected = forecast.selectExpr("region_code", "date", "demand_mwh AS forecast_mwh")
+    return (
+        daily.join(expected, ["region_code", "date"])
+        .withColumn("error", F.expr("forecast_mwh - demand_mwh"))
+        .groupBy("region_code", _year())
+        .agg(
+            F.expr("count(*) AS days"),
+            F.expr("avg(error) AS bias_mwh"),
+            F.expr("avg(abs(error)) AS mae_mwh"),
+            F.expr("sum(abs(error)) / sum(demand_mwh) AS relative_error"),
+        )
+    )

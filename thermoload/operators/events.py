@@ -23,7 +23,8 @@ def extreme_events(days: DataFrame, min_days: int = 2, baseline_days: int = 7) -
     alike = Window.partitionBy("region", "weather_category").orderBy("day")
     extreme_days = (
         with_fahrenheit(days)
-        .withColumns({"day": F.unix_date("date"), "weather_category": extreme_category("avg_temp_f")})
+        .withColumn("day", F.unix_date("date"))
+        .withColumn("weather_category", extreme_category("avg_temp_f"))
         .withColumn("baseline_mwh", F.avg("demand_mwh").over(before))
         .where("weather_category IS NOT NULL")
         .withColumn("event", F.col("day") - F.row_number().over(alike))

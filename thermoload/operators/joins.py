@@ -83,8 +83,8 @@ def as_of_join(
     Both sides must have one row per key and day or year, so that the calendar bounds what one task
     sorts. They are interleaved and the history is carried forward, without forming any pairs.
     """
-    carried = [name for name in history.columns if name != key]
-    entries = history.select(key, F.col(history_time).alias(time), F.struct(*carried).alias("_entry"))
+    carried = F.struct(*(name for name in history.columns if name != key))
+    entries = history.select(key, F.col(history_time).alias(time), carried.alias("_entry"))
     so_far = (
         Window.partitionBy(key)
         .orderBy(time, F.col("_entry").isNull())

@@ -47,7 +47,9 @@ def design_temperatures(silver: DataFrame, markets: Sequence[Market] = MARKETS)
         "p50_temp_avg_c": (50, "twentieths / 20"),
         "p99_temp_max_c": (99, "temp_max_c"),
     }
-    values = ", ".join(f"struct({p} AS percent, {value} AS value)" for p, value in quantiles.values())
+    values = ", ".join(
+        f"struct({p} AS percent, {value} AS value)" for p, value in quantiles.values()
+    )
     histogram = (
         temperature_readings(silver)
         .withColumns({"zone": market_index(markets), "month": F.month("date")})

@@ -45,14 +45,15 @@ class Grid:
 
     def tiles(self, points: DataFrame, level: int) -> DataFrame:
         """Per ``tile``: its ``parent``, its ``size`` and its corners ``low`` and ``high``."""
-        return points.groupBy(self.cube(level).alias("tile"), self.cube(level - 1).alias("parent")).agg(
+        tile, parent = self.cube(level).alias("tile"), self.cube(level - 1).alias("parent")
+        return points.groupBy(tile, parent).agg(
             F.count("*").alias("size"),
             F.expr("struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low"),
             F.expr("struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high"),
         )
 
     def probe(self, rows: DataFrame, radius_km: float) -> DataFrame:
-        """Repeat each row for every level -1 cube, as ``parent``, near ``own_low`` to ``own_high``."""
+        """Repeat each row for every level -1 cube, as ``parent``, near its extent ``own_*``."""
         for axis in AXES:
             first = self.index(f"own_low.{axis} - {radius_km}D", -1)
             last = self.index(f"own_high.{axis} + {radius_km}D", -1)
@@ -61,7 +62,7 @@ class Grid:
 
 
 def _distance_bounds() -> dict[str, Column]:
-    """The least and greatest straight distance between the extents ``own_*`` and ``low``, ``high``."""
+    """The least and the greatest straight distance from the extent ``own_*`` to a tile's."""
 
     def length(side: str) -> Column:
         return F.expr(f"sqrt({' + '.join(f'pow({side.format(a=a)}, 2)' for a in AXES)})")

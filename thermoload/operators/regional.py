@@ -220,10 +220,9 @@ def market_demand(demand: DataFrame, markets: Sequence[Market] = MARKETS) -> Dat
     return demand.where(F.col("region_code").isin(market_codes(markets)))
 
 
-def _join_demand(weather: DataFrame, demand: DataFrame, min_stations: int) -> DataFrame:
+def _covered_days(weather: DataFrame, min_stations: int) -> DataFrame:
     covered = weather.where(F.col("station_count") >= min_stations)
-    values = demand.selectExpr("date", "region_code AS region", "demand_mwh")
-    return covered.withColumnRenamed("energy_region", "region").join(values, ["date", "region"])
+    return covered.withColumnRenamed("energy_region", "region")
 
 
 def _demand_per(degree_days_column: str) -> Column:
@@ -242,8 +241,14 @@ def weather_with_demand(
     """Each demand row beside its region's weather, on days with at least ``min_stations``.
 
     Repeated or revised demand rows each give a row. The ratios are null without degree days.
+
+    One region-day may hold much of the demand table. Adaptive execution then broadcasts the
+    weather, if it measures small, or else splits the hot partition. It holds back when a
+    neighboring step shares the join's partitioning, so the join is by day number and not by date.
     """
-    joined = with_fahrenheit(_join_demand(weather, demand, min_stations))
+    days = _covered_days(weather, min_stations).withColumn("day", F.unix_date("date"))
+    values = demand.selectExpr("region_code AS region", "unix_date(date) AS day", "demand_mwh")
+    joined = with_fahrenheit(days).join(values, ["region", "day"])
     return joined.select(
         "date",
         "region",
@@ -269,4 +274,5 @@ def region_days(
     Demand is averaged before the join. A region then has no more rows than the calendar has days,
     which is what makes it safe to sort or fit a region in one task.
     """
-    return _join_demand(weather, mean_daily_demand(demand), min_stations)
+    daily = mean_daily_demand(demand).withColumnRenamed("region_code", "region")
+    return _covered_days(weather, min_stations).join(daily, ["region", "date"])

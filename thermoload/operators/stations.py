@@ -24,7 +24,8 @@ DESCRIPTION = ("latitude", "longitude", "elevation", "name")
 
 def station_locations(weather: DataFrame) -> DataFrame:
     """Every place that a station reported from, with its number of ``observations``."""
-    return weather.groupBy("station", "latitude", "longitude").agg(F.count("*").alias("observations"))
+    places = weather.groupBy("station", "latitude", "longitude")
+    return places.agg(F.count("*").alias("observations"))
 
 
 def current_positions(weather: DataFrame) -> DataFrame:
@@ -115,7 +116,8 @@ def temperature_anomalies(months: DataFrame, min_years: int = 3) -> DataFrame:
     """Each of the :func:`monthly_temperatures` against the station's mean for that month."""
     same_month = Window.partitionBy("station", "month")
     compared = (
-        months.withColumns({"month": F.month("month_date"), "hundredths": tenths("avg_temp_c") * 10})
+        months.withColumn("month", F.month("month_date"))
+        .withColumn("hundredths", tenths("avg_temp_c") * 10)
         .withColumn("total", F.sum("hundredths").over(same_month))
         .withColumn("normal_years", F.count("*").over(same_month))
     )

@@ -133,7 +133,9 @@ def area_map(weather: DataFrame, boxes: DataFrame) -> DataFrame:
     return assign_areas(station_locations(weather).drop("observations"), boxes)
 
 
-def area_daily_weather(silver: DataFrame, boxes: DataFrame, since: dt.date = STUDY_START) -> DataFrame:
+def area_daily_weather(
+    silver: DataFrame, boxes: DataFrame, since: dt.date = STUDY_START
+) -> DataFrame:
     """Daily weather as for the markets, with a local utility's code in ``energy_region``.
 
     Only the distinct places meet the boxes. The observations then look their place up.
@@ -143,8 +145,8 @@ def area_daily_weather(silver: DataFrame, boxes: DataFrame, since: dt.date = STU
     served = assign_areas(places, boxes).where("matching_boxes > 0")
     zones = served.select(*place, F.col("region_code").alias("zone"))
     readings = lookup_join(regional.dated_readings(silver, since), zones, place)
-    weather = regional.zone_weather(regional.day_sums(readings), regional.station_presence(readings))
-    return weather.withColumnRenamed("zone", "energy_region")
+    sums, presence = regional.day_sums(readings), regional.station_presence(readings)
+    return regional.zone_weather(sums, presence).withColumnRenamed("zone", "energy_region")
 
 
 def area_nearest_stations(

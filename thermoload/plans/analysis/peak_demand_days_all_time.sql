@@ -1,7 +1,7 @@
 -- uses: weather_energy_joined
 SELECT region, date, avg_temp_f, demand_mwh,
-    if(avg_temp_f BETWEEN 32 AND 90, 'Moderate', if(avg_temp_f < 32, 'Extreme Cold', 'Extreme Heat'))
-        AS condition
+    if(avg_temp_f BETWEEN 32 AND 90, 'Moderate',
+        if(avg_temp_f < 32, 'Extreme Cold', 'Extreme Heat')) AS condition
 FROM weather_energy_joined
 ORDER BY demand_mwh DESC, region, date
 LIMIT 20

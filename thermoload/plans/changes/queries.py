@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermoload.jobs import ingest, merges, refresh
 from thermoload.operators import changes
@@ -20,7 +19,7 @@ def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     ingest.load_bronze_weather(warehouse, landed_path(data_dir, "weather_daily"))
     table = merges.merge_weather_updates(warehouse, landed_path(data_dir, "weather_updates"))
-    return table.read().select(*WEATHER_COLUMNS, F.col("_update_id").alias("update_id"))
+    return table.read().selectExpr(*WEATHER_COLUMNS, "_update_id AS update_id")
 
 
 def demand_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def demand_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     ingest.ingest_demand_rows(warehouse, landed_path(data_dir, "demand_rows"))
     table = merges.merge_demand_pages(warehouse, landed_path(data_dir, "demand_pages"))
-    return table.read().select(*changes.DEMAND_KEY, "demand_mwh", F.col("_page_id").alias("page_id"))
+    return table.read().selectExpr(*changes.DEMAND_KEY, "demand_mwh", "_page_id AS page_id")
 
 
 def monthly_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,8 @@ def monthly_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     refresh.store_monthly_summary(warehouse, layers.clean_weather(spark, data_dir), observations)
     sources = landed_path(data_dir, "weather_daily"), landed_path(data_dir, "weather_updates")
     stored = merges.update_monthly_summary(warehouse, *sources).read()
-    return without_audit_columns(stored.withColumn("is_refreshed", F.col("_refreshed_at").isNotNull()))
+    marked = stored.selectExpr("*", "_refreshed_at IS NOT NULL AS is_refreshed")
+    return without_audit_columns(marked)
 
 
 def regional_weather_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

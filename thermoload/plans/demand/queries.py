@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoload.models import smoothing
-from thermoload.operators import demand_series
-from thermoload.plans.layers import TODAY, daily_demand
+from thermoload.operators import cleaning, demand_series
+from thermoload.plans.layers import TODAY, daily_demand, typed_demand
 from thermoload.sources.landing import read_landed
 
 
@@ -22,7 +22,9 @@ def demand_monthly_growth(spark: SparkSession, data_dir: str, today: dt.date = T
     return demand_series.monthly_growth(daily_demand(spark, data_dir, today))
 
 
-def demand_seasonal_profile(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+def demand_seasonal_profile(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY
+) -> DataFrame:
     """Each region's pattern of demand over the months and the weekdays."""
     return demand_series.seasonal_profile(daily_demand(spark, data_dir, today))
 
@@ -43,6 +45,22 @@ def per_capita_demand(spark: SparkSession, data_dir: str, today: dt.date = TODAY
     return demand_series.per_capita(daily_demand(spark, data_dir, today), population)
 
 
-def smoothed_demand_forecast(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+def smoothed_demand_forecast(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY
+) -> DataFrame:
     """Every region's next daily demand, forecast from its own history."""
     return smoothing.smoothed_forecasts(daily_demand(spark, data_dir, today))
+
+
+def demand_refetch_ranges(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """The requests that would fill the holes in each region's demand, instead of a full reload."""
+    return demand_series.missing_ranges(daily_demand(spark, data_dir, today), today)
+
+
+def published_forecast_error(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY
+) -> DataFrame:
+    """How far each region's own day-ahead forecasts were off: the mark for a model to beat."""
+    published = cleaning.forecast_demand(typed_demand(spark, data_dir))
+    forecast = demand_series.daily_demand(published, today)
+    return demand_series.forecast_accuracy(daily_demand(spark, data_dir, today), forecast)

@@ -19,12 +19,14 @@ from thermoload.sources.schemas import WEATHER_COLUMNS
 def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an audited copy of the observations and return its declared columns."""
     source = landed_path(data_dir, "weather_daily")
-    return ingest.load_bronze_weather(scratch_warehouse(spark), source).read().select(*WEATHER_COLUMNS)
+    table = ingest.load_bronze_weather(scratch_warehouse(spark), source)
+    return table.read().select(*WEATHER_COLUMNS)
 
 
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations that validation drops, and return their temperatures and reasons."""
-    table = ingest.quarantine_weather(scratch_warehouse(spark), landed_path(data_dir, "weather_daily"))
+    source = landed_path(data_dir, "weather_daily")
+    table = ingest.quarantine_weather(scratch_warehouse(spark), source)
     return table.read().select(
         "station",
         "date",
@@ -40,7 +42,8 @@ def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed pages into bronze demand, verify the load and return the stored rows."""
-    load = ingest.ingest_demand_pages(scratch_warehouse(spark), landed_path(data_dir, "demand_pages"))
+    pages = landed_path(data_dir, "demand_pages")
+    load = ingest.ingest_demand_pages(scratch_warehouse(spark), pages)
     return without_audit_columns(load.table.read())
 
 
@@ -61,7 +64,9 @@ def weather_refresh_job(spark: SparkSession, data_dir: str, today: dt.date = TOD
     return refresh.describe_tables(warehouse, refresh.WEATHER_TABLES, count_stations=True)
 
 
-def weather_energy_refresh_job(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+def weather_energy_refresh_job(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY
+) -> DataFrame:
     """Store bronze demand from the landed rows, rebuild the eight tables and describe each."""
     warehouse = scratch_warehouse(spark, registered=True)
     ingest.ingest_demand_rows(warehouse, landed_path(data_dir, "demand_rows"))

@@ -35,7 +35,8 @@ def degree_day_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_point_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base temperature whose degree days best explain each market's demand."""
-    return degree_day.best_bases(_market_days_by_base(spark, data_dir, degree_day.CANDIDATE_BASES_C))
+    days = _market_days_by_base(spark, data_dir, degree_day.CANDIDATE_BASES_C)
+    return degree_day.best_bases(days)
 
 
 def weather_normalized_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,9 @@ def warming_scenario_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return degree_day.warming_scenarios(days)
 
 
-def demand_forecast_backtest(spark: SparkSession, data_dir: str, year: int = TODAY.year) -> DataFrame:
+def demand_forecast_backtest(
+    spark: SparkSession, data_dir: str, year: int = TODAY.year
+) -> DataFrame:
     """The errors that the degree-day model would have made if refitted every month of a year."""
     return degree_day.backtest(market_days(spark, data_dir), year)
 
@@ -62,7 +65,8 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str, year: int = TOD
 def demand_outlook(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Each market's expected demand on the coming days, from the newest weather forecasts."""
     issued = read_landed(spark, data_dir, "weather_forecasts").where(F.col("target_date") > today)
-    outlook = forecasts.market_outlook(forecasts.current_forecasts(forecasts.valid_forecasts(issued)))
+    current = forecasts.current_forecasts(forecasts.valid_forecasts(issued))
+    outlook = forecasts.market_outlook(current)
     return degree_day.predict_outlook(degree_day_regression(spark, data_dir), outlook)
 
 
@@ -70,18 +74,23 @@ def area_robust_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weather response model for every local utility that wild meter values don't distort."""
     boxes = read_landed(spark, data_dir, "service_areas")
     weather = territories.area_daily_weather(layers.clean_weather(spark, data_dir), boxes)
-    return robust.fit_robust_models(regional.region_days(weather, layers.clean_demand(spark, data_dir)))
+    days = regional.region_days(weather, layers.clean_demand(spark, data_dir))
+    return robust.fit_robust_models(days)
 
 
 def demand_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the day-ahead forecaster on one year and return its predictions for the next."""
     training = _trained_forecaster(spark, data_dir)
     training.report_errors()
-    return training.predictions.select("region", "date", "target_demand", "demand_lag1", "predicted_mwh")
+    return training.predictions.select(
+        "region", "date", "target_demand", "demand_lag1", "predicted_mwh"
+    )
 
 
 def peak_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the peak-day warning on one year and return its probabilities for the next."""
     training = _trained_forecaster(spark, data_dir)
     training.report_peak_auc()
-    return training.predictions.select("region", "date", "threshold_mwh", "is_peak", "peak_probability")
+    return training.predictions.select(
+        "region", "date", "threshold_mwh", "is_peak", "peak_probability"
+    )

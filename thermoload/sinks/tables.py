@@ -8,11 +8,12 @@ writes to a table at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,31 +27,36 @@ MONTHLY_FROM_ROWS = 10_000_000_000
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and the SQL expression, a non-null integer, that fills it.
+    """A partition ``column``, filled by a SQL ``formula`` in which ``{0}`` stands for ``source``.
 
-    ``clustered`` rows are shuffled to their partitions before they are written. That is needed
-    when there are so many partitions that every task would leave small files in all of them.
+    The formula gives a non-null integer. ``clustered`` rows are shuffled to their partitions before
+    they are written, which is needed when every task would leave small files in many of them.
     """
 
     column: str
-    expression: str
+    source: str
+    formula: str
     clustered: bool = True
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+        return rows.withColumn(self.column, F.expr(self.formula.format(self.source)))
+
 
 def by_month(date: str = "date") -> Partitioning:
     """Partitions such as ``part_month=202301``; null dates go to 0."""
-    return Partitioning("part_month", f"coalesce(year({date}) * 100 + month({date}), 0)")
+    return Partitioning("part_month", date, "coalesce(year({0}) * 100 + month({0}), 0)")
 
 
 def by_year(date: str = "date") -> Partitioning:
     """Partitions such as ``part_year=2023``; null dates go to 0."""
-    return Partitioning("part_year", f"coalesce(year({date}), 0)")
+    return Partitioning("part_year", date, "coalesce(year({0}), 0)")
 
 
 def by_decade(date: str = "date") -> Partitioning:
     """Partitions such as ``part_decade=2020``; 0 takes null dates and those before 2000."""
-    decade = f"IF(year({date}) >= 2000, year({date}) - year({date}) % 10, 0)"
-    return Partitioning("part_decade", decade, clustered=False)
+    decade = "IF(year({0}) >= 2000, year({0}) - year({0}) % 10, 0)"
+    return Partitioning("part_decade", date, decade, clustered=False)
 
 
 def by_date(row_count: int, date: str = "date") -> Partitioning:
@@ -62,22 +68,20 @@ def by_date(row_count: int, date: str = "date") -> Partitioning:
 
 def by_hash(key: str, buckets: int) -> Partitioning:
     """A fixed number of partitions for a table that is looked up by ``key``."""
-    return Partitioning("part_bucket", f"int(pmod(xxhash64({key}), {buckets}))")
+    return Partitioning("part_bucket", key, f"int(pmod(xxhash64({{0}}), {buckets}))")
 
 
 def cluster(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     """Bring each partition's rows together. Spark splits large partitions over several tasks."""
     if not partitioning.clustered:
         return rows
-    column = partitioning.column
-    return rows.withColumn(column, F.expr(partitioning.expression)).hint("rebalance", column).drop(column)
+    return partitioning.place(rows).hint("rebalance", partitioning.column).drop(partitioning.column)
 
 
 def _writer(rows: DataFrame, partitioning: Partitioning | None) -> DataFrameWriter:
     if partitioning is None:
         return rows.write
-    placed = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-    return placed.write.partitionBy(partitioning.column)
+    return partitioning.place(rows).write.partitionBy(partitioning.column)
 
 
 class StoredTable:
@@ -103,11 +107,21 @@ class StoredTable:
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions, without the partition column."""
-        return self._read(self.path, partitions)
+        if partitions is None:
+            return self._read(self.path)
+        return self._read(self.path, F.col(self.partitioning.column).isin(list(partitions)))
+
+    def read_since(self, first: dt.date) -> DataFrame:
+        """The rows of a table partitioned by date from ``first`` on; earlier files stay shut."""
+        partitioning = self.partitioning
+        first_partition = F.expr(partitioning.formula.format(f"DATE '{first}'"))
+        rows = self._read(self.path, F.col(partitioning.column) >= first_partition)
+        return rows.where(F.expr(partitioning.source) >= first)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in: at most one per month, year or bucket."""
-        placed = rows.selectExpr(self.partitioning.expression).distinct()
+        partitioning = self.partitioning
+        placed = partitioning.place(rows).select(partitioning.column).distinct()
         return sorted(row[0] for row in placed.collect())
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -178,14 +192,12 @@ class StoredTable:
         }
         files.write_note(self.spark, f"{self.path}/_layout.json", layout)
 
-    def _read(self, path: str, partitions: Sequence[int] | None = None) -> DataFrame:
+    def _read(self, path: str, wanted_partitions: Column | str = "true") -> DataFrame:
         schema, partitioning = self._schema(), self.partitioning
         if partitioning is None:
             return self.spark.read.schema(schema).parquet(path)
         rows = self.spark.read.schema(schema.add(partitioning.column, "integer")).parquet(path)
-        if partitions is not None:
-            rows = rows.where(F.col(partitioning.column).isin(list(partitions)))
-        return rows.drop(partitioning.column)
+        return rows.where(wanted_partitions).drop(partitioning.column)
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._layout()["schema"])

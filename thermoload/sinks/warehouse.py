@@ -51,9 +51,11 @@ class Warehouse:
     def replace(
         self, spec: TableSpec, rows: DataFrame, partitioning: Partitioning | None = None
     ) -> StoredTable:
-        """Overwrite a table and, given a namespace, register it."""
+        """Overwrite a table. Until it is whole again it has no catalog entry and no load."""
         table = self.table(spec)
         self.record_load(spec, None)
+        if self.namespace:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(spec)}")
         table.replace(rows, partitioning)
         if self.namespace:
             self._register(spec, rows.schema)
@@ -68,7 +70,6 @@ class Warehouse:
             f"CREATE NAMESPACE IF NOT EXISTS {sql_name(f'{self.namespace}_{spec.layer}')} "
             f"LOCATION {sql_text(f'{self.root}/{spec.layer}')}"
         )
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(spec)}")
         self.spark.sql(
             f"CREATE TABLE {self.catalog_name(spec)} ({schema.toNullable().toDDL()}) USING parquet "
             f"LOCATION {sql_text(self.table(spec).path)} COMMENT {sql_text(spec.comment)} "

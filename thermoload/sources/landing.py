@@ -1,4 +1,11 @@
-"""Batch and streaming readers for landed Parquet inputs, each a file or a folder of files."""
+"""Batch and streaming readers for the inputs.
+
+A batch *source* is written in one of three ways:
+
+* a path: a Parquet file, or a folder of them;
+* ``table:<name>``: a table of any catalog that the session knows, such as a shared one;
+* ``json:<folder>``, for demand pages only: saved answers as ``<folder>/<region code>/*.json``.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from thermoload.sinks import files
 from thermoload.sources import schemas
+from thermoload.sources.pages import read_saved_answers
+
+CATALOG_TABLE = "table:"
+SAVED_ANSWERS = "json:"
 
 
 class MissingTableError(FileNotFoundError):
@@ -18,9 +29,17 @@ def landed_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The files at ``path`` with the declared schema of a landed table."""
-    return spark.read.schema(schemas.LANDED[table]).parquet(path)
+def _read_as(spark: SparkSession, source: str, schema: str) -> DataFrame:
+    if source.startswith(CATALOG_TABLE):
+        return spark.table(source.removeprefix(CATALOG_TABLE)).to(StructType.fromDDL(schema))
+    return spark.read.schema(schema).parquet(source)
+
+
+def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A source with the declared schema of a landed table."""
+    if table == "demand_pages" and source.startswith(SAVED_ANSWERS):
+        return read_saved_answers(spark, source.removeprefix(SAVED_ANSWERS))
+    return _read_as(spark, source, schemas.LANDED[table])
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,12 +47,12 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, landed_path(data_dir, table), table)
 
 
-def read_weather_source(spark: SparkSession, path: str) -> DataFrame:
+def read_weather_source(spark: SparkSession, source: str) -> DataFrame:
     """The shared observations: the declared columns, then any that the provider has added."""
-    declared = StructType.fromDDL(schemas.WEATHER)
-    delivered = spark.read.parquet(path).schema
-    added = [field for field in delivered if field.name.lower() not in schemas.WEATHER_FIELDS]
-    return spark.read.schema(StructType(declared.fields + added)).parquet(path)
+    read = spark.table if source.startswith(CATALOG_TABLE) else spark.read.parquet
+    delivered = read(source.removeprefix(CATALOG_TABLE))
+    added = delivered.drop(*schemas.WEATHER_COLUMNS).schema.toDDL()
+    return _read_as(spark, source, f"{schemas.WEATHER}, {added}" if added else schemas.WEATHER)
 
 
 def read_required(spark: SparkSession, path: str, schema: str, remedy: str) -> DataFrame:

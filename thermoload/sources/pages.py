@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoload.functions.evaluation import once
@@ -27,6 +27,23 @@ STRICT_JSON = {
 NUMBER_MEMBER = r'(\w"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
 
 
+def read_saved_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers saved as ``<folder>/<region code>/*.json``, as pages.
+
+    A file says nothing about its request, so each counts as a successful fetch of its own, made at
+    the file's modification time.
+    """
+    return spark.read.text(f"{folder}/*/*.json", wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS page_id",
+        "xxhash64(_metadata.file_path) AS fetch_id",
+        "split_part(_metadata.file_path, '/', -2) AS region_code",
+        "0 AS page_offset",
+        "_metadata.file_modification_time AS fetched_at",
+        f"{HTTP_OK} AS http_status",
+        "value AS body",
+    )
+
+
 def _response(body: Column, element_type: str) -> Column:
     """The ``response`` of a body whose ``data`` is an array of ``element_type``, else null.
 

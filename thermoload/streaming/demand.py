@@ -23,7 +23,9 @@ class NewestDemand(StreamJob):
         self.partitioning = partitioning
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        return parse_pages(pages).select("page_id", "region_code", "fetched_at", "http_status", "objects")
+        return parse_pages(pages).select(
+            "page_id", "region_code", "fetched_at", "http_status", "objects"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pages = materialize(batch)

@@ -13,7 +13,7 @@ from thermoload.streaming.runner import StreamJob, accumulate, publish
 
 BY_DATE = by_year()
 BY_DAY = by_year("date_from_unix_date(day)")
-BY_BLOCK = Partitioning("part_blocks", "shiftright(block, 2)")
+BY_BLOCK = Partitioning("part_blocks", "block", "shiftright({0}, 2)")
 
 
 def _restricted(table: StoredTable, days: DataFrame, column: str) -> DataFrame:
@@ -46,16 +46,19 @@ class RegionalWeather(StreamJob):
         presence = regional.station_presence(readings)
         accumulate(self.presence, BY_BLOCK, presence, regional.combine_presence, batch_id)
         sums = regional.day_sums(readings)
-        return accumulate(self.sums, BY_DAY, sums, regional.combine_day_sums, batch_id).select("day")
+        sums = accumulate(self.sums, BY_DAY, sums, regional.combine_day_sums, batch_id)
+        return sums.select("day")
 
     @staticmethod
     def calendar(days: DataFrame) -> DataFrame:
         """Each distinct ``day`` with its date and its block."""
-        return days.distinct().select("day", F.date_from_unix_date("day").alias("date"), day_block())
+        date = F.date_from_unix_date("day").alias("date")
+        return days.distinct().select("day", date, day_block())
 
     def weather_on(self, days: DataFrame) -> DataFrame:
         """All markets' weather on some days of the :meth:`calendar`, from the state."""
-        sums, presence = _restricted(self.sums, days, "day"), _restricted(self.presence, days, "block")
+        sums = _restricted(self.sums, days, "day")
+        presence = _restricted(self.presence, days, "block")
         return regional.name_markets(regional.zone_weather(sums, presence))
 
 
@@ -80,7 +83,8 @@ class WeatherDemandJoin(RegionalWeather):
         demand = batch.where("zone IS NULL").select("date", "region_code", "demand_mwh")
         demand = accumulate(self.demand, BY_DATE, demand, lambda rows: rows, batch_id)
         days = self.calendar(weather_days.union(demand.select(F.unix_date("date"))))
-        joined = regional.weather_with_demand(self.weather_on(days), _restricted(self.demand, days, "date"))
+        all_demand = _restricted(self.demand, days, "date")
+        joined = regional.weather_with_demand(self.weather_on(days), all_demand)
         publish(self.table, BY_DATE, days.select("date"), joined, batch_id)
 
 

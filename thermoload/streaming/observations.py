@@ -121,5 +121,6 @@ class ExtremeSpells(StreamJob):
         found = events.extreme_runs(batch)
         found = accumulate(self.runs, self.partitioning, found, events.unite_runs, batch_id)
         stations = found.select("station").distinct()
-        current = self.runs.read(self.runs.partitions_of(found)).join(stations, "station", "left_semi")
+        buckets = self.runs.read(self.runs.partitions_of(found))
+        current = buckets.join(stations, "station", "left_semi")
         publish(self.table, self.partitioning, stations, events.spells(current), batch_id)
