@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.rows import body, day, observation, page, report, update
 from thermoload import cli
 from thermoload.jobs import catalog, refresh, reports
+from thermoload.models.forecasting import forecast_scores
 from thermoload.operators.cleaning import without_audit_columns
 from thermoload.sinks import tables
 from thermoload.sinks.warehouse import Warehouse
@@ -145,6 +146,11 @@ def test_a_resumed_load_keeps_finished_tables_and_rebuilds_a_half_written_one(
     assert actual == reports.STANDARD_REPORTS.keys()
     run("train-forecaster", table=analytical, year=2023, target=tmp_path / "forecaster")
     assert "area under the ROC curve" in capsys.readouterr().out
+    stored_models = {"models": tmp_path / "forecaster", "target": tmp_path / "predictions"}
+    run("predict-demand", table=analytical, start=day(365), **stored_models)
+    scores = forecast_scores(spark.read.parquet(str(tmp_path / "predictions")))
+    assert not scores.isEmpty()
+    assert_same_rows(scores, spark.read.parquet(str(tmp_path / "forecaster/forecast_errors")))
 
 
 def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path, monkeypatch):
@@ -174,6 +180,12 @@ def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path
         assert found == [("A", 20, True), ("B", 10, False), ("C", 10, True)]
     assert spark.table("merged_bronze.bronze_weather").where("part_month = 202304").count() == 1
 
+    no_demand = rows.land(tmp_path / "rows.parquet", "demand_rows", [])
+    run("ingest-demand-rows", rows=no_demand, warehouse=warehouse.root)
+    run("refresh-from-bronze", warehouse=warehouse.root)
+    market_days = stored(warehouse, catalog.REGIONAL_WEATHER)
+    assert sorted(rows.tuples(market_days, "date", "max_temp_c")) == [(day(0), 20), (day(99), 10)]
+
 
 def test_demand_merge_replaces_all_rows_of_a_key(warehouse, tmp_path):
     landed = [report(), report(), report(kind="DF"), report(period=None)]

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
-from thermoload.operators import proximity, territories
+from thermoload.operators import proximity
 from thermoload.operators.components import connected_components
+from thermoload.operators.containment import assign_areas
 
 STATIONS = "station string, latitude double, longitude double"
 
@@ -86,17 +87,17 @@ def test_components_of_a_star_a_ring_and_a_loop(spark):
     ]
 
 
-def test_area_assignment_equals_testing_every_box(spark):
+@pytest.mark.parametrize("crowd", [256, 3])
+def test_area_assignment_equals_testing_every_box(spark, crowd):
     draw = np.random.default_rng(4)
-    points = draw.integers(-40, 40, (500, 2)) / 8
-    corners, sizes = draw.integers(-48, 40, (200, 2)) / 8, 2.0 ** draw.integers(-14, 3, (200, 2))
+    points = np.vstack([draw.integers(-40, 40, (500, 2)) / 8, draw.normal(1, 0.05, (100, 2))])
+    corners = np.vstack([draw.integers(-48, 40, (200, 2)) / 8, draw.normal(1, 0.05, (100, 2))])
+    sizes = 2.0 ** draw.integers(-14, 3, corners.shape)
     boxes = [
         rows.box(n, lat, lat + height, lon, lon + width, priority=n % 3)
         for n, (lat, lon, height, width) in enumerate(np.hstack([corners, sizes]))
     ]
-    found = territories.assign_areas(
-        stations(spark, points), rows.frame(spark, "service_areas", boxes)
-    )
+    found = assign_areas(stations(spark, points), rows.frame(spark, "service_areas", boxes), crowd)
     assigned = found.collect()
     assert len(assigned) == len(points)
     for row in assigned:
@@ -109,3 +110,18 @@ def test_area_assignment_equals_testing_every_box(spark):
         assert (row.matching_boxes, row.box_id) == (
             len(containing), min(containing, default=(0, None))[1]
         )
+
+
+def test_a_town_inside_very_many_boxes_is_assigned_without_forming_the_pairs(spark):
+    town = spark.range(100_000).selectExpr("id", "40 + id * 1e-6 latitude", "-78D longitude")
+    boxes = spark.range(100_000).selectExpr(
+        "id AS box_id",
+        "string(id) AS region_code",
+        "1 AS priority",
+        "39.5D AS lat_min",
+        "40 + id * 1e-6 AS lat_max",
+        "-78.01D AS lon_min",
+        "-77.99D AS lon_max",
+    )
+    right = assign_areas(town, boxes).where("box_id = id AND matching_boxes = 100000 - id")
+    assert right.count() == 100_000

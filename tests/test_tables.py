@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from tests.rows import day
 from thermoload.sinks import scratch, tables
-from thermoload.sinks.tables import StoredTable
-from thermoload.sources.landing import MissingTableError
+from thermoload.sinks.tables import MissingTableError, StoredTable
 
 SCHEMA = "date date, value bigint"
 STORED = [(day(-400), 1), (day(-1), 2), (day(0), 3), (day(0), 3), (day(1), 4), (None, 5)]
@@ -80,6 +79,8 @@ def test_a_merge_that_stopped_while_swapping_partitions_loses_and_doubles_nothin
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(StoredTable, "_publish", lose_a_partition)
         table.merge(partial, add_up, "first")
+    with pytest.raises(MissingTableError, match="unfinished"):
+        table.read()
     for _ in range(2):
         table.merge(partial, add_up, "first")
         assert stored_values(table) == [1, 4, 5, 12, 16]

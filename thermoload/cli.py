@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoload.jobs import ingest, merges, refresh, reports, training
 from thermoload.plans.registry import all_queries
 from thermoload.session import cluster_session
-from thermoload.sinks.tables import StoredTable
+from thermoload.sinks.tables import MissingTableError, StoredTable
 from thermoload.sinks.warehouse import GOLD, LAYERS, Warehouse
-from thermoload.sources.landing import MissingTableError, stream_input
+from thermoload.sources.landing import stream_input
 from thermoload.streaming.demand import NewestDemand
 from thermoload.streaming.markets import ForecastOutlook, RegionalWeather, WeatherDemandJoin
 from thermoload.streaming.observations import CleanUpdates, ExtremeSpells, LatestConditions
@@ -52,6 +52,7 @@ ARGUMENTS = {
     "--start": {**DATE, "required": True, "help": "first day"},
     "--end": {**DATE, "required": True, "help": "last day"},
     "--year": {"type": int, "required": True, "help": "year to train on"},
+    "--models": {"required": True, "help": "target folder of train-forecaster"},
     "--source": {"required": True, "nargs": "+", "help": "landing folders, weather first"},
     "--interval": {"help": "keep running, such as '5 minutes'; by default end when caught up"},
     "--files-per-batch": {"type": int, "help": "most files to take into one micro-batch"},
@@ -125,6 +126,12 @@ def refresh_weather_energy(spark: SparkSession, args: argparse.Namespace) -> Non
     _show("Stored tables:", refresh.describe_tables(warehouse, refresh.WEATHER_ENERGY_TABLES))
 
 
+@command(*WAREHOUSE, "--today")
+def refresh_from_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild silver and gold from the stored bronze tables, after merges."""
+    refresh.refresh_from_bronze(_warehouse(spark, args), _today(args))
+
+
 @command("--weather", "--pages", *WAREHOUSE, "--load-id", "--last-layer", "--today")
 def full_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the whole load from landed pages and observations to gold."""
@@ -173,6 +180,14 @@ def train_forecaster(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Held-out area under the ROC curve of the peak warnings: {trained.report_peak_auc()}")
 
 
+@command("--table", "--models", "--start", "--target")
+def predict_demand(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a trained forecaster to the analytical table from a day on."""
+    joined = reports.read_analytical_table(spark, args.table)
+    predictions = training.predict_from(joined, args.models, args.start)
+    StoredTable(spark, args.target).replace(predictions)
+
+
 @command("job", "--source", "--target", "--interval", "--files-per-batch")
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""

@@ -7,11 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoload.jobs.concurrency import run_together
 from thermoload.operators import analysis
+from thermoload.sinks.concurrency import run_together
 from thermoload.sinks.tables import StoredTable
 from thermoload.sources import schemas
-from thermoload.sources.landing import read_required
 
 STANDARD_REPORTS = {
     "temp_demand_corr": analysis.demand_correlations,
@@ -30,7 +29,7 @@ STANDARD_REPORTS = {
 def read_analytical_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored table of weather beside demand, without its audit column."""
     remedy = "The analytical table must be built first, by the refresh-weather-energy job."
-    return read_required(spark, path, schemas.WEATHER_ENERGY, remedy)
+    return StoredTable(spark, path).read_declared(schemas.WEATHER_ENERGY, remedy)
 
 
 def publish_reports(spark: SparkSession, table_path: str, target: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from thermoload.models import forecasting
 from thermoload.operators.analysis import forecast_examples
+from thermoload.operators.quality import STUDY_START
 from thermoload.sinks import files
 from thermoload.sinks.scratch import materialize
 from thermoload.sinks.tables import StoredTable
@@ -52,3 +53,10 @@ def train_forecaster(joined: DataFrame, year: int, target: str) -> Training:
     models = stored.read()
     predictions = forecasting.predict(models, examples.where(F.year("date") == year + 1))
     return Training(target, models, forecasting.with_outcomes(predictions))
+
+
+def predict_from(joined: DataFrame, target: str, start: dt.date) -> DataFrame:
+    """Apply the models that :func:`train_forecaster` stored at ``target`` from ``start`` on."""
+    models = StoredTable(joined.sparkSession, f"{target}/models").read()
+    examples = forecast_examples(joined, STUDY_START).where(F.col("date") >= start)
+    return forecasting.predict(models, examples)

@@ -5,6 +5,9 @@ cells from one market to another, so its daily weather is the present one plus a
 cells' sums, and one Spark job fits the degree-day model for all candidates. A move is taken only if
 it unmaps no stations on balance, costs no market a day, and explains no less of the demand in the
 even and in the odd weeks alike, which guards against fitting noise.
+
+Only the list of occupied cells and the candidates' scores leave the cluster. The grid and the
+number of moves bound them, whatever the amount of data.
 """
 
 from __future__ import annotations
@@ -12,10 +15,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.functions.geo import IN_BOX
+from thermoload.functions.geo import BOUNDS
 from thermoload.functions.markets import (
     MARKETS,
     UNMAPPED,
@@ -27,13 +33,13 @@ from thermoload.functions.markets import (
 )
 from thermoload.models.degree_day import explained_variance
 from thermoload.operators import regional
-from thermoload.operators.territories import BOUNDS
 from thermoload.sinks.scratch import materialize
 
 GRID_DEGREES = 0.5
 CELL = ("latitude", "longitude")
 SUMS = ("readings", "temp_sum", "heating_sum_0")
-NO_MOVE = -1
+FOLDS = (0, 1)
+NO_MOVE = NO_ZONE = -1
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,10 @@ class Move:
     position: int
     box: Market
 
+    def applied_to(self, markets: Sequence[Market]) -> list[Market]:
+        """The markets after this move."""
+        return [*markets[: self.position], self.box, *markets[self.position + 1 :]]
+
 
 def _snapped() -> dict[str, Column]:
     """Coordinates on a grid line stay there, as bounds are inclusive; others go to the middle."""
@@ -89,79 +99,78 @@ def _moves(markets: Sequence[Market], search: BoundarySearch) -> list[Move]:
     return moves
 
 
-def _transfers(cells: DataFrame, markets: Sequence[Market], moves: Sequence[Move]) -> DataFrame:
-    """Per move, each cell that a ``zone`` would gain (``sign`` 1) or lose (-1)."""
-    claims = (
-        cells.select("*", F.inline(market_boxes(markets)))
-        .groupBy(*cells.columns)
-        .agg(F.expr(f"collect_list(position) FILTER (WHERE {IN_BOX}) AS claims"))
-    )
-    moved = f"get(array({', '.join(str(move.position) for move in moves)}), position)"
-    return (
-        claims.select("*", F.inline(market_boxes([move.box for move in moves])))
-        .withColumn("moved", F.expr(moved))
-        .selectExpr(
-            *cells.columns,
-            "position AS move",
-            "array_min(claims) AS loser",
-            f"least(array_min(array_remove(claims, moved)), IF({IN_BOX}, moved, NULL)) AS gainer",
-        )
-        .where("loser IS DISTINCT FROM gainer")
-        .selectExpr(*cells.columns, "move", "stack(2, loser, -1, gainer, 1) AS (zone, sign)")
-        .where("zone IS NOT NULL")
-    )
+def _zones(cells: pd.DataFrame, markets: Sequence[Market]) -> np.ndarray:
+    lat, lon = (cells[axis].to_numpy() for axis in CELL)
+    inside = [
+        (m.lat_min <= lat) & (lat <= m.lat_max) & (m.lon_min <= lon) & (lon <= m.lon_max)
+        for m in markets
+    ]
+    return np.select(inside, range(len(markets)), NO_ZONE)
 
 
-def _score_moves(
-    transfers: DataFrame, cell_days: DataFrame, demand: DataFrame, markets: Sequence[Market]
-) -> list[Row]:
-    """One row per harmless move: its gain in R squared and stations, and the zones it touches."""
-    touched = transfers.groupBy("move", "zone").agg(F.expr("sum(sign * stations) AS stations"))
-    unmoved = touched.select(F.lit(NO_MOVE).alias("move"), "zone").distinct()
-    present = (
-        cell_days.groupBy(market_index(markets).alias("zone"), "day")
-        .agg(*(F.sum(name).alias(name) for name in SUMS))
-        .join(touched.select("move", "zone").union(unmoved), "zone")
-    )
-    handed_over = cell_days.join(transfers, list(CELL)).selectExpr(
+def _transfers(
+    cells: pd.DataFrame, markets: Sequence[Market], moves: Sequence[Move]
+) -> pd.DataFrame:
+    """Per move, each cell that a ``zone`` gains (``sign`` 1) or loses (-1).
+
+    ``NO_MOVE`` gives every zone the cells that it has now.
+    """
+    before = _zones(cells, markets)
+    parts = [cells.assign(move=NO_MOVE, zone=before, sign=1)]
+    for number, move in enumerate(moves):
+        after = _zones(cells, move.applied_to(markets))
+        changed = before != after
+        for zones, sign in ((before, -1), (after, 1)):
+            parts.append(cells[changed].assign(move=number, zone=zones[changed], sign=sign))
+    transfers = pd.concat(parts)
+    return transfers[transfers["zone"] != NO_ZONE].reset_index(drop=True)
+
+
+def _fit_moves(
+    transfers: pd.DataFrame, cell_days: DataFrame, demand: DataFrame, markets: Sequence[Market]
+) -> pd.DataFrame:
+    """The ``days`` and ``r_squared`` of each zone that a move touches, in each ``fold``."""
+    grid_cells = cell_days.sparkSession.createDataFrame(pa.Table.from_pandas(transfers))
+    handed_over = cell_days.join(F.broadcast(grid_cells), list(CELL)).selectExpr(
         "move", "zone", "day", *(f"sign * {name} AS {name}" for name in SUMS)
     )
+    present = regional.combine_day_sums(handed_over.where(F.col("move") == NO_MOVE).drop("move"))
+    touched = F.broadcast(grid_cells.select("move", "zone").distinct())
+    parts = present.join(touched, "zone").unionByName(handed_over.where(F.col("move") != NO_MOVE))
     # Observations stand in for distinct stations, which can't be added up over cells.
     weather = (
-        regional.combine_day_sums(present.unionByName(handed_over), ("move", "zone"))
+        regional.combine_day_sums(parts, ("move", "zone"))
         .where("readings > 0")
         .select(
             "move",
             "zone",
-            F.expr("pmod(day DIV 7, 2) AS fold"),
+            F.expr(f"pmod(day DIV 7, {len(FOLDS)}) AS fold"),
             F.date_from_unix_date("day").alias("date"),
-            market_code("zone", markets).alias("energy_region"),
+            market_code(F.col("zone").cast("int"), markets).alias("energy_region"),
             F.col("readings").alias("station_count"),
             *regional.degree_days(),
         )
     )
     fits = explained_variance(regional.region_days(weather, demand), ("move", "zone", "fold"))
-
-    def change(name: str) -> Column:
-        before = F.max(F.when(F.col("move") == NO_MOVE, F.col(name)))
-        return F.col(name) - before.over(Window.partitionBy("zone", "fold"))
-
-    return (
-        touched.unionByName(unmoved, allowMissingColumns=True)
-        .withColumn("fold", F.expr("explode(array(0, 1))"))
-        .join(fits, ["move", "zone", "fold"], "left")
-        .fillna(0)
-        .withColumns({name: change(name) for name in ("r_squared", "days")})
-        .groupBy("move")
-        .agg(
-            F.expr("least(sum(r_squared * fold), sum(r_squared * (1 - fold))) AS r_squared"),
-            F.expr("sum(stations * fold) AS stations"),
-            F.min("days").alias("days"),
-            F.collect_set("zone").alias("zones"),
-        )
-        .where(f"move != {NO_MOVE} AND least(r_squared, stations, days) >= 0")
-        .collect()
+    return fits.toArrow().to_pandas()
+
+
+def _harmless_moves(transfers: pd.DataFrame, fits: pd.DataFrame) -> pd.DataFrame:
+    """By move: the ``r_squared`` that it adds in its worse fold, and the ``stations`` it maps."""
+    touched = transfers[["move", "zone"]].drop_duplicates()
+    trials = pd.concat(touched.assign(fold=fold) for fold in FOLDS)
+    present = fits[fits["move"] == NO_MOVE].drop(columns="move")
+    after, before = (trials.merge(side, how="left").fillna(0) for side in (fits, present))
+    changes = after.assign(**{name: after[name] - before[name] for name in ("days", "r_squared")})
+    mapped = transfers["sign"] * transfers["stations"]
+    scores = pd.DataFrame(
+        {
+            "r_squared": changes.groupby(["move", "fold"])["r_squared"].sum().groupby("move").min(),
+            "days": changes.groupby("move")["days"].min(),
+            "stations": mapped.groupby(transfers["move"]).sum(),
+        }
     )
+    return scores[(scores >= 0).all(axis="columns") & (scores.index != NO_MOVE)]
 
 
 def _overlap(a: Market, b: Market) -> bool:
@@ -169,6 +178,16 @@ def _overlap(a: Market, b: Market) -> bool:
     return not (apart or a.lon_max < b.lon_min or b.lon_max < a.lon_min)
 
 
+def _independent(ranked: Sequence[tuple[Move, set[int]]]) -> list[Move]:
+    """The best moves that have neither a zone nor ground in common, so that their gains add up."""
+    taken, busy = [], set()
+    for move, zones in ranked:
+        if busy.isdisjoint(zones) and not any(_overlap(move.box, other.box) for other in taken):
+            taken.append(move)
+            busy |= zones
+    return taken
+
+
 def tune_markets(
     silver: DataFrame,
     positions: DataFrame,
@@ -176,10 +195,7 @@ def tune_markets(
     markets: Sequence[Market] = MARKETS,
     search: BoundarySearch = BoundarySearch(),
 ) -> list[Market]:
-    """Improved boxes, which every operator with a ``markets`` parameter accepts.
-
-    Each pass takes the best moves that have no market or ground in common.
-    """
+    """Improved boxes, which every operator with a ``markets`` parameter accepts."""
     edges = [getattr(market, edge) for market in markets for edge in BOUNDS]
     if any(degrees % GRID_DEGREES for degrees in (*edges, *search.steps_degrees)):
         raise ValueError(f"Bounds and steps must be multiples of {GRID_DEGREES} degrees.")
@@ -188,31 +204,22 @@ def tune_markets(
     readings = regional.dated_readings(silver).where(nearby).withColumns(_snapped())
     cell_days = materialize(regional.day_sums(readings, keys=CELL).select(*CELL, "day", *SUMS))
     sites = positions.where(nearby).withColumns(_snapped())
-    cells = materialize(
-        sites.unionByName(cell_days.select(*CELL), allowMissingColumns=True)
-        .groupBy(*CELL)
-        .agg(F.count("station").alias("stations"))
-    )
+    occupied = sites.unionByName(cell_days.select(*CELL), allowMissingColumns=True).groupBy(*CELL)
+    cells = occupied.agg(F.count("station").alias("stations")).toArrow().to_pandas()
     station_weight = search.coverage_weight / max(positions.count(), 1)
 
-    def gain(score: Row) -> float:
-        return round(score.r_squared + station_weight * score.stations, 9)
-
     markets = list(markets)
     for _ in range(search.max_passes):
         moves = _moves(markets, search)
-        transfers = materialize(_transfers(cells, markets, moves))
-        scores = _score_moves(transfers, cell_days, demand, markets)
-        taken, busy = [], set()
-        for score in sorted(scores, key=lambda score: (-gain(score), score.move)):
-            move = moves[score.move]
-            apart = not any(_overlap(move.box, box) for box in taken)
-            if apart and busy.isdisjoint(score.zones) and gain(score) >= search.min_gain:
-                markets[move.position] = move.box
-                taken.append(move.box)
-                busy.update(score.zones)
-        if not taken:
+        transfers = _transfers(cells, markets, moves)
+        scores = _harmless_moves(transfers, _fit_moves(transfers, cell_days, demand, markets))
+        gains = (scores["r_squared"] + station_weight * scores["stations"]).round(9)
+        ranking = gains[gains >= search.min_gain].sort_values(ascending=False, kind="stable")
+        if ranking.empty:
             break
+        zones = transfers.groupby("move")["zone"].agg(set)
+        for move in _independent([(moves[number], zones[number]) for number in ranking.index]):
+            markets = move.applied_to(markets)
     return markets
 
 

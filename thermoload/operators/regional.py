@@ -226,8 +226,11 @@ def _covered_days(weather: DataFrame, min_stations: int) -> DataFrame:
 
 
 def _demand_per(degree_days_column: str) -> Column:
-    divisor = F.col(degree_days_column).cast("decimal(5,1)")
-    return whole_mwh(F.try_divide(exact_mwh(), divisor))
+    """Demand per degree day in whole MWh. Only a quotient close to a half needs decimals."""
+    divisor = F.col(degree_days_column)
+    quotient = F.try_divide("demand_mwh", divisor)
+    exact = whole_mwh(F.try_divide(exact_mwh(), divisor.cast("decimal(5,1)")))
+    return F.when(F.abs(quotient - F.rint(quotient)) > 0.499, exact).otherwise(F.rint(quotient))
 
 
 def with_fahrenheit(days: DataFrame) -> DataFrame:
@@ -262,7 +265,8 @@ def weather_with_demand(
 
 def mean_daily_demand(demand: DataFrame) -> DataFrame:
     """The mean of each region's reports for a date, whatever order they are added up in."""
-    mean = F.avg(exact_mwh()).cast("double")
+    least = F.min("demand_mwh")
+    mean = F.when(least == F.max("demand_mwh"), least).otherwise(F.avg(exact_mwh()).cast("double"))
     return demand.groupBy("region_code", "date").agg(mean.alias("demand_mwh"))
 
 

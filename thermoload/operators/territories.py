@@ -9,22 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoload.functions.evaluation import once
-from thermoload.functions.geo import IN_BOX, ON_GLOBE, great_circle_km
+from thermoload.functions.geo import IN_BOX, ON_GLOBE, PROPER_BOX, great_circle_km
 from thermoload.functions.markets import MARKETS, UNMAPPED, Market, energy_region, market_boxes
 from thermoload.operators import regional
+from thermoload.operators.containment import assign_areas
 from thermoload.operators.joins import lookup_join
 from thermoload.operators.proximity import nearest_stations
 from thermoload.operators.quality import STUDY_START
 from thermoload.operators.stations import current_positions, station_locations
 
-BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
-PROPER_BOX = "lat_min <= lat_max AND lon_min <= lon_max"
-
-# Boxes are filed in grids whose cells measure 2 ** level degrees. Larger coordinates than
-# GRID_LIMIT share the outermost cells, so there are never more than about twenty levels.
-FINEST_CELL_DEGREES = 2.0**-10
-GRID_LIMIT = 1024.0
-
 
 def market_map(weather: DataFrame, markets: Sequence[Market] = MARKETS) -> DataFrame:
     """The market of every station location, 'OTHER' outside all of them."""
@@ -81,53 +74,6 @@ def box_overlap(locations: DataFrame, markets: Sequence[Market] = MARKETS) -> Da
     return shares.withColumn("share_of_box", F.col("observations") / in_box)
 
 
-def _on_grid(degrees: str) -> str:
-    return f"least(greatest({degrees}, -{GRID_LIMIT}D), {GRID_LIMIT}D)"
-
-
-def _cell(degrees: str) -> str:
-    return f"floor({_on_grid(degrees)} / pow(2, level))"
-
-
-def assign_areas(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Add the winning ``box_id`` and ``region_code``, and ``matching_boxes``, to distinct points.
-
-    The box of lowest priority wins, then the lowest id. Containment becomes an equi-join: a box is
-    filed under the at most nine cells that it touches in a grid of about half its own size, and a
-    point looks up its cell in each grid that is in use. Boxes with equal bounds are joined once.
-    """
-    extent = (
-        f"greatest({_on_grid('lat_max')} - {_on_grid('lat_min')}, "
-        f"{_on_grid('lon_max')} - {_on_grid('lon_min')})"
-    )
-    sized = boxes.where(PROPER_BOX).withColumn(
-        "level", F.expr(f"int(ceil(log2(greatest({extent} / 2, {FINEST_CELL_DEGREES}D))))")
-    )
-    filed = (
-        sized.groupBy("level", *BOUNDS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct("priority", "box_id", "region_code")).alias("best"),
-        )
-        .withColumn("row", F.expr(f"explode(sequence({_cell('lat_min')}, {_cell('lat_max')}))"))
-        .withColumn("column", F.expr(f"explode(sequence({_cell('lon_min')}, {_cell('lon_max')}))"))
-    )
-    probes = (
-        points.withColumn("levels", sized.agg(F.collect_set("level")).scalar())
-        .select(*points.columns, F.explode_outer("levels").alias("level"))
-        .withColumns({"row": F.expr(_cell("latitude")), "column": F.expr(_cell("longitude"))})
-    )
-    return (
-        probes.join(filed, ["level", "row", "column"], "left")
-        .groupBy(*points.columns)
-        .agg(
-            F.expr(f"min(best) FILTER (WHERE {IN_BOX}) AS best"),
-            F.expr(f"sum(IF({IN_BOX}, copies, 0)) AS matching_boxes"),
-        )
-        .select(*points.columns, "best.box_id", "best.region_code", "matching_boxes")
-    )
-
-
 def area_map(weather: DataFrame, boxes: DataFrame) -> DataFrame:
     """The local utility of every station location."""
     return assign_areas(station_locations(weather).drop("observations"), boxes)

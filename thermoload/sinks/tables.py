@@ -19,11 +19,20 @@ from pyspark.sql.types import StructType
 
 from thermoload.operators.joins import lookup_join
 from thermoload.sinks import files
-from thermoload.sources.landing import MissingTableError
 
 YEARLY_FROM_ROWS = 100_000_000
 MONTHLY_FROM_ROWS = 10_000_000_000
 
+# Small notes in a table's folder. Parquet readers skip names that start with an underscore.
+LAYOUT_NOTE = "_layout.json"
+STAGED_NOTE = "_change/staged.json"
+PUBLISHED_NOTE = "_change/published.json"
+PARTITIONS_NOTE = "_change/rows/_partitions.json"
+
+
+class MissingTableError(FileNotFoundError):
+    """A table that an earlier job should have stored isn't there, or isn't whole."""
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -78,10 +87,13 @@ def cluster(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     return partitioning.place(rows).hint("rebalance", partitioning.column).drop(partitioning.column)
 
 
-def _writer(rows: DataFrame, partitioning: Partitioning | None) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, partitioning: Partitioning | None, overwrite_mode: str = "static"
+) -> DataFrameWriter:
     if partitioning is None:
         return rows.write
-    return partitioning.place(rows).write.partitionBy(partitioning.column)
+    writer = partitioning.place(rows).write.partitionBy(partitioning.column)
+    return writer.option("partitionOverwriteMode", overwrite_mode)
 
 
 class StoredTable:
@@ -90,6 +102,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._staging = f"{self.path}/_change/rows"
 
     def create(self, rows: DataFrame) -> None:
         """Store a new table; fail, without touching it, if anything is at the path already."""
@@ -97,6 +110,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Store ``rows`` in place of the earlier rows, schema and partitioning, if any."""
+        self._write_note(LAYOUT_NOTE, {})
         self._write(rows, partitioning, "overwrite")
 
     @property
@@ -108,19 +122,33 @@ class StoredTable:
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions, without the partition column."""
         if partitions is None:
-            return self._read(self.path)
-        return self._read(self.path, F.col(self.partitioning.column).isin(list(partitions)))
+            return self._read_published()
+        return self._read_published(F.col(self.partitioning.column).isin(list(partitions)))
+
+    def read_declared(self, schema: str, remedy: str) -> DataFrame:
+        """The rows as a job's input, with a declared schema; ``remedy`` says what to do without.
+
+        A Parquet folder that some other Spark job has finished is accepted too.
+        """
+        if self._has("_SUCCESS") and not self._has(LAYOUT_NOTE):
+            return self.spark.read.schema(schema).parquet(self.path)
+        try:
+            return self.read().to(StructType.fromDDL(schema))
+        except MissingTableError as error:
+            raise MissingTableError(f"{error} {remedy}") from None
 
     def read_since(self, first: dt.date) -> DataFrame:
         """The rows of a table partitioned by date from ``first`` on; earlier files stay shut."""
         partitioning = self.partitioning
         first_partition = F.expr(partitioning.formula.format(f"DATE '{first}'"))
-        rows = self._read(self.path, F.col(partitioning.column) >= first_partition)
+        rows = self._read_published(F.col(partitioning.column) >= first_partition)
         return rows.where(F.expr(partitioning.source) >= first)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in: at most one per month, year or bucket."""
         partitioning = self.partitioning
+        if partitioning is None:
+            raise ValueError(f"{self.path} has no partitions, so it can only be replaced whole.")
         placed = partitioning.place(rows).select(partitioning.column).distinct()
         return sorted(row[0] for row in placed.collect())
 
@@ -153,44 +181,52 @@ class StoredTable:
 
     def finish_pending_change(self) -> str | None:
         """Complete a change that stopped after it was staged, and return the last change's id."""
-        staged = files.read_note(self.spark, f"{self.path}/_change/staged.json")
-        published = files.read_note(self.spark, f"{self.path}/_change/published.json")
-        if staged and staged != published:
-            self._publish(staged["partitions"])
-            files.write_note(self.spark, f"{self.path}/_change/published.json", staged)
+        staged = self._read_note(STAGED_NOTE)
+        if self._has_pending_change():
+            self._publish(self._read_note(PARTITIONS_NOTE).get("partitions", []))
+            self._write_note(PUBLISHED_NOTE, staged)
+            self._write_no_rows(self._staging)
         return staged.get("id")
 
+    def _has_pending_change(self) -> bool:
+        staged = self._read_note(STAGED_NOTE)
+        return bool(staged) and staged != self._read_note(PUBLISHED_NOTE)
+
     def _rewrite(
         self, partitions: Sequence[int], rows: DataFrame, change_id: str | None = None
     ) -> None:
         writer = _writer(rows.select(*self._schema().names), self.partitioning)
-        writer.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/_change/rows", mode="overwrite")
-        staged = {"id": change_id or uuid.uuid4().hex, "partitions": list(partitions)}
-        files.write_note(self.spark, f"{self.path}/_change/staged.json", staged)
+        writer.parquet(self._staging, mode="overwrite")
+        self._write_note(PARTITIONS_NOTE, {"partitions": list(partitions)})
+        self._write_note(STAGED_NOTE, {"id": change_id or uuid.uuid4().hex})
         self.finish_pending_change()
 
     def _publish(self, partitions: Sequence[int]) -> None:
         partitioning = self.partitioning
-        staging = f"{self.path}/_change/rows"
-        rows = self._read(staging)
-        writer = _writer(rows, partitioning).option("partitionOverwriteMode", "dynamic")
+        writer = _writer(self._read(self._staging), partitioning, overwrite_mode="dynamic")
         writer.parquet(self.path, mode="overwrite")
         # A dynamic overwrite skips partitions that have no rows left.
         for folder in (f"{partitioning.column}={value}" for value in partitions):
-            emptied = not files.exists(self.spark, f"{staging}/{folder}")
-            if emptied and files.exists(self.spark, f"{self.path}/{folder}"):
-                rows.limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+            if not files.exists(self.spark, f"{self._staging}/{folder}") and self._has(folder):
+                self._write_no_rows(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None, mode: str) -> None:
-        writer = _writer(rows, partitioning).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode=mode)
-        # A partitioned table without rows has no file to take the schema from.
+        _writer(rows, partitioning).parquet(self.path, mode=mode)
+        # The note marks the table as whole. It also keeps the schema of one that has no files.
         layout = {
             "schema": rows.schema.jsonValue(),
             "partitioning": asdict(partitioning) if partitioning else None,
         }
-        files.write_note(self.spark, f"{self.path}/_layout.json", layout)
+        self._write_note(LAYOUT_NOTE, layout)
+
+    def _write_no_rows(self, path: str) -> None:
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema())
+        self.spark.range(0).select(*columns).write.parquet(path, mode="overwrite")
+
+    def _read_published(self, wanted_partitions: Column | str = "true") -> DataFrame:
+        if self._has_pending_change():
+            raise MissingTableError(f"A change of {self.path} is unfinished. Run its job again.")
+        return self._read(self.path, wanted_partitions)
 
     def _read(self, path: str, wanted_partitions: Column | str = "true") -> DataFrame:
         schema, partitioning = self._schema(), self.partitioning
@@ -203,7 +239,16 @@ class StoredTable:
         return StructType.fromJson(self._layout()["schema"])
 
     def _layout(self) -> dict:
-        layout = files.read_note(self.spark, f"{self.path}/_layout.json")
+        layout = self._read_note(LAYOUT_NOTE)
         if not layout:
             raise MissingTableError(f"There is no completely written table at {self.path}.")
         return layout
+
+    def _has(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{name}")
+
+    def _read_note(self, name: str) -> dict:
+        return files.read_note(self.spark, f"{self.path}/{name}")
+
+    def _write_note(self, name: str, note: dict) -> None:
+        files.write_note(self.spark, f"{self.path}/{name}", note)

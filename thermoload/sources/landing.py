@@ -20,10 +20,6 @@ CATALOG_TABLE = "table:"
 SAVED_ANSWERS = "json:"
 
 
-class MissingTableError(FileNotFoundError):
-    """A table that an earlier job should have stored isn't there."""
-
-
 def landed_path(data_dir: str, table: str) -> str:
     """Where a landing folder keeps one of the tables of ``schemas.LANDED``."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -55,13 +51,6 @@ def read_weather_source(spark: SparkSession, source: str) -> DataFrame:
     return _read_as(spark, source, f"{schemas.WEATHER}, {added}" if added else schemas.WEATHER)
 
 
-def read_required(spark: SparkSession, path: str, schema: str, remedy: str) -> DataFrame:
-    """A table stored by an earlier job; ``remedy`` tells the operator what to do without it."""
-    if not files.exists(spark, path):
-        raise MissingTableError(f"There is no table at {path}. {remedy}")
-    return spark.read.schema(schema).parquet(path)
-
-
 def stream_input(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

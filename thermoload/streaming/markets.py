@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermoload.functions.dates import day_block
 from thermoload.operators import forecasts, regional
 from thermoload.operators.cleaning import clean_demand, clean_weather, type_demand
+from thermoload.sinks.concurrency import run_together
 from thermoload.sinks.tables import Partitioning, StoredTable, by_month, by_year
 from thermoload.streaming.runner import StreamJob, accumulate, publish
 
@@ -43,11 +44,13 @@ class RegionalWeather(StreamJob):
 
     def add_readings(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Take observations into the state, and return the ``day`` of each that this affects."""
-        presence = regional.station_presence(readings)
-        accumulate(self.presence, BY_BLOCK, presence, regional.combine_presence, batch_id)
-        sums = regional.day_sums(readings)
-        sums = accumulate(self.sums, BY_DAY, sums, regional.combine_day_sums, batch_id)
-        return sums.select("day")
+        sums, seen = regional.day_sums(readings), regional.station_presence(readings)
+        added, _ = run_together(
+            self.spark,
+            lambda: accumulate(self.sums, BY_DAY, sums, regional.combine_day_sums, batch_id),
+            lambda: accumulate(self.presence, BY_BLOCK, seen, regional.combine_presence, batch_id),
+        )
+        return added.select("day")
 
     @staticmethod
     def calendar(days: DataFrame) -> DataFrame:
@@ -79,9 +82,12 @@ class WeatherDemandJoin(RegionalWeather):
         return super().prepare(weather).unionByName(values, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        weather_days = self.add_readings(batch.where("zone IS NOT NULL"), batch_id)
-        demand = batch.where("zone IS NULL").select("date", "region_code", "demand_mwh")
-        demand = accumulate(self.demand, BY_DATE, demand, lambda rows: rows, batch_id)
+        reports = batch.where("zone IS NULL").select("date", "region_code", "demand_mwh")
+        weather_days, demand = run_together(
+            self.spark,
+            lambda: self.add_readings(batch.where("zone IS NOT NULL"), batch_id),
+            lambda: accumulate(self.demand, BY_DATE, reports, lambda rows: rows, batch_id),
+        )
         days = self.calendar(weather_days.union(demand.select(F.unix_date("date"))))
         all_demand = _restricted(self.demand, days, "date")
         joined = regional.weather_with_demand(self.weather_on(days), all_demand)
