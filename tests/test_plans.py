@@ -38,11 +38,9 @@ def test_filters_and_columns_reach_the_scans(plan):
     text = plan("temp_demand_corr")
     (demand,) = scans(text, "demand_rows")
     assert "EqualTo(type,D)" in demand and "In(respondent" in demand and "type_name" not in demand
-    weather = scans(text, "weather_daily")
-    assert len(weather) == 2
-    for scan in weather:
-        assert "GreaterThanOrEqual(date,2023-01-01)" in scan
-        assert not re.search("attrs|snow|precipitation", scan)
+    (weather,) = scans(text, "weather_daily")
+    assert "GreaterThanOrEqual(date,2023-01-01)" in weather
+    assert not re.search("attrs|snow|precipitation", weather)
 
 
 def test_the_dashboard_reads_only_its_days(plan):

@@ -39,6 +39,25 @@ WITHOUT_STATEMENT = {
     "region_boundary_tuning",
     *(name for name, query in QUERIES.items() if ".models." in query.__module__),
 }
+# The columns that show whether a report's rows come in the order of its statement.
+ORDERED_BY = {
+    "demand_request_filter": ["region_code", "date"],
+    "demand_ingest_summary": ["region_name"],
+    "temp_demand_corr": ["region"],
+    "temp_demand_corr_ranked": ["region"],
+    "peak_demand_days": ["region", "date"],
+    "peak_demand_days_all_time": ["region", "date"],
+    "seasonal_demand": ["region", "year", "quarter"],
+    "heating_cooling_mix": ["region"],
+    "heating_share_ranked": ["region"],
+    "weather_sensitivity": ["region"],
+    "extreme_weather_impact": ["region", "weather_category"],
+    "precipitation_impact": ["region", "precip_category"],
+    "year_over_year": ["region", "year"],
+    "regional_efficiency": ["region"],
+    "forecast_features": ["region", "date", "target_demand", "demand_lag1"],
+    "forecast_features_basic": ["region", "date", "target"],
+}
 # Reports that have their rows even without any input.
 FIXED_ROWS = {
     "expectation_report": 7,
@@ -78,7 +97,10 @@ def empty_results(request, spark, tmp_path_factory):
 def test_query_equals_its_statement(results, duck, name):
     expected = duck.sql(statement(STATEMENT_NAMES.get(name, name))).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    actual = results[name].result()
+    assert_same_rows(actual, expected)
+    for column in ORDERED_BY.get(name, []):
+        assert actual[column].to_pylist() == expected[column].to_pylist()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

@@ -70,11 +70,15 @@ def test_split_windows_equal_one_window_per_series(spark, seed):
     assert_same_rows(split.drop(*TIE_BREAKERS), plain)
 
 
-def test_no_window_holds_a_whole_series(spark):
+@pytest.mark.parametrize(
+    ("day", "value"), [("1", "5"), ("1", "id % 4000"), ("id % 50", "id % 90")], ids=str
+)
+def test_no_window_holds_much_of_a_series(spark, day, value):
     def size(window):
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {"size": F.count("*").over(whole)}
 
-    copies = spark.range(0, 16_000, numPartitions=16).selectExpr("'a' series", "1 day", "5 value")
-    sizes = with_previous_rows(copies, "series", "day", "value", 3, size)
-    assert sizes.agg(F.count("*"), F.max("size")).first() == (16_000, 1_000)
+    ids = spark.range(0, 16_000, numPartitions=16)
+    series = ids.selectExpr("'a' AS series", f"{day} AS day", f"{value} AS value")
+    sizes = rows.values(with_previous_rows(series, "series", "day", "value", 3, size), "size")
+    assert len(sizes) == 16_000 and max(sizes) <= 1_000

@@ -10,7 +10,7 @@ def correlation(x: str, y: str) -> Column:
     """Pearson's correlation of the complete pairs; null when either side is constant.
 
     The built-in ``corr`` raises a division error on a constant column in ANSI mode. Constancy is
-    judged by the extremes, since a variance merged from several tasks may miss 0 by a hair.
+    told from the extremes, since a variance merged from several tasks may miss 0 by a hair.
     """
     paired = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
     varies = " AND ".join(f"min({side}) {paired} < max({side}) {paired}" for side in (x, y))

@@ -134,12 +134,13 @@ def _fit_moves(
     handed_over = cell_days.join(F.broadcast(grid_cells), list(CELL)).selectExpr(
         "move", "zone", "day", *(f"sign * {name} AS {name}" for name in SUMS)
     )
-    present = regional.combine_day_sums(handed_over.where(F.col("move") == NO_MOVE).drop("move"))
+    unmoved = handed_over.where(F.col("move") == NO_MOVE).drop("move")
+    present = regional.combine_measures(unmoved, ("zone", "day"))
     touched = F.broadcast(grid_cells.select("move", "zone").distinct())
     parts = present.join(touched, "zone").unionByName(handed_over.where(F.col("move") != NO_MOVE))
     # Observations stand in for distinct stations, which can't be added up over cells.
     weather = (
-        regional.combine_day_sums(parts, ("move", "zone"))
+        regional.combine_measures(parts, ("move", "zone", "day"))
         .where("readings > 0")
         .select(
             "move",
@@ -202,7 +203,8 @@ def tune_markets(
 
     nearby = _within_reach(markets, search)
     readings = regional.dated_readings(silver).where(nearby).withColumns(_snapped())
-    cell_days = materialize(regional.day_sums(readings, keys=CELL).select(*CELL, "day", *SUMS))
+    sums = readings.groupBy(*CELL, "day").agg(*regional.day_measures())
+    cell_days = materialize(sums.select(*CELL, "day", *SUMS))
     sites = positions.where(nearby).withColumns(_snapped())
     occupied = sites.unionByName(cell_days.select(*CELL), allowMissingColumns=True).groupBy(*CELL)
     cells = occupied.agg(F.count("station").alias("stations")).toArrow().to_pandas()

@@ -122,7 +122,7 @@ def adjust_breaks(
     """Every station-month with its ``adjustment_c``; ``is_break`` marks the first after a jump.
 
     Takes ``stations.monthly_temperatures`` and ``stations.current_positions``. Stations with too
-    few neighbors to be judged are returned unadjusted.
+    few neighbors to compare with are returned unadjusted.
     """
     months = materialize(months)
     comparisons = pending = materialize(_comparisons(months, positions, search))

@@ -109,9 +109,13 @@ def requested_demand(
     regions: Sequence[str] = tuple(market_codes()),
     data_type: str = ACTUAL_DEMAND,
 ) -> DataFrame:
-    """What a request to the service for these regions, dates and type selects, in its order."""
-    return bronze.where(
+    """What a request to the service for these regions, dates and type selects, in its order.
+
+    The input partition breaks ties, which lets the sort split a region-day with very many rows.
+    """
+    selected = bronze.where(
         F.col("region_code").isin(list(regions))
         & (F.col("data_type") == data_type)
         & F.col("date").between(start, end)
-    ).orderBy("region_code", "date")
+    )
+    return selected.orderBy("region_code", "date", F.spark_partition_id())

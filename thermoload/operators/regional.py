@@ -1,13 +1,14 @@
 """Daily weather per region, and its join with demand: the main analytical table.
 
 A plain ``count(DISTINCT station)`` per day would shuffle every observation, because a station has
-about one a day. The work is split into two partial results that both shrink before the shuffle:
+about one a day. Instead, one pass enters each observation in two *tallies*, and both kinds shrink
+before the shuffle:
 
-* *day sums*: sums and extremes per zone and day;
-* *presence*: the days on which a station reported in a zone, 64 to a row.
+* its day's tally has the sums and extremes of the zone on that day;
+* its station's tally has the days on which the station reported in the zone, 64 to a row.
 
-Partial results of different parts of the data can be combined, which the streaming jobs and the
-restatement report rely on. A ``zone`` is a market's index or a utility's code.
+Tallies of different parts of the data can be combined, which the streaming jobs and the restatement
+report rely on. A ``zone`` is a market's index or a utility's code.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.functions.dates import pack_days, unpack_days
+from thermoload.functions.dates import day_bit, day_block, unpack_days
 from thermoload.functions.evaluation import once
 from thermoload.functions.markets import MARKETS, Market, market_code, market_codes, market_index
 from thermoload.functions.rounding import (
@@ -40,7 +41,8 @@ from thermoload.operators.quality import STUDY_START
 
 MIN_STATIONS = 5
 ZONE = ("zone",)
-WEATHER_MEASURES = (
+TALLY_KEY = ("of_day", "station", "own_day", "block")
+PUBLISHED_MEASURES = (
     "station_count",
     "avg_temp_c",
     "min_temp_c",
@@ -75,73 +77,78 @@ def market_readings(
     return readings.where("zone IS NOT NULL")
 
 
-def day_sums(
-    readings: DataFrame, bases_c: Sequence[float] = (BASE_TEMP_C,), keys: Sequence[str] = ZONE
-) -> DataFrame:
-    """Sums and extremes per ``keys`` and day, with one ``heating_sum_<n>`` for each base."""
-    return readings.groupBy(*keys, "day").agg(
-        F.expr("count(*) AS readings"),
-        F.expr("sum(twentieths) AS temp_sum"),
-        F.expr("min(temp_min_c) AS min_temp_c"),
-        F.expr("max(temp_max_c) AS max_temp_c"),
-        F.expr("sum(rint(precipitation_mm * 10)) AS precipitation_sum"),
-        F.expr("count(precipitation_mm) AS precipitation_readings"),
-        *(
-            F.sum(heating_twentieths("twentieths", base_c)).alias(f"heating_sum_{n}")
+def day_measures(bases_c: Sequence[float] = (BASE_TEMP_C,), where: str = "true") -> list[Column]:
+    """Sums and extremes of the readings that meet ``where``; ``heating_sum_<n>`` for each base."""
+    measures = {
+        "readings": "count(*)",
+        "temp_sum": "sum(twentieths)",
+        "min_temp_c": "min(temp_min_c)",
+        "max_temp_c": "max(temp_max_c)",
+        "precipitation_sum": "sum(rint(precipitation_mm * 10))",
+        "precipitation_readings": "count(precipitation_mm)",
+        **{
+            f"heating_sum_{n}": f"sum(greatest({in_twentieths(base_c)} - twentieths, 0D))"
             for n, base_c in enumerate(bases_c)
-        ),
-    )
+        },
+    }
+    return [F.expr(f"{total} FILTER (WHERE {where}) AS {name}") for name, total in measures.items()]
 
 
-def combine_day_sums(sums: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
-    """The :func:`day_sums` of several parts of the data as those of the whole."""
-    extremes = {"min_temp_c": "min", "max_temp_c": "max"}
-    measures = [name for name in sums.columns if name not in (*keys, "day")]
-    return sums.groupBy(*keys, "day").agg(
-        *(F.expr(f"{extremes.get(name, 'sum')}({name}) AS {name}") for name in measures)
+def combine_measures(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the rows with equal ``keys``. The other columns are sums, extremes or a mask."""
+    merges = {"min_temp_c": "min", "max_temp_c": "max", "mask": "bit_or"}
+    measures = [name for name in parts.columns if name not in keys]
+    return parts.groupBy(*keys).agg(
+        *(F.expr(f"{merges.get(name, 'sum')}({name}) AS {name}") for name in measures)
     )
 
 
-def station_presence(readings: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
-    """The days on which each station reported, per ``keys``, as bit masks."""
-    return pack_days(readings, *keys, "station")
+def tally(
+    readings: DataFrame, bases_c: Sequence[float] = (BASE_TEMP_C,), keys: Sequence[str] = ZONE
+) -> DataFrame:
+    """Both kinds of tallies per ``keys``; ``of_day`` tells them apart.
+
+    The key that a kind doesn't use is blank rather than null, which Spark hashes faster.
+    """
+    entries = readings.selectExpr("*", "explode(array(true, false)) AS of_day")
+    station = F.expr("IF(of_day, '', station) AS station")
+    day = F.expr("IF(of_day, day, 0) AS own_day")
+    return entries.groupBy(*keys, "of_day", station, day, day_block()).agg(
+        F.bit_or(day_bit()).alias("mask"), *day_measures(bases_c, where="of_day")
+    )
 
 
-def combine_presence(presence: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
-    """The :func:`station_presence` of several parts of the data as that of the whole."""
-    return presence.groupBy(*keys, "station", "block").agg(F.bit_or("mask").alias("mask"))
+def combine_tallies(tallies: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
+    """The tallies of several parts of the data as those of the whole."""
+    return combine_measures(tallies, [*keys, *TALLY_KEY])
 
 
-def station_counts(presence: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
-    """The exact number of distinct stations per ``keys`` and day."""
-    return unpack_days(presence).groupBy(*keys, "day").agg(F.count("*").alias("station_count"))
+def _day_totals(tallies: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
+    """The :func:`day_measures` and the exact number of distinct stations per ``keys`` and date."""
+    days = unpack_days(tallies).withColumn("station_count", F.expr("int(NOT of_day)"))
+    totals = combine_measures(days.drop(*TALLY_KEY), [*keys, "day"])
+    return totals.withColumn("date", F.date_from_unix_date("day"))
 
 
-def degree_days(base_c: float = BASE_TEMP_C, n: int = 0) -> list[Column]:
-    """Heating and cooling degree days, rounded, from the ``n``-th base of :func:`day_sums`.
+def degree_days(base_c: float | str = BASE_TEMP_C, heating: str = "heating_sum_0") -> list[Column]:
+    """Rounded heating and cooling degree days from :func:`day_measures`; the base may be a column.
 
     They are means over observations, so both can be positive on a day. Cooling needs no sum of
     its own: for every observation it exceeds heating by the temperature minus the base.
     """
-    heating = f"heating_sum_{n}"
-    cooling = f"({heating} + temp_sum - readings * {in_twentieths(base_c)})"
+    cooling = f"({heating} + temp_sum - readings * rint({base_c} * 20))"
     return [
         from_tenths(F.expr(f"{heating} / (2 * readings)")).alias("heating_degree_days"),
         from_tenths(F.expr(f"{cooling} / (2 * readings)")).alias("cooling_degree_days"),
     ]
 
 
-def _counted_days(sums: DataFrame, presence: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
-    days = sums.join(station_counts(presence, keys), [*keys, "day"])
-    return days.withColumn("date", F.date_from_unix_date("day"))
-
-
 def zone_weather(
-    sums: DataFrame, presence: DataFrame, base_c: float = BASE_TEMP_C, keys: Sequence[str] = ZONE
+    tallies: DataFrame, base_c: float = BASE_TEMP_C, keys: Sequence[str] = ZONE
 ) -> DataFrame:
-    """The published daily measures per ``keys``, from the two partial results."""
+    """The published daily measures per ``keys``, from tallies for the base ``base_c``."""
     precipitation = F.expr("try_divide(precipitation_sum * 10, precipitation_readings)")
-    return _counted_days(sums, presence, keys).select(
+    return _day_totals(tallies, keys).select(
         "date",
         *keys,
         "station_count",
@@ -166,9 +173,8 @@ def regional_daily_weather(
     base_c: float = BASE_TEMP_C,
 ) -> DataFrame:
     """Stations, temperatures, precipitation and degree days per market and date."""
-    readings = market_readings(silver, since, markets)
-    weather = zone_weather(day_sums(readings, [base_c]), station_presence(readings), base_c)
-    return name_markets(weather, markets)
+    tallies = tally(market_readings(silver, since, markets), [base_c])
+    return name_markets(zone_weather(tallies, base_c), markets)
 
 
 def degree_days_by_base(
@@ -178,14 +184,14 @@ def degree_days_by_base(
     markets: Sequence[Market] = MARKETS,
 ) -> DataFrame:
     """Degree days per market, date and ``base_c``. All bases are summed in the same pass."""
-    readings = market_readings(silver, since, markets)
-    days = _counted_days(day_sums(readings, bases_c), station_presence(readings))
-    variants = [
-        F.struct(F.lit(base_c).alias("base_c"), *degree_days(base_c, n))
+    days = _day_totals(tally(market_readings(silver, since, markets), bases_c))
+    bases = ", ".join(
+        f"struct({base_c} AS base_c, heating_sum_{n} AS heating_sum)"
         for n, base_c in enumerate(bases_c)
-    ]
-    return name_markets(days, markets).select(
-        "date", "energy_region", "station_count", F.inline(F.array(*variants))
+    )
+    by_base = name_markets(days, markets).selectExpr("*", f"inline(array({bases}))")
+    return by_base.select(
+        "date", "energy_region", "station_count", "base_c", *degree_days("base_c", "heating_sum")
     )
 
 
@@ -255,7 +261,7 @@ def weather_with_demand(
     return joined.select(
         "date",
         "region",
-        *WEATHER_MEASURES,
+        *PUBLISHED_MEASURES,
         "demand_mwh",
         "avg_temp_f",
         _demand_per("heating_degree_days").alias("demand_per_hdd"),

@@ -17,6 +17,7 @@ from thermoload.functions.rounding import from_hundredths, from_tenths, tenths
 from thermoload.functions.temperature import mean_twentieths
 from thermoload.operators.quality import WEATHER_HISTORY_START
 from thermoload.operators.windows import greatest_per_key
+from thermoload.sinks.scratch import materialize
 
 MIN_DAYS_PER_MONTH = 20
 DESCRIPTION = ("latitude", "longitude", "elevation", "name")
@@ -50,8 +51,9 @@ def station_history(weather: DataFrame) -> DataFrame:
     before anything is compared day by day, which spares two shuffles of all observations.
     """
     block = ["station", "block"]
-    described = pack_days(weather.withColumn("day", F.unix_date("date")), "station", *DESCRIPTION)
-    described = described.select(*block, F.struct(*DESCRIPTION).alias("description"), "mask")
+    dated = weather.withColumn("day", F.unix_date("date"))
+    packed = materialize(pack_days(dated, "station", *DESCRIPTION))
+    described = packed.select(*block, F.struct(*DESCRIPTION).alias("description"), "mask")
     steady = (
         described.groupBy(*block)
         .agg(F.count("*").alias("variants"), F.max(F.struct("description", "mask")).alias("only"))

@@ -91,8 +91,8 @@ def area_daily_weather(
     served = assign_areas(places, boxes).where("matching_boxes > 0")
     zones = served.select(*place, F.col("region_code").alias("zone"))
     readings = lookup_join(regional.dated_readings(silver, since), zones, place)
-    sums, presence = regional.day_sums(readings), regional.station_presence(readings)
-    return regional.zone_weather(sums, presence).withColumnRenamed("zone", "energy_region")
+    weather = regional.zone_weather(regional.tally(readings))
+    return weather.withColumnRenamed("zone", "energy_region")
 
 
 def area_nearest_stations(

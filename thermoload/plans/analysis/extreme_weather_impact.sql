@@ -1,8 +1,12 @@
 -- uses: recent_rows
+-- The limits of the categories are in degrees Fahrenheit.
 WITH categories AS (
     SELECT region,
-        if(avg_temp_f BETWEEN 20 AND 95, 'Normal',
-            if(avg_temp_f < 20, 'Extreme Cold', 'Extreme Heat')) AS weather_category,
+        CASE
+            WHEN avg_temp_f < 20 THEN 'Extreme Cold'
+            WHEN avg_temp_f <= 95 THEN 'Normal'
+            ELSE 'Extreme Heat'
+        END AS weather_category,
         count(*) AS days, avg(demand_mwh::DECIMAL(18, 9)) AS mean, max(demand_mwh) AS peak
     FROM recent_rows
     GROUP BY ALL

@@ -4,7 +4,8 @@ WITH histories AS (
     FROM recent_rows
     WINDOW week AS (PARTITION BY region ORDER BY place ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )
-SELECT date, region, avg_temp_c, avg_temp_f, COLUMNS('_degree_days'), avg_precipitation_mm,
+SELECT date, region, avg_temp_c, avg_temp_f, heating_degree_days, cooling_degree_days,
+    avg_precipitation_mm,
     demand_mwh AS target_demand, demands[-1] AS demand_lag1, temps[-1] AS temp_lag1,
     list_avg(demands) AS demand_avg_7d, list_avg(temps) AS temp_avg_7d,
     (dayofweek(date) + 1)::INT AS day_of_week, month(date)::INT AS month,

@@ -1,10 +1,13 @@
 -- uses: recent_rows
--- The classes' inclusive limits in degrees Fahrenheit, which have one decimal.
-WITH classes(temp_category, lowest, highest) AS (VALUES
-    ('Extreme Cold', -999, 31.9), ('Cold', 32, 49.9), ('Moderate', 50, 75),
-    ('Hot', 75.1, 90), ('Extreme Heat', 90.1, 999)
-)
-SELECT region, date, avg_temp_f, demand_mwh, COLUMNS('_degree_days'), temp_category
-FROM recent_rows JOIN classes ON avg_temp_f::DECIMAL(9, 1) BETWEEN lowest AND highest
+-- The limits of the temperature classes are in degrees Fahrenheit.
+SELECT region, date, avg_temp_f, demand_mwh, heating_degree_days, cooling_degree_days,
+    CASE
+        WHEN avg_temp_f < 32 THEN 'Extreme Cold'
+        WHEN avg_temp_f < 50 THEN 'Cold'
+        WHEN avg_temp_f <= 75 THEN 'Moderate'
+        WHEN avg_temp_f <= 90 THEN 'Hot'
+        ELSE 'Extreme Heat'
+    END AS temp_category
+FROM recent_rows
 ORDER BY demand_mwh DESC, region, date
 LIMIT 50

@@ -1,7 +1,11 @@
 -- uses: weather_energy_joined
+-- The limits of the conditions are in degrees Fahrenheit.
 SELECT region, date, avg_temp_f, demand_mwh,
-    if(avg_temp_f BETWEEN 32 AND 90, 'Moderate',
-        if(avg_temp_f < 32, 'Extreme Cold', 'Extreme Heat')) AS condition
+    CASE
+        WHEN avg_temp_f < 32 THEN 'Extreme Cold'
+        WHEN avg_temp_f <= 90 THEN 'Moderate'
+        ELSE 'Extreme Heat'
+    END AS condition
 FROM weather_energy_joined
 ORDER BY demand_mwh DESC, region, date
 LIMIT 20

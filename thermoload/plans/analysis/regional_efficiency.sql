@@ -1,6 +1,7 @@
 -- uses: recent_rows
 SELECT region,
-    round(avg(COLUMNS('demand_per_.dd'))) AS 'avg_\0',
+    round(avg(demand_per_hdd)) AS avg_demand_per_hdd,
+    round(avg(demand_per_cdd)) AS avg_demand_per_cdd,
     round(avg(demand_mwh::DECIMAL(18, 9))::DECIMAL(30, 9))::DOUBLE AS avg_total_demand,
     count(*) AS days_analyzed
 FROM recent_rows

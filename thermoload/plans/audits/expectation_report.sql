@@ -1,9 +1,9 @@
--- uses: judged_weather, bronze_demand
+-- uses: checked_weather, bronze_demand
 WITH actual AS (FROM bronze_demand WHERE data_type = 'D'),
 counts(dataset, rule_name, on_violation, checked_rows, failed_rows) AS (
     SELECT 'weather', rule, 'drop', count(station), count(*) FILTER (contains(failed_rules, rule))
     FROM unnest(['valid_temp_max_range', 'valid_temp_min_range', 'temp_max_gte_min']) AS rules(rule)
-    LEFT JOIN judged_weather ON true
+    LEFT JOIN checked_weather ON true
     GROUP BY rule
     UNION ALL
     SELECT 'weather', 'valid_date', 'warn', count(*),

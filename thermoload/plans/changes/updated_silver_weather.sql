@@ -1,4 +1,4 @@
 -- uses: weather_upsert
 WITH weather_daily AS (FROM weather_upsert),
-judged_weather AS ($judged_weather)
+checked_weather AS ($checked_weather)
 FROM ($silver_weather)

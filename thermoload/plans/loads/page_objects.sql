@@ -1,4 +1,4 @@
--- uses: judged_pages
+-- uses: checked_pages
 SELECT page_id, fetched_at, is_counted,
     item ->> 'period' AS period,
     item ->> 'respondent' AS respondent,
@@ -8,4 +8,4 @@ SELECT page_id, fetched_at, is_counted,
     item ->> 'timezone' AS timezone,
     item ->> 'value' AS value,
     item ->> 'value-units' AS value_units
-FROM (SELECT page_id, fetched_at, is_counted, unnest(objects) AS item FROM judged_pages)
+FROM (SELECT page_id, fetched_at, is_counted, unnest(objects) AS item FROM checked_pages)

@@ -6,5 +6,5 @@ SELECT update_id, station, date, coalesce(market, 'OTHER') AS energy_region,
     snow_depth AS snow_depth_mm,
     list_count([temp_max, temp_min, precipitation])::INT AS data_quality_score,
     (make_timestamp(epoch_us(received_at))::DATE - date)::INT AS days_late
-FROM ($judged_weather) LEFT JOIN market_places USING (latitude, longitude)
+FROM ($checked_weather) LEFT JOIN market_places USING (latitude, longitude)
 WHERE failed_rules = ''

@@ -62,6 +62,12 @@ def by_year(date: str = "date") -> Partitioning:
     return Partitioning("part_year", date, "coalesce(year({0}), 0)")
 
 
+def by_recent_year(date: str, first_year: int) -> Partitioning:
+    """As :func:`by_year`, but the thin years before ``first_year`` share their decade's first."""
+    year = f"coalesce(year({{0}}) - IF(year({{0}}) < {first_year}, year({{0}}) % 10, 0), 0)"
+    return Partitioning("part_year", date, year)
+
+
 def by_decade(date: str = "date") -> Partitioning:
     """Partitions such as ``part_decade=2020``; 0 takes null dates and those before 2000."""
     decade = "IF(year({0}) >= 2000, year({0}) - year({0}) % 10, 0)"
@@ -142,7 +148,7 @@ class StoredTable:
         partitioning = self.partitioning
         first_partition = F.expr(partitioning.formula.format(f"DATE '{first}'"))
         rows = self._read_published(F.col(partitioning.column) >= first_partition)
-        return rows.where(F.expr(partitioning.source) >= first)
+        return rows.where(f"{partitioning.source} >= DATE '{first}'")
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in: at most one per month, year or bucket."""

@@ -13,10 +13,14 @@ from thermoload.sinks.tables import Partitioning, StoredTable, by_month, by_year
 from thermoload.streaming.runner import StreamJob, accumulate, publish
 
 BY_DATE = by_year()
-BY_DAY = by_year("date_from_unix_date(day)")
 BY_BLOCK = Partitioning("part_blocks", "block", "shiftright({0}, 2)")
 
 
+def _calendar(days: DataFrame) -> DataFrame:
+    """The date and the block of each distinct ``day``."""
+    return days.distinct().select(F.date_from_unix_date("day").alias("date"), day_block())
+
+
 def _restricted(table: StoredTable, days: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` occurs in ``days``, which has one row per calendar day."""
     wanted = F.broadcast(days.select(column))
@@ -26,43 +30,31 @@ def _restricted(table: StoredTable, days: DataFrame, column: str) -> DataFrame:
 class RegionalWeather(StreamJob):
     """Keeps the markets' daily weather; a late observation revises its day.
 
-    The state is the batch operator's two partial results, so station counts stay exact while a
-    station takes one row of state for 64 days.
+    The state is the batch operator's tallies, so station counts stay exact while a station takes
+    one row of state for 64 days.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.sums = self.stored("state/day_sums")
-        self.presence = self.stored("state/presence")
+        self.tallies = self.stored("state/tallies")
 
     def prepare(self, weather: DataFrame) -> DataFrame:
         return regional.market_readings(clean_weather(weather)).drop("latitude", "longitude")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.calendar(self.add_readings(batch, batch_id))
+        days = _calendar(self.add_readings(batch, batch_id))
         publish(self.table, BY_DATE, days.select("date"), self.weather_on(days), batch_id)
 
     def add_readings(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Take observations into the state, and return the ``day`` of each that this affects."""
-        sums, seen = regional.day_sums(readings), regional.station_presence(readings)
-        added, _ = run_together(
-            self.spark,
-            lambda: accumulate(self.sums, BY_DAY, sums, regional.combine_day_sums, batch_id),
-            lambda: accumulate(self.presence, BY_BLOCK, seen, regional.combine_presence, batch_id),
-        )
-        return added.select("day")
-
-    @staticmethod
-    def calendar(days: DataFrame) -> DataFrame:
-        """Each distinct ``day`` with its date and its block."""
-        date = F.date_from_unix_date("day").alias("date")
-        return days.distinct().select("day", date, day_block())
+        """Take observations into the state, and return each ``day`` that this affects."""
+        new = regional.tally(readings)
+        new = accumulate(self.tallies, BY_BLOCK, new, regional.combine_tallies, batch_id)
+        return new.where("of_day").selectExpr("own_day AS day")
 
     def weather_on(self, days: DataFrame) -> DataFrame:
-        """All markets' weather on some days of the :meth:`calendar`, from the state."""
-        sums = _restricted(self.sums, days, "day")
-        presence = _restricted(self.presence, days, "block")
-        return regional.name_markets(regional.zone_weather(sums, presence))
+        """All markets' weather on some days, from the state."""
+        weather = regional.zone_weather(_restricted(self.tallies, days, "block"))
+        return regional.name_markets(weather).join(days, "date", "left_semi")
 
 
 class WeatherDemandJoin(RegionalWeather):
@@ -88,7 +80,7 @@ class WeatherDemandJoin(RegionalWeather):
             lambda: self.add_readings(batch.where("zone IS NOT NULL"), batch_id),
             lambda: accumulate(self.demand, BY_DATE, reports, lambda rows: rows, batch_id),
         )
-        days = self.calendar(weather_days.union(demand.select(F.unix_date("date"))))
+        days = _calendar(weather_days.union(demand.select(F.unix_date("date"))))
         all_demand = _restricted(self.demand, days, "date")
         joined = regional.weather_with_demand(self.weather_on(days), all_demand)
         publish(self.table, BY_DATE, days.select("date"), joined, batch_id)

@@ -13,13 +13,14 @@ from thermoload.functions.markets import energy_region
 from thermoload.operators import events
 from thermoload.operators.changes import UPSERT
 from thermoload.operators.cleaning import clean_weather, convert_weather
-from thermoload.operators.quality import TEMPERATURE_RULES, Inspection
+from thermoload.operators.quality import STUDY_START, TEMPERATURE_RULES, Inspection
 from thermoload.operators.summaries import RECENT_DAYS
 from thermoload.operators.windows import greatest_per_key
 from thermoload.sinks.scratch import materialize
-from thermoload.sinks.tables import by_hash
-from thermoload.streaming.runner import STATION_BUCKETS, StreamJob, accumulate, publish
+from thermoload.sinks.tables import by_hash, by_recent_year
+from thermoload.streaming.runner import StreamJob, publish
 
+STATION_BUCKETS = 8
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -107,20 +108,33 @@ class ExtremeSpells(StreamJob):
     """Keeps each station's spells of extreme heat or cold.
 
     The state holds runs of any length, since a late row can extend two short runs into a spell.
+    Runs are filed by their end. A row can only touch runs that reach the day before it, so rows
+    that arrive on time leave the history unread, and only the runs that change are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, target: str, buckets: int = STATION_BUCKETS):
+    partitioning = by_recent_year("end_date", STUDY_START.year)
+
+    def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.partitioning = by_hash("station", buckets)
         self.runs = self.stored("state/runs")
 
     def prepare(self, weather: DataFrame) -> DataFrame:
         return clean_weather(weather).select("station", "date", "temp_max_c", "temp_min_c")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        found = events.extreme_runs(batch)
-        found = accumulate(self.runs, self.partitioning, found, events.unite_runs, batch_id)
+        found = materialize(events.extreme_runs(batch))
+        new, outdated = self._unite_with_state(found) if batch_id else (found, found.limit(0))
+        keys = new.union(outdated).select(*events.SPELL, "end_date")
+        # The state goes last: a replay can then still tell from it which spells have to change.
+        publish(self.table, self.partitioning, keys, events.spells(new), batch_id)
+        publish(self.runs, self.partitioning, keys, new, batch_id)
+
+    def _unite_with_state(self, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The runs that a micro-batch brings about, and the stored runs that they swallow."""
+        self.runs.finish_pending_change()
+        first = found.agg(F.min("start_date")).first()[0] or dt.date.max
+        eve = dt.date.fromordinal(max(first.toordinal() - 1, 1))
         stations = found.select("station").distinct()
-        buckets = self.runs.read(self.runs.partitions_of(found))
-        current = buckets.join(stations, "station", "left_semi")
-        publish(self.table, self.partitioning, stations, events.spells(current), batch_id)
+        stored = self.runs.read_since(eve).join(stations, "station", "left_semi")
+        united = materialize(events.unite_runs(stored.unionByName(found)))
+        return materialize(united.subtract(stored)), materialize(stored.subtract(united))

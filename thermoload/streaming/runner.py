@@ -16,8 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from thermoload.sinks.scratch import materialize, scratch_scope
 from thermoload.sinks.tables import Partitioning, StoredTable, cluster
 
-STATION_BUCKETS = 8
-
 
 class StreamJob(ABC):
     """A stream that keeps ``target/table`` current, beside its checkpoint and state.
