@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_rows, rows
-from thermoload.session import local_session
-from thermoload.sinks.scratch import CHECKPOINT_SETTING
+from thermoload.runtime.scratch import CHECKPOINT_SETTING
+from thermoload.runtime.session import local_session
 from thermoload.sources.schemas import LANDED
 
 

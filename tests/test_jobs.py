@@ -146,7 +146,7 @@ def test_a_resumed_load_keeps_finished_tables_and_rebuilds_a_half_written_one(
     assert actual == reports.STANDARD_REPORTS.keys()
     run("train-forecaster", table=analytical, year=2023, target=tmp_path / "forecaster")
     assert "area under the ROC curve" in capsys.readouterr().out
-    stored_models = {"models": tmp_path / "forecaster", "target": tmp_path / "predictions"}
+    stored_models = {"models": tmp_path / "forecaster", "target": tmp_path}
     run("predict-demand", table=analytical, start=day(365), **stored_models)
     scores = forecast_scores(spark.read.parquet(str(tmp_path / "predictions")))
     assert not scores.isEmpty()
@@ -168,6 +168,8 @@ def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path
     updates = rows.land(tmp_path / "updates.parquet", "weather_updates", changes)
     run("refresh-weather", weather=weather, warehouse=warehouse.root, namespace="merged")
     bronze = warehouse.table(catalog.BRONZE_WEATHER)
+    with pytest.raises(ValueError, match="refresh-from-bronze"):
+        run("refresh-weather", weather=bronze.path, warehouse=warehouse.root)
     for _ in range(2):
         run("merge-weather", updates=updates, warehouse=warehouse.root)
         run(

@@ -17,7 +17,7 @@ from thermoload.operators import stations
 from thermoload.plans import layers
 from thermoload.plans.registry import all_queries
 from thermoload.plans.statements import statement
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime.scratch import materialize
 
 QUERIES = all_queries()
 

@@ -40,6 +40,7 @@ def test_filters_and_columns_reach_the_scans(plan):
     assert "EqualTo(type,D)" in demand and "In(respondent" in demand and "type_name" not in demand
     (weather,) = scans(text, "weather_daily")
     assert "GreaterThanOrEqual(date,2023-01-01)" in weather
+    assert "LessThanOrEqual(latitude,49.0)" in weather
     assert not re.search("attrs|snow|precipitation", weather)
 
 

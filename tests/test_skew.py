@@ -21,7 +21,7 @@ def facts(spark):
 
 @pytest.fixture(scope="module")
 def lookup(spark):
-    return spark.range(500).selectExpr("id AS key", "string(id) AS label")
+    return spark.range(500).selectExpr("int(id) AS key", "string(id) AS label")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tests.rows import day
-from thermoload.sinks import scratch, tables
+from thermoload.runtime import scratch
+from thermoload.sinks import tables
 from thermoload.sinks.tables import MissingTableError, StoredTable
 
 SCHEMA = "date date, value bigint"

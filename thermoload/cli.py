@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoload.jobs import ingest, merges, refresh, reports, training
 from thermoload.plans.registry import all_queries
-from thermoload.session import cluster_session
+from thermoload.runtime.session import cluster_session
 from thermoload.sinks.tables import MissingTableError, StoredTable
 from thermoload.sinks.warehouse import GOLD, LAYERS, Warehouse
 from thermoload.sources.landing import stream_input
@@ -185,7 +185,7 @@ def predict_demand(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a trained forecaster to the analytical table from a day on."""
     joined = reports.read_analytical_table(spark, args.table)
     predictions = training.predict_from(joined, args.models, args.start)
-    StoredTable(spark, args.target).replace(predictions)
+    StoredTable(spark, f"{args.target}/predictions").replace(predictions)
 
 
 @command("job", "--source", "--target", "--interval", "--files-per-batch")

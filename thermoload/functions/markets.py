@@ -48,16 +48,26 @@ def market_codes(markets: Sequence[Market] = MARKETS) -> list[str]:
     return [market.code for market in markets]
 
 
+def _contains(box: Market) -> str:
+    return (
+        f"latitude >= {box.lat_min}D AND latitude <= {box.lat_max}D "
+        f"AND longitude >= {box.lon_min}D AND longitude <= {box.lon_max}D"
+    )
+
+
+def within_envelope(markets: Sequence[Market] = MARKETS) -> Column:
+    """True inside the one box around all markets. Unlike the lookup, it can skip Parquet data."""
+    south, north = min(box.lat_min for box in markets), max(box.lat_max for box in markets)
+    west, east = min(box.lon_min for box in markets), max(box.lon_max for box in markets)
+    return F.expr(_contains(Market("all", south, north, west, east)))
+
+
 def market_index(markets: Sequence[Market] = MARKETS) -> Column:
     """The position of the first market that contains the point, or null.
 
     Large aggregations group by this small integer and look the code up afterwards.
     """
-    branches = " ".join(
-        f"WHEN latitude >= {box.lat_min}D AND latitude <= {box.lat_max}D "
-        f"AND longitude >= {box.lon_min}D AND longitude <= {box.lon_max}D THEN {index}"
-        for index, box in enumerate(markets)
-    )
+    branches = " ".join(f"WHEN {_contains(box)} THEN {index}" for index, box in enumerate(markets))
     return F.expr(f"CASE {branches} END")
 
 

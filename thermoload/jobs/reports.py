@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoload.operators import analysis
-from thermoload.sinks.concurrency import run_together
+from thermoload.runtime.concurrency import run_together
 from thermoload.sinks.tables import StoredTable
 from thermoload.sources import schemas
 

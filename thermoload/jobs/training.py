@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from thermoload.models import forecasting
 from thermoload.operators.analysis import forecast_examples
 from thermoload.operators.quality import STUDY_START
-from thermoload.sinks import files
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime import files
+from thermoload.runtime.scratch import materialize
 from thermoload.sinks.tables import StoredTable
 
 log = logging.getLogger(__name__)

@@ -33,7 +33,7 @@ from thermoload.functions.markets import (
 )
 from thermoload.models.degree_day import explained_variance
 from thermoload.operators import regional
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime.scratch import materialize
 
 GRID_DEGREES = 0.5
 CELL = ("latitude", "longitude")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from thermoload.operators.proximity import nearest_stations
 from thermoload.operators.windows import greatest_per_key
-from thermoload.sinks.scratch import materialize, materialize_measured
+from thermoload.runtime.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)

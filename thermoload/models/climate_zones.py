@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.operators.cleaning import temperature_readings
-from thermoload.sinks.scratch import materialize_measured
+from thermoload.runtime.scratch import materialize_measured
 
 MONTHS = 12
 STATIONS_PER_TASK = 100_000

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.sinks.scratch import materialize_measured
+from thermoload.runtime.scratch import materialize_measured
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:

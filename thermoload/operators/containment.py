@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.functions.geo import BOUNDS, IN_BOX, PROPER_BOX
-from thermoload.sinks.scratch import materialize, materialize_measured
+from thermoload.runtime.scratch import materialize, materialize_measured
 
 CELL = ["level", "row", "column"]
 # Coordinates beyond GRID_LIMIT share the outermost cells, so there are only about twenty grids.

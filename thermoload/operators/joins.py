@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from thermoload.sinks.scratch import materialize, materialize_measured
+from thermoload.runtime.scratch import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.thermoload.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -53,7 +53,9 @@ def salted_join(
     sample decides where rows are joined, never whether: a key that it misses is joined unsalted.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
-    fingerprint = F.xxhash64(*on).alias("_key")
+    # Equal keys must hash alike on both sides, even if one has them as a narrower type.
+    keys = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
+    fingerprint = F.xxhash64(*keys).alias("_key")
     hot = materialize(
         rows.select(fingerprint)
         .sample(fraction, seed=0)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from thermoload.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km
 from thermoload.operators.components import connected_components
 from thermoload.operators.joins import lookup_join
-from thermoload.sinks.scratch import materialize, materialize_measured
+from thermoload.runtime.scratch import materialize, materialize_measured
 
 AXES = ("x", "y", "z")
 # Cubes of this level are as small as the error of a coordinate in double precision.

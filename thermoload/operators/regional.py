@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from thermoload.functions.dates import day_bit, day_block, unpack_days
 from thermoload.functions.evaluation import once
-from thermoload.functions.markets import MARKETS, Market, market_code, market_codes, market_index
+from thermoload.functions.markets import (
+    MARKETS,
+    Market,
+    market_code,
+    market_codes,
+    market_index,
+    within_envelope,
+)
 from thermoload.functions.rounding import (
     exact_mwh,
     from_hundredths,
@@ -73,8 +80,8 @@ def market_readings(
     silver: DataFrame, since: dt.date = STUDY_START, markets: Sequence[Market] = MARKETS
 ) -> DataFrame:
     """The :func:`dated_readings` inside a market, with its index as their ``zone``."""
-    readings = dated_readings(silver, since).withColumn("zone", once(market_index(markets)))
-    return readings.where("zone IS NOT NULL")
+    nearby = dated_readings(silver, since).where(within_envelope(markets))
+    return nearby.withColumn("zone", once(market_index(markets))).where("zone IS NOT NULL")
 
 
 def day_measures(bases_c: Sequence[float] = (BASE_TEMP_C,), where: str = "true") -> list[Column]:

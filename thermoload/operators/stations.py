@@ -17,7 +17,7 @@ from thermoload.functions.rounding import from_hundredths, from_tenths, tenths
 from thermoload.functions.temperature import mean_twentieths
 from thermoload.operators.quality import WEATHER_HISTORY_START
 from thermoload.operators.windows import greatest_per_key
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime.scratch import materialize
 
 MIN_DAYS_PER_MONTH = 20
 DESCRIPTION = ("latitude", "longitude", "elevation", "name")

@@ -9,7 +9,7 @@ from thermoload.operators import changes
 from thermoload.operators.cleaning import without_audit_columns
 from thermoload.plans import layers
 from thermoload.plans.layers import scratch_warehouse
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime.scratch import materialize
 from thermoload.sources.landing import landed_path, read_landed
 from thermoload.sources.schemas import WEATHER_COLUMNS
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoload.operators import cleaning, demand_series, regional
 from thermoload.operators.quality import STUDY_START
-from thermoload.sinks.scratch import scratch_folder
+from thermoload.runtime.scratch import scratch_folder
 from thermoload.sinks.warehouse import Warehouse
 from thermoload.sources.landing import read_landed
 

@@ -10,7 +10,7 @@ from thermoload.jobs import catalog, ingest, refresh, reports
 from thermoload.operators.cleaning import without_audit_columns
 from thermoload.plans import layers
 from thermoload.plans.layers import TODAY, scratch_warehouse
-from thermoload.sinks.scratch import scratch_folder
+from thermoload.runtime.scratch import scratch_folder
 from thermoload.sinks.warehouse import SILVER
 from thermoload.sources.landing import landed_path
 from thermoload.sources.schemas import WEATHER_COLUMNS

@@ -14,7 +14,7 @@ from thermoload.operators import forecasts, regional, territories
 from thermoload.operators.analysis import ANALYSIS_START
 from thermoload.plans import layers
 from thermoload.plans.layers import TODAY, market_days
-from thermoload.sinks.scratch import scratch_folder
+from thermoload.runtime.scratch import scratch_folder
 from thermoload.sources.landing import read_landed
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoload.operators.changes import DEMAND_KEY
 from thermoload.plans.layers import TODAY
-from thermoload.sinks.scratch import scratch_folder
+from thermoload.runtime.scratch import scratch_folder
 from thermoload.sources.landing import stream_landed
 from thermoload.streaming.demand import NewestDemand
 from thermoload.streaming.markets import ForecastOutlook, RegionalWeather, WeatherDemandJoin

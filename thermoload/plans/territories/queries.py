@@ -8,7 +8,7 @@ from thermoload.functions.markets import MARKETS
 from thermoload.models import boundaries
 from thermoload.operators import regional, stations, territories
 from thermoload.plans import layers
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime.scratch import materialize
 from thermoload.sources.landing import read_landed
 
 

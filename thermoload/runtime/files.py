@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -37,6 +37,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def reads_from(table: DataFrame, folder: str) -> bool:
+    """Whether a table's files, going by the first of them, lie in ``folder``."""
+    spark, uris = table.sparkSession, table._jdf.inputFiles()
+    if len(uris) == 0:
+        return False
+    first = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uris[0]))
+    return absolute(spark, first.toString()).startswith(f"{absolute(spark, folder)}/")
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a new folder that goes when this application ends, or when the result is called."""
     filesystem, location = _resolve(spark, path)

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from thermoload.sinks import files
+from thermoload.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

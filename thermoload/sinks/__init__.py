@@ -1 +1 @@
-"""Where results go: Parquet tables, their catalog entries and shared scratch space."""
+"""Where results go: Parquet tables and their catalog entries."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermoload.operators.joins import lookup_join
-from thermoload.sinks import files
+from thermoload.runtime import files
 
 YEARLY_FROM_ROWS = 100_000_000
 MONTHLY_FROM_ROWS = 10_000_000_000

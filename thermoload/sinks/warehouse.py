@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from thermoload.functions.literals import sql_name, sql_text
-from thermoload.sinks import files
+from thermoload.runtime import files
 from thermoload.sinks.tables import Partitioning, StoredTable
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")

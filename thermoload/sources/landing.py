@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from thermoload.sinks import files
+from thermoload.runtime import files
 from thermoload.sources import schemas
 from thermoload.sources.pages import read_saved_answers
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoload.operators.changes import DEMAND_KEY, delivered_demand, newest_demand
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime.scratch import materialize
 from thermoload.sinks.tables import Partitioning, by_year
 from thermoload.sources.pages import page_failures, parse_pages
 from thermoload.streaming.runner import StreamJob, accumulate

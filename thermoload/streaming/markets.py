@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermoload.functions.dates import day_block
 from thermoload.operators import forecasts, regional
 from thermoload.operators.cleaning import clean_demand, clean_weather, type_demand
-from thermoload.sinks.concurrency import run_together
+from thermoload.runtime.concurrency import run_together
 from thermoload.sinks.tables import Partitioning, StoredTable, by_month, by_year
 from thermoload.streaming.runner import StreamJob, accumulate, publish
 

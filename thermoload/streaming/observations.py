@@ -16,7 +16,7 @@ from thermoload.operators.cleaning import clean_weather, convert_weather
 from thermoload.operators.quality import STUDY_START, TEMPERATURE_RULES, Inspection
 from thermoload.operators.summaries import RECENT_DAYS
 from thermoload.operators.windows import greatest_per_key
-from thermoload.sinks.scratch import materialize
+from thermoload.runtime.scratch import materialize
 from thermoload.sinks.tables import by_hash, by_recent_year
 from thermoload.streaming.runner import StreamJob, publish
 

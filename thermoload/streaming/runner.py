@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoload.sinks.scratch import materialize, scratch_scope
+from thermoload.runtime.scratch import materialize, scratch_scope
 from thermoload.sinks.tables import Partitioning, StoredTable, cluster
 
 
