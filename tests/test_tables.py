@@ -79,15 +79,15 @@ def test_a_merge_that_stopped_while_swapping_partitions_loses_and_doubles_nothin
     partial = rows.table(spark, SCHEMA, [(day(0), 10), (day(-1), 10)])
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(StoredTable, "_publish", lose_a_partition)
-        table.merge(partial, add_up, "first")
+        table.merge(partial, ["date"], add_up, "first")
     with pytest.raises(MissingTableError, match="unfinished"):
         table.read()
     for _ in range(2):
-        table.merge(partial, add_up, "first")
+        table.merge(partial, ["date"], add_up, "first")
         assert stored_values(table) == [1, 4, 5, 12, 16]
 
     Path(table.path, "_change/published.json").write_text('{"id": "fi')
-    table.merge(partial, add_up, "second")
+    table.merge(partial, ["date"], add_up, "second")
     assert stored_values(table) == [1, 4, 5, 22, 26]
 
 

@@ -21,6 +21,8 @@ from thermoload.operators.cleaning import temperature_readings, with_celsius
 from thermoload.operators.quality import TEMPERATURE_RULES, is_kept
 from thermoload.operators.windows import greatest_per_key
 
+FORECAST_KEY = ("station", "target_date")
+
 
 def valid_forecasts(forecasts: DataFrame) -> DataFrame:
     """The forecasts that have both temperatures and would pass as observations."""
@@ -30,7 +32,7 @@ def valid_forecasts(forecasts: DataFrame) -> DataFrame:
 def current_forecasts(valid: DataFrame) -> DataFrame:
     """The last issued forecast per station and target date; ties go to the warmest."""
     precedence = ["issued_at", "temp_max_c", "temp_min_c", "latitude", "longitude"]
-    return greatest_per_key(valid, ["station", "target_date"], precedence)
+    return greatest_per_key(valid, FORECAST_KEY, precedence)
 
 
 def market_outlook(

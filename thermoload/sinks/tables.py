@@ -171,19 +171,27 @@ class StoredTable:
             self._rewrite(partitions, kept.unionByName(added, allowMissingColumns=True))
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        change_id: str,
     ) -> None:
-        """Store ``combine`` of the stored and the new rows, in the partitions that these reach.
+        """Replace the stored rows that match ``rows`` by ``combine`` of the two together.
 
-        If the last change had the same ``change_id`` this one is skipped, so a retry of a merge
-        that adds numbers up doesn't count them twice.
+        The other rows of those partitions are copied without a shuffle. If the last change had the
+        same ``change_id`` this one is skipped, so a retry that adds numbers up counts them once.
         """
         if self.finish_pending_change() == change_id:
             return
         partitions = self.partitions_of(rows)
         if partitions:
-            merged = combine(self.read(partitions).unionByName(rows))
-            self._rewrite(partitions, cluster(merged, self.partitioning), change_id)
+            keys = rows.select(*on).distinct().withColumn("_matched", F.lit(True))
+            stored = lookup_join(self.read(partitions), keys, on, "left")
+            matched = stored.where("_matched").drop("_matched")
+            merged = cluster(combine(matched.unionByName(rows)), self.partitioning)
+            kept = stored.where("_matched IS NULL").drop("_matched")
+            self._rewrite(partitions, kept.unionByName(merged), change_id)
 
     def finish_pending_change(self) -> str | None:
         """Complete a change that stopped after it was staged, and return the last change's id."""

@@ -9,8 +9,8 @@ from thermoload.functions.dates import day_block
 from thermoload.operators import forecasts, regional
 from thermoload.operators.cleaning import clean_demand, clean_weather, type_demand
 from thermoload.runtime.concurrency import run_together
-from thermoload.sinks.tables import Partitioning, StoredTable, by_month, by_year
-from thermoload.streaming.runner import StreamJob, accumulate, publish
+from thermoload.sinks.tables import Partitioning, by_month, by_year
+from thermoload.streaming.runner import State, StreamJob, publish
 
 BY_DATE = by_year()
 BY_BLOCK = Partitioning("part_blocks", "block", "shiftright({0}, 2)")
@@ -21,12 +21,6 @@ def _calendar(days: DataFrame) -> DataFrame:
     return days.distinct().select(F.date_from_unix_date("day").alias("date"), day_block())
 
 
-def _restricted(table: StoredTable, days: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` occurs in ``days``, which has one row per calendar day."""
-    wanted = F.broadcast(days.select(column))
-    return table.read(table.partitions_of(days)).join(wanted, column, "left_semi")
-
-
 class RegionalWeather(StreamJob):
     """Keeps the markets' daily weather; a late observation revises its day.
 
@@ -36,7 +30,8 @@ class RegionalWeather(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.tallies = self.stored("state/tallies")
+        keys = (*regional.ZONE, *regional.TALLY_KEY)
+        self.tallies = State(self.stored("state/tallies"), BY_BLOCK, keys, regional.combine_tallies)
 
     def prepare(self, weather: DataFrame) -> DataFrame:
         return regional.market_readings(clean_weather(weather)).drop("latitude", "longitude")
@@ -47,13 +42,12 @@ class RegionalWeather(StreamJob):
 
     def add_readings(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Take observations into the state, and return each ``day`` that this affects."""
-        new = regional.tally(readings)
-        new = accumulate(self.tallies, BY_BLOCK, new, regional.combine_tallies, batch_id)
+        new = self.tallies.add(regional.tally(readings), batch_id)
         return new.where("of_day").selectExpr("own_day AS day")
 
     def weather_on(self, days: DataFrame) -> DataFrame:
         """All markets' weather on some days, from the state."""
-        weather = regional.zone_weather(_restricted(self.tallies, days, "block"))
+        weather = regional.zone_weather(self.tallies.read_for(days))
         return regional.name_markets(weather).join(days, "date", "left_semi")
 
 
@@ -66,7 +60,7 @@ class WeatherDemandJoin(RegionalWeather):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.demand = self.stored("state/demand")
+        self.demand = State(self.stored("state/demand"), BY_DATE, ["date"], lambda rows: rows)
 
     def prepare(self, weather: DataFrame, demand_rows: DataFrame) -> DataFrame:
         demand = regional.market_demand(clean_demand(type_demand(demand_rows)))
@@ -78,11 +72,10 @@ class WeatherDemandJoin(RegionalWeather):
         weather_days, demand = run_together(
             self.spark,
             lambda: self.add_readings(batch.where("zone IS NOT NULL"), batch_id),
-            lambda: accumulate(self.demand, BY_DATE, reports, lambda rows: rows, batch_id),
+            lambda: self.demand.add(reports, batch_id),
         )
         days = _calendar(weather_days.union(demand.select(F.unix_date("date"))))
-        all_demand = _restricted(self.demand, days, "date")
-        joined = regional.weather_with_demand(self.weather_on(days), all_demand)
+        joined = regional.weather_with_demand(self.weather_on(days), self.demand.read_for(days))
         publish(self.table, BY_DATE, days.select("date"), joined, batch_id)
 
 
@@ -96,14 +89,14 @@ class ForecastOutlook(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.current = self.stored("state/current_forecasts")
+        table, keys = self.stored("state/current_forecasts"), forecasts.FORECAST_KEY
+        self.current = State(table, self.partitioning, keys, forecasts.current_forecasts)
 
     def prepare(self, issued: DataFrame) -> DataFrame:
         return forecasts.valid_forecasts(issued)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newest = forecasts.current_forecasts
-        issued = accumulate(self.current, self.partitioning, newest(batch), newest, batch_id)
+        issued = self.current.add(forecasts.current_forecasts(batch), batch_id)
         dates = issued.select("target_date").distinct()
-        outlook = forecasts.market_outlook(_restricted(self.current, dates, "target_date"))
+        outlook = forecasts.market_outlook(self.current.read_for(dates))
         publish(self.table, self.partitioning, dates, outlook, batch_id)

@@ -8,9 +8,11 @@ with history they live in partitioned tables, of which a micro-batch rewrites on
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermoload.runtime.scratch import materialize, scratch_scope
@@ -73,20 +75,32 @@ class StreamJob(ABC):
         return self.spark.read.parquet(f"{self.target}/{name}")
 
 
-def accumulate(
-    state: StoredTable,
-    partitioning: Partitioning,
-    partial: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> DataFrame:
-    """Combine a micro-batch's partial result into ``state``, exactly once, and return it."""
-    if batch_id == 0:
-        state.replace(cluster(partial, partitioning), partitioning)
-        return state.read()
-    partial = materialize(partial)
-    state.merge(partial, combine, change_id=f"batch-{batch_id}")
-    return partial
+@dataclass(frozen=True)
+class State:
+    """A table of partial results. Rows that agree on ``keys`` are reduced by ``combine``."""
+
+    table: StoredTable
+    partitioning: Partitioning
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+
+    def add(self, partial: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a micro-batch's partial result exactly once, and return it ready to be reread."""
+        if batch_id == 0:
+            self.table.replace(cluster(partial, self.partitioning), self.partitioning)
+            return self.table.read()
+        partial = materialize(partial)
+        self.table.merge(partial, self.keys, self.combine, change_id=f"batch-{batch_id}")
+        return partial
+
+    def read_for(self, days: DataFrame) -> DataFrame:
+        """The rows of a state partitioned by time that fall on ``days``.
+
+        ``days`` is broadcast, so it must have at most one row for each day of the calendar.
+        """
+        column = self.partitioning.source
+        stored = self.table.read(self.table.partitions_of(days))
+        return stored.join(F.broadcast(days.select(column)), column, "left_semi")
 
 
 def publish(
