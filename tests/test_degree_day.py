@@ -141,7 +141,9 @@ def test_outlook(spark, landing, duck, regions):
 
 def test_regions_without_a_unique_model_are_left_out(spark):
     def series(region, offsets, cooling, demand=lambda n: 900_000 + n * n):
-        weather = lambda n: {"heating_degree_days": n % 5 / 10, "cooling_degree_days": cooling(n)}
+        def weather(n):
+            return {"heating_degree_days": n % 5 / 10, "cooling_degree_days": cooling(n)}
+
         return [joined_row(n, float(demand(n)), region, **weather(n)) for n in offsets]
 
     weekdays = [n for n in range(70) if rows.day(n).weekday() < 5]
