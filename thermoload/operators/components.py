@@ -8,14 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoload.operators.joins import Lookup, lookup_join
 from thermoload.runtime.scratch import materialize_measured
 
+# The nodes' own order collapses cliques, and stars around their least node, at once.
+STEPS_IN_NODE_ORDER = 2
+
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, which of itself and its neighbors comes first in this step's hashed order."""
+    """For each node, which of itself and its neighbors comes first in this step's order."""
     candidates = edges.selectExpr("a AS node", "explode(array(a, b)) AS candidate")
-    first = F.min_by("candidate", F.xxhash64(F.lit(step), "candidate"))
-    return candidates.groupBy("node").agg(first.alias("leader"))
+    order = "candidate" if step < STEPS_IN_NODE_ORDER else F.xxhash64(F.lit(step), "candidate")
+    return candidates.groupBy("node").agg(F.min_by("candidate", order).alias("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,24 +27,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Each step merges every node into its leader and so
     removes a constant share of them: even a long chain takes logarithmically many steps, and no
-    node collects a whole component's edges. Labels are then handed back down, one step at a time.
+    task collects a hub's edges. Labels are then handed back down, one step at a time.
     """
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    edges, remaining = materialize_measured(both_ways.distinct())
+    edges, remaining = materialize_measured(both_ways)
     steps = []
     while remaining:
-        leaders = _leaders(edges, len(steps))
-        steps.append(leaders)
-        contracted = (
-            edges.join(leaders.toDF("a", "a_leader"), "a")
-            .join(leaders.toDF("b", "b_leader"), "b")
-            .selectExpr("a_leader AS a", "b_leader AS b")
-        )
+        leaders = Lookup.of(_leaders(edges, len(steps)))
+        steps.append(leaders.rows)
+        for end in "ab":
+            edges = leaders.renamed(end, f"{end}_leader").join(edges, [end])
+        contracted = edges.selectExpr("a_leader AS a", "b_leader AS b")
         edges, remaining = materialize_measured(contracted.where("a != b").distinct())
 
-    labels = edges.toDF("node", "component").limit(0)
+    labels = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        above = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = above.select("node", F.coalesce("component", "leader").alias("component"))
     return labels

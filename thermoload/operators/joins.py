@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from thermoload.runtime.scratch import materialize, materialize_measured
 
@@ -20,11 +21,36 @@ MAX_SALTED_KEYS = 100_000
 
 def _row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of what a row of flat columns takes in a hash table."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    varying = (StringType, BinaryType)
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, varying)]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     return sum(lengths, F.lit(32 + 16 * len(rows.columns)).cast("bigint"))
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table of measured size, for use in several joins."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute ``rows`` at once, and measure them in the same pass."""
+        return cls(*materialize_measured(rows, _row_bytes(rows)))
+
+    def renamed(self, *names: str) -> Lookup:
+        """The same table with other column names."""
+        return Lookup(self.rows.toDF(*names), self.size)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to this table, as :func:`lookup_join` describes."""
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        if self.size <= int(limit):
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(rows, self.rows, on, how)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -33,11 +59,7 @@ def lookup_join(
     The lookup is computed at once and measured. Within the broadcast limit ``rows`` isn't shuffled
     at all; beyond it :func:`salted_join` takes over. ``how`` is an inner or any left join.
     """
-    lookup, size = materialize_measured(lookup, _row_bytes(lookup))
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if size <= int(limit):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return Lookup.of(lookup).join(rows, on, how)
 
 
 def salted_join(

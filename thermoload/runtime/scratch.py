@@ -5,6 +5,8 @@ What is written there outlives any executor, unlike cached or locally checkpoint
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from thermoload.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="thermoload-"))
+    folder = tempfile.mkdtemp(prefix="thermoload-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -53,6 +58,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step within as soon as its result is stored.
+
+    Otherwise they stay until a garbage collection, and a job of several wide steps needs disk for
+    all of them at once. A session that has made its own choice keeps it.
+    """
+    with ExitStack() as restore:
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            restore.callback(spark.conf.unset, SHUFFLE_CLEANUP_SETTING)
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage, and read them back."""
     spark = rows.sparkSession
