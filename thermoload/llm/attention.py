@@ -1,47 +1,45 @@
 """A small causal self-attention network in NumPy, with its gradients.
 
-One attention head with a learned bias per distance (Vaswani et al. 2017; Raffel et al. 2020) feeds
-one rectified layer. The key projection is folded into the query's, and the value projection into
-that layer. The output is a two-level softmax (Goodman 2001): first the class of the next symbol,
-then the symbol within its class. All weights lie in one vector, so that copies are easily averaged.
+One attention head with a learned bias per distance (Vaswani et al. 2017; Raffel et al. 2020) is
+added to the embedding and squashed; the key projection is folded into the query's. The output is a
+two-level softmax (Goodman 2001): first the class of the next symbol, then the symbol within its
+class. All weights lie in one vector, so that copies of the network are easily averaged.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 
 from thermoload.llm.tokens import running_sums, spread
 
-# Attention scores are clipped here, which keeps their exponentials within 32-bit floats.
-MAX_SCORE = 25.0
+# Scores are in bits. They are clipped here, which keeps odds and their ratios within 32-bit floats.
+MAX_SCORE = 45.0
 ADAM_DECAYS = (0.9, 0.98)
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the network. Costs per token grow with all but ``symbols``."""
+    """The sizes of the network. They are small, as it learns from and scores a whole corpus."""
 
-    context: int = 32
+    context: int = 16
     # Scoring windows begin so many tokens apart; the rest of a window only provides context.
-    stride: int = 24
+    stride: int = 12
     width: int = 16
-    hidden: int = 32
-    symbols: int = 2048
-    classes: int = 32
+    symbols: int = 1024
+    classes: int = 24
 
     def __post_init__(self) -> None:
         if not 1 <= self.stride <= self.context:
             raise ValueError("The stride must lie between 1 and the length of the context.")
 
 
-@dataclass(frozen=True)
-class Windows:
+class Windows(NamedTuple):
     """A batch of windows, each within one text."""
 
     # For each window and place: the symbol before it, and its own.
@@ -52,6 +50,74 @@ class Windows:
     predicted: np.ndarray
 
 
+class _Weights(NamedTuple):
+    embedding: np.ndarray
+    query: np.ndarray
+    value: np.ndarray
+    distance: np.ndarray
+    # The last hidden unit is always 1, so the last columns of these two are biases.
+    to_class: np.ndarray
+    to_symbol: np.ndarray
+
+
+def _exponentiate(scores: np.ndarray) -> None:
+    np.exp2(np.clip(scores, -MAX_SCORE, MAX_SCORE, out=scores), out=scores)
+
+
+class _Softmax:
+    """For each hidden state, a softmax over the block of outputs that its target lies in.
+
+    The states come as ``columns``, sorted by target, so each block takes one matrix product.
+    """
+
+    def __init__(
+        self, weights: np.ndarray, bounds: Sequence[int], columns: np.ndarray, targets: np.ndarray
+    ):
+        self.weights = weights
+        edges = np.searchsorted(targets, bounds)
+        sizes, counts = np.diff(bounds), np.diff(edges)
+        firsts = running_sums(np.repeat(counts, sizes))
+        self.truth = (firsts[:-1] - np.repeat(edges[:-1], sizes))[targets] + np.arange(len(targets))
+        self.odds = np.empty(firsts[-1], weights.dtype)
+        self.blocks = [
+            (slice(a, b), slice(left, right), self.odds[firsts[a] : firsts[b]].reshape(b - a, -1))
+            for (a, b), (left, right) in zip(pairwise(bounds), pairwise(edges.tolist()))
+            if right > left
+        ]
+        for outputs, rows, odds in self.blocks:
+            np.matmul(weights[outputs], columns[:, rows], out=odds)
+        _exponentiate(self.odds)
+        ones = np.ones(len(weights), weights.dtype)
+        self.totals = np.concatenate([ones[outputs].dot(odds) for outputs, _, odds in self.blocks])
+
+    def chances(self) -> np.ndarray:
+        """The probability of each row's target."""
+        return self.odds.take(self.truth) / self.totals
+
+    def backward(self, hidden: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """Fill in the weights' gradient and return that of the states, as rows. Call it once."""
+        self.odds[self.truth] -= self.totals
+        to_hidden, scales = np.empty_like(hidden), 1 / self.totals
+        for outputs, rows, errors in self.blocks:
+            errors *= scales[rows]
+            np.dot(errors, hidden[rows], out=slopes[outputs])
+            np.dot(errors.T, self.weights[outputs], out=to_hidden[rows])
+        return to_hidden
+
+
+class _Activations(NamedTuple):
+    embedded: np.ndarray
+    # These two have a column for each query.
+    queries: np.ndarray
+    attention: np.ndarray
+    attended: np.ndarray
+    # The predicted places in the order of their targets, and a row for each of them.
+    places: np.ndarray
+    hidden: np.ndarray
+    of_class: _Softmax
+    of_symbol: _Softmax
+
+
 @dataclass(frozen=True)
 class Network:
     """The network for an alphabet whose symbols are numbered class by class."""
@@ -62,38 +128,30 @@ class Network:
     # What stands before the first token of a text.
     start_symbol: int
 
-    def _layout(self) -> dict[str, tuple[int, ...]]:
-        width, hidden = self.shape.width, self.shape.hidden
-        symbols, classes = self.class_bounds[-1], len(self.class_bounds) - 1
-        return {
-            "embedding": (symbols, width),
-            "query": (width, width),
-            "distance": (self.shape.context,),
-            "layer": (hidden, 2 * width),
-            "layer_bias": (hidden, 1),
-            # A row for each symbol, then one for each class.
-            "output": (symbols + classes, hidden),
-            "output_bias": (symbols + classes, 1),
-        }
-
-    def _parts(self, vector: np.ndarray) -> SimpleNamespace:
+    def _layout(self) -> list[tuple[int, ...]]:
+        width, symbols = self.shape.width, self.class_bounds[-1]
+        square, classes = (width, width), (len(self.class_bounds) - 1, width)
+        return [(symbols, width), square, square, (self.shape.context,), classes, (symbols, width)]
+
+    def _parts(self, vector: np.ndarray) -> _Weights:
         """Views of the matrices within a vector of weights or gradients."""
-        parts, start = {}, 0
-        for name, shape in self._layout().items():
-            parts[name] = vector[start : start + math.prod(shape)].reshape(shape)
+        parts, start = [], 0
+        for shape in self._layout():
+            parts.append(vector[start : start + math.prod(shape)].reshape(shape))
             start += math.prod(shape)
-        return SimpleNamespace(**parts)
+        return _Weights(*parts)
 
     def initial_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict the symbols' ``frequencies`` and attend to the nearest tokens."""
         random = np.random.default_rng(seed)
-        vector = np.zeros(sum(map(math.prod, self._layout().values())), np.float32)
+        vector = np.zeros(sum(map(math.prod, self._layout())), np.float32)
         weights = self._parts(vector)
-        weights.embedding[:] = random.normal(0, 0.5, weights.embedding.shape)
-        weights.layer[:] = random.normal(0, self.shape.width**-0.5, weights.layer.shape)
+        weights.embedding[:] = random.normal(0, 0.2, weights.embedding.shape)
+        weights.value[:] = random.normal(0, 0.1, weights.value.shape)
         weights.distance[:] = -2 * np.log1p(np.abs(np.arange(self.shape.context) - 1))
-        shares = np.concatenate([frequencies, np.add.reduceat(frequencies, self.class_bounds[:-1])])
-        weights.output_bias[:, 0] = np.log(shares)
+        shares = np.add.reduceat(frequencies, self.class_bounds[:-1])
+        within_class = frequencies / np.repeat(shares, np.diff(self.class_bounds))
+        weights.to_class[:, -1], weights.to_symbol[:, -1] = np.log2(shares), np.log2(within_class)
         return vector
 
     def windows(
@@ -124,103 +182,68 @@ class Network:
         places = np.arange(self.shape.context)
         return places - places[:, None]
 
-    def _forward(self, weights: SimpleNamespace, windows: Windows) -> SimpleNamespace:
+    def _forward(self, weights: _Weights, windows: Windows) -> _Activations:
         embedded = weights.embedding.take(windows.inputs, axis=0)
-        queries = weights.query @ embedded.transpose(0, 2, 1).copy()
-        distances = self._distances()
-        attention = embedded @ queries
-        np.exp(np.clip(attention, -MAX_SCORE, MAX_SCORE, out=attention), out=attention)
+        queries = weights.query @ embedded.mT
+        attention, distances = embedded @ queries, self._distances()
+        _exponentiate(attention)
         attention *= np.where(distances >= 0, np.exp(weights.distance)[distances], 0)
-        attention *= 1 / (np.ones((1, self.shape.context), np.float32) @ attention)
-        attended = attention.transpose(0, 2, 1) @ embedded
+        attention /= np.ones(distances.shape, attention.dtype) @ attention
+        attended = attention.mT @ embedded
+        mixed = attended @ weights.value
+        mixed += embedded
 
-        # From here on there is a column for each predicted place, sorted by its symbol's class.
         places = np.flatnonzero(windows.predicted)
         places = places[np.argsort(windows.targets.take(places), kind="stable")]
         targets = windows.targets.take(places).astype(np.int64)
-        features = np.concatenate([embedded, attended], axis=2)
-        features = features.reshape(-1, 2 * self.shape.width).take(places, axis=0)
-        hidden = weights.layer @ features.T
-        hidden += weights.layer_bias
-        active = hidden > 0
-        hidden *= active
-        return SimpleNamespace(
-            embedded=embedded,
-            queries=queries,
-            attention=attention,
-            places=places,
-            targets=targets,
-            features=features,
-            active=active,
-            hidden=hidden,
+        hidden = np.tanh(mixed.reshape(-1, self.shape.width).take(places, axis=0))
+        hidden[:, -1] = 1
+        columns, count = hidden.T.copy(), len(weights.to_class)
+        classes = np.repeat(np.arange(count), np.diff(np.searchsorted(targets, self.class_bounds)))
+        of_class = _Softmax(weights.to_class, (0, count), columns, classes)
+        of_symbol = _Softmax(weights.to_symbol, self.class_bounds, columns, targets)
+        return _Activations(
+            embedded, queries, attention, attended, places, hidden, of_class, of_symbol
         )
 
-    def _choices(
-        self, weights: SimpleNamespace, state: SimpleNamespace
-    ) -> Iterator[tuple[slice, slice, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
-        """Each softmax: its rows of the output, its columns, its probabilities, its true cells."""
-        symbols, classes = self.class_bounds[-1], len(self.class_bounds) - 1
-        edges = np.searchsorted(state.targets, self.class_bounds).tolist()
-        true_classes = np.repeat(np.arange(classes), np.diff(edges))
-        softmaxes = [(slice(symbols, None), slice(None), true_classes)] + [
-            (slice(first, end), slice(left, right), state.targets[left:right] - first)
-            for (first, end), (left, right) in zip(pairwise(self.class_bounds), pairwise(edges))
-            if right > left and end > first + 1
-        ]
-        for rows, columns, truth in softmaxes:
-            chances = weights.output[rows] @ state.hidden[:, columns]
-            chances += weights.output_bias[rows]
-            chances -= chances.max(axis=0)
-            np.exp(chances, out=chances)
-            chances *= 1 / chances.sum(axis=0)
-            yield rows, columns, chances, (truth, np.arange(len(truth)))
-
     def log_probabilities(
         self, vector: np.ndarray, windows: Windows
     ) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that the windows predict, and the natural logarithm of each one's chance."""
-        weights = self._parts(vector)
-        state = self._forward(weights, windows)
-        product = np.ones(len(state.places))
-        for _, columns, chances, truth in self._choices(weights, state):
-            product[columns] *= chances[truth]
-        least = np.finfo(np.float32).tiny
-        return windows.tokens.take(state.places), np.log(np.maximum(product, least))
+        state = self._forward(self._parts(vector), windows)
+        logs = np.log(state.of_class.chances()) + np.log(state.of_symbol.chances())
+        return windows.tokens.take(state.places), logs
 
     def gradient(self, vector: np.ndarray, windows: Windows) -> np.ndarray:
         """The gradient of the windows' total negative log probability."""
         weights, result = self._parts(vector), np.zeros_like(vector)
         slopes, state = self._parts(result), self._forward(weights, windows)
-        width = self.shape.width
-
-        to_hidden = np.zeros_like(state.hidden)
-        for rows, columns, errors, truth in self._choices(weights, state):
-            errors[truth] -= 1
-            slopes.output[rows] = errors @ state.hidden[:, columns].T
-            slopes.output_bias[rows, 0] = errors.sum(axis=1)
-            to_hidden[:, columns] += weights.output[rows].T @ errors
-        to_hidden *= state.active
-        slopes.layer[:] = to_hidden @ state.features
-        slopes.layer_bias[:, 0] = to_hidden.sum(axis=1)
-
-        to_embedded, to_attended = np.zeros((2, *state.embedded.shape), vector.dtype)
-        to_embedded.reshape(-1, width)[state.places] = to_hidden.T @ weights.layer[:, :width]
-        to_attended.reshape(-1, width)[state.places] = to_hidden.T @ weights.layer[:, width:]
-        to_embedded += state.attention @ to_attended
-        to_scores = state.embedded @ to_attended.transpose(0, 2, 1).copy()
-        to_scores -= np.einsum("wkq,wkq->wq", to_scores, state.attention)[:, None]
+
+        to_hidden = state.of_class.backward(state.hidden, slopes.to_class)
+        to_hidden += state.of_symbol.backward(state.hidden, slopes.to_symbol)
+        to_hidden *= 1 - np.square(state.hidden)
+        rows = np.zeros(windows.inputs.shape, np.int64)
+        rows.put(state.places, np.arange(len(state.places)))
+        to_embedded = to_hidden.take(rows, axis=0)
+        to_embedded[~windows.predicted] = 0
+
+        slopes.value[:] = (state.attended.mT @ to_embedded).sum(axis=0)
+        to_attended = weights.value @ to_embedded.mT
+        to_embedded += state.attention @ to_attended.mT
+        to_scores, distances = state.embedded @ to_attended, self._distances()
+        to_scores -= np.ones(distances.shape, vector.dtype) @ (to_scores * state.attention)
         to_scores *= state.attention
-        distances = self._distances()
         past = distances >= 0
         slopes.distance[:] = np.bincount(distances[past], to_scores.sum(axis=0)[past])
 
-        to_queries = (to_scores.transpose(0, 2, 1) @ state.embedded).reshape(-1, width)
-        slopes.query[:] = to_queries.T @ state.embedded.reshape(-1, width)
-        to_embedded += to_scores @ state.queries.transpose(0, 2, 1).copy()
-        to_embedded = to_embedded.reshape(-1, width) + to_queries @ weights.query
-        inputs = windows.inputs.ravel().astype(np.int64)
-        for column, values in enumerate(to_embedded.T):
-            slopes.embedding[:, column] = np.bincount(inputs, values, len(slopes.embedding))
+        to_scores *= math.log(2)
+        to_queries = to_scores.mT @ state.embedded
+        slopes.query[:] = (to_queries.mT @ state.embedded).sum(axis=0)
+        to_embedded += to_scores @ state.queries.mT
+        to_embedded += to_queries @ weights.query
+        cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape)
+        touched = cells.take(windows.inputs, axis=0)
+        np.add.at(slopes.embedding.reshape(-1), touched.ravel(), to_embedded.ravel())
         return result
 
     def train(self, vector: np.ndarray, batches: Iterator[Windows], rate: float) -> np.ndarray:
@@ -230,7 +253,7 @@ class Network:
         for step, windows in enumerate(batches, start=1):
             gradient = self.gradient(vector, windows)
             mean += (1 - fast) * (gradient - mean)
-            power += (1 - slow) * (gradient * gradient - power)
+            power += (1 - slow) * (np.square(gradient) - power)
             # The mean is left biased towards zero, which makes the first steps a warm-up.
             vector -= rate * mean / (np.sqrt(power / (1 - slow**step)) + 1e-4)
         return vector

@@ -34,7 +34,7 @@ from thermoload.runtime.scratch import materialize, releasing_shuffles
 
 SMOOTHING = 0.5
 FREQUENT_WORDS = 200_000
-SCORED_WINDOWS_AT_ONCE = 192
+SCORED_WINDOWS_AT_ONCE = 512
 # Weights are averaged as integer multiples of this, so that the order of summing doesn't matter.
 WEIGHT_UNIT = 2.0**-20
 
@@ -47,13 +47,13 @@ class Schedule:
 
     # The share of the documents that has been seen when each phase ends, and its learning rate.
     phases: tuple[tuple[float, float], ...] = (
-        (1 / 32, 0.02),
-        (1 / 8, 0.02),
-        (1 / 2, 0.02),
-        (1, 0.01),
+        (1 / 32, 0.05),
+        (1 / 8, 0.05),
+        (1 / 2, 0.04),
+        (1, 0.03),
     )
     tokens_per_shard: int = 1_500_000
-    windows_per_step: int = 192
+    windows_per_step: int = 448
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -95,14 +95,30 @@ def _count_words(texts: pa.Array) -> Sequence:
     return distinct, np.bincount(numbers)
 
 
-def _encode(subwords: Subwords, frequent: pa.Table, texts: pa.Array) -> Sequence:
+def _encode(subwords: Subwords, frequent: pa.RecordBatch, texts: pa.Array) -> Sequence:
     distinct, numbers, bounds = word_tokens(texts)
-    counts = frequent["count"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
-    logs = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)[numbers]
-    rare = (counts == 0)[numbers]
-    rare_words = pa.ListArray.from_arrays(running_sums(rare)[bounds], distinct.take(numbers[rare]))
-    ids = pack(*subwords.encode(distinct, numbers, bounds))
-    return np.diff(bounds), np.add.reduceat(logs, bounds[:-1]), rare_words, ids
+    entries = pc.index_in(distinct, frequent["word"]).fill_null(-1).to_numpy().copy()
+    others = distinct.filter(entries < 0)
+    entries[entries < 0] = len(frequent) + np.arange(len(others))
+    entries = entries[numbers]
+
+    logs = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), np.zeros(len(others)))
+    rare = entries >= len(frequent)
+    rare_words = others.take(entries[rare] - len(frequent))
+    spelled = pa.concat_arrays([frequent["ids"], subwords.spell(others)]).take(entries)
+    return (
+        np.diff(bounds),
+        np.add.reduceat(logs[entries], bounds[:-1]),
+        pa.ListArray.from_arrays(running_sums(rare)[bounds], rare_words),
+        pack(spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds]),
+    )
+
+
+def _frequent_words(vocabulary: DataFrame, limit: int, subwords: Subwords) -> pa.RecordBatch:
+    found = most_frequent(vocabulary, limit).select("word", "count").toArrow()
+    words, counts = (column.combine_chunks() for column in found.columns)
+    words = words.cast(pa.string())
+    return pa.record_batch({"word": words, "count": counts, "ids": subwords.spell(words)})
 
 
 def _subword_counts(training: DataFrame, end_id: int) -> np.ndarray:
@@ -208,8 +224,7 @@ def score_documents(
         counted = flat_map(training, _count_words, "word string, count bigint", BATCH_BYTES)
         vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
         distinct, total = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-        frequent = most_frequent(vocabulary, frequent_words).select("word", "count").toArrow()
-        encode = partial(_encode, subwords, frequent.combine_chunks())
+        encode = partial(_encode, subwords, _frequent_words(vocabulary, frequent_words, subwords))
         encoded = with_fields(texts, per_row(encode, ENCODED, BATCH_BYTES)("text"))
         encoded = materialize(encoded.drop("text"))
 

@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from thermoload.llm.tokens import running_sums, spread
+from thermoload.llm.tokens import running_sums
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-DEFAULT_FILE = "byte_bpe_50k.tiktoken"
+DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 # The token that ends a text. No word is empty, so none can be mistaken for it.
 END = ""
 # Merging takes quadratic time, so a very long word is encoded in pieces.
@@ -43,7 +43,7 @@ class Subwords:
 
     @classmethod
     def load(cls, path: str | None = None) -> Subwords:
-        """Read a rank file; by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+        """Read a rank file; by default ``byte_bpe_multi_50k.tiktoken`` in ``$TOKENIZER_DIR``.
 
         Only the submitting machine needs the file.
         """
@@ -64,14 +64,10 @@ class Subwords:
         """The id of :data:`END`, which is the greatest."""
         return len(self.opens_word)
 
-    def encode(
-        self, distinct: pa.Array, numbers: np.ndarray, bounds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and bounds for a result of :func:`word_tokens`. Each word is encoded once."""
-        spelled = self.encoding.encode_to_numpy(" ".join(["", *distinct.to_pylist()]))
-        starts = np.flatnonzero(self.opens_word[spelled])
-        spelled = spelled.astype(np.min_scalar_type(self.end_id))
-        spelled[starts[pc.index(distinct, END).as_py()]] = self.end_id
-        lengths = np.diff(starts, append=len(spelled))[numbers]
-        words, offsets = spread(lengths)
-        return spelled[starts[numbers][words] + offsets], running_sums(lengths)[bounds]
+    def spell(self, words: pa.Array) -> pa.ListArray:
+        """The subword ids of each word."""
+        ids = self.encoding.encode_to_numpy(" ".join(["", *words.to_pylist()]))
+        starts = np.flatnonzero(self.opens_word[ids])
+        ids = ids.astype(np.min_scalar_type(self.end_id))
+        ids[starts[pc.equal(words, END).to_numpy(zero_copy_only=False)]] = self.end_id
+        return pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
