@@ -148,7 +148,7 @@ class Network:
         weights = self._parts(vector)
         weights.embedding[:] = random.normal(0, 0.2, weights.embedding.shape)
         weights.value[:] = random.normal(0, 0.1, weights.value.shape)
-        weights.distance[:] = -2 * np.log1p(np.abs(np.arange(self.shape.context) - 1))
+        weights.distance[:] = -3 * np.log1p(np.abs(np.arange(self.shape.context) - 1))
         shares = np.add.reduceat(frequencies, self.class_bounds[:-1])
         within_class = frequencies / np.repeat(shares, np.diff(self.class_bounds))
         weights.to_class[:, -1], weights.to_symbol[:, -1] = np.log2(shares), np.log2(within_class)
@@ -187,7 +187,7 @@ class Network:
         queries = weights.query @ embedded.mT
         attention, distances = embedded @ queries, self._distances()
         _exponentiate(attention)
-        attention *= np.where(distances >= 0, np.exp(weights.distance)[distances], 0)
+        attention *= np.where(distances >= 0, np.exp2(weights.distance)[distances], 0)
         attention /= np.ones(distances.shape, attention.dtype) @ attention
         attended = attention.mT @ embedded
         mixed = attended @ weights.value
@@ -215,7 +215,7 @@ class Network:
         return windows.tokens.take(state.places), logs
 
     def gradient(self, vector: np.ndarray, windows: Windows) -> np.ndarray:
-        """The gradient of the windows' total negative log probability."""
+        """The gradient of the windows' total negative log probability, in bits."""
         weights, result = self._parts(vector), np.zeros_like(vector)
         slopes, state = self._parts(result), self._forward(weights, windows)
 
@@ -233,10 +233,10 @@ class Network:
         to_scores, distances = state.embedded @ to_attended, self._distances()
         to_scores -= np.ones(distances.shape, vector.dtype) @ (to_scores * state.attention)
         to_scores *= state.attention
+        to_scores *= math.log(2)
         past = distances >= 0
         slopes.distance[:] = np.bincount(distances[past], to_scores.sum(axis=0)[past])
 
-        to_scores *= math.log(2)
         to_queries = to_scores.mT @ state.embedded
         slopes.query[:] = (to_queries.mT @ state.embedded).sum(axis=0)
         to_embedded += to_scores @ state.queries.mT

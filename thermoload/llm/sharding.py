@@ -26,7 +26,7 @@ from thermoload.runtime.scratch import materialize
 MULTIPLIER = 2862933555777941757
 # A key jumps about ln(shards) times. More than these have a chance below 1e-50, and raise an error.
 MAX_JUMPS = 128
-STRETCHES_PER_TASK = 8
+STRETCHES_PER_TASK = 4
 
 
 def _whole(number: int) -> Column:
@@ -80,7 +80,8 @@ def assign_shards(
     """
     key = F.col("doc_id") if key is None else key
     order = F.xxhash64(*key_columns().values(), F.lit(shuffle_by))
-    stretch = F.pmod(order, math.ceil(STRETCHES_PER_TASK * shuffle_partitions(docs) / shards))
+    stretch_bits = math.ceil(STRETCHES_PER_TASK * shuffle_partitions(docs) / shards).bit_length()
+    stretch = F.shiftright(order, 64 - stretch_bits)
     placed = with_fields(docs, fields(shard=shard_of(key, shards)))
 
     # A few rows per shuffle partition, or one per shard, whatever the number of documents.
