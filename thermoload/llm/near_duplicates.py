@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.llm.batches import pack, per_row, unpack
-from thermoload.llm.corpus import KEY, MISSING_ID, attach, keyed_texts, only, with_fields
+from thermoload.llm.corpus import KEY, MISSING_ID, attach, keyed_texts, only, with_fields, without
 from thermoload.llm.sketches import band_keys, fast_sketches, shingle_sets
 from thermoload.llm.tokens import running_sums
 from thermoload.operators.components import connected_components
