@@ -7,24 +7,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from thermoload.runtime.scratch import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.thermoload.broadcastLimitBytes"
+# Without the setting, the limit is the lesser of this and a share of the heap that builds it.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+HEAP_SHARE = 1 / 16
 
 ROWS_PER_TASK = 2_000_000
 SAMPLED_ROWS_PER_TASK = 200
 MAX_SALTED_KEYS = 100_000
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """A generous estimate of what a row of flat columns takes in a hash table."""
-    varying = (StringType, BinaryType)
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, varying)]
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    return sum(lengths, F.lit(32 + 16 * len(rows.columns)).cast("bigint"))
+def _bytes(value: Column, kind: DataType) -> Column:
+    """A generous estimate of what a plain value or a struct of them takes in a hash table."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(32))
+    if isinstance(kind, (StringType, BinaryType)):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+    if isinstance(kind, (ArrayType, MapType)):
+        raise TypeError("The size of a lookup with arrays or maps can't be estimated.")
+    return F.lit(16)
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,16 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         """Compute ``rows`` at once, and measure them in the same pass."""
-        return cls(*materialize_measured(rows, _row_bytes(rows)))
+        sizes = (_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+        return cls(*materialize_measured(rows, sum(sizes, F.lit(32))))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the broadcast limit."""
+        spark = self.rows.sparkSession
+        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        default = min(DEFAULT_BROADCAST_LIMIT, heap * HEAP_SHARE)
+        return self.size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, None) or default)
 
     def renamed(self, *names: str) -> Lookup:
         """The same table with other column names."""
@@ -45,8 +59,7 @@ class Lookup:
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to this table, as :func:`lookup_join` describes."""
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.size <= int(limit):
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(on), how)
         return salted_join(rows, self.rows, on, how)
 
