@@ -1,11 +1,13 @@
 """Spatial searches against all-pairs computations in NumPy."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
-from thermoload.operators import proximity
+from thermoload.operators import containment, joins, proximity
 from thermoload.operators.components import connected_components
 from thermoload.operators.containment import assign_areas
 
@@ -125,3 +127,25 @@ def test_a_town_inside_very_many_boxes_is_assigned_without_forming_the_pairs(spa
     )
     right = assign_areas(town, boxes).where("box_id = id AND matching_boxes = 100000 - id")
     assert right.count() == 100_000
+
+
+def test_the_points_under_a_continent_sized_box_are_spread_over_tasks(spark, setting, monkeypatch):
+    setting(joins.BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.files.minPartitionNum", 20)
+    monkeypatch.setattr(joins, "salted_join", partial(joins.salted_join, rows_per_task=1000))
+    task_sizes = []
+
+    def measured_join(*arguments):
+        joined = joins.lookup_join(*arguments)
+        task_sizes.extend(rows.values(joined.groupBy(F.spark_partition_id()).count(), "count"))
+        return joined
+
+    monkeypatch.setattr(containment, "lookup_join", measured_join)
+    latitude = "IF(id % 5 > 0, 40 + id * 1e-5, NULL) AS latitude"
+    points = spark.range(0, 25_000, numPartitions=20).selectExpr("id", latitude, "-78D longitude")
+    continent = rows.frame(spark, "service_areas", [rows.box(1, 10, 70, -170, -50)])
+    assigned = assign_areas(points, continent).groupBy("box_id").count()
+    assert dict(rows.tuples(assigned)) == {1: 20_000, None: 5_000}
+    assert sum(task_sizes) == 20_000 and max(task_sizes) < 8_000

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.functions.geo import BOUNDS, IN_BOX, PROPER_BOX
+from thermoload.operators.joins import lookup_join
 from thermoload.runtime.scratch import materialize, materialize_measured
 
 CELL = ["level", "row", "column"]
@@ -78,14 +79,13 @@ def _crowded_cells(rows: DataFrame, crowd: int) -> DataFrame:
 
 
 def _descend(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    inside = rows.join(cells, CELL, "left_semi")
+    inside = lookup_join(rows, cells, CELL, "left_semi")
     return inside.withColumn("level", F.col("level") - LEVELS_PER_REFINEMENT)
 
 
 def _matches(probes: DataFrame, pieces: DataFrame) -> DataFrame:
-    same_cell = " AND ".join(f"probe.{name} = piece.{name}" for name in CELL)
-    contains = F.expr(f"{same_cell} AND {IN_BOX}")
-    return probes.alias("probe").join(pieces.alias("piece"), contains, "left").drop(*CELL)
+    """One cell of a continent-sized box may hold every point, so this is no plain shuffle join."""
+    return lookup_join(probes, pieces, CELL).where(IN_BOX).drop(*CELL, *BOUNDS)
 
 
 def assign_areas(points: DataFrame, boxes: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -97,10 +97,10 @@ def assign_areas(points: DataFrame, boxes: DataFrame, crowd: int = CROWD) -> Dat
     pieces = materialize(_cut(_whole_boxes(boxes)))
     fullest = dict(pieces.groupBy(*CELL).count().groupBy("level").agg(F.max("count")).collect())
     any_crowd = any(count > crowd for count in fullest.values())
-    if any_crowd:
-        points = materialize(points)
+    points = materialize(points)
     levels = F.lit(list(fullest)).cast("array<int>")
-    probes = _locate(points.withColumn("level", F.explode_outer(levels)))
+    placed = points.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    probes = _locate(placed.withColumn("level", F.explode(levels)))
 
     matches = []
     for _ in range(MAX_REFINEMENTS if any_crowd else 0):
@@ -114,6 +114,7 @@ def assign_areas(points: DataFrame, boxes: DataFrame, crowd: int = CROWD) -> Dat
     matches.append(_matches(probes, pieces))
     return (
         reduce(DataFrame.unionByName, matches)
+        .unionByName(points, allowMissingColumns=True)
         .groupBy(*points.columns)
         .agg(F.min("best").alias("best"), F.expr("coalesce(sum(copies), 0) AS matching_boxes"))
         .select(*points.columns, "best.box_id", "best.region_code", "matching_boxes")

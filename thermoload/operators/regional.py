@@ -44,6 +44,7 @@ from thermoload.functions.temperature import (
     in_twentieths,
 )
 from thermoload.operators.cleaning import temperature_readings
+from thermoload.operators.joins import lookup_join
 from thermoload.operators.quality import STUDY_START
 
 MIN_STATIONS = 5
@@ -60,9 +61,16 @@ PUBLISHED_MEASURES = (
 )
 
 
-def dated_readings(silver: DataFrame, since: dt.date = STUDY_START) -> DataFrame:
-    """The observations from ``since`` on that have both temperatures, with their ``day``."""
+def dated_readings(
+    silver: DataFrame, since: dt.date = STUDY_START, until: dt.date | None = None
+) -> DataFrame:
+    """The observations from ``since`` to ``until`` that have both temperatures, with their ``day``.
+
+    Dates are packed into masks later on, so only these two bounds reach the scan.
+    """
     readings = temperature_readings(silver).where(F.col("date") >= since)
+    if until is not None:
+        readings = readings.where(F.col("date") <= until)
     return readings.selectExpr(
         "station",
         "date",
@@ -77,10 +85,13 @@ def dated_readings(silver: DataFrame, since: dt.date = STUDY_START) -> DataFrame
 
 
 def market_readings(
-    silver: DataFrame, since: dt.date = STUDY_START, markets: Sequence[Market] = MARKETS
+    silver: DataFrame,
+    since: dt.date = STUDY_START,
+    markets: Sequence[Market] = MARKETS,
+    until: dt.date | None = None,
 ) -> DataFrame:
     """The :func:`dated_readings` inside a market, with its index as their ``zone``."""
-    nearby = dated_readings(silver, since).where(within_envelope(markets))
+    nearby = dated_readings(silver, since, until).where(within_envelope(markets))
     return nearby.withColumn("zone", once(market_index(markets))).where("zone IS NOT NULL")
 
 
@@ -178,9 +189,10 @@ def regional_daily_weather(
     since: dt.date = STUDY_START,
     markets: Sequence[Market] = MARKETS,
     base_c: float = BASE_TEMP_C,
+    until: dt.date | None = None,
 ) -> DataFrame:
     """Stations, temperatures, precipitation and degree days per market and date."""
-    tallies = tally(market_readings(silver, since, markets), [base_c])
+    tallies = tally(market_readings(silver, since, markets, until), [base_c])
     return name_markets(zone_weather(tallies, base_c), markets)
 
 
@@ -252,19 +264,24 @@ def with_fahrenheit(days: DataFrame) -> DataFrame:
 
 
 def weather_with_demand(
-    weather: DataFrame, demand: DataFrame, min_stations: int = MIN_STATIONS
+    weather: DataFrame,
+    demand: DataFrame,
+    min_stations: int = MIN_STATIONS,
+    many_regions: bool = False,
 ) -> DataFrame:
     """Each demand row beside its region's weather, on days with at least ``min_stations``.
 
     Repeated or revised demand rows each give a row. The ratios are null without degree days.
 
-    One region-day may hold much of the demand table. Adaptive execution then broadcasts the
-    weather, if it measures small, or else splits the hot partition. It holds back when a
-    neighboring step shares the join's partitioning, so the join is by day number and not by date.
+    One region-day may hold much of the demand table. The weather of a few markets is small, which
+    adaptive execution measures before it broadcasts. That of ``many_regions`` grows with the data,
+    so it is computed and measured at once, and hot region-days are salted if it is large.
     """
-    days = _covered_days(weather, min_stations).withColumn("day", F.unix_date("date"))
+    days = with_fahrenheit(_covered_days(weather, min_stations))
+    # Spark doesn't split a join whose partitioning a neighboring step shares, so it is by number.
+    days, on = days.withColumn("day", F.unix_date("date")), ["region", "day"]
     values = demand.selectExpr("region_code AS region", "unix_date(date) AS day", "demand_mwh")
-    joined = with_fahrenheit(days).join(values, ["region", "day"])
+    joined = lookup_join(values, days, on) if many_regions else days.join(values, on)
     return joined.select(
         "date",
         "region",

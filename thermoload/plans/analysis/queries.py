@@ -40,7 +40,9 @@ def seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heating_cooling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's shares of heating and cooling degree days, and its mean demand."""
-    return analysis.heating_cooling_mix(_recent(spark, data_dir))
+    first = analysis.ANALYSIS_START
+    year = layers.joined(spark, data_dir, first, first.replace(month=12, day=31))
+    return analysis.heating_cooling_mix(year, first.year)
 
 
 def heating_share_ranked(spark: SparkSession, data_dir: str) -> DataFrame:

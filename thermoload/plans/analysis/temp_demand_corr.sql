@@ -1,16 +1,10 @@
 -- uses: recent_rows
-WITH correlations AS (
-    SELECT region, measure, count(*) AS pairs,
-        if(min(x) < max(x) AND min(demand_mwh) < max(demand_mwh), corr(x, demand_mwh), NULL) AS r
-    FROM recent_rows
-    UNPIVOT (x FOR measure IN (avg_temp_c, heating_degree_days, cooling_degree_days))
-    GROUP BY region, measure
-)
+-- DuckDB gives NaN where one side is constant.
 SELECT region,
-    max(r) FILTER (measure = 'avg_temp_c') AS temp_demand_correlation,
-    max(r) FILTER (measure = 'heating_degree_days') AS hdd_demand_correlation,
-    max(r) FILTER (measure = 'cooling_degree_days') AS cdd_demand_correlation,
-    max(pairs) AS days_analyzed
-FROM correlations
+    nullif(corr(avg_temp_c, demand_mwh), 'NaN') AS temp_demand_correlation,
+    nullif(corr(heating_degree_days, demand_mwh), 'NaN') AS hdd_demand_correlation,
+    nullif(corr(cooling_degree_days, demand_mwh), 'NaN') AS cdd_demand_correlation,
+    count(*) AS days_analyzed
+FROM recent_rows
 GROUP BY region
 ORDER BY region

@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoload.jobs import ingest, refresh
 from thermoload.operators import cleaning, demand_series, regional
 from thermoload.operators.quality import STUDY_START
 from thermoload.runtime.scratch import scratch_folder
 from thermoload.sinks.warehouse import Warehouse
-from thermoload.sources.landing import read_landed
+from thermoload.sources.landing import landed_path, read_landed
 
 # The reporting date of the queries, unless they are given another. It is fixed so that a query
 # returns the same rows whenever it is run.
@@ -47,14 +48,18 @@ def daily_demand(spark: SparkSession, data_dir: str, today: dt.date) -> DataFram
     return demand_series.daily_demand(clean_demand(spark, data_dir), today)
 
 
-def market_weather(spark: SparkSession, data_dir: str, since: dt.date = STUDY_START) -> DataFrame:
-    """The markets' daily weather. ``since`` is applied at the scan."""
-    return regional.regional_daily_weather(clean_weather(spark, data_dir), since)
+def market_weather(
+    spark: SparkSession, data_dir: str, since: dt.date = STUDY_START, until: dt.date | None = None
+) -> DataFrame:
+    """The markets' daily weather. ``since`` and ``until`` are applied at the scan."""
+    return regional.regional_daily_weather(clean_weather(spark, data_dir), since, until=until)
 
 
-def joined(spark: SparkSession, data_dir: str, since: dt.date = STUDY_START) -> DataFrame:
-    """The analytical table from ``since`` on."""
-    weather = market_weather(spark, data_dir, since)
+def joined(
+    spark: SparkSession, data_dir: str, since: dt.date = STUDY_START, until: dt.date | None = None
+) -> DataFrame:
+    """The analytical table from ``since`` to ``until``."""
+    weather = market_weather(spark, data_dir, since, until)
     return regional.weather_with_demand(weather, market_demand(spark, data_dir))
 
 
@@ -67,3 +72,13 @@ def scratch_warehouse(spark: SparkSession, registered: bool = False) -> Warehous
     """An empty warehouse in scratch space, if ``registered`` with namespaces of its own."""
     root = scratch_folder(spark, "warehouse")
     return Warehouse(spark, root, namespace=root.rsplit("/", 1)[1] if registered else None)
+
+
+def built_warehouse(
+    spark: SparkSession, data_dir: str, today: dt.date, registered: bool = False
+) -> Warehouse:
+    """A scratch warehouse with bronze demand from the landed rows, and the eight other tables."""
+    warehouse = scratch_warehouse(spark, registered)
+    ingest.ingest_demand_rows(warehouse, landed_path(data_dir, "demand_rows"))
+    refresh.refresh_weather_energy(warehouse, landed_path(data_dir, "weather_daily"), today)
+    return warehouse

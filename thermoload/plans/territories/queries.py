@@ -40,7 +40,8 @@ def area_weather_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytical table for the local utilities instead of the markets."""
     silver = layers.clean_weather(spark, data_dir)
     weather = territories.area_daily_weather(silver, _areas(spark, data_dir))
-    return regional.weather_with_demand(weather, layers.clean_demand(spark, data_dir))
+    demand = layers.clean_demand(spark, data_dir)
+    return regional.weather_with_demand(weather, demand, many_regions=True)
 
 
 def area_nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
