@@ -45,10 +45,16 @@ def test_use_per_person_takes_the_latest_usable_estimate_so_far(spark):
 
 def test_nearby_holes_share_a_request(spark):
     series = daily(spark, [("A", day(n), 1.0) for n in (0, 2, 3, 6, 7, 8)])
-    ranges = demand_series.missing_ranges(series, end=day(10), bridge_days=2)
+    ranges = demand_series.missing_ranges(series, day(10), day(0), ["A"], bridge_days=2)
     assert sorted(rows.tuples(ranges)) == [("A", day(1), day(5), 3), ("A", day(9), day(10), 2)]
 
 
+def test_absent_regions_and_early_days_are_requested_and_misspelled_codes_are_not(spark):
+    reports = [("FPL", day(n), 1.0) for n in (2, 3)] + [("fpl", day(0), 1.0), ("PJM ", day(1), 1.0)]
+    ranges = demand_series.missing_ranges(daily(spark, reports), day(3), day(0), ["FPL", "PJM"])
+    assert sorted(rows.tuples(ranges)) == [("FPL", day(0), day(1), 2), ("PJM", day(0), day(3), 4)]
+
+
 def test_an_outage_takes_seven_missing_days_wherever_it_falls(spark):
     records = [observation(f"S{n}", day(n + step)) for n in range(8) for step in (0, 7, 15)]
     gaps = stations.reporting_gaps(rows.silver(spark, records), TODAY)

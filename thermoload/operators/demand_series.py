@@ -7,10 +7,12 @@ no window or list here is longer than that period, however often a region report
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoload.functions.markets import market_codes
 from thermoload.functions.rounding import exact_mwh
 from thermoload.functions.statistics import value_at_percent
 from thermoload.operators.joins import as_of_join
@@ -149,16 +151,27 @@ def per_capita(daily: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def missing_ranges(daily: DataFrame, end: dt.date, bridge_days: int = 30) -> DataFrame:
-    """The date ranges to request again so that each region has every day from its first to ``end``.
+def missing_ranges(
+    daily: DataFrame,
+    end: dt.date,
+    start: dt.date = STUDY_START,
+    regions: Sequence[str] = tuple(market_codes()),
+    bridge_days: int = 30,
+) -> DataFrame:
+    """The ranges to request again so that ``regions`` have every day from ``start`` to ``end``.
 
-    Gaps that lie at most ``bridge_days`` apart share a request, since a request costs more than
-    the few rows that it then fetches twice.
+    A region without any value is requested whole, and rows under other codes, misspelled ones
+    included, neither fill a day nor cause a request. Gaps that lie at most ``bridge_days`` apart
+    share a request, since a request costs more than the few rows that it then fetches twice.
     """
+    requested = F.col("region_code").isin(list(regions)) & F.col("date").between(start, end)
+    codes = daily.sparkSession.tvf.explode(F.lit(sorted(set(regions))).cast("array<string>"))
+    eves = codes.toDF("region_code").withColumn("date", F.date_sub(F.lit(start), 1))
     series = Window.partitionBy("region_code").orderBy("date")
     last_missing = F.coalesce(F.date_sub(F.lead("date").over(series), 1), F.lit(end))
     return (
-        daily.select("region_code", "date", last_missing.alias("gap_end"))
+        eves.union(daily.where(requested).select("region_code", "date"))
+        .withColumn("gap_end", last_missing)
         .where("gap_end > date")
         .withColumn("apart", F.datediff("date", F.lag("gap_end").over(series)) > bridge_days)
         .withColumn("request", F.count_if("apart").over(series))

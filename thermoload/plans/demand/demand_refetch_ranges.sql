@@ -1,8 +1,8 @@
--- uses: daily_demand
+-- uses: daily_demand, markets
 WITH calendar AS (
-    SELECT region_code, min(date) + unnest(range(DATE '2025-01-01' - min(date)))::INT AS date
-    FROM daily_demand
-    GROUP BY region_code
+    SELECT code AS region_code,
+        unnest(range(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS date
+    FROM markets
 ),
 missing AS (
     SELECT *, date - lag(date) OVER (PARTITION BY region_code ORDER BY date) - 1 AS days_between

@@ -53,7 +53,7 @@ def smoothed_demand_forecast(
 
 
 def demand_refetch_ranges(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
-    """The requests that would fill the holes in each region's demand, instead of a full reload."""
+    """The requests that would fill the holes in each market's demand, instead of a full reload."""
     return demand_series.missing_ranges(daily_demand(spark, data_dir, today), today)
 
 
