@@ -14,7 +14,7 @@ from thermoload import cli
 from thermoload.jobs import catalog, refresh, reports
 from thermoload.models.forecasting import forecast_scores
 from thermoload.operators.cleaning import without_audit_columns
-from thermoload.sinks import tables
+from thermoload.sinks.tables import StoredTable
 from thermoload.sinks.warehouse import Warehouse
 
 TODAY = dt.date(2024, 12, 31)
@@ -134,7 +134,10 @@ def test_a_resumed_load_keeps_finished_tables_and_rebuilds_a_half_written_one(
         run("full-load", warehouse=warehouse.root, **options)
     finished = (catalog.BRONZE_WEATHER, catalog.BRONZE_DEMAND, catalog.SILVER_DEMAND)
     files = [set(stored(warehouse, spec).inputFiles()) for spec in finished]
-    run("full-load", warehouse=warehouse.root, **options)
+    with pytest.raises(ValueError, match="new load id"):
+        run("full-load", warehouse=warehouse.root, **options | {"weather": tmp_path})
+    next_day = {"today": TODAY + dt.timedelta(1), "min_stations": 99}
+    run("full-load", warehouse=warehouse.root, **options | next_day)
 
     assert [set(stored(warehouse, spec).inputFiles()) for spec in finished] == files
     for spec in (catalog.BRONZE_DEMAND, *refresh.WEATHER_ENERGY_TABLES):
@@ -153,8 +156,7 @@ def test_a_resumed_load_keeps_finished_tables_and_rebuilds_a_half_written_one(
     assert_same_rows(scores, spark.read.parquet(str(tmp_path / "forecaster/forecast_errors")))
 
 
-def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MONTHLY_FROM_ROWS", 0)
+def test_repeated_and_older_updates_leave_a_merged_table_as_it_is(spark, warehouse, tmp_path):
     records = [observation("A", day(0), 300)] * 2 + [
         observation("A", day(40)),
         observation("B", day(0)),
@@ -165,12 +167,15 @@ def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path
         update(3, station="C", date=day(99)),
     ]
     weather = rows.land(tmp_path / "weather.parquet", "weather_daily", records)
-    updates = rows.land(tmp_path / "updates.parquet", "weather_updates", changes)
-    run("refresh-weather", weather=weather, warehouse=warehouse.root, namespace="merged")
+    newest = rows.land(tmp_path / "updates.parquet", "weather_updates", changes)
+    monthly = {"warehouse": warehouse.root, "namespace": "merged", "layout": "months"}
+    run("refresh-weather", weather=weather, **monthly)
     bronze = warehouse.table(catalog.BRONZE_WEATHER)
     with pytest.raises(ValueError, match="refresh-from-bronze"):
         run("refresh-weather", weather=bronze.path, warehouse=warehouse.root)
-    for _ in range(2):
+    older = [update(4 + n, received_at=rows.hour(-1), date=day(n), temp_max=111) for n in (0, 40)]
+    outdated = rows.land(tmp_path / "outdated.parquet", "weather_updates", older)
+    for updates in (newest, newest, outdated):
         run("merge-weather", updates=updates, warehouse=warehouse.root)
         run(
             "update-monthly-summary", weather=bronze.path, updates=updates, warehouse=warehouse.root
@@ -189,7 +194,7 @@ def test_merges_can_be_repeated_on_monthly_partitions(spark, warehouse, tmp_path
     assert sorted(rows.tuples(market_days, "date", "max_temp_c")) == [(day(0), 20), (day(99), 10)]
 
 
-def test_demand_merge_replaces_all_rows_of_a_key(warehouse, tmp_path):
+def test_the_newest_page_replaces_all_rows_of_a_key_and_stays_in_force(warehouse, tmp_path):
     landed = [report(), report(), report(kind="DF"), report(period=None)]
     fetched = [
         page(1, body([report(value="7"), report(value="-8"), report(value="x")])),
@@ -198,12 +203,91 @@ def test_demand_merge_replaces_all_rows_of_a_key(warehouse, tmp_path):
     flat = rows.land(tmp_path / "rows.parquet", "demand_rows", landed)
     pages = rows.land(tmp_path / "pages.parquet", "demand_pages", fetched)
     run("ingest-demand-rows", rows=flat, warehouse=warehouse.root)
-    for _ in range(2):
-        run("merge-demand", pages=pages, warehouse=warehouse.root)
+    older = rows.land(tmp_path / "older.parquet", "demand_pages", fetched[1:])
+    for delivery in (pages, pages, older):
+        run("merge-demand", pages=delivery, warehouse=warehouse.root)
         actual = sorted(rows.values(stored(warehouse, catalog.BRONZE_DEMAND), "demand_mwh"))
         assert actual == [7, 100, 100]
 
 
+@pytest.fixture
+def built(warehouse, tmp_path):
+    """Options of a refresh from five stations in PJM and four in TVA, on three days."""
+    places = [("PJM", n, {}) for n in range(5)]
+    places += [("TVA", n, {"latitude": 35.0, "longitude": -85.0}) for n in range(4)]
+    days = [dt.date(2019, 12, 31), day(0), day(1)]
+    weather = [observation(f"{code}{n}", date, **at) for code, n, at in places for date in days]
+    demand = [report(str(date), respondent=code) for code in ("PJM", "TVA") for date in days]
+    flat = rows.land(tmp_path / "demand_rows.parquet", "demand_rows", demand)
+    run("ingest-demand-rows", rows=flat, warehouse=warehouse.root)
+    source = rows.land(tmp_path / "weather_daily.parquet", "weather_daily", weather)
+    return {"weather": source, "warehouse": warehouse.root, "today": day(30)}
+
+
+def analytical(warehouse, *columns):
+    table = stored(warehouse, catalog.WEATHER_ENERGY)
+    return sorted(rows.tuples(table, "region", "date", *columns))
+
+
+def test_tuned_boxes_and_other_settings_reach_the_stored_tables(warehouse, built, tmp_path):
+    run("query", "region_boundary_tuning", data_dir=tmp_path, output=tmp_path / "tuned")
+    run("refresh-weather-energy", **built, markets=tmp_path / "tuned", since=day(1), base_c=15.5)
+    assert analytical(warehouse, "heating_degree_days") == [("PJM", day(1), 10.5)]
+
+    others = refresh.WEATHER_ENERGY_TABLES[:6]
+    files = [set(stored(warehouse, spec).inputFiles()) for spec in others]
+    boxes = "region string, position int, lat_min int, lat_max int, lon_min int, lon_max int"
+    wide = [("PJM", 2, 37, 42, -83, -74), ("TVA", 1, 30, 45, -90, -70)]
+    rows.table(warehouse.spark, boxes, wide).write.parquet(str(tmp_path / "wide"))
+    run("reconfigure-markets", warehouse=warehouse.root, markets=tmp_path / "wide", min_stations=9)
+    assert analytical(warehouse, "heating_degree_days") == [("TVA", day(1), 10.5)]
+    assert stored(warehouse, catalog.REGIONAL_WEATHER).count() == 1
+    assert [set(stored(warehouse, spec).inputFiles()) for spec in others] == files
+
+
+def test_incremental_runs_equal_a_rebuild_despite_a_stop_and_outdated_changes(
+    warehouse, built, tmp_path, monkeypatch
+):
+    def apply(name, updates, pages):
+        changes = {
+            "updates": rows.land(tmp_path / f"{name}_updates.parquet", "weather_updates", updates),
+            "pages": rows.land(tmp_path / f"{name}_pages.parquet", "demand_pages", pages),
+        }
+        run("refresh-incrementally", **changes, warehouse=warehouse.root, today=day(31))
+
+    def stop(self, partitions):
+        if self.path.endswith(catalog.SILVER_WEATHER.name):
+            raise InterruptedError
+        publish(self, partitions)
+
+    updates = [
+        update(1, station="PJM0", latitude=35.0, longitude=-85.0),
+        update(2, "delete", station="TVA0", date=day(1)),
+        update(3, station="NEW", date=day(31)),
+        update(4, station="BAD", date=day(1), temp_max=9999),
+    ]
+    pages = [page(1, body([report(str(day(1)), "7"), report(str(day(1)), "-1", "TVA")]))]
+    run("refresh-weather-energy", **built)
+    publish = StoredTable._publish
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_publish", stop)
+        apply("new", updates, pages)
+    apply("new", updates, pages)
+    violations = warehouse.report("silver_weather_change_violations").read()
+    assert sum(rows.values(violations, "failed_rows")) == 1
+    earlier = rows.hour(-1)
+    older_page = page(2, body([report(str(day(1)), "8")]), fetched_at=earlier)
+    apply("old", [update(5, received_at=earlier, station="TVA0", date=day(1))], [older_page])
+
+    assert analytical(warehouse, "demand_mwh") == [("PJM", day(1), 7), ("TVA", day(0), 100)]
+    derived = refresh.WEATHER_ENERGY_TABLES[1:]
+    maintained = [stored(warehouse, spec).toArrow() for spec in derived]
+    assert maintained[0].num_rows == 27
+    run("refresh-from-bronze", warehouse=warehouse.root, today=day(31))
+    for spec, table in zip(derived, maintained):
+        assert_same_rows(table, stored(warehouse, spec))
+
+
 def test_quarantine_keeps_whole_rows(warehouse, tmp_path):
     records = [observation(), observation("B", temp_min=101, snowfall=4)]
     weather = rows.land(tmp_path / "weather.parquet", "weather_daily", records)
@@ -231,7 +315,8 @@ def test_a_stream_can_be_started(spark, tmp_path):
         tmp_path / "in/1.parquet", "weather_daily", [observation(), observation(date=day(99_999))]
     )
     run("stream", "latest-conditions", source=tmp_path / "in", target=tmp_path / "out")
-    assert rows.values(spark.read.parquet(str(tmp_path / "out/table")), "date") == [day(0)]
+    run("read-stream", "latest-conditions", target=tmp_path / "out", output=tmp_path / "now")
+    assert rows.values(spark.read.parquet(str(tmp_path / "now")), "date") == [day(0)]
 
 
 def test_observations_can_come_from_a_catalog_table(spark, warehouse):

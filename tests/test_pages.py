@@ -7,8 +7,8 @@ from thermoload.sources import pages
 GOOD = body([report()])
 
 
-def parsed(spark, records, **options):
-    return pages.parse_pages(rows.frame(spark, "demand_pages", records), **options)
+def parsed(spark, records):
+    return pages.parse_pages(rows.frame(spark, "demand_pages", records))
 
 
 def test_only_complete_json_with_a_data_array_is_usable(spark):
@@ -22,6 +22,11 @@ def test_only_complete_json_with_a_data_array_is_usable(spark):
         GOOD + "}",
         GOOD + " tail",
         GOOD + GOOD,
+        GOOD + ',"x":1',
+        GOOD + ',"closed":true} junk',
+        GOOD + ',{"seal":""}]} junk',
+        f"{GOOD},{GOOD}",
+        '{}],"parts":[{},' + GOOD,
         f"[{GOOD}]",
         GOOD.replace('"', "'"),
         GOOD.replace('"100"', "NaN"),
@@ -43,13 +48,13 @@ def test_only_the_objects_of_a_mixed_array_give_rows(spark):
     assert found == [("PJM", "12"), (None, None)]
 
 
-def test_numbers_can_keep_their_spelling(spark):
+def test_numbers_keep_their_spelling(spark):
     text = r'{"response":{"data":[{"value": 1.50},{"value":1E3 },{"value":"\"a\":1.50,"}]}}'
-    found = pages.page_rows(parsed(spark, [page(1, text)], verbatim_numbers=True))
+    found = pages.page_rows(parsed(spark, [page(1, text)]))
     assert rows.values(found, "value") == ["1.50", "1E3", '"a":1.50,']
 
 
-def test_an_offset_that_landed_twice_counts_once(spark):
+def test_an_offset_that_landed_twice_counts_once(spark, capsys):
     records = [
         page(1, body([report(value="1")] * 2, "3"), fetch_id=9),
         page(2, body([report(value="2")] * 2, 3), fetch_id=9),
@@ -60,8 +65,10 @@ def test_an_offset_that_landed_twice_counts_once(spark):
         page(7, GOOD[:-3], fetch_id=7),
     ]
     landed = parsed(spark, records)
-    actual = sorted(rows.values(pages.page_rows(pages.counted_pages(landed)), "value"))
-    assert actual == list("2245")
+    counted = pages.page_rows(pages.counted_pages(landed))
+    counted.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(rows.values(counted, "value")) == list("2245")
     assert sorted(rows.tuples(pages.fetch_completeness(landed))) == [
         (7, "PJM", 2, 2, 0, None, False),
         (8, "PJM", 1, 0, 1, 2, False),

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from thermoload.operators.changes import near_changes
 from thermoload.plans.registry import all_queries
+from thermoload.sources.landing import read_landed
 
 QUERIES = all_queries()
 DECLARATIVE = [
@@ -44,6 +46,30 @@ def test_filters_and_columns_reach_the_scans(plan):
     assert not re.search("attrs|snow|precipitation", weather)
 
 
+@pytest.mark.parametrize("name", ["heating_cooling_mix", "heating_share_ranked"])
+def test_a_report_on_one_year_reads_only_that_year(plan, name):
+    (scan,) = scans(plan(name), "weather_daily")
+    assert "GreaterThanOrEqual(date,2023-01-01)" in scan
+    assert "LessThanOrEqual(date,2023-12-31)" in scan
+
+
+def test_duplicates_are_found_in_one_scan_of_each_table(plan):
+    text = plan("duplicate_key_report")
+    assert (len(scans(text, "")), len(scans(text, "weather_daily"))) == (2, 1)
+    assert "Join" not in text
+
+
+def test_one_very_old_change_does_not_open_the_years_after_it(spark, small, setting, capsys):
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    changed = spark.sql("VALUES DATE '1899-12-31', DATE '2023-11-05', DATE '2024-02-03' AS t(date)")
+    near_changes(read_landed(spark, small, "weather_daily"), changed).explain()
+    pushed = capsys.readouterr().out.split("PushedFilters")[1]
+    assert set(re.findall(r"\d{4}-\d\d-\d\d", pushed)) == {
+        *("1899-12-01", "1899-12-31"),
+        *("2023-11-01", "2024-02-29"),
+    }
+
+
 def test_the_dashboard_reads_only_its_days(plan):
     (scan,) = scans(plan("dashboard_recent"), "weather_daily")
     assert "GreaterThanOrEqual(date,2024-12-01), LessThanOrEqual(date,2024-12-31)" in scan

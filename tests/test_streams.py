@@ -1,6 +1,7 @@
 """Streams give the batch result however rows are batched, also across stops and replays."""
 
 import datetime as dt
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -11,9 +12,12 @@ from pyspark.errors import StreamingQueryException
 from tests import rows
 from tests.comparison import assert_same_rows
 from tests.rows import body, day, forecast, hour, observation, page, report, update
+from thermoload.functions.markets import Market
+from thermoload.operators.settings import MarketSettings
 from thermoload.plans.statements import statement
 from thermoload.sources.landing import stream_input
 from thermoload.sources.schemas import LANDED
+from thermoload.streaming import batches
 from thermoload.streaming.demand import NewestDemand
 from thermoload.streaming.markets import ForecastOutlook, RegionalWeather, WeatherDemandJoin
 from thermoload.streaming.observations import CleanUpdates, ExtremeSpells, LatestConditions
@@ -137,3 +141,71 @@ def test_a_station_falls_silent_without_any_row_arriving(spark, tmp_path):
     assert rows.values(feed.deliver([observation()]), "is_silent") == [False]
     next_day = LatestConditions(spark, str(tmp_path / "target"), day(31))
     assert rows.values(next_day.read(), "is_silent") == [True]
+
+
+def hot_days(days):
+    return [observation(f"{name}{n // 9}", day(n), 400, 301) for n in days for name in "ABCDE"]
+
+
+def demand_of(days):
+    return [report(str(day(n))) for n in days]
+
+
+HISTORIES = {
+    "weather_daily": hot_days,
+    "demand_rows": demand_of,
+    "demand_pages": lambda days: [page(len(days), body(demand_of(days)))],
+    "weather_forecasts": lambda days: [forecast("A", day(n), hour(0), 100, 0) for n in days],
+}
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (NewestDemand, ["demand_pages"]),
+        (WeatherDemandJoin, ["weather_daily", "demand_rows"]),
+        (LatestConditions, ["weather_daily"]),
+        (ExtremeSpells, ["weather_daily"]),
+        (ForecastOutlook, ["weather_forecasts"]),
+    ],
+)
+def test_what_a_micro_batch_writes_does_not_grow_with_the_history(spark, tmp_path, job, tables):
+    def rows_written(stream, days, batch_id):
+        before = set(Path(stream.target).rglob("*.parquet"))
+        sources = (rows.frame(spark, name, HISTORIES[name](days)) for name in tables)
+        stream.process(stream.prepare(*sources), batch_id)
+        new_files = set(Path(stream.target).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in new_files)
+
+    written = []
+    for length in (9, 90):
+        stream = job(spark, str(tmp_path / str(length)))
+        written.append([rows_written(stream, range(1, length), 0), rows_written(stream, [0], 1)])
+    (short_history, short_change), (long_history, long_change) = written
+    assert long_history > 5 * short_history and long_change == short_change > 0
+
+
+def test_folded_segments_keep_revisions_and_withdrawals_through_replays(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batches, "SEGMENTS_PER_FOLD", 2)
+    table, expected = batches.KeyedTable(spark, str(tmp_path), ["key"]), {}
+    steps = [{0: 1, 1: 2, 2: 1, 3: 1}, {0: 0}, {1: 1, 4: 2}, {}, {4: 0, 2: 2}, {0: 1}, {1: 0}]
+    for batch_id, step in enumerate(steps):
+        keys = rows.table(spark, "key int", [(key,) for key in step])
+        new = {key: [(key, batch_id)] * copies for key, copies in step.items()}
+        published = rows.table(spark, "key int, n int", sum(new.values(), []))
+        for _ in range(1 + (batch_id == 4)):
+            table.publish(keys, published, batch_id)
+        expected |= new
+        assert sorted(rows.tuples(table.read())) == sorted(sum(expected.values(), []))
+    assert len(batches.segments_after(2**20 - 1)) == 21
+
+
+def test_a_stream_follows_its_settings_and_refuses_others_later(spark, tmp_path):
+    settings = MarketSettings((Market("HOME", 39, 41, -79, -77),), dt.date(1999, 1, 1), 15.5)
+    feed = Feed(spark, tmp_path, RegionalWeather, "weather_daily", settings=settings)
+    stored = feed.deliver([observation(date=settings.since), observation(latitude=41.5)])
+    assert rows.tuples(stored, "energy_region", "heating_degree_days") == [("HOME", 10.5)]
+    with pytest.raises(ValueError, match="other settings"):
+        feed.run(RegionalWeather(spark, str(tmp_path / "target")))

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests import rows
 from tests.rows import day
+from thermoload.operators.joins import BROADCAST_LIMIT_SETTING
 from thermoload.runtime import scratch
 from thermoload.sinks import tables
 from thermoload.sinks.tables import MissingTableError, StoredTable
@@ -32,10 +32,6 @@ def stored_values(table):
     return sorted(rows.values(table.read(), "value"))
 
 
-def add_up(partials):
-    return partials.groupBy("date").agg(F.sum("value").alias("value"))
-
-
 def test_replacing_changes_rows_schema_and_partitioning(spark, table, setting):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     table.replace(rows.table(spark, "name string", [("a",)]), tables.by_hash("name", 4))
@@ -50,13 +46,36 @@ def test_creating_refuses_an_existing_table(spark, table):
     assert stored_values(table) == [1, 2, 3, 3, 4, 5]
 
 
-def test_a_failed_replacement_is_not_mistaken_for_a_table(spark, table):
-    with pytest.raises(Exception, match="disk full"):
-        table.replace(
-            spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS value")
-        )
+def test_a_failed_replacement_leaves_the_old_table_and_a_failed_first_write_none(spark, table):
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS value")
+    new = StoredTable(spark, f"{table.path}_new")
+    for target in (table, new):
+        with pytest.raises(Exception, match="disk full"):
+            target.replace(failing)
+    assert stored_values(table) == [1, 2, 3, 3, 4, 5]
     with pytest.raises(MissingTableError):
-        table.read()
+        new.read()
+
+
+def test_a_table_without_partitions_can_be_changed_by_key(spark, table):
+    table.replace(table.read())
+    changed = rows.table(spark, SCHEMA, [(day(0), 30)])
+    table.replace_keys(changed.select("date"), changed)
+    assert stored_values(table) == [1, 2, 4, 5, 30]
+
+
+def test_a_change_too_large_to_broadcast_does_not_scatter_files(spark, table, setting, monkeypatch):
+    many = spark.range(9000).selectExpr("DATE '2021-01-01' + int(id % 1000) AS date", "id AS value")
+    table.replace(many, tables.by_year())
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "finish_pending_change", lambda self: None)
+        table.replace_keys(many.where("value % 7 = 0"), many.limit(0))
+    assert len(list(Path(table.path, "_change/rows").rglob("*.parquet"))) == 3
+    table.finish_pending_change()
+    assert stored_values(table) == [value for value in range(9000) if value % 7]
 
 
 def test_a_change_rewrites_only_its_partitions_and_can_empty_one(spark, table):
@@ -76,18 +95,21 @@ def test_a_merge_that_stopped_while_swapping_partitions_loses_and_doubles_nothin
         rows.table(spark, SCHEMA, []).write.parquet(f"{self.path}/part_year=2023", mode="overwrite")
         raise Stop
 
-    partial = rows.table(spark, SCHEMA, [(day(0), 10), (day(-1), 10)])
+    def change(*records):
+        changed = rows.table(spark, SCHEMA, records)
+        table.replace_keys(changed.select("date"), changed)
+
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(StoredTable, "_publish", lose_a_partition)
-        table.merge(partial, ["date"], add_up, "first")
+        change((day(0), 16), (day(-1), 12))
     with pytest.raises(MissingTableError, match="unfinished"):
         table.read()
     for _ in range(2):
-        table.merge(partial, ["date"], add_up, "first")
+        change((day(0), 16), (day(-1), 12))
         assert stored_values(table) == [1, 4, 5, 12, 16]
 
     Path(table.path, "_change/published.json").write_text('{"id": "fi')
-    table.merge(partial, ["date"], add_up, "second")
+    change((day(0), 26), (day(-1), 22))
     assert stored_values(table) == [1, 4, 5, 22, 26]
 
 
@@ -97,11 +119,6 @@ def test_reading_from_a_date_on_opens_no_earlier_partition(table):
     assert rows.tuples(table.read_since(day(1))) == [(day(1), 4)]
 
 
-def test_larger_tables_get_finer_partitions():
-    columns = [tables.by_date(count).column for count in (10**6, 10**9, 10**12)]
-    assert columns == ["part_decade", "part_year", "part_month"]
-
-
 def test_scratch_tables_go_to_the_configured_folder_and_end_with_their_scope(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     kept = scratch.materialize(spark.range(3))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime as dt
 import inspect
 import logging
@@ -11,12 +12,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoload.jobs import ingest, merges, refresh, reports, training
+from thermoload.jobs import incremental, ingest, merges, refresh, reports, training
+from thermoload.operators.settings import MarketSettings, markets_of
 from thermoload.plans.registry import all_queries
 from thermoload.runtime.session import cluster_session
 from thermoload.sinks.tables import MissingTableError, StoredTable
-from thermoload.sinks.warehouse import GOLD, LAYERS, Warehouse
-from thermoload.sources.landing import stream_input
+from thermoload.sinks.warehouse import DEFAULT_LAYOUT, GOLD, LAYERS, LAYOUTS, Warehouse
+from thermoload.sources.landing import read_input, stream_input
 from thermoload.streaming.demand import NewestDemand
 from thermoload.streaming.markets import ForecastOutlook, RegionalWeather, WeatherDemandJoin
 from thermoload.streaming.observations import CleanUpdates, ExtremeSpells, LatestConditions
@@ -42,6 +44,11 @@ ARGUMENTS = {
     "--rows": {"required": True, "help": "landed flat text rows of the demand service"},
     "--warehouse": {"required": True, "help": "root folder of the bronze, silver and gold tables"},
     "--namespace": {"default": "thermoload", "help": "prefix of the three catalog namespaces"},
+    "--layout": {"choices": LAYOUTS, "default": DEFAULT_LAYOUT, "help": "partitions of new tables"},
+    "--markets": {"help": "table of market boxes, such as the output of region_boundary_tuning"},
+    "--since": {**DATE, "help": "first day of the markets' tables"},
+    "--base-c": {"type": float, "help": "base temperature of the degree days"},
+    "--min-stations": {"type": int, "help": "distinct stations that a joined day needs"},
     "--bronze-demand": {"help": "bronze demand table, if not the warehouse's own"},
     "--table": {"required": True, "help": "folder of a stored table"},
     "--target": {"required": True, "help": "folder to write to"},
@@ -61,7 +68,8 @@ ARGUMENTS = {
     "job": {"choices": STREAMS},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "%(choices)s"},
 }
-WAREHOUSE = ("--warehouse", "--namespace")
+WAREHOUSE = ("--warehouse", "--namespace", "--layout")
+SETTINGS = ("--markets", "--since", "--base-c", "--min-stations")
 
 _commands: dict[Command, Sequence[str]] = {}
 
@@ -77,7 +85,25 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.namespace)
+    return Warehouse(spark, args.warehouse, args.namespace, args.layout)
+
+
+def _settings(spark: SparkSession, args: argparse.Namespace) -> MarketSettings:
+    """The given settings; for the others those of the warehouse, or else the defaults."""
+    given = {name: getattr(args, name) for name in ("since", "base_c", "min_stations")}
+    given["markets"] = args.markets and markets_of(spark.read.parquet(args.markets))
+    has_warehouse = hasattr(args, "warehouse")
+    known = refresh.stored_settings(_warehouse(spark, args)) if has_warehouse else MarketSettings()
+    changed = {name: value for name, value in given.items() if value is not None}
+    return dataclasses.replace(known, **changed)
+
+
+def _updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_input(spark, args.updates, "weather_updates")
+
+
+def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_input(spark, args.pages, "demand_pages")
 
 
 def _today(args: argparse.Namespace) -> dt.date:
@@ -89,6 +115,13 @@ def _show(title: str, rows: DataFrame, count: int = 50) -> None:
     rows.show(count, truncate=40)
 
 
+def _deliver(args: argparse.Namespace, title: str, rows: DataFrame) -> None:
+    if args.output:
+        StoredTable(rows.sparkSession, args.output).create(rows)
+    else:
+        _show(title, rows)
+
+
 @command("--pages", *WAREHOUSE)
 def ingest_demand(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace bronze demand by the landed pages and verify the load."""
@@ -118,26 +151,39 @@ def refresh_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Stored tables:", refresh.describe_tables(warehouse, refresh.WEATHER_TABLES))
 
 
-@command("--weather", *WAREHOUSE, "--bronze-demand", "--today")
+@command("--weather", *WAREHOUSE, *SETTINGS, "--bronze-demand", "--today")
 def refresh_weather_energy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all eight tables from the observations and bronze demand."""
-    warehouse = _warehouse(spark, args)
-    refresh.refresh_weather_energy(warehouse, args.weather, _today(args), args.bronze_demand)
+    warehouse, today, settings = _warehouse(spark, args), _today(args), _settings(spark, args)
+    refresh.refresh_weather_energy(warehouse, args.weather, today, args.bronze_demand, settings)
     _show("Stored tables:", refresh.describe_tables(warehouse, refresh.WEATHER_ENERGY_TABLES))
 
 
-@command(*WAREHOUSE, "--today")
+@command(*WAREHOUSE, *SETTINGS, "--today")
 def refresh_from_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild silver and gold from the stored bronze tables, after merges."""
-    refresh.refresh_from_bronze(_warehouse(spark, args), _today(args))
+    refresh.refresh_from_bronze(_warehouse(spark, args), _today(args), _settings(spark, args))
+
+
+@command(*WAREHOUSE, *SETTINGS)
+def reconfigure_markets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restate the regional and the analytical table under other market settings."""
+    refresh.reconfigure_markets(_warehouse(spark, args), _settings(spark, args))
+
+
+@command("--updates", "--pages", *WAREHOUSE, "--today")
+def refresh_incrementally(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry weather corrections and newly fetched demand through all stored tables."""
+    changes = _updates(spark, args), _pages(spark, args)
+    incremental.refresh_incrementally(_warehouse(spark, args), *changes, _today(args))
 
 
-@command("--weather", "--pages", *WAREHOUSE, "--load-id", "--last-layer", "--today")
+@command("--weather", "--pages", *WAREHOUSE, *SETTINGS, "--load-id", "--last-layer", "--today")
 def full_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume the whole load from landed pages and observations to gold."""
-    warehouse = _warehouse(spark, args)
+    warehouse, settings = _warehouse(spark, args), _settings(spark, args)
     sources = args.weather, args.pages
-    refresh.full_load(warehouse, *sources, _today(args), args.load_id, args.last_layer)
+    refresh.full_load(warehouse, *sources, _today(args), args.load_id, args.last_layer, settings)
 
 
 @command("--weather", *WAREHOUSE)
@@ -149,19 +195,20 @@ def quarantine_weather(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("--updates", *WAREHOUSE)
 def merge_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge late, corrected and withdrawn observations into bronze weather."""
-    merges.merge_weather_updates(_warehouse(spark, args), args.updates)
+    merges.merge_weather_updates(_warehouse(spark, args), _updates(spark, args))
 
 
 @command("--pages", *WAREHOUSE)
 def merge_demand(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge newly fetched pages into bronze demand."""
-    merges.merge_demand_pages(_warehouse(spark, args), args.pages)
+    merges.merge_demand_pages(_warehouse(spark, args), _pages(spark, args))
 
 
 @command("--weather", "--updates", *WAREHOUSE)
 def update_monthly_summary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute the station-months that updates touch."""
-    merges.update_monthly_summary(_warehouse(spark, args), args.weather, args.updates)
+    weather = read_input(spark, args.weather, "weather_daily")
+    merges.update_monthly_summary(_warehouse(spark, args), weather, _updates(spark, args))
 
 
 @command("--table", "--target")
@@ -188,7 +235,7 @@ def predict_demand(spark: SparkSession, args: argparse.Namespace) -> None:
     StoredTable(spark, f"{args.target}/predictions").replace(predictions)
 
 
-@command("job", "--source", "--target", "--interval", "--files-per-batch")
+@command("job", "--source", "--target", "--interval", "--files-per-batch", *SETTINGS)
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     job, tables = STREAMS[args.job]
@@ -198,7 +245,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         stream_input(spark, path, table, args.files_per_batch)
         for path, table in zip(args.source, tables)
     )
-    job(spark, args.target).start(*sources, interval=args.interval).awaitTermination()
+    about_markets = "settings" in inspect.signature(job).parameters
+    options = {"settings": _settings(spark, args)} if about_markets else {}
+    job(spark, args.target, **options).start(*sources, interval=args.interval).awaitTermination()
+
+
+@command("job", "--target", "--output")
+def read_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or export the current table of a streaming job."""
+    _deliver(args, "Current rows:", STREAMS[args.job][0](spark, args.target).read())
 
 
 @command("query", "--data-dir", "--output", "--today")
@@ -206,11 +261,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a landing folder."""
     function = all_queries()[args.query]
     dated = {"today": _today(args)} if "today" in inspect.signature(function).parameters else {}
-    result = function(spark, args.data_dir, **dated)
-    if args.output:
-        StoredTable(spark, args.output).create(result)
-    else:
-        _show(inspect.getdoc(function), result)
+    _deliver(args, inspect.getdoc(function), function(spark, args.data_dir, **dated))
 
 
 @command("--table")

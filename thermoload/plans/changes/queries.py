@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermoload.jobs import ingest, merges, refresh
+from thermoload.functions.dates import utc_date
+from thermoload.jobs import catalog, incremental, ingest, merges, refresh
 from thermoload.operators import changes
 from thermoload.operators.cleaning import without_audit_columns
 from thermoload.plans import layers
-from thermoload.plans.layers import scratch_warehouse
+from thermoload.plans.layers import TODAY, scratch_warehouse
 from thermoload.runtime.scratch import materialize
 from thermoload.sources.landing import landed_path, read_landed
 from thermoload.sources.schemas import WEATHER_COLUMNS
@@ -18,29 +22,48 @@ def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze weather after the updates, with the ``update_id`` that each new row came from."""
     warehouse = scratch_warehouse(spark)
     ingest.load_bronze_weather(warehouse, landed_path(data_dir, "weather_daily"))
-    table = merges.merge_weather_updates(warehouse, landed_path(data_dir, "weather_updates"))
-    return table.read().selectExpr(*WEATHER_COLUMNS, "_update_id AS update_id")
+    merges.merge_weather_updates(warehouse, read_landed(spark, data_dir, "weather_updates"))
+    stored = warehouse.table(catalog.BRONZE_WEATHER).read()
+    return stored.selectExpr(*WEATHER_COLUMNS, "_update_id AS update_id")
 
 
 def demand_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze demand after the fetched pages, with the ``page_id`` that each new value came from."""
     warehouse = scratch_warehouse(spark)
     ingest.ingest_demand_rows(warehouse, landed_path(data_dir, "demand_rows"))
-    table = merges.merge_demand_pages(warehouse, landed_path(data_dir, "demand_pages"))
-    return table.read().selectExpr(*changes.DEMAND_KEY, "demand_mwh", "_page_id AS page_id")
+    merges.merge_demand_pages(warehouse, read_landed(spark, data_dir, "demand_pages"))
+    stored = warehouse.table(catalog.BRONZE_DEMAND).read()
+    return stored.selectExpr(*changes.DEMAND_KEY, "demand_mwh", "_page_id AS page_id")
 
 
 def monthly_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly station summary after the updates; ``is_refreshed`` rows were recomputed."""
     warehouse = scratch_warehouse(spark)
-    observations = layers.raw_weather(spark, data_dir).count()
-    refresh.store_monthly_summary(warehouse, layers.clean_weather(spark, data_dir), observations)
-    sources = landed_path(data_dir, "weather_daily"), landed_path(data_dir, "weather_updates")
-    stored = merges.update_monthly_summary(warehouse, *sources).read()
+    refresh.store_monthly_summary(warehouse, layers.clean_weather(spark, data_dir))
+    inputs = layers.raw_weather(spark, data_dir), read_landed(spark, data_dir, "weather_updates")
+    stored = merges.update_monthly_summary(warehouse, *inputs).read()
     marked = stored.selectExpr("*", "_refreshed_at IS NOT NULL AS is_refreshed")
     return without_audit_columns(marked)
 
 
+def incremental_refresh_job(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY
+) -> DataFrame:
+    """The analytical table after two runs of changes: those before this month, then the rest."""
+    warehouse = layers.built_warehouse(spark, data_dir, today)
+    updates = read_landed(spark, data_dir, "weather_updates")
+    pages = read_landed(spark, data_dir, "demand_pages")
+    this_month = F.lit(today.replace(day=1))
+    for is_recent in (False, True):
+        incremental.refresh_incrementally(
+            warehouse,
+            updates.where((utc_date("received_at") >= this_month) == is_recent),
+            pages.where((utc_date("fetched_at") >= this_month) == is_recent),
+            today,
+        )
+    return without_audit_columns(warehouse.table(catalog.WEATHER_ENERGY).read())
+
+
 def regional_weather_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published market weather days that the updates change."""
     winners = materialize(changes.winning_updates(read_landed(spark, data_dir, "weather_updates")))

@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoload.functions.markets import Market
 from thermoload.jobs import catalog, ingest, refresh, reports
 from thermoload.operators.cleaning import without_audit_columns
+from thermoload.operators.settings import MarketSettings
 from thermoload.plans import layers
 from thermoload.plans.layers import TODAY, scratch_warehouse
 from thermoload.runtime.scratch import scratch_folder
@@ -15,6 +17,25 @@ from thermoload.sinks.warehouse import SILVER
 from thermoload.sources.landing import landed_path
 from thermoload.sources.schemas import WEATHER_COLUMNS
 
+# Settings that put New England before New York, widen SWPP and TVA, and admit more days.
+REDRAWN = MarketSettings(
+    markets=(
+        Market("PJM", 37, 42, -83, -74),
+        Market("CISO", 32, 42, -125, -114),
+        Market("ERCO", 26, 37, -107, -93),
+        Market("MISO", 37, 49, -105, -82),
+        Market("ISNE", 41, 48, -74, -66),
+        Market("NYIS", 40.5, 45, -80, -71),
+        Market("SWPP", 31, 41, -114, -94),
+        Market("BPAT", 42, 49, -125, -110),
+        Market("FPL", 24, 31, -88, -80),
+        Market("TVA", 31, 37, -91, -81),
+    ),
+    since=dt.date(2019, 12, 1),
+    base_c=15.5,
+    min_stations=3,
+)
+
 
 def bronze_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an audited copy of the observations and return its declared columns."""
@@ -68,12 +89,19 @@ def weather_energy_refresh_job(
     spark: SparkSession, data_dir: str, today: dt.date = TODAY
 ) -> DataFrame:
     """Store bronze demand from the landed rows, rebuild the eight tables and describe each."""
-    warehouse = scratch_warehouse(spark, registered=True)
-    ingest.ingest_demand_rows(warehouse, landed_path(data_dir, "demand_rows"))
-    refresh.refresh_weather_energy(warehouse, landed_path(data_dir, "weather_daily"), today)
+    warehouse = layers.built_warehouse(spark, data_dir, today, registered=True)
     return refresh.describe_tables(warehouse, refresh.WEATHER_ENERGY_TABLES)
 
 
+def market_reconfiguration_job(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY, settings: MarketSettings = REDRAWN
+) -> DataFrame:
+    """Store all tables, restate the markets' two under other settings and return the last."""
+    warehouse = layers.built_warehouse(spark, data_dir, today)
+    refresh.reconfigure_markets(warehouse, settings)
+    return without_audit_columns(warehouse.table(catalog.WEATHER_ENERGY).read())
+
+
 def full_load_resume_job(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Run the whole load as far as silver, resume it, and return the stored analytical table."""
     warehouse = scratch_warehouse(spark, registered=True)

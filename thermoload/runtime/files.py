@@ -61,6 +61,16 @@ def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     return discard
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files and partition folders of ``source`` into the folder ``target``."""
+    filesystem, origin = _resolve(spark, source)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for entry in (status.getPath() for status in filesystem.listStatus(origin)):
+        name = entry.getName()
+        if not name.startswith(("_", ".")) and not filesystem.rename(entry, path(target, name)):
+            raise OSError(f"{name} couldn't be moved from {source} to {target}.")
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Store a small JSON note, replacing an earlier one."""
     filesystem, location = _resolve(spark, path)

@@ -1,5 +1,7 @@
 """Plain partitioned Parquet tables that can be replaced, or changed a few partitions at a time.
 
+A replacement is written beside the table, which stays readable until all new rows are there.
+
 A change first writes the new contents of the affected partitions beside the table and then lets
 Spark's dynamic overwrite copy them in. Spark swaps partitions one by one, so a stop can leave the
 table half changed; the staged copy is what lets the next change finish that work first. One job
@@ -10,25 +12,25 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermoload.operators.joins import lookup_join
+from thermoload.operators.joins import Lookup
+from thermoload.operators.quality import STUDY_START
 from thermoload.runtime import files
 
-YEARLY_FROM_ROWS = 100_000_000
-MONTHLY_FROM_ROWS = 10_000_000_000
-
 # Small notes in a table's folder. Parquet readers skip names that start with an underscore.
 LAYOUT_NOTE = "_layout.json"
 STAGED_NOTE = "_change/staged.json"
 PUBLISHED_NOTE = "_change/published.json"
 PARTITIONS_NOTE = "_change/rows/_partitions.json"
 
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class MissingTableError(FileNotFoundError):
     """A table that an earlier job should have stored isn't there, or isn't whole."""
@@ -38,14 +40,12 @@ class MissingTableError(FileNotFoundError):
 class Partitioning:
     """A partition ``column``, filled by a SQL ``formula`` in which ``{0}`` stands for ``source``.
 
-    The formula gives a non-null integer. ``clustered`` rows are shuffled to their partitions before
-    they are written, which is needed when every task would leave small files in many of them.
+    The formula gives a non-null integer.
     """
 
     column: str
     source: str
     formula: str
-    clustered: bool = True
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the partition column."""
@@ -62,25 +62,12 @@ def by_year(date: str = "date") -> Partitioning:
     return Partitioning("part_year", date, "coalesce(year({0}), 0)")
 
 
-def by_recent_year(date: str, first_year: int) -> Partitioning:
+def by_recent_year(date: str = "date", first_year: int = STUDY_START.year) -> Partitioning:
     """As :func:`by_year`, but the thin years before ``first_year`` share their decade's first."""
     year = f"coalesce(year({{0}}) - IF(year({{0}}) < {first_year}, year({{0}}) % 10, 0), 0)"
     return Partitioning("part_year", date, year)
 
 
-def by_decade(date: str = "date") -> Partitioning:
-    """Partitions such as ``part_decade=2020``; 0 takes null dates and those before 2000."""
-    decade = "IF(year({0}) >= 2000, year({0}) - year({0}) % 10, 0)"
-    return Partitioning("part_decade", date, decade, clustered=False)
-
-
-def by_date(row_count: int, date: str = "date") -> Partitioning:
-    """The finest calendar partitioning that still gives a table of this size large files."""
-    if row_count >= MONTHLY_FROM_ROWS:
-        return by_month(date)
-    return by_year(date) if row_count >= YEARLY_FROM_ROWS else by_decade(date)
-
-
 def by_hash(key: str, buckets: int) -> Partitioning:
     """A fixed number of partitions for a table that is looked up by ``key``."""
     return Partitioning("part_bucket", key, f"int(pmod(xxhash64({{0}}), {buckets}))")
@@ -88,8 +75,6 @@ def by_hash(key: str, buckets: int) -> Partitioning:
 
 def cluster(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     """Bring each partition's rows together. Spark splits large partitions over several tasks."""
-    if not partitioning.clustered:
-        return rows
     return partitioning.place(rows).hint("rebalance", partitioning.column).drop(partitioning.column)
 
 
@@ -115,9 +100,29 @@ class StoredTable:
         self._write(rows, None, "errorifexists")
 
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Store ``rows`` in place of the earlier rows, schema and partitioning, if any."""
-        self._write_note(LAYOUT_NOTE, {})
-        self._write(rows, partitioning, "overwrite")
+        """Store ``rows`` in place of the earlier rows, schema and partitioning, if any.
+
+        The rows may derive from the table itself. If they can't be written, it stays as it was.
+        """
+        if not files.exists(self.spark, self.path):
+            self._write(rows, partitioning, "overwrite")
+            return
+        folder, _, name = files.absolute(self.spark, self.path).rpartition("/")
+        incoming = f"{folder}/_{name}_{uuid.uuid4().hex}"
+        discard = files.make_transient_folder(self.spark, incoming)
+        try:
+            _writer(rows, partitioning).parquet(f"{incoming}/rows")
+            self._write_note(LAYOUT_NOTE, {})
+            emptying = _writer(self._no_rows(rows.schema), partitioning)
+            emptying.option(SUCCESS_MARKER, False).parquet(self.path, mode="overwrite")
+            files.move_contents(self.spark, f"{incoming}/rows", self.path)
+            self._write_layout(rows.schema, partitioning)
+        finally:
+            discard()
+
+    def append(self, rows: DataFrame, partitioning: Partitioning) -> None:
+        """Add rows, to a new table if need be. A stop can leave just some of them added."""
+        self._write(cluster(rows, partitioning), partitioning, "append")
 
     @property
     def partitioning(self) -> Partitioning | None:
@@ -150,6 +155,10 @@ class StoredTable:
         rows = self._read_published(F.col(partitioning.column) >= first_partition)
         return rows.where(f"{partitioning.source} >= DATE '{first}'")
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the partitions that ``rows`` belong in."""
+        return self.read(self.partitions_of(rows))
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in: at most one per month, year or bucket."""
         partitioning = self.partitioning
@@ -163,56 +172,40 @@ class StoredTable:
 
         ``keys`` must cover ``rows`` and determine their partitions. Doing it twice does no harm.
         """
+        partitioning = self.partitioning
         self.finish_pending_change()
-        partitions = self.partitions_of(keys)
-        if partitions:
-            kept = lookup_join(self.read(partitions), keys, keys.columns, "left_anti")
-            added = cluster(rows, self.partitioning)
-            self._rewrite(partitions, kept.unionByName(added, allowMissingColumns=True))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        change_id: str,
-    ) -> None:
-        """Replace the stored rows that match ``rows`` by ``combine`` of the two together.
-
-        The other rows of those partitions are copied without a shuffle. If the last change had the
-        same ``change_id`` this one is skipped, so a retry that adds numbers up counts them once.
-        """
-        if self.finish_pending_change() == change_id:
+        lookup = Lookup.of(keys)
+        if not lookup.size:
             return
-        partitions = self.partitions_of(rows)
-        if partitions:
-            keys = rows.select(*on).distinct().withColumn("_matched", F.lit(True))
-            stored = lookup_join(self.read(partitions), keys, on, "left")
-            matched = stored.where("_matched").drop("_matched")
-            merged = cluster(combine(matched.unionByName(rows)), self.partitioning)
-            kept = stored.where("_matched IS NULL").drop("_matched")
-            self._rewrite(partitions, kept.unionByName(merged), change_id)
-
-    def finish_pending_change(self) -> str | None:
-        """Complete a change that stopped after it was staged, and return the last change's id."""
-        staged = self._read_note(STAGED_NOTE)
+        partitions = self.partitions_of(lookup.rows) if partitioning else None
+        kept = lookup.join(self.read(partitions), keys.columns, "left_anti")
+
+        def together(added: DataFrame) -> DataFrame:
+            return kept.unionByName(added, allowMissingColumns=True).select(*self._schema().names)
+
+        if partitioning is None:
+            self.replace(together(rows).hint("rebalance"))
+        elif lookup.is_small:
+            self._rewrite(partitions, together(cluster(rows, partitioning)))
+        else:
+            # The join has scattered the kept rows, and every task would write to every partition.
+            self._rewrite(partitions, cluster(together(rows), partitioning))
+
+    def finish_pending_change(self) -> None:
+        """Complete a change that stopped after it was staged."""
         if self._has_pending_change():
             self._publish(self._read_note(PARTITIONS_NOTE).get("partitions", []))
-            self._write_note(PUBLISHED_NOTE, staged)
+            self._write_note(PUBLISHED_NOTE, self._read_note(STAGED_NOTE))
             self._write_no_rows(self._staging)
-        return staged.get("id")
 
     def _has_pending_change(self) -> bool:
         staged = self._read_note(STAGED_NOTE)
         return bool(staged) and staged != self._read_note(PUBLISHED_NOTE)
 
-    def _rewrite(
-        self, partitions: Sequence[int], rows: DataFrame, change_id: str | None = None
-    ) -> None:
-        writer = _writer(rows.select(*self._schema().names), self.partitioning)
-        writer.parquet(self._staging, mode="overwrite")
+    def _rewrite(self, partitions: Sequence[int], rows: DataFrame) -> None:
+        _writer(rows, self.partitioning).parquet(self._staging, mode="overwrite")
         self._write_note(PARTITIONS_NOTE, {"partitions": list(partitions)})
-        self._write_note(STAGED_NOTE, {"id": change_id or uuid.uuid4().hex})
+        self._write_note(STAGED_NOTE, {"id": uuid.uuid4().hex})
         self.finish_pending_change()
 
     def _publish(self, partitions: Sequence[int]) -> None:
@@ -226,16 +219,22 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None, mode: str) -> None:
         _writer(rows, partitioning).parquet(self.path, mode=mode)
-        # The note marks the table as whole. It also keeps the schema of one that has no files.
+        self._write_layout(rows.schema, partitioning)
+
+    def _write_layout(self, schema: StructType, partitioning: Partitioning | None) -> None:
+        """Mark the table as whole. The note also keeps the schema of one that has no files."""
         layout = {
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "partitioning": asdict(partitioning) if partitioning else None,
         }
         self._write_note(LAYOUT_NOTE, layout)
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(0).select(*columns)
+
     def _write_no_rows(self, path: str) -> None:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema())
-        self.spark.range(0).select(*columns).write.parquet(path, mode="overwrite")
+        self._no_rows(self._schema()).write.parquet(path, mode="overwrite")
 
     def _read_published(self, wanted_partitions: Column | str = "true") -> DataFrame:
         if self._has_pending_change():

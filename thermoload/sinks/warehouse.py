@@ -9,10 +9,15 @@ from pyspark.sql.types import StructType
 
 from thermoload.functions.literals import sql_name, sql_text
 from thermoload.runtime import files
-from thermoload.sinks.tables import Partitioning, StoredTable
+from thermoload.sinks.tables import Partitioning, StoredTable, by_month, by_recent_year, by_year
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
+# How the large tables can be partitioned. A merge rewrites whole partitions, so large data wants
+# fine ones; small data gets larger files from coarse ones.
+LAYOUTS = {"recent-years": by_recent_year, "years": by_year, "months": by_month}
+DEFAULT_LAYOUT = "recent-years"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -29,12 +34,25 @@ class Warehouse:
 
     With a ``namespace`` the tables are also registered as ``<namespace>_<layer>.<name>``. The
     folders are the truth: jobs read those, so they also run without a persistent catalog.
+
+    ``layout`` is one of ``LAYOUTS``, for the tables that are written anew.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str | None = None,
+        layout: str = DEFAULT_LAYOUT,
+    ):
         self.spark = spark
         self.root = files.absolute(spark, root)
         self.namespace = namespace
+        self.layout = layout
+
+    def partitioning(self, spec: TableSpec) -> Partitioning:
+        """The warehouse's layout, applied to a table's date."""
+        return LAYOUTS[self.layout](spec.date_column)
 
     def table(self, spec: TableSpec) -> StoredTable:
         """The stored table, which need not exist yet."""
@@ -51,16 +69,23 @@ class Warehouse:
     def replace(
         self, spec: TableSpec, rows: DataFrame, partitioning: Partitioning | None = None
     ) -> StoredTable:
-        """Overwrite a table. Until it is whole again it has no catalog entry and no load."""
+        """Overwrite a table. If that fails, the earlier table and its catalog entry stay."""
         table = self.table(spec)
         self.record_load(spec, None)
-        if self.namespace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(spec)}")
         table.replace(rows, partitioning)
         if self.namespace:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(spec)}")
             self._register(spec, rows.schema)
         return table
 
+    def replace_keys(self, spec: TableSpec, keys: DataFrame, rows: DataFrame) -> StoredTable:
+        """As :meth:`StoredTable.replace_keys`; SQL in this session then sees the new files too."""
+        table = self.table(spec)
+        table.replace_keys(keys, rows)
+        if self.namespace and self.spark.catalog.tableExists(self.catalog_name(spec)):
+            self.spark.catalog.refreshTable(self.catalog_name(spec))
+        return table
+
     def _register(self, spec: TableSpec, schema: StructType) -> None:
         """Enter a table, with its comment and quality tag, in its layer's namespace.
 
@@ -76,10 +101,18 @@ class Warehouse:
             f"TBLPROPERTIES ('quality' = {sql_text(spec.layer)})"
         )
 
+    def read_note(self, name: str) -> dict:
+        """One of the warehouse's small notes, empty if there is none."""
+        return files.read_note(self.spark, f"{self.root}/_loads/{name}.json")
+
+    def write_note(self, name: str, note: dict) -> None:
+        """Store a small note, in place of an earlier one."""
+        files.write_note(self.spark, f"{self.root}/_loads/{name}.json", note)
+
     def record_load(self, spec: TableSpec, load_id: str | None) -> None:
         """Note which load completed a table; ``None`` while it is being written."""
-        files.write_note(self.spark, f"{self.root}/_loads/{spec.name}.json", {"load_id": load_id})
+        self.write_note(spec.name, {"load_id": load_id})
 
     def completed_by(self, spec: TableSpec) -> str | None:
         """The load that last wrote a table to the end, unless another has started on it since."""
-        return files.read_note(self.spark, f"{self.root}/_loads/{spec.name}.json").get("load_id")
+        return self.read_note(spec.name).get("load_id")

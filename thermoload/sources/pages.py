@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thermoload.functions.evaluation import once
 from thermoload.functions.parsing import parse_count
+from thermoload.operators.joins import lookup_join
 from thermoload.sources.schemas import SERVICE_FIELDS
 
 HTTP_OK = 200
@@ -47,23 +48,22 @@ def read_saved_answers(spark: SparkSession, folder: str) -> DataFrame:
 def _response(body: Column, element_type: str) -> Column:
     """The ``response`` of a body whose ``data`` is an array of ``element_type``, else null.
 
-    Spark stops reading after the first JSON value. The body is therefore nested in a document
-    with a closing member, which is reached only if nothing trails the body.
+    Spark stops reading after the first JSON value. The body is therefore put in an array between
+    two copies of its own hash, the column ``seal``, which no body can contain. Only if it is one
+    whole JSON value does that array come out as exactly those three.
     """
-    schema = (
-        f"page struct<response: struct<total: string, data: array<{element_type}>>>, "
-        "closed boolean, damage string"
-    )
-    document = F.from_json(
-        F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}')), schema, STRICT_JSON
-    )
+    part = f"struct<seal: string, response: struct<total: string, data: array<{element_type}>>>"
+    seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
     whole = F.filter(
-        F.array(document),
-        lambda parsed: parsed["closed"]
-        & parsed["damage"].isNull()
-        & parsed["page"]["response"]["data"].isNotNull(),
+        F.array(F.from_json(sealed, f"parts array<{part}>, damage string", STRICT_JSON)),
+        lambda parsed: parsed["damage"].isNull()
+        & (F.array_size(parsed["parts"]) == 3)
+        & (F.get(parsed["parts"], 0)["seal"] == F.col("seal"))
+        & (F.get(parsed["parts"], 2)["seal"] == F.col("seal"))
+        & F.get(parsed["parts"], 1)["response"]["data"].isNotNull(),
     )
-    return F.get(whole, 0)["page"]["response"]
+    return F.get(F.get(whole, 0)["parts"], 1)["response"]
 
 
 def _mixed_response(body: Column, object_type: str) -> Column:
@@ -78,37 +78,37 @@ def _mixed_response(body: Column, object_type: str) -> Column:
     return F.get(F.transform(F.array(_response(body, "string")), objects_only), 0)
 
 
-def parse_pages(
-    pages: DataFrame, fields: Sequence[str] = SERVICE_FIELDS, verbatim_numbers: bool = False
-) -> DataFrame:
+def parse_pages(pages: DataFrame, fields: Sequence[str] = SERVICE_FIELDS) -> DataFrame:
     """Replace ``body`` by the announced ``total`` and by ``objects``, null on unusable pages.
 
-    Every field is read as text. The parser respells numbers, 1.50 as 1.5; ``verbatim_numbers``
-    keeps their spelling at the price of one more pass over the body.
+    Every field is read as text. Numbers are quoted first, or the parser would respell 1.50 as 1.5.
     """
-    body = F.col("body")
-    if verbatim_numbers:
-        body = F.regexp_replace(body, NUMBER_MEMBER, '$1"$2"')
+    body = F.regexp_replace("body", NUMBER_MEMBER, '$1"$2"')
     object_type = f"struct<{', '.join(f'`{field}`: string' for field in fields)}>"
     response = F.when(
         F.col("http_status") == HTTP_OK,
         F.coalesce(_response(body, object_type), _mixed_response(body, object_type)),
     )
-    parsed = pages.withColumn("response", once(response))
+    parsed = pages.withColumn("seal", F.md5("body")).withColumn("response", once(response))
     return parsed.withColumns(
         {"total": parse_count("response.total"), "objects": F.array_compact("response.data")}
-    ).drop("body", "response")
+    ).drop("body", "seal", "response")
 
 
 def counted_pages(parsed: DataFrame) -> DataFrame:
-    """The usable pages; where an offset of a fetch landed more than once, the last of them."""
-    landings = Window.partitionBy("fetch_id", "page_offset").orderBy(F.desc("page_id"))
-    return (
-        parsed.where("objects IS NOT NULL")
-        .withColumn("landing", F.row_number().over(landings))
-        .where("landing = 1")
-        .drop("landing")
+    """The usable pages; where an offset of a fetch landed more than once, the last of them.
+
+    The few repeated offsets are found first, so the objects aren't shuffled. ``parsed`` is read
+    twice, and should be a stored table.
+    """
+    offset, usable = ["fetch_id", "page_offset"], parsed.where("objects IS NOT NULL")
+    repeated = (
+        usable.groupBy(*offset)
+        .agg(F.count("*").alias("landings"), F.max("page_id").alias("last_page_id"))
+        .where("landings > 1")
     )
+    marked = lookup_join(usable, repeated, offset, "left")
+    return marked.where("last_page_id IS NULL OR page_id = last_page_id").select(*parsed.columns)
 
 
 def page_rows(parsed: DataFrame, *page_columns: str) -> DataFrame:

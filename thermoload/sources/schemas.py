@@ -58,5 +58,8 @@ LANDED = {
         "lon_min double, lon_max double"
     ),
     "served_population": "region_code string, estimate_year int, population bigint",
+    "monthly_archive": (
+        "station string, month_date date, latitude double, longitude double, temp_mean double"
+    ),
     "gas_prices": "region_code string, trade_date date, usd_per_mmbtu double",
 }

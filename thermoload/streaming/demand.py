@@ -8,7 +8,8 @@ from thermoload.operators.changes import DEMAND_KEY, delivered_demand, newest_de
 from thermoload.runtime.scratch import materialize
 from thermoload.sinks.tables import Partitioning, by_year
 from thermoload.sources.pages import page_failures, parse_pages
-from thermoload.streaming.runner import State, StreamJob
+from thermoload.streaming.batches import BatchTable
+from thermoload.streaming.runner import StreamJob
 
 
 class NewestDemand(StreamJob):
@@ -20,7 +21,7 @@ class NewestDemand(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, partitioning: Partitioning = by_year()):
         super().__init__(spark, target)
-        self.newest = State(self.table, partitioning, DEMAND_KEY, newest_demand)
+        self.table = BatchTable(spark, f"{self.target}/table", partitioning, newest_demand)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return parse_pages(pages).select(
@@ -31,4 +32,7 @@ class NewestDemand(StreamJob):
         pages = materialize(batch)
         self.append("failures", page_failures(pages), batch_id)
         values = delivered_demand(pages).select(*DEMAND_KEY, "fetched_at", "page_id", "demand_mwh")
-        self.newest.add(newest_demand(values), batch_id)
+        self.table.add(newest_demand(values), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from thermoload.functions.dates import day_block
 from thermoload.operators import forecasts, regional
 from thermoload.operators.cleaning import clean_demand, clean_weather, type_demand
+from thermoload.operators.settings import MarketSettings
+from thermoload.runtime import files
 from thermoload.runtime.concurrency import run_together
 from thermoload.sinks.tables import Partitioning, by_month, by_year
-from thermoload.streaming.runner import State, StreamJob, publish
+from thermoload.streaming.batches import BatchTable, KeyedTable
+from thermoload.streaming.runner import StreamJob
 
-BY_DATE = by_year()
-BY_BLOCK = Partitioning("part_blocks", "block", "shiftright({0}, 2)")
+BY_BLOCK = Partitioning("part_block", "block", "{0}")
 
 
 def _calendar(days: DataFrame) -> DataFrame:
@@ -21,34 +24,61 @@ def _calendar(days: DataFrame) -> DataFrame:
     return days.distinct().select(F.date_from_unix_date("day").alias("date"), day_block())
 
 
-class RegionalWeather(StreamJob):
+class MarketStream(StreamJob):
+    """A stream that republishes, for all markets, each date that a micro-batch touches."""
+
+    date_column = "date"
+
+    def __init__(self, spark: SparkSession, target: str, settings: MarketSettings):
+        super().__init__(spark, target)
+        self.settings = settings
+        self.table = KeyedTable(spark, f"{self.target}/table", [self.date_column])
+
+    def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """As for any job. The state depends on the settings, so they can't change on the way."""
+        path = f"{self.target}/_settings.json"
+        if not (begun := files.read_note(self.spark, path)):
+            files.write_note(self.spark, path, self.settings.to_note())
+        elif MarketSettings.from_note(begun) != self.settings:
+            raise ValueError(f"{self.target} was begun under other settings. Give a new target.")
+        return super().start(*sources, interval=interval)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class RegionalWeather(MarketStream):
     """Keeps the markets' daily weather; a late observation revises its day.
 
     The state is the batch operator's tallies, so station counts stay exact while a station takes
     one row of state for 64 days.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        keys = (*regional.ZONE, *regional.TALLY_KEY)
-        self.tallies = State(self.stored("state/tallies"), BY_BLOCK, keys, regional.combine_tallies)
+    def __init__(
+        self, spark: SparkSession, target: str, settings: MarketSettings = MarketSettings()
+    ):
+        super().__init__(spark, target, settings)
+        path = f"{self.target}/state/tallies"
+        self.tallies = BatchTable(spark, path, BY_BLOCK, regional.combine_tallies)
 
     def prepare(self, weather: DataFrame) -> DataFrame:
-        return regional.market_readings(clean_weather(weather)).drop("latitude", "longitude")
+        since, markets = self.settings.since, self.settings.markets
+        readings = regional.market_readings(clean_weather(weather), since, markets)
+        return readings.drop("latitude", "longitude")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = _calendar(self.add_readings(batch, batch_id))
-        publish(self.table, BY_DATE, days.select("date"), self.weather_on(days), batch_id)
+        self.table.publish(days, self.weather_on(days, batch_id), batch_id)
 
     def add_readings(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """Take observations into the state, and return each ``day`` that this affects."""
-        new = self.tallies.add(regional.tally(readings), batch_id)
+        new = self.tallies.add(regional.tally(readings, [self.settings.base_c]), batch_id)
         return new.where("of_day").selectExpr("own_day AS day")
 
-    def weather_on(self, days: DataFrame) -> DataFrame:
+    def weather_on(self, days: DataFrame, batch_id: int) -> DataFrame:
         """All markets' weather on some days, from the state."""
-        weather = regional.zone_weather(self.tallies.read_for(days))
-        return regional.name_markets(weather).join(days, "date", "left_semi")
+        weather = regional.zone_weather(self.tallies.read_for(days, batch_id), self.settings.base_c)
+        return regional.name_markets(weather, self.settings.markets).join(days, "date", "left_semi")
 
 
 class WeatherDemandJoin(RegionalWeather):
@@ -58,13 +88,15 @@ class WeatherDemandJoin(RegionalWeather):
     anew from the state of both, which leaves no outdated rows.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        self.demand = State(self.stored("state/demand"), BY_DATE, ["date"], lambda rows: rows)
+    def __init__(
+        self, spark: SparkSession, target: str, settings: MarketSettings = MarketSettings()
+    ):
+        super().__init__(spark, target, settings)
+        self.demand = BatchTable(spark, f"{self.target}/state/demand", by_year(), lambda rows: rows)
 
     def prepare(self, weather: DataFrame, demand_rows: DataFrame) -> DataFrame:
-        demand = regional.market_demand(clean_demand(type_demand(demand_rows)))
-        values = demand.select("date", "region_code", "demand_mwh").where("date IS NOT NULL")
+        demand = clean_demand(type_demand(demand_rows)).where(F.col("date") >= self.settings.since)
+        values = regional.market_demand(demand, self.settings.markets).drop("region_name", "units")
         return super().prepare(weather).unionByName(values, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,22 +107,26 @@ class WeatherDemandJoin(RegionalWeather):
             lambda: self.demand.add(reports, batch_id),
         )
         days = _calendar(weather_days.union(demand.select(F.unix_date("date"))))
-        joined = regional.weather_with_demand(self.weather_on(days), self.demand.read_for(days))
-        publish(self.table, BY_DATE, days.select("date"), joined, batch_id)
+        sides = self.weather_on(days, batch_id), self.demand.read_for(days, batch_id)
+        joined = regional.weather_with_demand(*sides, self.settings.min_stations)
+        self.table.publish(days, joined, batch_id)
 
 
-class ForecastOutlook(StreamJob):
+class ForecastOutlook(MarketStream):
     """Keeps each market's expected weather as new forecasts supersede older ones.
 
     A whole target date is recomputed, so a station whose coordinates changed leaves its old market.
+    Of the settings, the boxes and the base temperature apply.
     """
 
-    partitioning = by_month("target_date")
+    date_column = "target_date"
 
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        table, keys = self.stored("state/current_forecasts"), forecasts.FORECAST_KEY
-        self.current = State(table, self.partitioning, keys, forecasts.current_forecasts)
+    def __init__(
+        self, spark: SparkSession, target: str, settings: MarketSettings = MarketSettings()
+    ):
+        super().__init__(spark, target, settings)
+        path = f"{self.target}/state/current_forecasts"
+        self.current = BatchTable(spark, path, by_month("target_date"), forecasts.current_forecasts)
 
     def prepare(self, issued: DataFrame) -> DataFrame:
         return forecasts.valid_forecasts(issued)
@@ -98,5 +134,6 @@ class ForecastOutlook(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         issued = self.current.add(forecasts.current_forecasts(batch), batch_id)
         dates = issued.select("target_date").distinct()
-        outlook = forecasts.market_outlook(self.current.read_for(dates))
-        publish(self.table, self.partitioning, dates, outlook, batch_id)
+        current = self.current.read_for(dates, batch_id)
+        outlook = forecasts.market_outlook(current, self.settings.markets, self.settings.base_c)
+        self.table.publish(dates, outlook, batch_id)

@@ -13,14 +13,16 @@ from thermoload.functions.markets import energy_region
 from thermoload.operators import events
 from thermoload.operators.changes import UPSERT
 from thermoload.operators.cleaning import clean_weather, convert_weather
-from thermoload.operators.quality import STUDY_START, TEMPERATURE_RULES, Inspection
+from thermoload.operators.quality import TEMPERATURE_RULES, Inspection
 from thermoload.operators.summaries import RECENT_DAYS
 from thermoload.operators.windows import greatest_per_key
 from thermoload.runtime.scratch import materialize
-from thermoload.sinks.tables import by_hash, by_recent_year
-from thermoload.streaming.runner import StreamJob, publish
+from thermoload.sinks.tables import by_recent_year
+from thermoload.streaming.batches import BatchTable, KeyedTable
+from thermoload.streaming.runner import StreamJob
 
-STATION_BUCKETS = 8
+# A station's conditions, in the order in which they decide which observation is its latest.
+CONDITIONS = ("date", "temp_max_c", "temp_min_c", "precipitation_mm", "data_quality_score")
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,8 +31,13 @@ class CleanUpdates(StreamJob):
     """Appends every valid upsert once, with its market and how many days late it came.
 
     The log ``violations`` counts, per micro-batch, the updates that broke each rule.
+
+    Deliveries are merged by an aggregate, which combines them before the shuffle, so no task gets
+    all copies of an update. One is new if the first batch that held it is also the latest.
     """
 
+    output_mode = "update"
+
     def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
         """As for any job. Every id is remembered, so by default the state is kept off the heap."""
         if self.spark.conf.get(STATE_STORE_SETTING, None) is not None:
@@ -43,26 +50,29 @@ class CleanUpdates(StreamJob):
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         upserts = updates.where(F.col("change_type") == UPSERT)
+        deliveries = convert_weather(upserts, "update_id", "received_at").select(
+            "update_id",
+            "station",
+            "date",
+            energy_region().alias("energy_region"),
+            "temp_max_c",
+            "temp_min_c",
+            "precipitation_mm",
+            "snowfall_cm",
+            "snow_depth_mm",
+            "data_quality_score",
+            F.datediff(utc_date("received_at"), "date").alias("days_late"),
+        )
+        # In a stream this is the micro-batch's time, which its replay has too.
         return (
-            convert_weather(upserts, "update_id", "received_at")
-            .select(
-                "update_id",
-                "station",
-                "date",
-                energy_region().alias("energy_region"),
-                "temp_max_c",
-                "temp_min_c",
-                "precipitation_mm",
-                "snowfall_cm",
-                "snow_depth_mm",
-                "data_quality_score",
-                F.datediff(utc_date("received_at"), "date").alias("days_late"),
-            )
-            .dropDuplicates(["update_id"])
+            deliveries.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*deliveries.columns)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        inspection = Inspection(batch, "weather_updates", TEMPERATURE_RULES)
+        new = batch.where("is_new").drop("is_new")
+        inspection = Inspection(new, "weather_updates", TEMPERATURE_RULES)
         self.append("table", inspection.kept, batch_id)
         self.append("violations", inspection.violations(), batch_id)
 
@@ -70,38 +80,33 @@ class CleanUpdates(StreamJob):
         return self.read_log("table").drop("batch_id")
 
 
+def _latest(observations: DataFrame) -> DataFrame:
+    return greatest_per_key(observations, ["station"], CONDITIONS)
+
+
 class LatestConditions(StreamJob):
-    """Keeps each station's latest-dated observation; Spark's state has one row per station.
+    """Keeps each station's latest-dated observation.
 
     A row that arrives dated after ``today`` can't be an observation and is ignored. Without a
     ``today`` the job follows the clock. Stations fall silent without any row arriving, so
     ``is_silent`` isn't stored but worked out by :meth:`read`.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        target: str,
-        today: dt.date | None = None,
-        buckets: int = STATION_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, target: str, today: dt.date | None = None):
         super().__init__(spark, target)
         self.today = F.lit(today) if today else utc_date(F.current_timestamp())
-        self.partitioning = by_hash("station", buckets)
+        self.table = BatchTable(spark, f"{self.target}/table", None, _latest)
 
     def prepare(self, weather: DataFrame) -> DataFrame:
-        precedence = ["date", "temp_max_c", "temp_min_c", "precipitation_mm", "data_quality_score"]
         observed = clean_weather(weather).where(F.col("date") <= self.today)
-        return greatest_per_key(observed, ["station"], precedence)
+        return observed.select("station", *CONDITIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        publish(self.table, self.partitioning, changed.select("station"), changed, batch_id)
+        self.table.add(_latest(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return super().read().withColumn("is_silent", F.datediff(self.today, "date") > RECENT_DAYS)
+        is_silent = F.datediff(self.today, "date") > RECENT_DAYS
+        return self.table.read().withColumn("is_silent", is_silent)
 
 
 class ExtremeSpells(StreamJob):
@@ -109,32 +114,35 @@ class ExtremeSpells(StreamJob):
 
     The state holds runs of any length, since a late row can extend two short runs into a spell.
     Runs are filed by their end. A row can only touch runs that reach the day before it, so rows
-    that arrive on time leave the history unread, and only the runs that change are rewritten.
+    that arrive on time leave the history unread, and only the runs that change are written.
     """
 
-    partitioning = by_recent_year("end_date", STUDY_START.year)
-
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.runs = self.stored("state/runs")
+        path = f"{self.target}/state/runs"
+        self.runs = BatchTable(spark, path, by_recent_year("end_date"), events.unite_runs)
+        self.table = KeyedTable(spark, f"{self.target}/table", [*events.SPELL, "end_date"])
 
     def prepare(self, weather: DataFrame) -> DataFrame:
         return clean_weather(weather).select("station", "date", "temp_max_c", "temp_min_c")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        found = materialize(events.extreme_runs(batch))
-        new, outdated = self._unite_with_state(found) if batch_id else (found, found.limit(0))
-        keys = new.union(outdated).select(*events.SPELL, "end_date")
-        # The state goes last: a replay can then still tell from it which spells have to change.
-        publish(self.table, self.partitioning, keys, events.spells(new), batch_id)
-        publish(self.runs, self.partitioning, keys, new, batch_id)
-
-    def _unite_with_state(self, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+        new = events.extreme_runs(batch)
+        new, outdated = self._unite(materialize(new), batch_id) if batch_id else (new, new.limit(0))
+        new = self.runs.add(new, batch_id)
+        self.table.publish(new.unionByName(outdated), events.spells(new), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _unite(self, found: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The runs that a micro-batch brings about, and the stored runs that they swallow."""
-        self.runs.finish_pending_change()
         first = found.agg(F.min("start_date")).first()[0] or dt.date.max
         eve = dt.date.fromordinal(max(first.toordinal() - 1, 1))
         stations = found.select("station").distinct()
-        stored = self.runs.read_since(eve).join(stations, "station", "left_semi")
+        stored = self.runs.read(
+            batch_id - 1, lambda part: part.read_since(eve).join(stations, "station", "left_semi")
+        )
+        stored = materialize(stored)
         united = materialize(events.unite_runs(stored.unionByName(found)))
-        return materialize(united.subtract(stored)), materialize(stored.subtract(united))
+        return united.subtract(stored), stored.subtract(united)

@@ -1,22 +1,18 @@
 """What all streaming jobs share: one folder, one checkpoint and a replay-safe micro-batch.
 
 Observations arrive up to a century late and none may be lost, so there are no watermarks. Instead
-each job reduces its input to partial results that can be combined in any order. Where those grow
-with history they live in partitioned tables, of which a micro-batch rewrites only what it touches.
+each job reduces its input to partial results that can be combined in any order. They live in the
+tables of ``streaming.batches``, to which a micro-batch writes only what it changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoload.runtime.scratch import materialize, scratch_scope
-from thermoload.sinks.tables import Partitioning, StoredTable, cluster
+from thermoload.runtime.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -31,7 +27,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
-        self.table = self.stored("table")
 
     @abstractmethod
     def prepare(self, *sources: DataFrame) -> DataFrame:
@@ -58,13 +53,9 @@ class StreamJob(ABC):
         self.start(*sources).awaitTermination()
         return self.read()
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.table.read()
-
-    def stored(self, name: str) -> StoredTable:
-        """A table in the job's folder."""
-        return StoredTable(self.spark, f"{self.target}/{name}")
+        """The current rows of the job's table."""
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows to a log. A replay overwrites them instead of doubling them."""
@@ -73,41 +64,3 @@ class StreamJob(ABC):
     def read_log(self, name: str) -> DataFrame:
         """All rows that :meth:`append` stored, with their ``batch_id``."""
         return self.spark.read.parquet(f"{self.target}/{name}")
-
-
-@dataclass(frozen=True)
-class State:
-    """A table of partial results. Rows that agree on ``keys`` are reduced by ``combine``."""
-
-    table: StoredTable
-    partitioning: Partitioning
-    keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame]
-
-    def add(self, partial: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a micro-batch's partial result exactly once, and return it ready to be reread."""
-        if batch_id == 0:
-            self.table.replace(cluster(partial, self.partitioning), self.partitioning)
-            return self.table.read()
-        partial = materialize(partial)
-        self.table.merge(partial, self.keys, self.combine, change_id=f"batch-{batch_id}")
-        return partial
-
-    def read_for(self, days: DataFrame) -> DataFrame:
-        """The rows of a state partitioned by time that fall on ``days``.
-
-        ``days`` is broadcast, so it must have at most one row for each day of the calendar.
-        """
-        column = self.partitioning.source
-        stored = self.table.read(self.table.partitions_of(days))
-        return stored.join(F.broadcast(days.select(column)), column, "left_semi")
-
-
-def publish(
-    table: StoredTable, partitioning: Partitioning, keys: DataFrame, rows: DataFrame, batch_id: int
-) -> None:
-    """Make ``rows`` the only ones with these ``keys``; a key without rows is withdrawn."""
-    if batch_id == 0:
-        table.replace(cluster(rows, partitioning), partitioning)
-    else:
-        table.replace_keys(keys, rows)
