@@ -174,3 +174,28 @@ def test_a_backtest_never_sees_later_days(spark):
 
     february = dt.date(2023, 2, 1)
     assert scores(59)[february] == pytest.approx(scores(200)[february])
+
+
+def test_peak_risk_replays_every_full_weather_year(spark, landing, duck, regions):
+    weather = duck.sql(
+        f"""
+        SELECT market, date, count(DISTINCT station) AS stations,
+            round(avg(greatest(18 - t, 0))::DECIMAL(30, 9), 1)::DOUBLE heating_degree_days,
+            round(avg(greatest(t - 18, 0))::DECIMAL(30, 9), 1)::DOUBLE cooling_degree_days
+        FROM ({statement("readings")}) JOIN ({statement("market_places")})
+            USING (latitude, longitude)
+        WHERE year(date) BETWEEN 1900 AND 2024
+        GROUP BY ALL ORDER BY date
+        """
+    ).df()
+    expected = []
+    for region, _, (base, per_hdd, per_cdd, _) in modelled(regions()):
+        days = weather[weather.market == region]
+        mwh = base + per_hdd * days.heating_degree_days + per_cdd * days.cooling_degree_days
+        years = {y: d for y, d in days.assign(mwh=mwh).groupby(days.date.dt.year) if len(d) >= 330}
+        for year, part in years.items():
+            peak = part.loc[part.mwh.idxmax()]
+            reached = sum(other.mwh.max() >= peak.mwh for other in years.values())
+            figures = len(part), part.stations.min(), part.mwh.mean(), peak.mwh, peak.date.date()
+            expected.append((region, year, *figures, reached / (len(years) + 1)))
+    check(queries.weather_year_peak_risk(spark, landing), expected)

@@ -13,7 +13,8 @@ from tests.rows import day, observation
 from thermoload.functions.markets import Market
 from thermoload.jobs.training import train_forecaster
 from thermoload.models import boundaries, breaks, climate_zones, smoothing, solvers
-from thermoload.operators import stations
+from thermoload.operators import regional, stations
+from thermoload.operators.settings import markets_of
 from thermoload.plans import layers
 from thermoload.plans.registry import all_queries
 from thermoload.plans.statements import statement
@@ -146,7 +147,7 @@ def test_mix_adjustment_equals_the_full_least_squares_problem(spark, landing, du
 
 def test_climate_zones_are_a_stable_repeatable_split(spark, landing):
     cycles = materialize(climate_zones.yearly_cycles(layers.clean_weather(spark, landing)))
-    zones = climate_zones.climate_zones(cycles)
+    zones = QUERIES["station_climate_clusters"](spark, landing)
     found = zones.join(cycles, "station").toPandas()
     profiles = np.stack(found.profile)
     means = np.stack([profiles[found.cluster == n].mean(axis=0) for n in range(6)])
@@ -232,3 +233,99 @@ def test_boundary_tuning_follows_the_weather_that_drives_demand(spark):
     assert counts == {"W": (5, 10), "E": (10, 10), "OTHER": (10, 5)}
     assert found["E"].old_r_squared < 0.6 and found["E"].new_r_squared > 0.98
     assert found["W"].new_r_squared >= found["W"].old_r_squared
+
+
+def test_eight_alternating_jumps_are_removed_and_no_clean_station_is_marked(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    truth = 10 + draw.normal(0, 3, 480) + draw.normal(0, 0.15, (6, 480))
+    recorded, jumps = truth.copy(), range(50, 450, 50)
+    for number, month in enumerate(jumps):
+        recorded[0, :month] += 2 * (-1) ** number
+    records = [
+        observation(f"S{s}", dt.date(1980 + m // 12, m % 12 + 1, d), *[round(10 * t)] * 2)
+        for (s, m), t in np.ndenumerate(recorded)
+        for d in range(1, 21)
+    ]
+    rows.land(tmp_path / "weather_daily.parquet", "weather_daily", records)
+    result = QUERIES["station_break_adjustment"](spark, str(tmp_path))
+    found = result.toPandas().sort_values(["station", "month_date"])
+    assert list(np.flatnonzero(found.is_break)) == list(jumps)
+    assert np.abs(found.adjusted_temp_c.to_numpy() - truth.ravel()).max() < 0.3
+
+
+def test_archive_records_are_mended_although_all_have_jumps_gaps_and_spikes(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    shifts = np.zeros((9, 400))
+    for number, month in enumerate(range(20, 380, 10)):
+        shifts[number % 9, :month] += draw.choice([-1, 1]) * draw.uniform(1, 2.7)
+    temps = draw.normal(10, 3, 400) + draw.normal(0, 0.15, shifts.shape) - shifts
+    temps += draw.choice([0, 8, 999], shifts.shape, p=[0.96, 0.01, 0.03])
+    records = [
+        observation(f"S{s}", month_date=dt.date(1950 + m // 12, m % 12 + 1, 15), temp_mean=10 * t)
+        for (s, m), t in np.ndenumerate(temps.round(1))
+    ]
+    rows.land(tmp_path / "monthly_archive.parquet", "monthly_archive", records)
+    result = QUERIES["archive_break_adjustment"](spark, str(tmp_path))
+    found = result.toPandas().sort_values(["station", "month_date"])
+    assert list(found.groupby("station").is_break.sum()) == [4] * 9
+    assert np.quantile(np.abs(found.adjustment_c - shifts[temps < 60]), 0.99) < 0.3
+
+
+def test_boundary_tuning_climbs_for_as_long_as_it_gains_and_counts_distinct_stations(spark):
+    temps, noise = np.random.default_rng(4).integers(0, 350, (2, 120))
+    # Without the noisy station the fit would be perfect, but only four distinct ids would be left.
+    sites = [(name, 0.7, 0.2, temps) for name in "AAABC"] + [("noisy", 0.2, 0.2, noise)]
+    sites += [("roaming", 0.7, 0.2, temps), ("roaming", 0.7, 0.7, temps)]
+    records = [
+        observation(name, day(offset), temp, temp, latitude=latitude, longitude=longitude)
+        for name, latitude, longitude, series in sites
+        for offset, temp in enumerate(series)
+    ]
+    records += [
+        observation(f"rain {n}", temp_max=None, latitude=0.7, longitude=1.2 + n / 2)
+        for n in range(5)
+    ]
+    reports = [(day(offset), "M", 1000.0 + abs(temp - 180)) for offset, temp in enumerate(temps)]
+    silver = materialize(rows.silver(spark, records))
+    demand = rows.table(spark, "date date, region_code string, demand_mwh double", reports)
+    search = boundaries.BoundarySearch(steps_degrees=(-0.5, 0.5))
+    positions = stations.current_positions(silver.where("station != 'noisy'"))
+    tuned = boundaries.tune_markets(silver, positions, demand, [Market("M", 0, 1, 0, 1)], search)
+    assert tuned == [Market("M", 0, 1, 0, 3.5)]
+
+
+def test_the_tuned_boxes_of_a_sample_map_more_stations_and_lose_no_joined_day(spark, small):
+    report = materialize(QUERIES["region_boundary_tuning"](spark, small))
+    unmapped = report.where("region = 'OTHER'").first()
+    assert unmapped.new_stations <= unmapped.old_stations
+    silver = layers.clean_weather(spark, small)
+    weather = regional.regional_daily_weather(silver, markets=markets_of(report))
+    after = regional.region_days(weather, layers.market_demand(spark, small))
+    assert layers.market_days(spark, small).join(after, ["region", "date"], "anti").isEmpty()
+
+
+def test_solvers_raise_instead_of_returning_an_unfinished_fit(monkeypatch):
+    monkeypatch.setattr(solvers, "MAX_ITERATIONS", 1)
+    inputs = np.column_stack([np.ones(9), np.arange(9)])
+    with pytest.raises(ArithmeticError, match="converge"):
+        solvers.fit_huber(inputs, np.array([*range(8), 1000.0]), 0.1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        solvers.fit_logistic(inputs, np.arange(9) > 4)
+
+
+def test_the_forecast_queries_predict_the_next_year_and_warn_above_the_ninth_decile(
+    spark, landing, duck
+):
+    features = duck.sql(statement("forecast_features")).df().drop_duplicates(["region", "date"])
+    examples = features[features.demand_lag1.notna() & (features.date.dt.year == 2023)]
+    thresholds = {
+        region: sorted(values)[-(-9 * len(values) // 10) - 1]
+        for region, values in examples.groupby("region").target_demand
+    }
+    peaks = QUERIES["peak_day_classifier"](spark, landing).toPandas()
+    found = peaks.merge(QUERIES["demand_forecast_model"](spark, landing).toPandas())
+    assert len(found) == (features.date.dt.year == 2024).sum()
+    assert (found.threshold_mwh == found.region.map(thresholds)).all()
+    assert (found.is_peak == (found.target_demand > found.threshold_mwh)).all()
+    errors = found[["predicted_mwh", "demand_lag1"]].sub(found.target_demand, axis=0).abs().sum()
+    assert errors.predicted_mwh < 0.5 * errors.demand_lag1

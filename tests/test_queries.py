@@ -20,6 +20,8 @@ STATEMENT_NAMES = {
     "weather_energy_refresh_job": "warehouse_table_sizes",
     "analysis_reports_job": "report_sizes",
     "full_load_resume_job": "weather_energy_from_pages",
+    "market_reconfiguration_job": "redrawn_weather_energy",
+    "incremental_refresh_job": "updated_weather_energy",
     "stream_clean_updates": "clean_updates",
     "stream_demand_pages": "newest_demand",
     "stream_regional_daily_weather": "regional_daily_weather",
@@ -32,6 +34,7 @@ STATEMENT_NAMES = {
 WITHOUT_STATEMENT = {
     "approx_source_profile",
     "approx_station_coverage",
+    "archive_break_adjustment",
     "smoothed_demand_forecast",
     "station_break_adjustment",
     "station_climate_clusters",

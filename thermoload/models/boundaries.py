@@ -4,7 +4,11 @@ The observations are summed once per day and grid cell. A candidate move of one
 cells from one market to another, so its daily weather is the present one plus and minus those
 cells' sums, and one Spark job fits the degree-day model for all candidates. A move is taken only if
 it unmaps no stations on balance, costs no market a day, and explains no less of the demand in the
-even and in the odd weeks alike, which guards against fitting noise.
+even and in the odd weeks alike, which guards against fitting noise. Every move raises a bounded
+score by ``min_gain`` or more, so the climb ends by itself: when no move gains.
+
+Distinct stations add up over cells too, except for the few that *roam*: report from several cells
+at about the same time. Those are followed one by one, so the station minimum is applied exactly.
 
 Only the list of occupied cells and the candidates' scores leave the cluster. The grid and the
 number of moves bound them, whatever the amount of data.
@@ -18,10 +22,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoload.functions.geo import BOUNDS
+from thermoload.functions.dates import pack_days, unpack_days
+from thermoload.functions.geo import BOUNDS, ON_GLOBE
 from thermoload.functions.markets import (
     MARKETS,
     UNMAPPED,
@@ -29,7 +34,7 @@ from thermoload.functions.markets import (
     energy_region,
     market_boxes,
     market_code,
-    market_index,
+    market_codes,
 )
 from thermoload.models.degree_day import explained_variance
 from thermoload.operators import regional
@@ -37,7 +42,7 @@ from thermoload.runtime.scratch import materialize
 
 GRID_DEGREES = 0.5
 CELL = ("latitude", "longitude")
-SUMS = ("readings", "temp_sum", "heating_sum_0")
+SUMS = ("readings", "temp_sum", "heating_sum_0", "station_count")
 FOLDS = (0, 1)
 NO_MOVE = NO_ZONE = -1
 
@@ -53,7 +58,10 @@ class BoundarySearch:
     steps_degrees: tuple[float, ...] = (-1.0, -0.5, 0.5, 1.0, 2.0)
     coverage_weight: float = 0.5
     min_gain: float = 0.0005
-    max_passes: int = 4
+
+    def __post_init__(self) -> None:
+        if self.min_gain <= 0:
+            raise ValueError("A move must gain something, or the search wouldn't end.")
 
 
 @dataclass(frozen=True)
@@ -77,14 +85,16 @@ def _snapped() -> dict[str, Column]:
     }
 
 
-def _within_reach(markets: Sequence[Market], search: BoundarySearch) -> Column:
-    """True where a box could extend to by the end of the search."""
-    reach = search.max_passes * max(0, *search.steps_degrees)
-    grown = [
-        Market(m.code, m.lat_min - reach, m.lat_max + reach, m.lon_min - reach, m.lon_max + reach)
-        for m in markets
-    ]
-    return market_index(grown).isNotNull()
+def _summarize_cells(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``SUMS`` per cell and day, without the roaming stations in the count; and their days."""
+    readings = regional.dated_readings(silver).where(ON_GLOBE).withColumns(_snapped())
+    roams = F.count("*").over(Window.partitionBy("station", "block")) > 1
+    presence = materialize(pack_days(readings, "station", *CELL).withColumn("roams", roams))
+    sums = readings.groupBy(*CELL, "day").agg(*regional.day_measures())
+    settled = unpack_days(presence.where("NOT roams")).withColumn("station_count", F.lit(1))
+    parts = sums.unionByName(settled, allowMissingColumns=True).select(*CELL, "day", *SUMS)
+    cell_days = materialize(regional.combine_measures(parts, (*CELL, "day")))
+    return cell_days, unpack_days(presence.where("roams"))
 
 
 def _moves(markets: Sequence[Market], search: BoundarySearch) -> list[Move]:
@@ -126,19 +136,39 @@ def _transfers(
     return transfers[transfers["zone"] != NO_ZONE].reset_index(drop=True)
 
 
+def _roaming_counts(roaming: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """What the roaming stations add to a zone's ``station_count`` of a day, or take from it."""
+    cells_gained = (
+        roaming.join(F.broadcast(grid_cells), list(CELL))
+        .groupBy("move", "zone", "day", "station")
+        .agg(F.sum("sign").alias("gained"))
+    )
+    unmoved = F.col("move") == NO_MOVE
+    same_report = Window.partitionBy("zone", "day", "station")
+    present = F.sum(F.when(unmoved, F.col("gained")).otherwise(0)).over(same_report)
+    return cells_gained.withColumn("before", F.when(unmoved, 0).otherwise(present)).selectExpr(
+        "move", "zone", "day", "int(before + gained > 0) - int(before > 0) AS station_count"
+    )
+
+
 def _fit_moves(
-    transfers: pd.DataFrame, cell_days: DataFrame, demand: DataFrame, markets: Sequence[Market]
+    transfers: pd.DataFrame,
+    cell_days: DataFrame,
+    roaming: DataFrame,
+    demand: DataFrame,
+    markets: Sequence[Market],
 ) -> pd.DataFrame:
     """The ``days`` and ``r_squared`` of each zone that a move touches, in each ``fold``."""
     grid_cells = cell_days.sparkSession.createDataFrame(pa.Table.from_pandas(transfers))
-    handed_over = cell_days.join(F.broadcast(grid_cells), list(CELL)).selectExpr(
-        "move", "zone", "day", *(f"sign * {name} AS {name}" for name in SUMS)
+    handed_over = (
+        cell_days.join(F.broadcast(grid_cells), list(CELL))
+        .selectExpr("move", "zone", "day", *(f"sign * {name} AS {name}" for name in SUMS))
+        .unionByName(_roaming_counts(roaming, grid_cells), allowMissingColumns=True)
     )
     unmoved = handed_over.where(F.col("move") == NO_MOVE).drop("move")
     present = regional.combine_measures(unmoved, ("zone", "day"))
     touched = F.broadcast(grid_cells.select("move", "zone").distinct())
     parts = present.join(touched, "zone").unionByName(handed_over.where(F.col("move") != NO_MOVE))
-    # Observations stand in for distinct stations, which can't be added up over cells.
     weather = (
         regional.combine_measures(parts, ("move", "zone", "day"))
         .where("readings > 0")
@@ -148,7 +178,7 @@ def _fit_moves(
             F.expr(f"pmod(day DIV 7, {len(FOLDS)}) AS fold"),
             F.date_from_unix_date("day").alias("date"),
             market_code(F.col("zone").cast("int"), markets).alias("energy_region"),
-            F.col("readings").alias("station_count"),
+            "station_count",
             *regional.degree_days(),
         )
     )
@@ -171,7 +201,8 @@ def _harmless_moves(transfers: pd.DataFrame, fits: pd.DataFrame) -> pd.DataFrame
             "stations": mapped.groupby(transfers["move"]).sum(),
         }
     )
-    return scores[(scores >= 0).all(axis="columns") & (scores.index != NO_MOVE)]
+    # Equal fits differ by rounding errors, which must not decide.
+    return scores[(scores.round(9) >= 0).all(axis="columns") & (scores.index != NO_MOVE)]
 
 
 def _overlap(a: Market, b: Market) -> bool:
@@ -201,28 +232,25 @@ def tune_markets(
     if any(degrees % GRID_DEGREES for degrees in (*edges, *search.steps_degrees)):
         raise ValueError(f"Bounds and steps must be multiples of {GRID_DEGREES} degrees.")
 
-    nearby = _within_reach(markets, search)
-    readings = regional.dated_readings(silver).where(nearby).withColumns(_snapped())
-    sums = readings.groupBy(*CELL, "day").agg(*regional.day_measures())
-    cell_days = materialize(sums.select(*CELL, "day", *SUMS))
-    sites = positions.where(nearby).withColumns(_snapped())
+    cell_days, roaming = _summarize_cells(silver)
+    sites = positions.withColumns(_snapped())
     occupied = sites.unionByName(cell_days.select(*CELL), allowMissingColumns=True).groupBy(*CELL)
     cells = occupied.agg(F.count("station").alias("stations")).toArrow().to_pandas()
     station_weight = search.coverage_weight / max(positions.count(), 1)
 
     markets = list(markets)
-    for _ in range(search.max_passes):
+    while True:
         moves = _moves(markets, search)
         transfers = _transfers(cells, markets, moves)
-        scores = _harmless_moves(transfers, _fit_moves(transfers, cell_days, demand, markets))
+        fits = _fit_moves(transfers, cell_days, roaming, demand, markets)
+        scores = _harmless_moves(transfers, fits)
         gains = (scores["r_squared"] + station_weight * scores["stations"]).round(9)
         ranking = gains[gains >= search.min_gain].sort_values(ascending=False, kind="stable")
         if ranking.empty:
-            break
+            return markets
         zones = transfers.groupby("move")["zone"].agg(set)
         for move in _independent([(moves[number], zones[number]) for number in ranking.index]):
             markets = move.applied_to(markets)
-    return markets
 
 
 def compare_markets(
@@ -232,7 +260,10 @@ def compare_markets(
     before: Sequence[Market],
     after: Sequence[Market],
 ) -> DataFrame:
-    """Box, stations and R squared of each market under two sets of boxes, and a row for 'OTHER'."""
+    """Box, stations and R squared of each market under two sets of boxes, and a row for 'OTHER'.
+
+    ``position`` is the order of the new boxes, so ``settings.markets_of`` can read them back.
+    """
     spark = silver.sparkSession
 
     def describe(markets: Sequence[Market], prefix: str) -> DataFrame:
@@ -248,4 +279,6 @@ def compare_markets(
         )
         return described.toDF("region", *(f"{prefix}_{name}" for name in described.columns[1:]))
 
-    return describe(before, "old").join(describe(after, "new"), "region")
+    position = F.nullif(F.array_position(F.lit(market_codes(after)), F.col("region")), F.lit(0))
+    compared = describe(before, "old").join(describe(after, "new"), "region")
+    return compared.withColumn("position", position)

@@ -1,25 +1,38 @@
-"""Removal of artificial jumps from station records by comparison with their neighbors.
+"""Removal of artificial jumps from station records by repeated comparison with their neighbors.
 
-Weather is shared by nearby stations; a move or a new instrument is not. Each station's monthly
-temperature is therefore compared with every neighbor's, and the median of those differences, which
-a jump at one neighbor can't move, is searched for its strongest step. If that step is significant,
-the months before it are shifted to today's level. The search repeats on the adjusted records, which
-finds further jumps of a station and those that a neighbor's had masked.
+Weather is shared by nearby stations; a move or a new instrument is not. A station and its neighbors
+are therefore fitted together, after Caussinus and Mestre (2004) and Picard et al. (2011):
 
-The step test is a likelihood-ratio test in the manner of Alexandersson's standard normal
-homogeneity test (1986), with a separate mean for every calendar month.
+    temperature = the month's weather + the station's yearly cycle + the station's steps + noise
+
+Each comparison takes the weather from the records as adjusted so far, and then finds all steps of
+each record at once by optimal partitioning. Noise is measured from month to month, so a record's
+other jumps don't count as noise. The price of a step starts high, which settles large jumps before
+they can show in the neighbors. At the final price every comparison lowers the cost of the fit, and
+the search ends when one no longer does.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoload.operators.joins import salted_join
 from thermoload.operators.proximity import nearest_stations
-from thermoload.operators.windows import greatest_per_key
-from thermoload.runtime.scratch import materialize, materialize_measured
+from thermoload.runtime.scratch import materialize
+
+# The median absolute difference between two normal values, in standard deviations.
+MEDIAN_DIFFERENCE = 0.954
+LEAST_NOISE_C = 0.05
+SPIKE_DEVIATIONS = 5
+# Costs are squared errors in units of the noise, so a smaller gain than this means nothing.
+NEGLIGIBLE_GAIN = 1.0
+PRICE_DECAY = 5
+RECORDS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,88 +45,123 @@ class BreakSearch:
     min_segment_months: int = 6
     min_shift_c: float = 0.3
     min_t_statistic: float = 5
-    max_passes: int = 5
 
 
 def _comparisons(months: DataFrame, positions: DataFrame, search: BreakSearch) -> DataFrame:
-    """Pairs of a ``station`` and a ``neighbor`` with long enough records, itself among them."""
+    """Pairs of a ``subject`` and another ``station``, both with long enough records."""
     lengths = months.groupBy("station").count()
     long_enough = lengths.where(F.col("count") >= 2 * search.min_segment_months)
     sites = materialize(positions.join(long_enough, "station", "left_semi"))
     places = sites.withColumnRenamed("station", "subject")
     nearest = nearest_stations(places, sites, search.neighbors + 1, search.max_km)
-    others = nearest.where("subject != station").select("subject", "station")
-    return others.union(sites.select("station", "station")).toDF("station", "neighbor")
+    return nearest.where("subject != station").select("subject", "station")
 
 
-def _departures(series: DataFrame, comparisons: DataFrame, search: BreakSearch) -> DataFrame:
-    """Per station and month, the median of how unusual its difference from each neighbor is."""
-    temperatures = series.selectExpr(
-        "station AS neighbor", "month_date", "avg_temp_c + adjustment_c AS temp_c", "is_break"
-    )
-    same_month = Window.partitionBy("station", "month_date")
-    own = {
-        name: F.expr(f"max(IF(neighbor = station, {name}, NULL))").over(same_month)
-        for name in ("temp_c", "is_break")
-    }
-    same_season = Window.partitionBy("station", "neighbor", F.month("month_date"))
-    # Everything from here on is keyed by station, so this is the pass's only large shuffle.
-    compared = comparisons.join(temperatures, "neighbor").repartition("station")
-    return (
-        compared.withColumn("difference", own["temp_c"] - F.col("temp_c"))
-        .withColumn("is_break", own["is_break"])
-        .where("neighbor != station AND difference IS NOT NULL")
-        .withColumn("usual", F.avg("difference").over(same_season))
-        .withColumn("years", F.count("*").over(same_season))
-        .where("years > 1")
-        .groupBy("station", "month_date", "is_break")
-        .agg(F.expr("median(difference - usual) AS departure"), F.count("*").alias("neighbors"))
-        .where(F.col("neighbors") >= search.min_neighbors)
-    )
-
+def _means(values: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each record (row) and month, the weighted mean of the record's months in its group."""
+    cells = (groups + values.shape[1] * np.arange(len(values))[:, None]).ravel()
+    sums, totals = (np.bincount(cells, each.ravel()) for each in (values * weights, weights))
+    return (sums / np.where(totals > 0, totals, 1))[cells].reshape(values.shape)
 
-def _strongest_steps(departures: DataFrame, search: BreakSearch) -> DataFrame:
-    """Each station's most significant step, if any: its first month and its size.
 
-    Running sums give the least-squares step at every month at once. ``leverage`` is the sum of
-    squares of a step after the means of the calendar months are taken out of it. A known break may
-    be chosen again, which refines its size, but no month close to it.
-    """
-    station = Window.partitionBy("station")
-    season = Window.partitionBy("station", F.month("month_date"))
-    earlier = station.orderBy("month_date").rowsBetween(Window.unboundedPreceding, -1)
-    margin = search.min_segment_months - 1
-    nearby = station.orderBy("month_date").rowsBetween(-margin, margin)
-    centred = departures.withColumns(
-        {
-            "departure": F.col("departure") - F.avg("departure").over(season),
-            "years": F.count("*").over(season),
-            "turn": F.row_number().over(season.orderBy("month_date")),
-        }
+def _segments(values: np.ndarray, weights: np.ndarray, price: float, shortest: int) -> np.ndarray:
+    """Number each record's months by the segments that give the least error plus ``price`` each."""
+    records, length = values.shape
+    sums, totals, counts = (
+        np.pad(np.cumsum(each, axis=1), ((0, 0), (1, 0)))
+        for each in (values * weights, weights, weights > 0)
     )
-    splits = centred.withColumns(
+    gains, starts = np.zeros((records, length + 1)), np.zeros((records, length + 1), int)
+    for end in range(1, length + 1):
+        fits = np.square(sums[:, end, None] - sums[:, :end])
+        fits /= totals[:, end, None] + 1e-9 - totals[:, :end]
+        fits += gains[:, :end]
+        fits[counts[:, :end] > counts[:, end, None] - shortest] = -np.inf
+        starts[:, end] = fits.argmax(axis=1)
+        gains[:, end] = fits[np.arange(records), starts[:, end]] - price
+
+    opens = np.zeros(values.shape, int)
+    for record, start in enumerate(starts[:, -1]):
+        while start:
+            opens[record, start], start = 1, starts[record, start]
+    return opens.cumsum(axis=1)
+
+
+def _weights(temps: pd.DataFrame) -> np.ndarray:
+    """The inverse noise variance of each record and month; 0 for gaps and one-month spikes."""
+    seasons = temps.index % 12
+    departures = temps - temps.groupby(seasons).transform("mean")
+    differences = temps.sub(departures.mean(axis=1), axis=0)
+    departures = differences - differences.groupby(seasons).transform("mean")
+    years = temps.groupby(seasons).transform("count")
+    # Taking out a calendar month's mean has shrunk the departures of its few years.
+    departures = departures.where(years > 1) * np.sqrt(years / (years - 1).clip(lower=1))
+
+    changes = (departures - departures.ffill().shift()).abs().dropna(axis=1, how="all")
+    noise = (changes.median() / MEDIAN_DIFFERENCE).clip(lower=LEAST_NOISE_C)
+    spikes = (departures - departures.rolling(7, center=True, min_periods=1).median()).abs()
+    usable = spikes <= SPIKE_DEVIATIONS * noise.reindex(temps.columns)
+    return (usable / noise.reindex(temps.columns) ** 2).fillna(0).to_numpy().T
+
+
+def _fit(temps: pd.DataFrame, search: BreakSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The level and the weight of each month of the first of the records (columns)."""
+    values, weights = temps.fillna(0).to_numpy().T, _weights(temps)
+    seasons = np.unique(temps.index % 12, return_inverse=True)[1]
+    cycles, levels = _means(values, weights, seasons), np.zeros_like(values)
+    segments, shares = np.zeros(values.shape, int), weights / (weights.sum(axis=0) + 1e-9)
+    final_price = search.min_t_statistic**2
+    price = cost = np.inf
+    while True:
+        error = np.inf
+        while True:
+            rest = values - ((values - cycles - levels) * shares).sum(axis=0)
+            cycles = _means(rest - levels, weights, seasons)
+            levels = _means(rest - cycles, weights, segments)
+            errors = (weights * (rest - cycles - levels) ** 2).sum(axis=1)
+            if error - (error := errors.sum()) < NEGLIGIBLE_GAIN / 10:
+                break
+        if price == final_price:
+            if cost - (cost := error + price * segments[:, -1].sum()) < NEGLIGIBLE_GAIN:
+                return levels[0], weights[0]
+        price = max(min(price, errors.max()) / PRICE_DECAY, final_price)
+        segments = _segments(rest - cycles, weights, price, search.min_segment_months)
+        levels = _means(rest - cycles, weights, segments)
+
+
+def _steps(levels: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Where each segment starts, and its level, once steps below ``least`` are merged away."""
+    starts = np.flatnonzero(np.diff(levels, prepend=np.inf))
+    while True:
+        sums, totals = np.add.reduceat([levels * weights, weights], starts, axis=1)
+        means = sums / (totals + 1e-9)
+        shifts = np.abs(np.diff(means))
+        if not (shifts < least).any():
+            return starts, means
+        starts = np.delete(starts, shifts.argmin() + 1)
+
+
+def _adjust(records: pd.DataFrame, search: BreakSearch) -> pd.DataFrame:
+    """A subject's months with their adjustments, from its own record and its neighbors'."""
+    ordered = records.assign(is_other=records["station"] != records["subject"])
+    ordered = ordered.sort_values(["is_other", "station"])
+    series = (pd.Series(*record) for record in zip(ordered["temps"], ordered["months"]))
+    temps = pd.concat(series, axis=1, ignore_index=True).sort_index().dropna(subset=[0])
+    compared = temps[temps.count(axis=1) > search.min_neighbors]
+
+    segment, levels = np.zeros(len(temps), int), np.zeros(1)
+    if len(compared) >= 2 * search.min_segment_months:
+        starts, levels = _steps(*_fit(compared, search), search.min_shift_c)
+        segment = np.searchsorted(compared.index[starts[1:]], temps.index, side="right")
+    return pd.DataFrame(
         {
-            "months": F.count("*").over(station),
-            "freedom": F.sum(F.expr("1 - 1 / years")).over(station) - 1,
-            "squares": F.sum(F.expr("departure * departure")).over(station),
-            "near_break": F.max("is_break").over(nearby),
-            "months_before": F.count("*").over(earlier),
-            "sum_before": F.sum("departure").over(earlier),
-            "leverage": F.sum(F.expr("(years - 2 * turn + 1) / years")).over(earlier),
+            "station": records["subject"].iloc[0],
+            "month": temps.index,
+            "avg_temp_c": temps[0].to_numpy(),
+            "adjustment_c": levels[-1] - levels[segment],
+            "is_break": np.diff(segment, prepend=0) > 0,
         }
     )
-    significant = (
-        splits.where(f"least(months_before, months - months_before) > {margin}")
-        .where("is_break OR NOT near_break")
-        .withColumn("shift_c", F.expr("try_divide(-sum_before, leverage)"))
-        .withColumn("explained", F.expr("shift_c * shift_c * leverage"))
-        .where(f"leverage >= 1 AND abs(shift_c) >= {search.min_shift_c}")
-        .where(f"explained * freedom >= {search.min_t_statistic**2} * (squares - explained)")
-    )
-    strongest = greatest_per_key(significant, ["station"], ["explained", "month_date", "shift_c"])
-    return strongest.selectExpr(
-        "station", "month_date AS break_date", "round(shift_c, 2) AS shift_c"
-    )
 
 
 def adjust_breaks(
@@ -121,30 +169,37 @@ def adjust_breaks(
 ) -> DataFrame:
     """Every station-month with its ``adjustment_c``; ``is_break`` marks the first after a jump.
 
-    Takes ``stations.monthly_temperatures`` and ``stations.current_positions``. Stations with too
-    few neighbors to compare with are returned unadjusted.
+    Takes one ``avg_temp_c`` per station and ``month_date``, and each station's position. Earlier
+    months are shifted to today's level. Stations with too few neighbors to compare with stay
+    unadjusted. A task sees one station's and its neighbors' records, which the calendar bounds.
     """
     months = materialize(months)
-    comparisons = pending = materialize(_comparisons(months, positions, search))
-    series = months.withColumns({"adjustment_c": F.lit(0.0), "is_break": F.lit(False)})
-    for _ in range(search.max_passes):
-        steps = _strongest_steps(_departures(series, pending, search), search)
-        steps, found = materialize_measured(steps)
-        if not found:
-            break
-        series = series.join(steps, "station", "left").selectExpr(
-            *months.columns,
-            "adjustment_c + IF(month_date < break_date, shift_c, 0) AS adjustment_c",
-            "is_break OR month_date <=> break_date AS is_break",
+    number = F.expr("year(month_date) * 12 + month(month_date) - 1 AS month")
+    records = (
+        months.groupBy("station")
+        .agg(F.collect_list(F.struct(number, "avg_temp_c")).alias("record"))
+        .selectExpr("station", "record.month AS months", "record.avg_temp_c AS temps")
+    )
+    pairs = materialize(_comparisons(months, positions, search))
+    lent = salted_join(pairs, records, ["station"], rows_per_task=RECORDS_PER_TASK)
+
+    def adjust(group: pd.DataFrame) -> pd.DataFrame:
+        return _adjust(group, search)
+
+    # The fits are far costlier than their bytes suggest, so their tasks are kept from merging.
+    tasks = int(months.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "station string, month int, avg_temp_c double, adjustment_c double, is_break boolean"
+    return (
+        lent.unionByName(records.withColumn("subject", F.col("station")))
+        .repartition(tasks, "subject")
+        .groupBy("subject")
+        .applyInPandas(adjust, schema)
+        .selectExpr(
+            "station",
+            "make_date(month DIV 12, month % 12 + 1, 1) AS month_date",
+            "avg_temp_c",
+            "round(adjustment_c, 2) AS adjustment_c",
+            "round(avg_temp_c + adjustment_c, 2) AS adjusted_temp_c",
+            "is_break",
         )
-        adjusted = steps.selectExpr("station AS neighbor")
-        affected = comparisons.join(adjusted, "neighbor", "left_semi").select("station")
-        pending = comparisons.join(affected, "station", "left_semi")
-    return series.selectExpr(
-        "station",
-        "month_date",
-        "avg_temp_c",
-        "round(adjustment_c, 2) AS adjustment_c",
-        "round(avg_temp_c + adjustment_c, 2) AS adjusted_temp_c",
-        "is_break",
     )

@@ -21,6 +21,7 @@ from thermoload.functions.temperature import BASE_TEMP_C
 
 MIN_DAYS = 30
 COEFFICIENTS = ("base_mwh", "mwh_per_hdd", "mwh_per_cdd", "weekend_mwh")
+WEEKDAY_MWH = "base_mwh + mwh_per_hdd * heating_degree_days + mwh_per_cdd * cooling_degree_days"
 CANDIDATE_BASES_C = tuple(range(10, 25))
 WARMING_SHIFTS_C = (0, 1, 2, 3)
 
@@ -44,8 +45,8 @@ def _moments(fitted_on: str = "true") -> dict[str, Column]:
     return {name: F.expr(moment) for name, moment in moments.items()}
 
 
-def _solve(moments: DataFrame, min_days: int) -> DataFrame:
-    """Add the coefficients by Cramer's rule, and drop the rows that have no unique model."""
+def _with_solution(moments: DataFrame, min_days: int) -> DataFrame:
+    """Add the coefficients by Cramer's rule; they mean something only where ``has_model``."""
     cofactors = moments.selectExpr(
         "*",
         "cc * ww - cw * cw AS co_hh",
@@ -55,11 +56,10 @@ def _solve(moments: DataFrame, min_days: int) -> DataFrame:
         "hc * hw - hh * cw AS co_cw",
         "hh * cc - hc * hc AS co_ww",
     ).withColumn("determinant", F.expr("hh * co_hh + hc * co_hc + hw * co_hw"))
-    slopes = cofactors.where(
-        f"days >= {min_days} AND determinant > {MIN_DETERMINANT} * hh * cc * ww "
-        f"AND least(hh, cc, ww) > {MIN_DETERMINANT}"
-    ).selectExpr(
+    slopes = cofactors.selectExpr(
         "*",
+        f"days >= {min_days} AND determinant > {MIN_DETERMINANT} * hh * cc * ww "
+        f"AND least(hh, cc, ww) > {MIN_DETERMINANT} AS has_model",
         "try_divide(co_hh * hy + co_hc * cy + co_hw * wy, determinant) AS mwh_per_hdd",
         "try_divide(co_hc * hy + co_cc * cy + co_cw * wy, determinant) AS mwh_per_cdd",
         "try_divide(co_hw * hy + co_cw * cy + co_ww * wy, determinant) AS weekend_mwh",
@@ -68,9 +68,13 @@ def _solve(moments: DataFrame, min_days: int) -> DataFrame:
     return slopes.withColumn("base_mwh", F.expr(base))
 
 
+def _solve(moments: DataFrame, min_days: int) -> DataFrame:
+    """The rows that have a unique model, with its coefficients."""
+    return _with_solution(moments, min_days).where("has_model").drop("has_model")
+
+
 def _modelled_mwh(date: str) -> Column:
-    weather = "mwh_per_hdd * heating_degree_days + mwh_per_cdd * cooling_degree_days"
-    return F.expr(f"base_mwh + {weather}") + F.col("weekend_mwh") * weekend_flag(date)
+    return F.expr(WEEKDAY_MWH) + F.col("weekend_mwh") * weekend_flag(date)
 
 
 def with_model(
@@ -116,14 +120,44 @@ def fit_models(
 
 
 def explained_variance(days: DataFrame, keys: Sequence[str], min_days: int = MIN_DAYS) -> DataFrame:
-    """Just ``days`` and ``r_squared`` of :func:`fit_models`, without a sort, for wide searches."""
+    """Just ``days`` and ``r_squared`` of :func:`fit_models`, without a sort, for wide searches.
+
+    Groups that have no model keep their ``days``, with a null ``r_squared``.
+    """
     moments = (
         days.withColumn("weekend", weekend_flag("date"))
         .groupBy(*keys)
         .agg(*(moment.alias(name) for name, moment in _moments().items()))
     )
     explained = "try_divide(mwh_per_hdd * hy + mwh_per_cdd * cy + weekend_mwh * wy, yy)"
-    return _solve(moments, min_days).selectExpr(*keys, "days", f"{explained} AS r_squared")
+    r_squared = f"IF(has_model, {explained}, NULL) AS r_squared"
+    return _with_solution(moments, min_days).selectExpr(*keys, "days", r_squared)
+
+
+def weather_year_peaks(models: DataFrame, weather: DataFrame, min_days: int = 330) -> DataFrame:
+    """Each region's mean and peak demand under the weather of every year with ``min_days``.
+
+    All days count as weekdays, so that the calendar favors no year. ``exceedance_probability`` is
+    the Weibull plotting position of the peak: 0.1 marks the one that is reached once in ten years.
+    """
+    earliness = (-F.unix_date("date")).alias("earliness")
+    years = (
+        weather.withColumnRenamed("energy_region", "region")
+        .join(models.select("region", *COEFFICIENTS), "region")
+        .withColumn("demand_mwh", F.expr(WEEKDAY_MWH))
+        .groupBy("region", F.year("date").alias("weather_year"))
+        .agg(
+            F.count("*").alias("days"),
+            F.min("station_count").alias("min_station_count"),
+            F.avg("demand_mwh").alias("avg_demand_mwh"),
+            F.max("demand_mwh").alias("peak_demand_mwh"),
+            F.max_by("date", F.struct("demand_mwh", earliness)).alias("peak_date"),
+        )
+        .where(F.col("days") >= min_days)
+    )
+    region = Window.partitionBy("region")
+    reached = F.count("*").over(region.orderBy(F.desc("peak_demand_mwh")))
+    return years.withColumn("exceedance_probability", reached / (F.count("*").over(region) + 1))
 
 
 def best_bases(days_by_base: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Small NumPy solvers that run inside tasks, on one region's days at a time."""
+"""Small NumPy solvers that run inside tasks, on one region's days at a time.
+
+A solver that runs out of iterations raises ``ArithmeticError`` and never returns a half-made fit.
+"""
 
 from __future__ import annotations
 
@@ -30,9 +33,9 @@ def fit_huber(inputs: np.ndarray, targets: np.ndarray, threshold: float) -> np.n
         dual *= threshold / max(threshold, np.abs(dual).max())
         loss = huber_losses(residuals, threshold).sum()
         if loss - dual @ (residuals - dual / 2) <= TOLERANCE * (loss + negligible):
-            break
+            return coefficients
         weights = threshold / np.maximum(np.abs(residuals), threshold)
-    return coefficients
+    raise ArithmeticError(f"The Huber fit didn't converge in {MAX_ITERATIONS} iterations.")
 
 
 def fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -53,5 +56,5 @@ def fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, ridge: float = 1.0) -
             step /= 2
         coefficients = coefficients - step
         if np.abs(step).max() <= TOLERANCE:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"The logistic fit didn't converge in {MAX_ITERATIONS} iterations.")

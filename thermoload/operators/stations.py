@@ -114,6 +114,18 @@ def monthly_temperatures(silver: DataFrame, min_days: int = MIN_DAYS_PER_MONTH)
     )
 
 
+def archive_temperatures(archive: DataFrame) -> DataFrame:
+    """As :func:`monthly_temperatures`, from the monthly archive: the mean of a month's values.
+
+    Values outside -90 to 60 degrees, such as the codes for "unknown", are left out.
+    """
+    return (
+        archive.where("temp_mean BETWEEN -900 AND 600")
+        .groupBy("station", month_start("month_date").alias("month_date"))
+        .agg(from_tenths(F.avg("temp_mean")).alias("avg_temp_c"))
+    )
+
+
 def temperature_anomalies(months: DataFrame, min_years: int = 3) -> DataFrame:
     """Each of the :func:`monthly_temperatures` against the station's mean for that month."""
     same_month = Window.partitionBy("station", "month")

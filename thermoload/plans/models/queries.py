@@ -12,9 +12,10 @@ from thermoload.jobs.training import Training, train_forecaster
 from thermoload.models import degree_day, robust
 from thermoload.operators import forecasts, regional, territories
 from thermoload.operators.analysis import ANALYSIS_START
+from thermoload.operators.quality import STUDY_START, WEATHER_HISTORY_START
 from thermoload.plans import layers
 from thermoload.plans.layers import TODAY, market_days
-from thermoload.runtime.scratch import scratch_folder
+from thermoload.runtime.scratch import materialize, scratch_folder
 from thermoload.sources.landing import read_landed
 
 
@@ -33,6 +34,16 @@ def degree_day_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return degree_day.fit_models(market_days(spark, data_dir))
 
 
+def weather_year_peak_risk(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """How likely each market's yearly peak is, from every recorded weather year under its model."""
+    # A row per market and day, stored so that fitting and replaying share one scan.
+    weather = materialize(layers.market_weather(spark, data_dir, WEATHER_HISTORY_START))
+    studied = weather.where(F.col("date") >= STUDY_START)
+    days = regional.region_days(studied, layers.market_demand(spark, data_dir))
+    past = weather.where(F.col("date") <= today)
+    return degree_day.weather_year_peaks(degree_day.fit_models(days), past)
+
+
 def balance_point_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base temperature whose degree days best explain each market's demand."""
     days = _market_days_by_base(spark, data_dir, degree_day.CANDIDATE_BASES_C)

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoload.models import breaks, climate_zones, station_mix
-from thermoload.operators import proximity, stations
+from thermoload.operators import infill, proximity, stations
 from thermoload.plans import layers
 from thermoload.plans.layers import TODAY
+from thermoload.sources.landing import read_landed
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,20 @@ def station_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaks.adjust_breaks(_months(spark, data_dir), _positions(spark, data_dir))
 
 
+def archive_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long records of the monthly archive with artificial jumps found and taken out."""
+    archive = read_landed(spark, data_dir, "monthly_archive")
+    positions = stations.current_positions(archive.withColumnRenamed("month_date", "date"))
+    return breaks.adjust_breaks(stations.archive_temperatures(archive), positions)
+
+
+def station_temperature_infill(
+    spark: SparkSession, data_dir: str, today: dt.date = TODAY
+) -> DataFrame:
+    """Each station's daily temperatures, with missing days estimated from nearby stations."""
+    return infill.fill_temperatures(layers.clean_weather(spark, data_dir), today)
+
+
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations grouped into six climate zones by their yearly temperature cycle."""
     cycles = climate_zones.yearly_cycles(layers.clean_weather(spark, data_dir))
