@@ -18,7 +18,8 @@ def labelled(spark, pairs):
 
 def features(word, length):
     padded = f" {word} " if length > 1 else word
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+    length = length or len(word)
+    return [padded[at : at + length] for at in range(len(padded) - length + 1)]
 
 
 def identify_by_brute_force(pairs, text):

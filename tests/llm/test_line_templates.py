@@ -34,7 +34,7 @@ def dropped_by_brute_force(texts, least):
 
     shapes = [[shape_of(line) for line in text.split("\n")] for text in texts]
     load = Counter(each for lines in shapes for shape in lines for each in branches(shape))
-    busy = [{s for s in lines if s and max(map(load.get, branches(s))) >= least} for lines in shapes]
+    busy = [{s for s in each if s and max(map(load.get, branches(s))) >= least} for each in shapes]
     support = Counter(cell for lines in busy for shape in lines for cell in cells(shape))
     users = defaultdict(set)
     for number, lines in enumerate(busy):
