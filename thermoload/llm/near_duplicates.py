@@ -187,18 +187,23 @@ def _around_first_nodes(buckets: DataFrame) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """A group for each bucket whose other nodes lie in several components."""
+    """The buckets whose other nodes lie in several components.
+
+    Those with the same first node and the same largest component hold mostly the same nodes, once
+    for each band. They form one group, which so unites no more buckets than there are bands.
+    """
     members = materialize(buckets.where("node != first").join(labels, "node"))
+    largest = F.min_by("component", F.struct(-F.col("count"), "component"))
     divided = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        .agg(largest.alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    return lookup_join(members, divided, ["bucket"]).selectExpr(
-        "bucket AS group", "node", "n_shingles", "component", "component != largest AS probe"
-    )
+    group, probe = "xxhash64(first, largest) AS group", "component != largest AS probe"
+    found = lookup_join(members, divided, ["bucket"])
+    return found.selectExpr(group, "node", "n_shingles", "component", probe).distinct()
 
 
 def _components(
