@@ -8,7 +8,8 @@ components are those that comparing all pairs of every bucket would give, but no
    with the whole bucket.
 
 Both steps cut large comparisons into tiles of bounded size, and a tile returns only the links that
-connect something new. The work for a group of near copies thus grows with its size, not its square.
+connect something new. The work for a group of linked copies thus grows with its size. Only texts
+that share buckets *without* being linked all have to meet, which they do in matrix products.
 """
 
 from __future__ import annotations

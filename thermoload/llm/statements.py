@@ -57,6 +57,7 @@ FROM sets JOIN reachable USING (doc_id)
 GROUP BY doc_id
 """
 
+# DuckDB has no CRC-32, so here the view must also say which documents are ``held_out``.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append({_LOWER_CASE}, ' end')) AS token FROM documents
