@@ -175,11 +175,11 @@ def find_contamination(
         .agg(F.sort_array(F.collect_set(overlap)).alias("overlaps"))
     )
 
-    def verdict(found: Columns) -> Column:
+    def outcome(found: Columns) -> Column:
         overlaps = found["overlaps"]
         return fields(contaminated=overlaps.isNotNull(), overlaps=F.coalesce(overlaps, F.array()))
 
-    return attach(docs, listed, verdict)
+    return attach(docs, listed, outcome)
 
 
 def decontaminate(
