@@ -36,15 +36,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names, and where its first notice stands."""
+    """The licenses that each document names, and as JSON where its notices stand."""
     scanned = scan_licenses(read_documents(spark, data_dir))
     names = F.array_join(F.array_sort(F.array_distinct("licenses.license")), " AND ")
-    first = F.get("licenses", 0)
     return scanned.select(
         "doc_id",
         F.size("licenses").cast("bigint").alias("n_notices"),
         F.nullif(names, F.lit("")).alias("licenses"),
-        *(first[name].alias(f"first_{name}") for name in ("containment", "start", "end")),
+        F.to_json("licenses").alias("notices"),
     )
 
 
@@ -100,11 +99,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document overlaps the benchmark, with how many items and matching words."""
+    """Whether each document overlaps the benchmark, by how much, and as JSON where."""
     checked = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     return checked.selectExpr(
         "doc_id",
         "contaminated",
         "bigint(size(array_distinct(overlaps.item_id))) AS n_items",
         "aggregate(overlaps.n_words, 0L, (total, words) -> total + words) AS n_matching_words",
+        "to_json(overlaps) AS overlaps",
     )
