@@ -57,11 +57,9 @@ def test_a_failed_replacement_leaves_the_old_table_and_a_failed_first_write_none
         new.read()
 
 
-def test_a_table_without_partitions_can_be_changed_by_key(spark, table):
-    table.replace(table.read())
-    changed = rows.table(spark, SCHEMA, [(day(0), 30)])
-    table.replace_keys(changed.select("date"), changed)
-    assert stored_values(table) == [1, 2, 4, 5, 30]
+def test_a_table_can_be_replaced_by_its_own_rows(table):
+    table.replace(table.read().where("value > 3"))
+    assert stored_values(table) == [4, 5]
 
 
 def test_a_change_too_large_to_broadcast_does_not_scatter_files(spark, table, setting, monkeypatch):

@@ -175,17 +175,15 @@ class StoredTable:
         partitioning = self.partitioning
         self.finish_pending_change()
         lookup = Lookup.of(keys)
-        if not lookup.size:
+        partitions = self.partitions_of(lookup.rows)
+        if not partitions:
             return
-        partitions = self.partitions_of(lookup.rows) if partitioning else None
         kept = lookup.join(self.read(partitions), keys.columns, "left_anti")
 
         def together(added: DataFrame) -> DataFrame:
             return kept.unionByName(added, allowMissingColumns=True).select(*self._schema().names)
 
-        if partitioning is None:
-            self.replace(together(rows).hint("rebalance"))
-        elif lookup.is_small:
+        if lookup.is_small:
             self._rewrite(partitions, together(cluster(rows, partitioning)))
         else:
             # The join has scattered the kept rows, and every task would write to every partition.

@@ -13,7 +13,7 @@ from thermoload.sinks.tables import Partitioning, StoredTable, by_month, by_rece
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
-# How the large tables can be partitioned. A merge rewrites whole partitions, so large data wants
+# How the tables can be partitioned. A merge rewrites whole partitions, so large data wants
 # fine ones; small data gets larger files from coarse ones.
 LAYOUTS = {"recent-years": by_recent_year, "years": by_year, "months": by_month}
 DEFAULT_LAYOUT = "recent-years"
