@@ -34,7 +34,8 @@ def stored_values(table):
 
 def test_replacing_changes_rows_schema_and_partitioning(spark, table, setting):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    table.replace(rows.table(spark, "name string", [("a",)]), tables.by_hash("name", 4))
+    by_length = tables.Partitioning("part_length", "name", "length({0})")
+    table.replace(rows.table(spark, "name string", [("a",)]), by_length)
     assert rows.tuples(table.read()) == [("a",)]
     table.replace(rows.table(spark, SCHEMA, []), tables.by_month())
     assert (table.read().columns, table.read().count()) == (["date", "value"], 0)

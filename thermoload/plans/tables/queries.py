@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoload.operators import cleaning, summaries
+from thermoload.operators.quality import STUDY_START
 from thermoload.plans import layers
 from thermoload.plans.layers import TODAY
 
@@ -46,11 +47,15 @@ def monthly_region_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_region_demand(layers.clean_demand(spark, data_dir))
 
 
-def regional_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_daily_weather(
+    spark: SparkSession, data_dir: str, since: dt.date = STUDY_START, until: dt.date | None = None
+) -> DataFrame:
     """Daily weather per market, with heating and cooling degree days."""
-    return layers.market_weather(spark, data_dir)
+    return layers.market_weather(spark, data_dir, since, until)
 
 
-def weather_energy_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_energy_joined(
+    spark: SparkSession, data_dir: str, since: dt.date = STUDY_START, until: dt.date | None = None
+) -> DataFrame:
     """The analytical table: each market's daily weather beside its electricity demand."""
-    return layers.joined(spark, data_dir)
+    return layers.joined(spark, data_dir, since, until)

@@ -28,8 +28,9 @@ LAYOUT_NOTE = "_layout.json"
 STAGED_NOTE = "_change/staged.json"
 PUBLISHED_NOTE = "_change/published.json"
 PARTITIONS_NOTE = "_change/rows/_partitions.json"
-
-SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Spark's own mark of a finished write, and the option that turns it off.
+SUCCESS_FILE = "_SUCCESS"
+SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class MissingTableError(FileNotFoundError):
@@ -68,11 +69,6 @@ def by_recent_year(date: str = "date", first_year: int = STUDY_START.year) -> Pa
     return Partitioning("part_year", date, year)
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions for a table that is looked up by ``key``."""
-    return Partitioning("part_bucket", key, f"int(pmod(xxhash64({{0}}), {buckets}))")
-
-
 def cluster(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     """Bring each partition's rows together. Spark splits large partitions over several tasks."""
     return partitioning.place(rows).hint("rebalance", partitioning.column).drop(partitioning.column)
@@ -114,9 +110,10 @@ class StoredTable:
             _writer(rows, partitioning).parquet(f"{incoming}/rows")
             self._write_note(LAYOUT_NOTE, {})
             emptying = _writer(self._no_rows(rows.schema), partitioning)
-            emptying.option(SUCCESS_MARKER, False).parquet(self.path, mode="overwrite")
+            emptying.option(SUCCESS_OPTION, False).parquet(self.path, mode="overwrite")
             files.move_contents(self.spark, f"{incoming}/rows", self.path)
             self._write_layout(rows.schema, partitioning)
+            self._write_note(SUCCESS_FILE, {})
         finally:
             discard()
 
@@ -141,7 +138,7 @@ class StoredTable:
 
         A Parquet folder that some other Spark job has finished is accepted too.
         """
-        if self._has("_SUCCESS") and not self._has(LAYOUT_NOTE):
+        if self._has(SUCCESS_FILE) and not self._has(LAYOUT_NOTE):
             return self.spark.read.schema(schema).parquet(self.path)
         try:
             return self.read().to(StructType.fromDDL(schema))
@@ -160,7 +157,7 @@ class StoredTable:
         return self.read(self.partitions_of(rows))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong in: at most one per month, year or bucket."""
+        """The partitions that ``rows`` belong in: at most one per month of the calendar."""
         partitioning = self.partitioning
         if partitioning is None:
             raise ValueError(f"{self.path} has no partitions, so it can only be replaced whole.")

@@ -14,6 +14,7 @@ from thermoload.operators import events
 from thermoload.operators.changes import UPSERT
 from thermoload.operators.cleaning import clean_weather, convert_weather
 from thermoload.operators.quality import TEMPERATURE_RULES, Inspection
+from thermoload.operators.settings import MarketSettings
 from thermoload.operators.summaries import RECENT_DAYS
 from thermoload.operators.windows import greatest_per_key
 from thermoload.runtime.scratch import materialize
@@ -21,6 +22,16 @@ from thermoload.sinks.tables import by_recent_year
 from thermoload.streaming.batches import BatchTable, KeyedTable
 from thermoload.streaming.runner import StreamJob
 
+UPDATE = ("update_id", "station", "date")
+UPDATE_MEASURES = (
+    "temp_max_c",
+    "temp_min_c",
+    "precipitation_mm",
+    "snowfall_cm",
+    "snow_depth_mm",
+    "data_quality_score",
+    "days_late",
+)
 # A station's conditions, in the order in which they decide which observation is its latest.
 CONDITIONS = ("date", "temp_max_c", "temp_min_c", "precipitation_mm", "data_quality_score")
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -38,6 +49,12 @@ class CleanUpdates(StreamJob):
 
     output_mode = "update"
 
+    def __init__(
+        self, spark: SparkSession, target: str, settings: MarketSettings = MarketSettings()
+    ):
+        super().__init__(spark, target)
+        self.markets = settings.markets
+
     def start(self, *sources: DataFrame, interval: str | None = None) -> StreamingQuery:
         """As for any job. Every id is remembered, so by default the state is kept off the heap."""
         if self.spark.conf.get(STATE_STORE_SETTING, None) is not None:
@@ -50,18 +67,10 @@ class CleanUpdates(StreamJob):
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         upserts = updates.where(F.col("change_type") == UPSERT)
-        deliveries = convert_weather(upserts, "update_id", "received_at").select(
-            "update_id",
-            "station",
-            "date",
-            energy_region().alias("energy_region"),
-            "temp_max_c",
-            "temp_min_c",
-            "precipitation_mm",
-            "snowfall_cm",
-            "snow_depth_mm",
-            "data_quality_score",
-            F.datediff(utc_date("received_at"), "date").alias("days_late"),
+        deliveries = (
+            convert_weather(upserts, "update_id", "received_at")
+            .withColumn("days_late", F.datediff(utc_date("received_at"), "date"))
+            .select(*UPDATE, "latitude", "longitude", *UPDATE_MEASURES)
         )
         # In a stream this is the micro-batch's time, which its replay has too.
         return (
@@ -71,7 +80,8 @@ class CleanUpdates(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new").drop("is_new")
+        region = energy_region(self.markets).alias("energy_region")
+        new = batch.where("is_new").select(*UPDATE, region, *UPDATE_MEASURES)
         inspection = Inspection(new, "weather_updates", TEMPERATURE_RULES)
         self.append("table", inspection.kept, batch_id)
         self.append("violations", inspection.violations(), batch_id)
