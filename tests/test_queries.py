@@ -63,6 +63,7 @@ ORDERED_BY = {
 }
 # Reports that have their rows even without any input.
 FIXED_ROWS = {
+    "demand_refetch_ranges": 10,
     "expectation_report": 7,
     "join_coverage_gaps": 600,
     "weather_refresh_job": 4,
