@@ -10,7 +10,7 @@ from thermoload.llm.attention import Architecture, Network
 from thermoload.llm.scoring import Schedule, score_documents
 from thermoload.llm.subwords import Subwords, word_tokens
 
-NETWORK = Network(Architecture(context=6, stride=4, width=5), (0, 1, 3, 7), start_symbol=6)
+NETWORK = Network(Architecture(context=6, stride=4, width=6), (0, 1, 3, 7), start_symbol=6)
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def log_probabilities(weights, *texts, seed=None):
 
 def test_the_gradient_equals_finite_differences(weights):
     symbols = np.random.default_rng(1).integers(0, 7, 20)
-    (windows,) = NETWORK.windows(symbols, np.array([3, 17]), 99)
+    (windows,) = NETWORK.windows(symbols, np.array([3, 17]), 99, seed=0)
 
     def loss(vector):
         return -NETWORK.log_probabilities(vector, windows)[1].sum() / np.log(2)

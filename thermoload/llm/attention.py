@@ -9,7 +9,7 @@ class. All weights lie in one vector, so that copies of the network are easily a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,7 +19,7 @@ import numpy as np
 from thermoload.llm.tokens import running_sums, spread
 
 # Scores are in bits. They are clipped here, which keeps odds and their ratios within 32-bit floats.
-MAX_SCORE = 45.0
+MAX_SCORE = 55.0
 ADAM_DECAYS = (0.9, 0.98)
 
 
@@ -37,18 +37,27 @@ class Architecture:
     def __post_init__(self) -> None:
         if not 1 <= self.stride <= self.context:
             raise ValueError("The stride must lie between 1 and the length of the context.")
+        if self.width % 2:
+            raise ValueError("The width must be even.")
 
 
 class Windows(NamedTuple):
     """A batch of windows, each within one text."""
 
-    # For each window and place: the symbol before it, and its own.
+    # For each window and place, the symbol before it.
     inputs: np.ndarray
+    # For its last places, the queries: the symbol, its number in the stream, and whether the text
+    # reaches that far.
     targets: np.ndarray
-    # Which token of the stream a place is, and whether this window is the one to predict it.
     tokens: np.ndarray
     predicted: np.ndarray
 
+    @property
+    def distances(self) -> np.ndarray:
+        """How far each place (column) lies before each query (row); negative for the future."""
+        places = np.arange(self.inputs.shape[1])
+        return places[-self.targets.shape[1] :, None] - places
+
 
 class _Weights(NamedTuple):
     embedding: np.ndarray
@@ -60,62 +69,43 @@ class _Weights(NamedTuple):
     to_symbol: np.ndarray
 
 
-def _exponentiate(scores: np.ndarray) -> None:
-    np.exp2(np.clip(scores, -MAX_SCORE, MAX_SCORE, out=scores), out=scores)
-
-
-class _Softmax:
-    """For each hidden state, a softmax over the block of outputs that its target lies in.
-
-    The states come as ``columns``, sorted by target, so each block takes one matrix product.
-    """
-
-    def __init__(
-        self, weights: np.ndarray, bounds: Sequence[int], columns: np.ndarray, targets: np.ndarray
-    ):
-        self.weights = weights
-        edges = np.searchsorted(targets, bounds)
-        sizes, counts = np.diff(bounds), np.diff(edges)
-        firsts = running_sums(np.repeat(counts, sizes))
-        self.truth = (firsts[:-1] - np.repeat(edges[:-1], sizes))[targets] + np.arange(len(targets))
-        self.odds = np.empty(firsts[-1], weights.dtype)
-        self.blocks = [
-            (slice(a, b), slice(left, right), self.odds[firsts[a] : firsts[b]].reshape(b - a, -1))
-            for (a, b), (left, right) in zip(pairwise(bounds), pairwise(edges.tolist()))
-            if right > left
-        ]
-        for outputs, rows, odds in self.blocks:
-            np.matmul(weights[outputs], columns[:, rows], out=odds)
-        _exponentiate(self.odds)
-        ones = np.ones(len(weights), weights.dtype)
-        self.totals = np.concatenate([ones[outputs].dot(odds) for outputs, _, odds in self.blocks])
-
-    def chances(self) -> np.ndarray:
-        """The probability of each row's target."""
-        return self.odds.take(self.truth) / self.totals
-
-    def backward(self, hidden: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        """Fill in the weights' gradient and return that of the states, as rows. Call it once."""
-        self.odds[self.truth] -= self.totals
-        to_hidden, scales = np.empty_like(hidden), 1 / self.totals
-        for outputs, rows, errors in self.blocks:
-            errors *= scales[rows]
-            np.dot(errors, hidden[rows], out=slopes[outputs])
-            np.dot(errors.T, self.weights[outputs], out=to_hidden[rows])
-        return to_hidden
+def _exponentiate(scores: np.ndarray, greatest_possible: float = math.inf) -> None:
+    if greatest_possible > MAX_SCORE:
+        np.clip(scores, -MAX_SCORE, MAX_SCORE, out=scores)
+    np.exp2(scores, out=scores)
+
+
+def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """``table[numbers] += rows`` with repeated numbers, two values at a time."""
+    pair = np.result_type(table, 1j)
+    cells = np.arange(table.size // 2).reshape(len(table), -1).take(numbers, axis=0)
+    np.add.at(table.reshape(-1).view(pair), cells.ravel(), rows.reshape(-1).view(pair))
 
 
 class _Activations(NamedTuple):
     embedded: np.ndarray
-    # These two have a column for each query.
+    # The same, with a column for each place.
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
     # The predicted places in the order of their targets, and a row for each of them.
     places: np.ndarray
     hidden: np.ndarray
-    of_class: _Softmax
-    of_symbol: _Softmax
+
+
+class _Block(NamedTuple):
+    """Both softmaxes, for the hidden states whose targets lie in one class."""
+
+    number: int
+    symbols: slice
+    states: slice
+    # A row for each class and then for each symbol of this one; ``odds`` has a column per state.
+    outputs: np.ndarray
+    odds: np.ndarray
+    # The sums of the two softmaxes, and the cell of each state's target.
+    totals: np.ndarray
+    truth: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -163,87 +153,118 @@ class Network:
         """
         context = self.shape.context
         stride = self.shape.stride if seed is None else context
-        texts, numbers = spread(1 + np.maximum(-((context - lengths) // stride), 0))
+        bounds, overlap = running_sums(lengths), context - stride
+        before = np.roll(symbols, 1)
+        before[bounds[:-1]] = self.start_symbol
+
+        def batches(texts: np.ndarray, starts: np.ndarray, size: int, queries: int):
+            for first in range(0, len(texts), batch):
+                last = bounds[texts[first : first + batch, None] + 1] - 1
+                places = starts[first : first + batch, None] + np.arange(size)
+                tokens = places[:, -queries:].copy()
+                targets = symbols.take(tokens, mode="clip")
+                yield Windows(before.take(places, mode="clip"), targets, tokens, tokens <= last)
+
+        if overlap:
+            yield from batches(np.arange(len(lengths)), bounds[:-1], overlap, overlap)
+        texts, numbers = spread(np.maximum(-((overlap - lengths) // stride), 0))
         if seed is not None:
             order = np.random.default_rng(seed).permutation(len(texts))
             texts, numbers = texts[order], numbers[order]
-        bounds, places = running_sums(lengths), np.arange(context)
-        before = np.roll(symbols, 1)
-        before[bounds[:-1]] = self.start_symbol
-        for start in range(0, len(texts), batch):
-            text, number = texts[start : start + batch, None], numbers[start : start + batch, None]
-            tokens, last = bounds[text] + number * stride + places, bounds[text + 1] - 1
-            predicted = (tokens <= last) & ((number == 0) | (places >= context - stride))
-            tokens = np.minimum(tokens, last)
-            yield Windows(before.take(tokens), symbols.take(tokens), tokens, predicted)
-
-    def _distances(self) -> np.ndarray:
-        """How far each key (row) lies before each query (column); negative for the future."""
-        places = np.arange(self.shape.context)
-        return places - places[:, None]
+        yield from batches(texts, bounds[texts] + numbers * stride, context, stride)
 
     def _forward(self, weights: _Weights, windows: Windows) -> _Activations:
+        asked, distances = slice(-windows.targets.shape[1], None), windows.distances
+        as_query = weights.embedding @ weights.query
         embedded = weights.embedding.take(windows.inputs, axis=0)
-        queries = weights.query @ embedded.mT
-        attention, distances = embedded @ queries, self._distances()
+        keys, queries = embedded.mT.copy(), as_query.take(windows.inputs[:, asked], axis=0)
+        attention = queries @ keys
         _exponentiate(attention)
         attention *= np.where(distances >= 0, np.exp2(weights.distance)[distances], 0)
-        attention /= np.ones(distances.shape, attention.dtype) @ attention
-        attended = attention.mT @ embedded
+        rows = attention.reshape(-1, attention.shape[2])
+        rows *= 1 / rows.dot(np.ones((rows.shape[1], 1), rows.dtype))
+        attended = attention @ embedded
         mixed = attended @ weights.value
-        mixed += embedded
+        mixed += embedded[:, asked]
 
         places = np.flatnonzero(windows.predicted)
         places = places[np.argsort(windows.targets.take(places), kind="stable")]
-        targets = windows.targets.take(places).astype(np.int64)
         hidden = np.tanh(mixed.reshape(-1, self.shape.width).take(places, axis=0))
         hidden[:, -1] = 1
-        columns, count = hidden.T.copy(), len(weights.to_class)
-        classes = np.repeat(np.arange(count), np.diff(np.searchsorted(targets, self.class_bounds)))
-        of_class = _Softmax(weights.to_class, (0, count), columns, classes)
-        of_symbol = _Softmax(weights.to_symbol, self.class_bounds, columns, targets)
-        return _Activations(
-            embedded, queries, attention, attended, places, hidden, of_class, of_symbol
-        )
+        return _Activations(embedded, keys, queries, attention, attended, places, hidden)
+
+    def _blocks(self, weights: _Weights, windows: Windows, state: _Activations) -> Iterator[_Block]:
+        targets = windows.targets.take(state.places).astype(np.int64)
+        edges, classes = np.searchsorted(targets, self.class_bounds), len(weights.to_class)
+        owners, ranks = spread(np.diff(self.class_bounds))
+        row_starts = (classes + ranks) * np.diff(edges)[owners] - edges[owners]
+        truth = row_starts.take(targets) + np.arange(len(targets))
+        sums = np.repeat(np.eye(2, dtype=state.hidden.dtype), [classes, self.class_bounds[-1]], 1)
+        # Hidden units lie between -1 and 1, which bounds the scores.
+        layers = weights.to_class, weights.to_symbol
+        greatest = max(np.einsum("ij->i", np.abs(layer)).max() for layer in layers)
+        spans = zip(pairwise(self.class_bounds), pairwise(edges.tolist()))
+        for number, ((first, end), (left, right)) in enumerate(spans):
+            if right > left:
+                symbols, states = slice(first, end), slice(left, right)
+                outputs = np.concatenate([weights.to_class, weights.to_symbol[symbols]])
+                odds = outputs.dot(state.hidden[states].T.copy())
+                _exponentiate(odds, greatest)
+                totals = sums[:, : len(odds)] @ odds
+                yield _Block(number, symbols, states, outputs, odds, totals, truth[states])
 
     def log_probabilities(
         self, vector: np.ndarray, windows: Windows
     ) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that the windows predict, and the natural logarithm of each one's chance."""
-        state = self._forward(self._parts(vector), windows)
-        logs = np.log(state.of_class.chances()) + np.log(state.of_symbol.chances())
+        weights = self._parts(vector)
+        state = self._forward(weights, windows)
+        parts = (
+            (block.odds[block.number].copy(), block.odds.take(block.truth), block.totals)
+            for block in self._blocks(weights, windows, state)
+        )
+        of_class, of_symbol, totals = (np.concatenate(each, axis=-1) for each in zip(*parts))
+        logs = np.log(of_class / totals[0]) + np.log(of_symbol / totals[1])
         return windows.tokens.take(state.places), logs
 
     def gradient(self, vector: np.ndarray, windows: Windows) -> np.ndarray:
-        """The gradient of the windows' total negative log probability, in bits."""
+        """The gradient of training windows' total negative log probability, in bits."""
         weights, result = self._parts(vector), np.zeros_like(vector)
         slopes, state = self._parts(result), self._forward(weights, windows)
 
-        to_hidden = state.of_class.backward(state.hidden, slopes.to_class)
-        to_hidden += state.of_symbol.backward(state.hidden, slopes.to_symbol)
-        to_hidden *= 1 - np.square(state.hidden)
+        to_hidden, classes = np.empty_like(state.hidden), len(weights.to_class)
+        for block in self._blocks(weights, windows, state):
+            errors, scales = block.odds, 1 / block.totals
+            errors[:classes] *= scales[0]
+            errors[classes:] *= scales[1]
+            errors[block.number] -= 1
+            errors.ravel()[block.truth] -= 1
+            to_outputs = errors.dot(state.hidden[block.states])
+            slopes.to_class[:] += to_outputs[:classes]
+            slopes.to_symbol[block.symbols] = to_outputs[classes:]
+            np.dot(errors.T, block.outputs, out=to_hidden[block.states])
+        squares = np.square(state.hidden, out=state.hidden)
+        to_hidden *= np.subtract(1, squares, out=squares)
         rows = np.zeros(windows.inputs.shape, np.int64)
         rows.put(state.places, np.arange(len(state.places)))
         to_embedded = to_hidden.take(rows, axis=0)
         to_embedded[~windows.predicted] = 0
 
         slopes.value[:] = (state.attended.mT @ to_embedded).sum(axis=0)
-        to_attended = weights.value @ to_embedded.mT
-        to_embedded += state.attention @ to_attended.mT
-        to_scores, distances = state.embedded @ to_attended, self._distances()
-        to_scores -= np.ones(distances.shape, vector.dtype) @ (to_scores * state.attention)
+        to_attended = to_embedded @ weights.value.T.copy()
+        to_embedded += state.attention.mT @ to_attended
+        to_scores = to_attended @ state.keys
+        to_scores -= np.einsum("wqk,wqk->wq", to_scores, state.attention)[..., None]
         to_scores *= state.attention
         to_scores *= math.log(2)
-        past = distances >= 0
-        slopes.distance[:] = np.bincount(distances[past], to_scores.sum(axis=0)[past])
-
-        to_queries = to_scores.mT @ state.embedded
-        slopes.query[:] = (to_queries.mT @ state.embedded).sum(axis=0)
-        to_embedded += to_scores @ state.queries.mT
-        to_embedded += to_queries @ weights.query
-        cells = np.arange(slopes.embedding.size).reshape(slopes.embedding.shape)
-        touched = cells.take(windows.inputs, axis=0)
-        np.add.at(slopes.embedding.reshape(-1), touched.ravel(), to_embedded.ravel())
+        past = windows.distances >= 0
+        slopes.distance[:] = np.bincount(windows.distances[past], to_scores.sum(axis=0)[past])
+
+        to_queries = to_scores @ state.embedded
+        slopes.query[:] = (state.embedded.mT @ to_queries).sum(axis=0)
+        to_embedded += to_scores.mT @ state.queries
+        to_embedded += to_queries @ weights.query.T.copy()
+        _add_rows(slopes.embedding, windows.inputs, to_embedded)
         return result
 
     def train(self, vector: np.ndarray, batches: Iterator[Windows], rate: float) -> np.ndarray:

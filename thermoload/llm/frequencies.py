@@ -14,17 +14,19 @@ def most_frequent(counts: DataFrame, limit: int, within: Sequence[str] = ()) ->
     Equal counts stay or go together. The cut is read off a histogram of the counts, which for ``n``
     occurrences has fewer than ``sqrt(2 n)`` rows. The caller bounds the number of groups.
     """
-    grouped = counts.withColumn("group", F.xxhash64(F.lit(0), *within))
-    downwards = Window.partitionBy("group").orderBy(F.desc("count"))
+    downwards = Window.partitionBy(*within).orderBy(F.desc("count"))
     cuts = (
-        grouped.groupBy("group", "count")
+        counts.groupBy(*within, "count")
         .agg(F.count("*").alias("entries"))
         .withColumn("fits", F.sum("entries").over(downwards) <= limit)
-        .groupBy("group")
+        .groupBy(*within)
         .agg(
             F.min(F.when(F.col("fits"), F.col("count"))).alias("least"),
             F.sum(F.col("count") * F.col("entries")).alias("total"),
         )
     )
-    kept = grouped.join(F.broadcast(cuts), "group").where(F.col("count") >= F.col("least"))
-    return kept.drop("group", "least")
+    if within:
+        marked = counts.join(F.broadcast(cuts), list(within))
+    else:
+        marked = counts.withColumns({name: F.lit(n) for name, n in cuts.first().asDict().items()})
+    return marked.where(F.col("count") >= F.col("least")).drop("least")

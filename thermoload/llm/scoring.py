@@ -34,7 +34,7 @@ from thermoload.runtime.scratch import materialize, releasing_shuffles
 
 SMOOTHING = 0.5
 FREQUENT_WORDS = 200_000
-SCORED_WINDOWS_AT_ONCE = 512
+SCORED_WINDOWS_AT_ONCE = 1280
 # Weights are averaged as integer multiples of this, so that the order of summing doesn't matter.
 WEIGHT_UNIT = 2.0**-20
 
