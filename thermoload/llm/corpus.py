@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoload.functions.evaluation import once
+from thermoload.operators.joins import Lookup
 from thermoload.sources.landing import landed_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -77,6 +78,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns(added).drop(name)
 
 
+def broadcast_if_small(chosen: DataFrame) -> DataFrame:
+    """Store and measure rows about some documents. If they are few, a join moves no text."""
+    lookup = Lookup.of(chosen)
+    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
+
+
 def _join(
     docs: DataFrame, results: DataFrame, on: Columns, how: str
 ) -> tuple[DataFrame, dict[str, str]]:
@@ -87,7 +94,7 @@ def _join(
 
 
 def _filtered(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    joined, names = _join(docs, keys.select(*KEY), key_columns(), how)
+    joined, names = _join(docs, broadcast_if_small(keys.select(*KEY)), key_columns(), how)
     return joined.drop(*names.values())
 
 

@@ -27,7 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.llm.batches import pack, per_row, unpack
-from thermoload.llm.corpus import KEY, MISSING_ID, attach, keyed_texts, only, with_fields, without
+from thermoload.llm.corpus import (
+    KEY,
+    MISSING_ID,
+    attach,
+    broadcast_if_small,
+    keyed_texts,
+    only,
+    with_fields,
+    without,
+)
 from thermoload.llm.sketches import band_keys, fast_sketches, shingle_sets
 from thermoload.llm.tokens import running_sums
 from thermoload.operators.components import connected_components
@@ -214,7 +223,7 @@ def _components(
     buckets = materialize(_shared_buckets(nodes))
     involved = nodes.join(buckets.select("node").distinct(), "node").select("node", "first.*")
     full_set = per_row(partial(_full_sets, rule), "shingles binary")("text")["shingles"]
-    examples = texts.join(involved, list(KEY)).select("node", "text").distinct()
+    examples = texts.join(broadcast_if_small(involved), list(KEY)).select("node", "text").distinct()
     sets = materialize(examples.select("node", full_set.alias("shingles")))
 
     labels = sets.selectExpr("node", "node AS component")
