@@ -21,6 +21,15 @@ SAMPLED_ROWS_PER_TASK = 200
 MAX_SALTED_KEYS = 100_000
 
 
+def name_besides(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the columns of ``tables`` has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{name}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """A generous estimate of what a plain value or a struct of them takes in a hash table."""
     if isinstance(kind, StructType):
@@ -88,28 +97,29 @@ def salted_join(
     sample decides where rows are joined, never whether: a key that it misses is joined unsalted.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
+    key, tasks, salt = (name_besides(name, rows, lookup) for name in ("key", "tasks", "salt"))
     # Equal keys must hash alike on both sides, even if one has them as a narrower type.
     keys = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
-    fingerprint = F.xxhash64(*keys).alias("_key")
+    fingerprint = F.xxhash64(*keys).alias(key)
     hot = materialize(
         rows.select(fingerprint)
         .sample(fraction, seed=0)
-        .groupBy("_key")
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias(tasks))
+        .where(F.col(tasks) > 1)
+        .orderBy(F.desc(tasks))
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce(tasks, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", fingerprint).join(F.broadcast(hot), "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.select("*", fingerprint).join(F.broadcast(hot), key, "left")
+        return marked.withColumn(salt, value).drop(key, tasks)
 
     # The input partition separates even identical rows, and is the same when a task is retried.
     dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*on, salt], how).drop(salt)
 
 
 def as_of_join(
