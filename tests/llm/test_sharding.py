@@ -2,14 +2,15 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests import rows
-from tests.llm.texts import by_id, corpus, plan_of
+from tests.llm.texts import SCHEMA, by_id, corpus, plan_of
 from thermoload.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
 
 
@@ -59,3 +60,34 @@ def test_slots_do_not_depend_on_the_partitioning(spark, setting):
     places = by_id(assign_shards(docs, 2), "shard", "slot")
     setting("spark.sql.shuffle.partitions", 3)
     assert by_id(assign_shards(docs.repartition(5), 2), "shard", "slot") == places
+
+
+def test_the_copies_of_a_row_lie_far_apart_in_their_shard(spark):
+    records = [(n, f"text {n}", "aa", "web") for n in range(201)] * 3
+    slots = defaultdict(list)
+    for doc_id, slot in rows.tuples(
+        assign_shards(rows.table(spark, SCHEMA, records), 1), "doc_id", "slot"
+    ):
+        slots[doc_id].append(slot)
+    assert sorted(slot for own in slots.values() for slot in own) == list(range(603))
+    assert min(b - a for own in slots.values() for a, b in pairwise(sorted(own))) >= 603 // 8
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_scattered_under_any_partitioning(spark):
+    records = [(n, f"text {n}", "aa", "web") for n in range(800)] + [(None,) * 4] * 400
+    extras = {name: F.lit("mine") for name in ("count", "_turn", "_part", "_before", "_total")}
+    docs = rows.table(spark, SCHEMA, records).withColumns(extras)
+
+    def ids_by_slot(table):
+        sharded = assign_shards(table, 1, crowd_bytes=10_000)
+        assert sharded.columns == [*docs.columns, "shard", "slot"]
+        assert not re.search("Python|Arrow|Pandas", plan_of(sharded))
+        found = sorted(sharded.collect(), key=lambda row: row.slot)
+        assert [row.slot for row in found] == list(range(1200))
+        assert {row[name] for row in found for name in extras} == {"mine"}
+        return [row.doc_id for row in found]
+
+    ids = ids_by_slot(docs)
+    assert Counter(ids) == Counter(record[0] for record in records)
+    assert max(len(list(run)) for _, run in groupby(ids)) < 12
+    assert ids_by_slot(docs.repartition(5)) == ids

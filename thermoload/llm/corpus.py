@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoload.functions.evaluation import once
-from thermoload.operators.joins import Lookup
+from thermoload.operators.joins import Lookup, name_besides, salted_join
 from thermoload.sources.landing import landed_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # What tells documents apart in intermediate tables, even where ids are missing or repeated.
 KEY = ("id", "text_hash")
 MISSING_ID = 2**63 - 1
+# A row that is repeated more often than this is joined to its results in several tasks.
+COPIES_PER_TASK = 50_000
 
 Columns = Mapping[str, Column]
 
@@ -58,11 +60,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    name = f"_{name}"
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
+    return name_besides(name, rows)
 
 
 def fields(**columns: Column) -> Column:
@@ -84,17 +82,28 @@ def broadcast_if_small(chosen: DataFrame) -> DataFrame:
     return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
 
 
+def _has_hot_id(docs: DataFrame) -> bool:
+    """Whether some :data:`KEY` could overload a task. Telling takes the ids alone, not the texts."""
+    copies = docs.groupBy(key_columns()["id"]).count()
+    return not copies.where(F.col("count") > COPIES_PER_TASK).isEmpty()
+
+
 def _join(
-    docs: DataFrame, results: DataFrame, on: Columns, how: str
+    docs: DataFrame, results: DataFrame, on: Columns, how: str, shuffled: bool
 ) -> tuple[DataFrame, dict[str, str]]:
     """Join under working names. Keys are computed first, so unwanted texts aren't shuffled."""
     names = {name: unused_name(docs, name) for name in results.columns}
     keys = {names[name]: value for name, value in on.items()}
-    return docs.withColumns(keys).join(results.toDF(*names.values()), list(keys), how), names
+    keyed, renamed = docs.withColumns(keys), results.toDF(*names.values())
+    if shuffled and _has_hot_id(docs):
+        return salted_join(keyed, renamed, list(keys), how, COPIES_PER_TASK), names
+    return keyed.join(renamed, list(keys), how), names
 
 
 def _filtered(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    joined, names = _join(docs, broadcast_if_small(keys.select(*KEY)), key_columns(), how)
+    lookup = Lookup.of(keys.select(*KEY))
+    chosen = F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
+    joined, names = _join(docs, chosen, key_columns(), how, shuffled=not lookup.is_small)
     return joined.drop(*names.values())
 
 
@@ -106,12 +115,13 @@ def attach(
 ) -> DataFrame:
     """Add to ``docs`` what ``results`` holds about them, in at most one row per key.
 
-    ``on`` maps the key columns of ``results`` to expressions over ``docs``; the default is
-    :data:`KEY`. ``derive`` gets the other columns, null without a match, and returns a struct of
-    the columns to add. Without it they are added as they are.
+    The key is :data:`KEY`, and a much repeated one is salted. For broadcast ``results``, ``on`` can
+    map other key columns to expressions over ``docs``. ``derive`` gets the remaining columns, null
+    without a match, and returns a struct of the columns to add. Without it they are added as they
+    are.
     """
-    on = on or key_columns()
-    joined, names = _join(docs, results, on, "left")
+    shuffled, on = on is None, on or key_columns()
+    joined, names = _join(docs, results, on, "left", shuffled)
     found = {name: F.col(names[name]) for name in names if name not in on}
     extended = with_fields(joined, derive(found)) if derive else joined.withColumns(found)
     return extended.drop(*names.values())

@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from thermoload.llm.attention import Architecture, Network
 from thermoload.llm.batches import BATCH_BYTES, flat_map, pack, per_row, unpack
 from thermoload.llm.corpus import KEY, attach, key_columns, whole_text, with_fields
+from thermoload.llm.crowds import scatter_crowds
 from thermoload.llm.frequencies import most_frequent
 from thermoload.llm.subwords import Subwords, word_tokens
 from thermoload.llm.tokens import running_sums
+from thermoload.operators.joins import Lookup
 from thermoload.runtime.scratch import materialize, releasing_shuffles
 
 SMOOTHING = 0.5
@@ -37,6 +39,8 @@ FREQUENT_WORDS = 200_000
 SCORED_WINDOWS_AT_ONCE = 1280
 # Weights are averaged as integer multiples of this, so that the order of summing doesn't matter.
 WEIGHT_UNIT = 2.0**-20
+# The copies of one row stay together while their words fill less than this share of a shard.
+CROWD_SHARE = 0.1
 
 ENCODED = "n_tokens bigint, frequent_logs double, rare_words array<string>, ids binary"
 
@@ -153,10 +157,18 @@ def _train_phase(
     return (sums[:-1] / sums[-1]).astype(np.float32) if len(sums) else weights
 
 
+def _in_turns(training: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each row's ``ids`` and its ``turn``, from 0 to 1. Copies that would swell a shard part ways."""
+    turn = F.xxhash64(F.lit(schedule.seed), *KEY).alias("turn")
+    is_crowd = (F.count("*") > 1) & (F.sum("n_tokens") > CROWD_SHARE * schedule.tokens_per_shard)
+    crowds = training.groupBy(turn).agg(is_crowd.alias("is_crowd")).where("is_crowd")
+    scattered = scatter_crowds(training.select("ids", turn), Lookup.of(crowds.select("turn")))
+    return scattered.withColumn("turn", F.shiftrightunsigned("turn", 11) / 2**53)
+
+
 def _train(training: DataFrame, tokens: int, alphabet: _Alphabet, schedule: Schedule) -> np.ndarray:
     weights = alphabet.network.initial_weights(alphabet.frequencies, schedule.seed)
-    turn = F.shiftrightunsigned(F.xxhash64(F.lit(schedule.seed), *KEY), 11) / 2**53
-    dealt = training.select("ids", turn.alias("turn"))
+    dealt = _in_turns(training, schedule)
     for (start, _), (end, rate) in pairwise([(0, 0), *schedule.phases]):
         count = max(math.ceil(tokens * (end - start) / schedule.tokens_per_shard), 1)
         # Training is far costlier than its bytes suggest, so each shard gets a task of its own.

@@ -20,6 +20,8 @@ from thermoload.llm.corpus import (
     unused_name,
     with_fields,
 )
+from thermoload.llm.crowds import scatter_crowds
+from thermoload.operators.joins import Lookup
 from thermoload.runtime.scratch import materialize
 
 # The multiplier of the paper's 64-bit linear congruential generator.
@@ -27,6 +29,11 @@ MULTIPLIER = 2862933555777941757
 # A key jumps about ln(shards) times. More than these have a chance below 1e-50, and raise an error.
 MAX_JUMPS = 128
 STRETCHES_PER_TASK = 4
+# A shard's sorted rows are dealt out like cards into so many piles, which parts the copies of a row.
+PILES = 8
+# Copies of one row that weigh more than this together are numbered in many tasks.
+CROWD_BYTES = 64 << 20
+BYTES_BESIDE_TEXT = 128
 
 
 def _whole(number: int) -> Column:
@@ -65,38 +72,67 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump_hash(F.xxhash64(key.cast("string")), shards)
 
 
+def _dealt(rank: Column, total: Column) -> Column:
+    """The place of one of ``total`` cards, once they are dealt into piles and those are stacked."""
+    pile = rank % PILES
+    least_height, level = (F.call_function("div", each, F.lit(PILES)) for each in (total, rank))
+    return pile * least_height + F.least(pile, total % PILES) + level
+
+
+def _stretches(groups: DataFrame, stretch: Column) -> DataFrame:
+    """For each stretch, how many of its shard's ``total`` rows come ``before`` it.
+
+    These are a few rows per shuffle partition, or two per shard, whatever the number of documents.
+    """
+    shard = Window.partitionBy("shard")
+    before = F.sum("count").over(shard.orderBy("stretch")) - F.col("count")
+    total = F.sum("count").over(shard)
+    return materialize(
+        groups.groupBy("shard", stretch.alias("stretch"))
+        .agg(F.sum("count").alias("count"))
+        .select("shard", "stretch", before.alias("before"), total.alias("total"))
+    )
+
+
 def assign_shards(
-    docs: DataFrame, shards: int, key: Column | None = None, shuffle_by: Column | None = None
+    docs: DataFrame,
+    shards: int,
+    key: Column | None = None,
+    shuffle_by: Column | None = None,
+    crowd_bytes: int = CROWD_BYTES,
 ) -> DataFrame:
     """Add each row's ``shard``, decided by ``key`` (default ``doc_id``), and ``slot`` within it.
 
-    Slots count from 0 without gaps, in the order of a hash of the document and of ``shuffle_by``,
-    which can be a seed or an epoch. A shard is numbered in many stretches side by side, each
-    starting where the counts of the earlier ones end.
+    Slots count from 0 without gaps. Their order follows from a hash of the document and of
+    ``shuffle_by``, which can be a seed or an epoch. A shard is numbered in many stretches side by
+    side, each starting where the counts of the earlier ones end.
 
-    Rows with equal keys, null included, share a shard. Repeated rows get neighboring slots, and
-    null or empty texts are placed like any other. Other columns pass through unless a result has
-    their name, and an empty table stays empty.
+    Rows with equal keys, null included, share a shard. Up to eight copies of a row lie an eighth of
+    their shard apart, so that training doesn't meet them in one batch. Copies that together exceed
+    ``crowd_bytes`` are scattered over all stretches. Null or empty texts are placed like any other.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     key = F.col("doc_id") if key is None else key
+    turn, before, total = (unused_name(docs, name) for name in ("turn", "before", "total"))
     order = F.xxhash64(*key_columns().values(), F.lit(shuffle_by))
+    placed = with_fields(docs, fields(shard=shard_of(key, shards), **{turn: order}))
+
+    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_BESIDE_TEXT)
+    count = F.count("*")
+    is_crowd = ((count > 1) & (weight > crowd_bytes)).alias("is_crowd")
+    groups = materialize(placed.groupBy("shard", turn).agg(count.alias("count"), is_crowd))
+    crowds = Lookup.of(groups.where("is_crowd").select(turn))
+    if crowds.size:
+        placed = scatter_crowds(placed, crowds)
+        groups = placed.select("shard", turn, F.lit(1).alias("count"))
+
     stretch_bits = math.ceil(STRETCHES_PER_TASK * shuffle_partitions(docs) / shards).bit_length()
-    stretch = F.shiftright(order, 64 - stretch_bits)
-    placed = with_fields(docs, fields(shard=shard_of(key, shards)))
-
-    # A few rows per shuffle partition, or one per shard, whatever the number of documents.
-    earlier = Window.partitionBy("shard").orderBy("stretch")
-    first_slots = materialize(
-        placed.groupBy("shard", stretch.alias("stretch"))
-        .count()
-        .select("shard", "stretch", (F.sum("count").over(earlier) - F.col("count")).alias("slot"))
-    )
-    on = {"shard": F.col("shard"), "stretch": stretch}
-    started = attach(placed, F.broadcast(first_slots), on=on)
-    turn = unused_name(started, "turn")
-    within = Window.partitionBy("shard", "slot").orderBy(turn, "doc_id")
-    slot = F.col("slot") + F.row_number().over(within) - 1
-    return started.withColumn(turn, order).withColumn("slot", slot).drop(turn)
+    stretch = F.shiftright(turn, 64 - stretch_bits)
+    counted = _stretches(groups, stretch).toDF("shard", "stretch", before, total)
+    started = attach(placed, F.broadcast(counted), on={"shard": F.col("shard"), "stretch": stretch})
+    within = Window.partitionBy("shard", before).orderBy(turn, "doc_id")
+    ranked = started.withColumn("slot", F.col(before) + F.row_number().over(within) - 1)
+    return ranked.withColumn("slot", _dealt(F.col("slot"), F.col(total))).drop(turn, before, total)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> DataFrame:
