@@ -56,7 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``, in place of any columns of those names.
 
-    Rows with the same id, null included, share a shard and have slots of their own.
+    Rows with the same id, null included, share a shard and have slots of their own. The copies that
+    mixing made of a document lie far apart in it.
     """
     return assign_shards(docs, SHARDS)
 
