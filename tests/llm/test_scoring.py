@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, corpus
 from thermoload.llm.attention import Architecture, Network
+from thermoload.llm.queries import language_model_scores
 from thermoload.llm.scoring import Schedule, score_documents
 from thermoload.llm.subwords import Subwords, word_tokens
 
@@ -89,3 +90,9 @@ def test_the_network_learns_what_only_attention_can_see_under_any_partitioning(s
 
     again = by_id(score_documents(docs.repartition(3), frequent_words=1, **options), *measures)
     assert np.array(again) == pytest.approx(np.array(found), rel=1e-6)
+
+
+def test_with_millions_of_words_the_network_beats_word_counts_on_held_out_text(spark, samples):
+    held_out = language_model_scores(spark, str(samples / "sf0.1")).where("held_out")
+    network, unigram = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert unigram < network < 0

@@ -9,7 +9,7 @@ class. All weights lie in one vector, so that copies of the network are easily a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -267,14 +267,20 @@ class Network:
         _add_rows(slopes.embedding, windows.inputs, to_embedded)
         return result
 
-    def train(self, vector: np.ndarray, batches: Iterator[Windows], rate: float) -> np.ndarray:
-        """The weights after one step of Adam (Kingma and Ba 2015) for each batch."""
+    def train(
+        self, vector: np.ndarray, batches: Iterator[Windows], rate: Callable[[int], float]
+    ) -> np.ndarray:
+        """The weights after one step of Adam (Kingma and Ba 2015) for each batch.
+
+        ``rate`` gives the learning rate from the number of tokens seen so far.
+        """
         vector, mean, power = vector.copy(), np.zeros_like(vector), np.zeros_like(vector)
-        fast, slow = ADAM_DECAYS
+        (fast, slow), seen = ADAM_DECAYS, 0
         for step, windows in enumerate(batches, start=1):
             gradient = self.gradient(vector, windows)
             mean += (1 - fast) * (gradient - mean)
             power += (1 - slow) * (np.square(gradient) - power)
             # The mean is left biased towards zero, which makes the first steps a warm-up.
-            vector -= rate * mean / (np.sqrt(power / (1 - slow**step)) + 1e-4)
+            vector -= rate(seen) * mean / (np.sqrt(power / (1 - slow**step)) + 1e-4)
+            seen += int(np.count_nonzero(windows.predicted))
         return vector

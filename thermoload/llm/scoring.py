@@ -37,6 +37,7 @@ from thermoload.runtime.scratch import materialize, releasing_shuffles
 SMOOTHING = 0.5
 FREQUENT_WORDS = 200_000
 SCORED_WINDOWS_AT_ONCE = 1280
+SMALLEST_BATCH = 8
 # Weights are averaged as integer multiples of this, so that the order of summing doesn't matter.
 WEIGHT_UNIT = 2.0**-20
 # The copies of one row stay together while their words fill less than this share of a shard.
@@ -49,14 +50,16 @@ ENCODED = "n_tokens bigint, frequent_logs double, rare_words array<string>, ids
 class Schedule:
     """How the one pass over the training documents is laid out."""
 
-    # The share of the documents that has been seen when each phase ends, and its learning rate.
+    # The share of the documents that has been seen when each phase ends, and the learning rate
+    # that it moves to in a straight line. Ending at 0 settles the noise of the last steps.
     phases: tuple[tuple[float, float], ...] = (
         (1 / 32, 0.05),
         (1 / 8, 0.05),
         (1 / 2, 0.04),
-        (1, 0.03),
+        (1, 0.0),
     )
     tokens_per_shard: int = 1_500_000
+    # For a full shard. A smaller one takes as many steps, with fewer windows in each.
     windows_per_step: int = 448
     seed: int = 0
 
@@ -138,17 +141,24 @@ def _subword_counts(training: DataFrame, end_id: int) -> np.ndarray:
 
 
 def _train_phase(
-    shards: DataFrame, alphabet: _Alphabet, weights: np.ndarray, rate: float, schedule: Schedule
+    shards: DataFrame,
+    alphabet: _Alphabet,
+    weights: np.ndarray,
+    rates: tuple[float, float],
+    schedule: Schedule,
 ) -> np.ndarray:
     """The mean of the copies that the shards train, weighted by their numbers of tokens."""
+    first, last = rates
 
     def train(shard: pa.Table) -> pa.Table:
         ids, lengths = alphabet.read(shard.sort_by("turn")["ids"])
         network, symbols = alphabet.network, alphabet.symbols[ids]
-        batches = network.windows(symbols, lengths, schedule.windows_per_step, schedule.seed)
-        # A last entry of 1 adds up to the divisor of the mean.
-        copy = np.append(network.train(weights, batches, rate).astype(np.float64), 1)
         percent_full = math.ceil(100 * len(ids) / schedule.tokens_per_shard)
+        size = max(schedule.windows_per_step * min(percent_full, 100) // 100, SMALLEST_BATCH)
+        batches = network.windows(symbols, lengths, size, schedule.seed)
+        trained = network.train(weights, batches, lambda n: first + (last - first) * n / len(ids))
+        # A last entry of 1 adds up to the divisor of the mean.
+        copy = np.append(trained.astype(np.float64), 1)
         units = percent_full * np.rint(copy / WEIGHT_UNIT).astype(np.int64)
         return pa.table({"weight": np.arange(len(copy)), "units": units})
 
@@ -158,7 +168,7 @@ def _train_phase(
 
 
 def _in_turns(training: DataFrame, schedule: Schedule) -> DataFrame:
-    """Each row's ``ids`` and its ``turn``, from 0 to 1. Copies that would swell a shard part ways."""
+    """Each row's ``ids`` and its ``turn``, from 0 to 1. A crowd of copies gets many turns."""
     turn = F.xxhash64(F.lit(schedule.seed), *KEY).alias("turn")
     is_crowd = (F.count("*") > 1) & (F.sum("n_tokens") > CROWD_SHARE * schedule.tokens_per_shard)
     crowds = training.groupBy(turn).agg(is_crowd.alias("is_crowd")).where("is_crowd")
@@ -169,7 +179,8 @@ def _in_turns(training: DataFrame, schedule: Schedule) -> DataFrame:
 def _train(training: DataFrame, tokens: int, alphabet: _Alphabet, schedule: Schedule) -> np.ndarray:
     weights = alphabet.network.initial_weights(alphabet.frequencies, schedule.seed)
     dealt = _in_turns(training, schedule)
-    for (start, _), (end, rate) in pairwise([(0, 0), *schedule.phases]):
+    outset = (0, schedule.phases[0][1])
+    for (start, first_rate), (end, last_rate) in pairwise([outset, *schedule.phases]):
         count = max(math.ceil(tokens * (end - start) / schedule.tokens_per_shard), 1)
         # Training is far costlier than its bytes suggest, so each shard gets a task of its own.
         shards = (
@@ -177,7 +188,7 @@ def _train(training: DataFrame, tokens: int, alphabet: _Alphabet, schedule: Sche
             .withColumn("shard", F.pmod(F.hash("turn"), count))
             .repartitionById(count, "shard")
         )
-        weights = _train_phase(shards, alphabet, weights, rate, schedule)
+        weights = _train_phase(shards, alphabet, weights, (first_rate, last_rate), schedule)
     return weights
 
 
