@@ -48,7 +48,11 @@ def test_results_reach_a_repeated_row_in_several_tasks(docs, setting, monkeypatc
     assert max(Counter(row.task for row in attached).values()) < 500
 
     repeated = results.where("length = 4")
-    assert (corpus.only(docs, repeated).count(), corpus.without(docs, repeated).count()) == (800, 100)
+    assert corpus.only(docs, repeated).count() == 800
+    assert corpus.without(docs, repeated).count() == 100
+    joined = corpus.join_texts(texts, repeated).select(F.spark_partition_id().alias("task"))
+    tasks = Counter(rows.values(joined, "task"))
+    assert tasks.total() == 800 and max(tasks.values()) < 500
 
 
 def test_every_copy_counts_in_training_and_all_get_one_score(docs):

@@ -76,16 +76,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns(added).drop(name)
 
 
-def broadcast_if_small(chosen: DataFrame) -> DataFrame:
-    """Store and measure rows about some documents. If they are few, a join moves no text."""
-    lookup = Lookup.of(chosen)
-    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
+def _has_hot_id(rows: DataFrame, ids: Column) -> bool:
+    """Whether some :data:`KEY` could overload a task. This reads the ids, not the texts."""
+    return not rows.groupBy(ids).count().where(F.col("count") > COPIES_PER_TASK).isEmpty()
 
 
-def _has_hot_id(docs: DataFrame) -> bool:
-    """Whether some :data:`KEY` could overload a task. Telling takes the ids alone, not the texts."""
-    copies = docs.groupBy(key_columns()["id"]).count()
-    return not copies.where(F.col("count") > COPIES_PER_TASK).isEmpty()
+def join_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Join :func:`keyed_texts` to rows about some documents; a much repeated key is salted."""
+    if _has_hot_id(texts, F.col("id")):
+        return salted_join(texts, chosen, KEY, rows_per_task=COPIES_PER_TASK)
+    return texts.join(chosen, list(KEY))
 
 
 def _join(
@@ -95,7 +95,7 @@ def _join(
     names = {name: unused_name(docs, name) for name in results.columns}
     keys = {names[name]: value for name, value in on.items()}
     keyed, renamed = docs.withColumns(keys), results.toDF(*names.values())
-    if shuffled and _has_hot_id(docs):
+    if shuffled and _has_hot_id(docs, on["id"]):
         return salted_join(keyed, renamed, list(keys), how, COPIES_PER_TASK), names
     return keyed.join(renamed, list(keys), how), names
 

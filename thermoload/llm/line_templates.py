@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoload.functions.evaluation import once
-from thermoload.llm.corpus import KEY, WORD, Columns, attach, fields, keyed_texts, whole_text
+from thermoload.llm.corpus import (
+    KEY,
+    WORD,
+    Columns,
+    attach,
+    fields,
+    join_texts,
+    keyed_texts,
+    whole_text,
+)
 from thermoload.operators.joins import lookup_join
 from thermoload.runtime.scratch import materialize, releasing_shuffles
 
@@ -97,7 +106,7 @@ def _spelled_out(uses: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct(*SHAPE, "documents", "example.number")).alias("wanted"))
     )
     lines = (
-        texts.join(wanted, list(KEY))
+        join_texts(texts, wanted)
         .select(once(F.split("text", "\n")).alias("lines"), "wanted")
         .selectExpr("inline(transform(wanted, each -> struct(each, lines[each.number] AS line)))")
         .select("each.*", "line")

@@ -31,7 +31,7 @@ from thermoload.llm.corpus import (
     KEY,
     MISSING_ID,
     attach,
-    broadcast_if_small,
+    join_texts,
     keyed_texts,
     only,
     with_fields,
@@ -40,7 +40,7 @@ from thermoload.llm.corpus import (
 from thermoload.llm.sketches import band_keys, fast_sketches, shingle_sets
 from thermoload.llm.tokens import running_sums
 from thermoload.operators.components import connected_components
-from thermoload.operators.joins import lookup_join, salted_join
+from thermoload.operators.joins import Lookup, lookup_join, salted_join
 from thermoload.runtime.scratch import materialize, materialize_measured, releasing_shuffles
 
 # A side of a tile holds about this weight of nodes. A node weighs its shingles plus a constant,
@@ -222,8 +222,10 @@ def _components(
     """The ``component`` of each ``node`` that shares a bucket."""
     buckets = materialize(_shared_buckets(nodes))
     involved = nodes.join(buckets.select("node").distinct(), "node").select("node", "first.*")
+    wanted = Lookup.of(involved)
+    found = wanted.join(texts, KEY) if wanted.is_small else join_texts(texts, wanted.rows)
+    examples = found.select("node", "text").distinct()
     full_set = per_row(partial(_full_sets, rule), "shingles binary")("text")["shingles"]
-    examples = texts.join(broadcast_if_small(involved), list(KEY)).select("node", "text").distinct()
     sets = materialize(examples.select("node", full_set.alias("shingles")))
 
     labels = sets.selectExpr("node", "node AS component")

@@ -29,7 +29,7 @@ MULTIPLIER = 2862933555777941757
 # A key jumps about ln(shards) times. More than these have a chance below 1e-50, and raise an error.
 MAX_JUMPS = 128
 STRETCHES_PER_TASK = 4
-# A shard's sorted rows are dealt out like cards into so many piles, which parts the copies of a row.
+# A shard's sorted rows are dealt like cards into so many piles, which parts the copies of a row.
 PILES = 8
 # Copies of one row that weigh more than this together are numbered in many tasks.
 CROWD_BYTES = 64 << 20
