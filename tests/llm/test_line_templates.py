@@ -24,26 +24,40 @@ def dropped_by_brute_force(texts, least):
         cuts = [len(rest) * part // parts for part in range(parts + 1)]
         return [(len(shape), shape[:2], n, rest[cuts[n] : cuts[n + 1]]) for n in range(parts)]
 
-    def cells(shape):
-        return [(len(shape), shape[:2], at, token) for at, token in enumerate(shape)]
-
-    def template(shape):
-        counts = [support[cell] for cell in cells(shape)]
-        constant = sorted(counts)[allowed(shape)]
-        return tuple("<*>" if 2 * n <= constant else token for token, n in zip(shape, counts))
+    def merge(shape, centre):
+        same_leaf = (len(shape), shape[:2]) == (len(centre), centre[:2])
+        return same_leaf and sum(a != b for a, b in zip(shape, centre)) <= allowed(shape)
 
     shapes = [[shape_of(line) for line in text.split("\n")] for text in texts]
     load = Counter(each for lines in shapes for shape in lines for each in branches(shape))
     busy = [{s for s in each if s and max(map(load.get, branches(s))) >= least} for each in shapes]
-    support = Counter(cell for lines in busy for shape in lines for cell in cells(shape))
     users = defaultdict(set)
     for number, lines in enumerate(busy):
         for shape in lines:
-            users[template(shape)].add(number)
-    return [
-        [at for at, s in enumerate(lines) if s in parsed and len(users[template(s)]) >= least]
-        for lines, parsed in zip(shapes, busy)
-    ]
+            users[shape].add(number)
+    dropped = set()
+    for centre in users:
+        members = [shape for shape in users if merge(shape, centre)]
+        if len(set().union(*map(users.get, members))) >= least:
+            dropped.update(members)
+    return [[at for at, shape in enumerate(lines) if shape in dropped] for lines in shapes]
+
+
+def varied(words, positions, seed):
+    others = fresh(len(words), f"variant {seed}")
+    return [others[at] if at in positions else word for at, word in enumerate(words)]
+
+
+def test_one_off_variants_join_a_hot_line_and_count_towards_a_rare_one(spark):
+    hot, rare, too_rare = (fresh(11, seed) for seed in ("hot", "rare", "too rare"))
+    going = [hot] * 5 + [varied(hot, {at}, at) for at in range(2, 11)]
+    going += [varied(hot, {2, 6, 10}, "three")]
+    going += [rare] * 2 + [varied(rare, {at}, at) for at in (2, 3, 5)]
+    staying = [varied(hot, {2, 3, 4, 5}, "four")]
+    staying += [too_rare] * 2 + [varied(too_rare, {at}, at) for at in (2, 3)]
+    docs = corpus(spark, going + staying)
+    dropped = by_id(drop_template_lines(docs), "dropped_lines")
+    assert dropped == [[0]] * len(going) + [[]] * len(staying)
 
 
 def test_values_and_variable_fields_are_generalised_and_everything_else_stays(spark):

@@ -7,15 +7,19 @@ After He, Zhu, Zheng and Lyu, "Drain: an online log parsing approach with fixed
 2. The number of tokens and the leading tokens lead to a *leaf* of the tree.
 3. The rest of a line that may have ``k`` variable fields is cut into ``k + 1`` *branches*, so that
    the lines of one template agree in at least one. Only lines on a busy branch are parsed further.
-4. Among those, a token is a variable field if, at its position in the leaf, it is at most half as
-   common as the line's ``k + 1``-th rarest token. Masking the fields gives the line's *template*.
+4. Among those, the shapes of a leaf that differ from one of them, the *centre*, in at most ``k``
+   tokens merge into its *template*, which counts the documents of them all.
+
+Every shape is a centre, so whenever a wording with ``k`` fields fits enough documents, all its
+lines are found. Comparing shapes with the most frequent ones settles large groups in linear work;
+only what that leaves open is compared with every shape that could be near it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoload.functions.evaluation import once
@@ -29,12 +33,13 @@ from thermoload.llm.corpus import (
     keyed_texts,
     whole_text,
 )
-from thermoload.operators.joins import lookup_join
-from thermoload.runtime.scratch import materialize, releasing_shuffles
+from thermoload.operators.joins import lookup_join, salted_join
+from thermoload.runtime.scratch import materialize, materialize_measured, releasing_shuffles
 
 WILDCARD = "<*>"
 VALUE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S++"
 SHAPE = ["leaf", "shape"]
+CENTRE = ["leaf", "centre"]
 
 
 @dataclass(frozen=True)
@@ -96,12 +101,15 @@ def _on_busy_branches(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return found.groupBy(*KEY, *SHAPE).agg(F.collect_set("number").alias("numbers"))
 
 
-def _spelled_out(uses: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``tokens`` of each shape, read from one of its lines, and its number of ``documents``."""
+def _spelled_out(uses: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``tokens`` of each shape, and as many of its ``documents`` as prove that it recurs."""
+    rank = F.row_number().over(Window.partitionBy(*SHAPE).orderBy(*KEY))
     example = F.min(F.struct(*KEY, F.array_min("numbers").alias("number")))
     wanted = (
-        uses.groupBy(*SHAPE)
-        .agg(F.count("*").alias("documents"), example.alias("example"))
+        uses.withColumn("rank", rank)
+        .where(F.col("rank") <= tree.min_documents)
+        .groupBy(*SHAPE)
+        .agg(F.collect_list(F.struct(*KEY)).alias("documents"), example.alias("example"))
         .groupBy(*(F.col("example")[name].alias(name) for name in KEY))
         .agg(F.collect_list(F.struct(*SHAPE, "documents", "example.number")).alias("wanted"))
     )
@@ -114,57 +122,104 @@ def _spelled_out(uses: DataFrame, texts: DataFrame) -> DataFrame:
     return lines.distinct().select(*SHAPE, "documents", _shape(F.col("line")).alias("tokens"))
 
 
-def _generalized(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each shape."""
-    cells = shapes.select(*SHAPE, "documents", F.posexplode("tokens").alias("position", "token"))
-    cells = cells.withColumn("cell", F.xxhash64("leaf", "position", "token")).drop("token")
-    shared = (
-        cells.groupBy("cell")
-        .agg(F.sum("documents").alias("support"), F.count("*").alias("shapes"))
-        .where("shapes > 1")
-        .drop("shapes")
-    )
-    cell = fields(support=F.coalesce("support", "documents"), position=F.col("position"))
+def _rarest_cells(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each shape's ``k + 1`` rarest tokens in their places; shapes that merge share a ``cell``."""
+    cells = shapes.select(*SHAPE, F.size("documents").alias("weight"), F.posexplode("tokens"))
+    cells = cells.select(*SHAPE, "weight", F.xxhash64("leaf", "pos", "col").alias("cell"))
+    shared = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
+    cell = fields(support=F.coalesce("support", F.lit(1)), cell=F.col("cell"))
     rarest = F.slice(
         F.sort_array(F.collect_list(cell)), 1, tree.fields_allowed(F.count("*").cast("int")) + 1
     )
-    constant = F.element_at("rarest", -1)["support"]
-    variable = F.filter("rarest", lambda each: 2 * each["support"] <= constant)["position"]
-    masked = F.transform(
-        "tokens",
-        lambda token, at: F.when(F.array_contains("variable", at), WILDCARD).otherwise(token),
-    )
     return (
         lookup_join(cells, shared, ["cell"], "left")
-        .groupBy(*SHAPE)
+        .groupBy(*SHAPE, "weight")
         .agg(rarest.alias("rarest"))
-        .select(*SHAPE, variable.alias("variable"))
-        .join(shapes, SHAPE)
-        .select(*SHAPE, F.array_join(masked, " ").alias("template"))
+        .select(*SHAPE, "weight", F.explode("rarest.cell").alias("cell"))
+    )
+
+
+@dataclass(frozen=True)
+class _Shapes:
+    """The shapes on busy branches, ready to be compared."""
+
+    tree: TemplateTree
+    spelled: DataFrame
+    cells: DataFrame
+
+    def around(self, centres: DataFrame) -> DataFrame:
+        """Every shape that merges with each of ``centres``, a table of leaves and shapes."""
+        probes = self.cells.join(centres.toDF(*SHAPE), SHAPE, "left_semi")
+        return self._merging(probes.select("cell", F.col("shape").alias("centre")))
+
+    def around_leaders(self) -> DataFrame:
+        """The shapes that merge with the most frequent shape of one of their cells."""
+        leader = F.max(F.struct("weight", "shape"))["shape"]
+        return self._merging(self.cells.groupBy("cell").agg(leader.alias("centre")))
+
+    def _merging(self, probes: DataFrame) -> DataFrame:
+        """The close pairs of shape and ``centre`` in a cell, with their ``variable`` positions."""
+        pairs = self.cells.join(probes, "cell").select(*SHAPE, "centre").distinct()
+        centres = self.spelled.select(*SHAPE, "tokens").toDF(*CENTRE, "wording")
+        wording = F.col("wording")
+        differing = F.transform("tokens", lambda token, at: F.when(token != wording[at], at))
+        return (
+            salted_join(materialize(pairs), centres, CENTRE)
+            .join(self.spelled, SHAPE)
+            .withColumn("variable", once(F.array_compact(differing)))
+            .where(F.size("variable") <= self.tree.fields_allowed(F.size("tokens")))
+            .select(*SHAPE, "centre", "documents", "variable")
+        )
+
+
+def _recurring(merged: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each shape that belongs to a recurring template, and the ``centre`` of its largest one."""
+    recurring = (
+        merged.select(*CENTRE, F.inline("documents"))
+        .groupBy(*CENTRE)
+        .agg(F.count_distinct(*KEY).alias("proven"))
+        .where(F.col("proven") >= tree.min_documents)
     )
+    largest = F.max(F.struct("proven", "centre"))["centre"]
+    return lookup_join(merged, recurring, CENTRE).groupBy(*SHAPE).agg(largest.alias("centre"))
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The parsed lines, their templates, and the templates that recur; all by ``template_id``."""
+def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, _Shapes, DataFrame]:
+    """The parsed lines, their shapes, and the shapes of recurring templates."""
     texts = keyed_texts(docs)
     with releasing_shuffles(docs.sparkSession):
         uses = materialize(_on_busy_branches(materialize(_lines(texts, tree)), tree))
-        templates = _generalized(materialize(_spelled_out(uses, texts)), tree)
-        templates = materialize(templates.withColumn("template_id", F.unhex(F.md5("template"))))
-    parsed = lookup_join(uses, templates.drop("template"), SHAPE)
-    recurring = (
-        parsed.groupBy("template_id")
-        .agg(F.count_distinct(*KEY).alias("n_documents"))
-        .where(F.col("n_documents") >= tree.min_documents)
-    )
-    return parsed, templates, recurring
+        spelled = materialize(_spelled_out(uses, texts, tree))
+        shapes = _Shapes(tree, spelled, materialize(_rarest_cells(spelled, tree)))
+        settled = materialize(_recurring(materialize(shapes.around_leaders()), tree))
+        left, count = materialize_measured(spelled.select(*SHAPE).join(settled, SHAPE, "left_anti"))
+        if not count:
+            return uses, shapes, settled
+        # A shape that is left may recur as a centre, or through a neighbour that does.
+        near = materialize(shapes.around(left))
+        beyond = materialize(shapes.around(near.select(*SHAPE).join(left, SHAPE, "left_anti")))
+        late = _recurring(near.union(beyond), tree).join(left, SHAPE, "left_semi")
+        return uses, shapes, settled.union(late)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each ``template`` that :func:`drop_template_lines` drops, with its ``n_documents``."""
-    _, templates, recurring = _parse(docs, tree)
-    wordings = templates.select("template_id", "template").distinct()
-    return wordings.join(recurring, "template_id").drop("template_id")
+    uses, shapes, recurring = _parse(docs, tree)
+    merged = materialize(shapes.around(recurring.select(*CENTRE)))
+    masked = F.transform(
+        "tokens",
+        lambda token, at: F.when(F.array_contains("variable", at), WILDCARD).otherwise(token),
+    )
+    templates = (
+        merged.select(*CENTRE, F.explode_outer("variable").alias("position"))
+        .groupBy(*CENTRE)
+        .agg(F.collect_set("position").alias("variable"))
+        .join(shapes.spelled.withColumnRenamed("shape", "centre"), CENTRE)
+        .select(*CENTRE, F.array_join(masked, " ").alias("template"))
+    )
+    members = lookup_join(merged, templates, CENTRE).select(*SHAPE, "template").distinct()
+    counted = F.count_distinct(*KEY).alias("n_documents")
+    return lookup_join(uses, members, SHAPE).groupBy("template").agg(counted)
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -177,9 +232,9 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     are equal in id and text count as one document, and a line counts once per document. Other
     columns pass through unless a result has their name, and an empty table stays empty.
     """
-    parsed, _, recurring = _parse(docs, tree)
+    uses, _, recurring = _parse(docs, tree)
     dropped = (
-        lookup_join(parsed, recurring.select("template_id"), ["template_id"], "left_semi")
+        lookup_join(uses, recurring.select(*SHAPE), SHAPE, "left_semi")
         .groupBy(*KEY)
         .agg(F.sort_array(F.flatten(F.collect_list("numbers"))).alias("numbers"))
     )
