@@ -17,7 +17,7 @@ def shape_of(line):
 
 def dropped_by_brute_force(texts, least):
     def allowed(shape):
-        return max(min(3, len(shape) // 3, len(shape) - 4), 0)
+        return max(min(len(shape) // 3, len(shape) - 4), 0)
 
     def branches(shape):
         rest, parts = shape[2:], allowed(shape) + 1
@@ -60,6 +60,15 @@ def test_one_off_variants_join_a_hot_line_and_count_towards_a_rare_one(spark):
     assert dropped == [[0]] * len(going) + [[]] * len(staying)
 
 
+def test_a_longer_line_may_have_more_fields(spark):
+    footer, long = fresh(24, "footer"), fresh(150, "long")
+    going = [varied(footer, {4, 9, 15, 21}, n) for n in range(5)]
+    going += [long] * 5 + [varied(long, range(2, 150, 3), "a third")]
+    staying = [varied(long, range(2, 53), "more than a third")]
+    dropped = by_id(drop_template_lines(corpus(spark, going + staying)), "dropped_lines")
+    assert dropped == [[0]] * len(going) + [[]]
+
+
 def test_values_and_variable_fields_are_generalised_and_everything_else_stays(spark):
     # The addresses are made up for this test.
     def page(n):

@@ -48,28 +48,27 @@ class TemplateTree:
 
     min_documents: int = 5
     leading_tokens: int = 2
-    # Beside the masked values, a line has at most so many variable fields, at most one for every
-    # three tokens, and keeps at least ``min_constants`` tokens.
-    max_fields: int = 3
+    # Beside the masked values, a line has at most one variable field for so many tokens, and keeps
+    # at least ``min_constants`` tokens.
+    tokens_per_field: int = 3
     min_constants: int = 4
 
     def fields_allowed(self, count: Column) -> Column:
         """How many of a line's ``count`` tokens may be variable fields."""
         spare = count - max(self.min_constants, self.leading_tokens)
-        allowed = F.least(F.lit(self.max_fields), F.floor(count / 3).cast("int"), spare)
+        allowed = F.least(F.floor(count / self.tokens_per_field).cast("int"), spare)
         return F.greatest(allowed, F.lit(0))
 
-    def branches(self, leaf: Column, tokens: Column) -> Column:
-        """A hash for each of the even parts of the tokens after the leading ones."""
-        rest = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0)).cast("bigint")
-        parts = self.fields_allowed(F.size(tokens)) + 1
+    def branches(self, leaf: Column, rest: Column, parts: Column) -> Column:
+        """A hash for each of the even ``parts`` of the tokens after the leading ones."""
 
-        def branch(part: int) -> Column:
-            start, end = (F.floor(rest * edge / parts).cast("int") for edge in (part, part + 1))
-            stretch = F.slice(tokens, self.leading_tokens + start + 1, end - start)
-            return F.xxhash64(leaf, F.lit(part), stretch)
+        def edge(part: Column) -> Column:
+            return F.call_function("div", F.size(rest).cast("bigint") * part, parts).cast("int")
 
-        return F.slice(F.array(*map(branch, range(self.max_fields + 1))), 1, parts)
+        def branch(start: Column, part: Column) -> Column:
+            return F.xxhash64(leaf, part, F.slice(rest, start + 1, edge(part + 1) - start))
+
+        return F.transform(F.transform(F.sequence(F.lit(0), parts - 1), edge), branch)
 
 
 def _shape(line: Column) -> Column:
@@ -84,20 +83,29 @@ def _lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """Where in the tree each line that isn't blank belongs."""
     tokens = F.col("tokens")
     leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens))
+    rest = F.slice(tokens, tree.leading_tokens + 1, F.size(tokens))
+    branches = tree.branches(F.col("leaf"), F.col("rest"), F.col("parts"))
     return (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select(*KEY, "number", once(_shape(F.col("line"))).alias("tokens"))
         .where(F.size(tokens) > 0)
-        .withColumns({"leaf": leaf, "shape": F.xxhash64(tokens)})
-        .select(*KEY, "number", *SHAPE, tree.branches(F.col("leaf"), tokens).alias("branches"))
+        .select(*KEY, "number", leaf, F.xxhash64(tokens), rest, F.size(tokens))
+        .toDF(*KEY, "number", *SHAPE, "rest", "count")
+        .withColumn("parts", once(tree.fields_allowed(F.col("count")) + 1))
+        .select(*KEY, "number", *SHAPE, branches.alias("branches"))
     )
 
 
 def _on_busy_branches(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each document and shape on a busy branch, the ``numbers`` of its lines."""
-    branches = lines.withColumn("branch", F.explode("branches")).drop("branches")
-    busy = branches.groupBy("branch").count().where(F.col("count") >= tree.min_documents)
-    found = lookup_join(branches, busy.select("branch"), ["branch"], "left_semi")
+
+    def where_busy(rows: DataFrame, node: str) -> DataFrame:
+        busy = rows.groupBy(node).count().where(F.col("count") >= tree.min_documents)
+        return lookup_join(rows, busy.select(node), [node], "left_semi")
+
+    # No branch is busier than its leaf, so those of most lines needn't be counted.
+    branches = where_busy(lines, "leaf").withColumn("branch", F.explode("branches"))
+    found = where_busy(branches.drop("branches"), "branch")
     return found.groupBy(*KEY, *SHAPE).agg(F.collect_set("number").alias("numbers"))
 
 
