@@ -1,5 +1,7 @@
 """License scans: recall at the threshold, the choice among similar templates, and spans."""
 
+from itertools import product
+
 import pytest
 
 from tests.llm.texts import by_id, corpus, fresh, plan_of
@@ -44,6 +46,19 @@ def test_notices_come_in_order_with_their_spans_and_never_span_two_documents(spa
     assert found[1:] == [[], []]
 
 
+def test_any_two_notices_side_by_side_are_both_found_each_in_its_own_place(spark):
+    cases = [
+        ([one, other], " ".join([*fresh(offset, offset), first]), second)
+        for (one, first), (other, second) in product(COMMON_LICENSES, repeat=2)
+        for offset in (0, 13)
+    ]
+    docs = corpus(spark, [f"{first}. {second}" for _, first, second in cases])
+    found = by_id(scan_licenses(docs), "licenses")
+    assert names(found) == [expected for expected, _, _ in cases]
+    for (one, other), (_, first, _) in zip(found, cases):
+        assert one.end <= len(first) < other.start
+
+
 def test_the_number_of_bands_is_the_least_that_keeps_the_promise():
     bands = bands_needed(0.2, 1e-6)
     assert (1 - 0.2**2) ** bands <= 1e-6 < (1 - 0.2**2) ** (bands - 1)

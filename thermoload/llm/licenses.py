@@ -12,6 +12,7 @@ match to collide with the promised probability. Collisions are then verified exa
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -39,6 +40,8 @@ RESULT = "licenses array<struct<license: string, containment: double, start: big
 class _Template:
     license: str
     shingles: np.ndarray
+    # How often the wording has each shingle.
+    counts: Counter[int]
     needed: int
     stride: int
 
@@ -96,7 +99,8 @@ def _scales(
             reach = min(STRETCH * len(shingles), 2 * len(distinct))
             stride = 2 ** math.ceil(math.log2(reach))
             needed = math.ceil(round(min_containment * len(distinct), 9))
-            by_stride.setdefault(stride, []).append(_Template(name, distinct, needed, stride))
+            template = _Template(name, distinct, Counter(shingles.tolist()), needed, stride)
+            by_stride.setdefault(stride, []).append(template)
 
     scales = []
     for stride, templates in by_stride.items():
@@ -109,6 +113,33 @@ def _scales(
     return scales
 
 
+def _occurrences(template: _Template, window: np.ndarray) -> list[np.ndarray]:
+    """The places of each copy of a template in a window. They may overlap.
+
+    A copy starts at any unbroken run of the template's shingles. A later run that mostly repeats
+    what the copy already has belongs to another notice.
+    """
+    found = np.flatnonzero(np.isin(window, template.shingles))
+    if len(set(window[found].tolist())) < template.needed:
+        return []
+    runs = np.split(found, np.flatnonzero(np.diff(found) > 1) + 1)
+    contents = [Counter(window[run].tolist()) for run in runs]
+    copies = []
+    for first in range(len(runs)):
+        held, taken = Counter(), []
+        for run, content in zip(runs[first:], contents[first:]):
+            new = sum(min(n, max(template.counts[s] - held[s], 0)) for s, n in content.items())
+            if not taken or 2 * new > len(run):
+                held.update(content)
+                taken.append(run)
+            elif len(held) >= template.needed:
+                break
+        if len(held) >= template.needed:
+            copies.append(np.concatenate(taken))
+    # Pieces that are only enough together are one notice.
+    return copies or [found]
+
+
 def _matches(scale: _Scale, words: Tokens, shingles: np.ndarray) -> Iterator[_Match]:
     # A window without any shingle of a template can't collide with one, and isn't sketched.
     hits = scale.shingles.locate(shingles)[0]
@@ -124,9 +155,8 @@ def _matches(scale: _Scale, words: Tokens, shingles: np.ndarray) -> Iterator[_Ma
         window = shingles[start:end]
         for number in set(scale.bands.join(_band_keys(window, scale.permutations))[1].tolist()):
             template = scale.templates[number]
-            found = np.flatnonzero(np.isin(window, template.shingles))
-            shared = len(set(window[found].tolist()))
-            if shared >= template.needed:
+            for found in _occurrences(template, window):
+                shared = len(set(window[found].tolist()))
                 containment = shared / len(template.shingles)
                 yield _Match(text, template.license, shared, containment, start + found)
 
@@ -160,7 +190,7 @@ def scan_licenses(
     case and punctuation, and the bands overlook it with at most ``miss_probability``. Each notice
     has its ``license``, ``containment``, ``start`` and ``end`` (code points, end excluded). Where
     templates claim the same words, the one that explains more of them wins, then the more complete
-    and compact one, then the first name.
+    and compact one, then the first name. Notices side by side are each reported.
 
     Null and empty texts get an empty list, and repeated rows the same list. Other columns pass
     through, an earlier ``licenses`` is replaced, and an empty table stays empty.
