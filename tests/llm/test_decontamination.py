@@ -16,8 +16,8 @@ def benchmark(spark, items):
 
 
 def overlaps_by_brute_force(words, item):
-    length, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-    return len(item) >= 8 and any(
+    length, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
+    return any(
         sum(a != b for a, b in zip(words[here : here + length], item[there:])) <= allowed
         for here in range(len(words) - length + 1)
         for there in range(len(item) - length + 1)
@@ -59,6 +59,26 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     ]
 
 
+def test_short_items_are_found_with_a_tolerance_that_follows_their_length(spark):
+    items = [fresh(length, length) for length in range(1, 13)]
+    cases = [
+        (item, gaps)
+        for item in items
+        for count in range(3)
+        for gaps in combinations(range(len(item)), count)
+    ]
+    texts = [["other" if at in gaps else w for at, w in enumerate(item)] for item, gaps in cases]
+    result = find_contamination(corpus(spark, texts), benchmark(spark, items))
+    assert by_id(result, "contaminated") == [len(gaps) <= len(item) // 7 for item, gaps in cases]
+
+
+def test_items_that_are_left_out_for_their_length_are_reported(spark, caplog):
+    items = [[], fresh(2, "two"), fresh(3, "three")]
+    kept = decontaminate(corpus(spark, items), benchmark(spark, items), Seeds(shortest_item=3))
+    assert sorted(rows.values(kept, "doc_id")) == [0, 1]
+    assert "2 of a block's 3 items are too short" in caplog.text
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         Seeds(masks=("1111111",))

@@ -6,11 +6,13 @@ zeros, so it survives substitutions there. The seeds of the corpus are joined wi
 benchmark, and around every hit both texts are compared word by word.
 
 The masks are lossless together: wherever the allowed substitutions fall in a window, some mask fits
-between them. The join therefore misses no overlap.
+between them. An item shorter than a window is cut into one piece more than it may have
+substitutions, and each piece is a seed. The join therefore misses no overlap.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -25,9 +27,11 @@ from pyspark.sql import functions as F
 
 from thermoload.llm.batches import flat_map
 from thermoload.llm.corpus import KEY, Columns, attach, fields, keyed_texts, whole_text, without
-from thermoload.llm.tokens import GOLDEN, HashIndex, Tokens, mix, plain_words, running_sums
+from thermoload.llm.tokens import GOLDEN, HashIndex, Tokens, mix, plain_words, running_sums, spread
 from thermoload.runtime.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # The benchmark goes to the tasks in blocks of about this size; a block's index takes about 60 MB.
 BLOCK_BYTES = 4 << 20
 HITS_AT_ONCE = 1 << 15
@@ -42,17 +46,18 @@ class Seeds:
     """What counts as an overlap, and the masks that find it.
 
     An overlap is ``window`` consecutive words of an item, with at most ``substitutions`` replaced.
-    An item with fewer words counts if it occurs whole and has at least ``shortest_item``.
+    An item with fewer words counts if it occurs whole, with at most the same share replaced.
+    Items of fewer words than ``shortest_item`` aren't searched, and their number is logged.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 8
+    shortest_item: int = 1
     masks: tuple[str, ...] = ("11111101", "11110111", "11001001111")
 
     def __post_init__(self) -> None:
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError("No mask fits the shortest item.")
+        if self.shortest_item < 1:
+            raise ValueError("The shortest item must have a word.")
         placements = [
             {shift + position for position in _ones(mask)}
             for mask in self.masks
@@ -62,6 +67,10 @@ class Seeds:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"The masks miss substitutions at the positions {replaced}.")
 
+    def tolerance(self, lengths: np.ndarray) -> np.ndarray:
+        """How many words may be replaced in items of these lengths, up to a window."""
+        return lengths * self.substitutions // self.window
+
 
 @dataclass(frozen=True)
 class _Items:
@@ -69,7 +78,7 @@ class _Items:
     hashes: np.ndarray
     bounds: np.ndarray
     # For each mask, the word at which each seed starts.
-    seeds: list[HashIndex]
+    seeds: list[tuple[str, HashIndex]]
 
 
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -81,16 +90,33 @@ def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(seeds)
 
 
+def _seed_starts(words: Tokens, rule: Seeds) -> Iterator[tuple[str, np.ndarray]]:
+    """Each mask, and the words of the items at which it is laid."""
+    for mask in rule.masks:
+        yield mask, np.arange(len(words.hashes) - len(mask) + 1)
+    short = np.flatnonzero((words.counts >= rule.shortest_item) & (words.counts < rule.window))
+    pieces = rule.tolerance(words.counts[short]) + 1
+    owners, numbers = spread(pieces)
+    widths = (words.counts[short] // pieces)[owners]
+    starts = words.bounds[short][owners] + numbers * widths
+    for width in np.unique(widths).tolist():
+        yield "1" * width, starts[widths == width]
+
+
 def _index(block: pa.Table, rule: Seeds) -> _Items:
     words = plain_words(block["text"].combine_chunks())
-    hashed = (_seed_hashes(words.hashes, mask) for mask in rule.masks)
-    seeds = [HashIndex.of(keys, np.arange(len(keys), dtype=np.int32)) for keys in hashed]
+    if skipped := np.count_nonzero(words.counts < rule.shortest_item):
+        log.warning("%d of a block's %d items are too short to search.", skipped, len(block))
+    seeds = [
+        (mask, HashIndex.of(_seed_hashes(words.hashes, mask)[starts], starts.astype(np.int32)))
+        for mask, starts in _seed_starts(words, rule)
+    ]
     return _Items(block["item_id"].combine_chunks(), words.hashes, words.bounds, seeds)
 
 
 def _hits(words: Tokens, items: _Items, rule: Seeds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The words of the corpus and of the items at which equal seeds start, a portion at a time."""
-    for mask, index in zip(rule.masks, items.seeds):
+    for mask, index in items.seeds:
         found, firsts, counts = index.locate(_seed_hashes(words.hashes, mask))
         before = running_sums(counts)
         for start in range(0, before[-1], HITS_AT_ONCE):
@@ -117,7 +143,9 @@ def _confirmed(
     for shift in range(rule.window):
         covered[:, shift : shift + rule.window] |= passing
     lengths = items.bounds[owners + 1] - items.bounds[owners]
-    covered[(lengths >= rule.shortest_item) & (equal.sum(axis=1) == lengths)] = True
+    short = (lengths >= rule.shortest_item) & (lengths < rule.window)
+    close = equal.sum(axis=1) >= lengths - rule.tolerance(lengths)
+    covered[short & close & (inside.sum(axis=1) == lengths)] = True
     return (owners[:, None] * len(words.hashes) + here)[covered & equal]
 
 
