@@ -22,8 +22,9 @@ from thermoload.runtime.scratch import materialize, releasing_shuffles
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognizably in one of the corpus's labelled languages.
 
-    Null texts, texts without letters and texts in an unknown script go. A document's own ``lang``
-    may be null or wrong, but without any label in the table nothing is recognized.
+    Null texts, texts without letters, texts in an unknown script and texts spelled unlike every
+    learned language go. A document's own ``lang`` may be null or wrong, but without any label in
+    the table nothing is recognized.
     """
     return keep_languages(docs, train_language_model(docs))
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import rows
-from tests.llm.texts import SCHEMA, SYLLABLES, by_id, corpus, prose
+from tests.llm.texts import SCHEMA, SYLLABLES, by_id, corpus, fresh, prose
 from thermoload.llm.language import identify_languages, keep_languages, train_language_model
 
 
@@ -64,3 +64,12 @@ def test_a_small_model_from_a_sample_identifies_held_out_texts_and_rejects_the_r
     assert keep_languages(docs, model).count() == 120
     kept = keep_languages(docs, model, ["cc", "und"], min_score=0)
     assert kept.columns == docs.columns and by_id(kept, "lang") == ["cc"] * 40
+
+
+def test_gibberish_and_an_unlearned_language_in_a_known_script_are_rejected(spark):
+    # The gibberish and the languages are made up for this test.
+    learned = [(lang, prose(40, n, lang)) for n in range(50) for lang in ("aa", "bb")]
+    model = train_language_model(labelled(spark, learned))
+    clean = [prose(count, "new", lang) for count in (3, 30, 300) for lang in ("aa", "bb")]
+    foreign = [text for n in (30, 300) for text in (fresh(n, n), prose(n, n, "cc"))]
+    assert by_id(keep_languages(corpus(spark, clean + foreign), model), "text") == clean

@@ -4,6 +4,10 @@ After Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method for
 identification" (VarDial 2016). A word that any language knows costs each language minus the log of
 its relative frequency there, or a fixed penalty where it is absent. Any other word costs the mean
 of its known n-grams, of the greatest length at which it has some. The cheapest language wins.
+
+Some language wins even for gibberish, whose words back off to letters and gain much there. A text's
+*fit* is therefore the winner's mean gain over all its trigrams, the unknown ones too, as a share of
+what unseen text of that language gains.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from thermoload.runtime.scratch import materialize
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
 WHOLE_WORD = 0
+FIT_NGRAM = 3
 # What a language lacks costs as much as a relative frequency of ten to the minus this.
 PENALTY = 7.0
 MAX_LANGUAGES = 2_000
@@ -43,6 +48,8 @@ class LanguageModel:
     features: HashIndex
     entry_languages: np.ndarray
     entry_gains: np.ndarray
+    # For each language, the mean gain of a trigram that is held out of the counts.
+    usual_gains: np.ndarray
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,12 +117,19 @@ def train_language_model(
     )
 
     share = max_entries // (max(len(sizes), 1) * (LONGEST_NGRAM + 1))
-    gain = F.greatest(PENALTY + F.log10(F.col("count") / F.col("total")), F.lit(0.0))
+    count, total = F.col("count"), F.col("total")
+    gain, held_out = (
+        F.greatest(PENALTY + F.log10(seen / total), F.lit(0.0)) for seen in (count, count - 1)
+    )
+    usual = F.when(F.col("length") == FIT_NGRAM, held_out * count / total).otherwise(0.0)
     kept = most_frequent(counts, share, within=["language", "length"])
-    entries = kept.select("feature", F.col("language").cast("smallint"), gain.cast("float"))
-    features, languages, gains = (column.to_numpy() for column in entries.toArrow().columns)
+    entries = kept.select(
+        "feature", F.col("language").cast("smallint"), gain.cast("float"), usual.cast("float")
+    )
+    features, languages, gains, parts = (column.to_numpy() for column in entries.toArrow().columns)
     index = HashIndex.of(features.view(np.uint64), np.arange(len(features), dtype=np.int32))
-    return LanguageModel(tuple(sizes), index, languages, gains)
+    usual_gains = np.bincount(languages, parts, len(sizes))
+    return LanguageModel(tuple(sizes), index, languages, gains, usual_gains)
 
 
 def _word_gains(
@@ -134,9 +148,23 @@ def _word_gains(
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> Sequence:
+def _fits(model: LanguageModel, words: Tokens, numbers: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """Each text's fit to its ``best`` language; 1 where too little of that was learned to tell."""
+    texts = np.repeat(np.arange(len(best)), words.counts)
+    pairs, examples = _distinct(numbers * len(model.languages) + best[texts])
+    hashes, owners = _features(words, examples, FIT_NGRAM)
+    found, entries = model.features.join(hashes)
+    own = model.entry_languages[entries] == best[texts[examples]][owners[found]]
+    gains = np.bincount(owners[found[own]], model.entry_gains[entries[own]], len(examples))
+    trigrams = np.bincount(owners, minlength=len(examples))
+    gained = np.bincount(texts, gains[pairs], len(best))
+    usual = np.bincount(texts, trigrams[pairs], len(best)) * model.usual_gains[best]
+    return np.divide(gained, usual, out=np.ones(len(best)), where=usual > 0)
+
+
+def _predict(model: LanguageModel, texts: pa.Array, with_fit: bool = False) -> Sequence:
     if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), *np.zeros((1 + with_fit, len(texts)))
     words = letter_words(texts)
     owners = np.repeat(np.arange(len(texts)), words.counts)
     numbers, chosen = _distinct(words.hashes)
@@ -152,7 +180,8 @@ def _predict(model: LanguageModel, texts: pa.Array) -> Sequence:
     coverage = np.bincount(owners, recognized[numbers], len(texts)) / np.maximum(words.counts, 1)
     posterior = 1 / np.power(10.0, totals - totals.max(axis=0)).sum(axis=0)
     best = np.where(words.counts > 0, totals.argmax(axis=0), len(model.languages))
-    return pa.array([*model.languages, UNDETERMINED]).take(best), posterior * coverage
+    fits = [_fits(model, words, numbers, totals.argmax(axis=0))] if with_fit else []
+    return pa.array([*model.languages, UNDETERMINED]).take(best), posterior * coverage, *fits
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -173,12 +202,16 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
+    min_fit: float = 0.5,
 ) -> DataFrame:
     """The rows, unchanged, that are identified with at least ``min_score`` as one of ``languages``.
 
-    The default is any language of the model. Texts that are ``und`` never stay.
+    The default is any language of the model. Texts that are ``und`` never stay, nor do those whose
+    trigrams gain less than ``min_fit`` of what is usual in the language, such as gibberish.
     """
     wanted = list(model.languages if languages is None else set(languages) - {UNDETERMINED})
-    identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    schema = "lang_pred string, score double, fit double"
+    predict = per_row(partial(_predict, model, with_fit=True), schema, SLICE_BYTES)
+    identified = with_fields(docs.select(F.struct("*").alias("row"), "text"), predict(whole_text()))
     accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
-    return identified.where(accepted).select("row.*")
+    return identified.where(accepted & (F.col("fit") >= min_fit)).select("row.*")
