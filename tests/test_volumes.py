@@ -8,9 +8,13 @@ from pyspark.sql import DataFrameWriter
 from tests import rows
 from tests.comparison import assert_same_rows
 from tests.rows import body, day, observation, page, report, update
+from thermoload.jobs import catalog, incremental
 from thermoload.operators import joins
+from thermoload.plans import layers
 from thermoload.plans.registry import all_queries
+from thermoload.runtime import files
 from thermoload.sinks import tables
+from thermoload.sources.landing import read_landed
 
 QUERIES = all_queries()
 DAYS = [day(n) for n in range(500)]
@@ -91,3 +95,38 @@ def test_thin_partitions_are_still_gathered_into_one_file_each(spark, tmp_path):
     counts = [len(list(folder.glob("*.parquet"))) for folder in folders]
     assert counts == [3] * tables.OPEN_FILES + [1] * 5
     assert_same_rows(table.read(), dates)
+
+
+def test_an_incremental_refresh_shuffles_only_changed_rows(spark, landed, joined_by_shuffle):
+    warehouse = layers.built_warehouse(spark, landed, layers.TODAY)
+    changes = (read_landed(spark, landed, name) for name in ("weather_updates", "demand_pages"))
+    incremental.refresh_incrementally(warehouse, *changes, layers.TODAY)
+    assert max(joined_by_shuffle) < 150
+    months = warehouse.table(catalog.MONTHLY_STATIONS).read()
+    found = months.selectExpr("max_temp_c", "_refreshed_at IS NOT NULL AS is_refreshed")
+    assert sorted(rows.tuples(found)) == [(10, False)] * 7 * 17 + [(26, True)] * 17
+
+
+def test_large_partitions_are_written_once_even_if_their_move_stops(spark, tmp_path, monkeypatch):
+    def move_and_stop(*arguments):
+        move_contents(*arguments)
+        raise InterruptedError
+
+    def names(folder):
+        found = Path(folder).glob("part_year=202[34]/*.parquet")
+        return {path.name for path in found}
+
+    date = "make_date(IF(id < 2, 2021 + int(id), 2023 + int(id % 2)), 1, 1) AS date"
+    many = spark.range(400_000).selectExpr(date, "id", "xxhash64(id) AS value")
+    table = tables.StoredTable(spark, str(tmp_path / "table"))
+    table.replace(many, tables.by_year())
+    with monkeypatch.context() as patch:
+        patch.setattr(tables.StoredTable, "finish_pending_change", lambda self: None)
+        table.replace_keys(many.where("id < 9").drop("value"), many.where("id = 1"))
+    staged, move_contents = names(f"{table.path}/_change/rows"), files.move_contents
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_contents", move_and_stop)
+        table.finish_pending_change()
+    table.finish_pending_change()
+    assert staged and staged <= names(table.path)
+    assert_same_rows(table.read(), many.where("id = 1 OR id >= 9"))
