@@ -20,6 +20,7 @@ QUERIES = all_queries()
 DAYS = [day(n) for n in range(500)]
 NAMES = [f"N{n}" for n in range(8)]
 CHANGED_DAYS = DAYS[::5]
+ROW_BY_ROW = ("bronze_weather", "silver_weather", "bronze_demand", "silver_demand")
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +131,9 @@ def test_large_partitions_are_written_once_even_if_their_move_stops(spark, tmp_p
     table.finish_pending_change()
     assert staged and staged <= names(table.path)
     assert_same_rows(table.read(), many.where("id = 1 OR id >= 9"))
+
+
+def test_a_rebuild_stores_bronze_and_silver_without_a_shuffle(spark, landed, shuffles):
+    sizes = QUERIES["weather_energy_refresh_job"](spark, landed).where("layer != 'gold'")
+    assert rows.values(sizes, "row_count") == [4000] * 3
+    assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
