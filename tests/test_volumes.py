@@ -9,7 +9,7 @@ from tests import rows
 from tests.comparison import assert_same_rows
 from tests.rows import body, day, observation, page, report, update
 from thermoload.jobs import catalog, incremental
-from thermoload.operators import joins
+from thermoload.operators import infill, joins
 from thermoload.plans import layers
 from thermoload.plans.registry import all_queries
 from thermoload.runtime import files
@@ -137,3 +137,14 @@ def test_a_rebuild_stores_bronze_and_silver_without_a_shuffle(spark, landed, shu
     sizes = QUERIES["weather_energy_refresh_job"](spark, landed).where("layer != 'gold'")
     assert rows.values(sizes, "row_count") == [4000] * 3
     assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
+
+
+def test_infill_joins_no_single_days_and_bridges_long_outages(spark, joined_by_shuffle):
+    # The days lie around 1970-01-01, where the numbers of days and blocks change their sign.
+    days = [day(n - 19_500) for n in range(400)]
+    weather = [observation(name, date) for name in NAMES[:3] for date in days if date != days[99]]
+    weather += [observation("OUT", date, 140) for date in days[5:40] + days[300:390]]
+    filled = infill.fill_temperatures(rows.silver(spark, weather), day(0)).where("is_filled")
+    expected = [("OUT", date, 7) for date in days[40:300] if date != days[99]]
+    assert sorted(rows.tuples(filled, "station", "date", "temp_avg_c")) == expected
+    assert not joined_by_shuffle

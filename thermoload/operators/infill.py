@@ -3,6 +3,9 @@
 A *record* is one station within one cell of whole degrees. Its *baseline* on a date is the mean of
 the cell's other records, and its *offset* is how far it usually lies from that. Baselines come from
 each cell's daily total, so stations are never paired, however many share a cell.
+
+Readings are shuffled once, by cell and block of 64 days. Gaps are then found from one mask of days
+for each record and block, so a missing day becomes a row only if it gets an estimate.
 """
 
 from __future__ import annotations
@@ -12,14 +15,74 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoload.functions.dates import day_bit, day_block
 from thermoload.functions.geo import ON_GLOBE
 from thermoload.operators.cleaning import temperature_readings
-from thermoload.operators.joins import Lookup
 from thermoload.operators.quality import WEATHER_HISTORY_START
 from thermoload.runtime.scratch import materialize
+from thermoload.runtime.tasks import WEATHER_BYTES_PER_TASK, task_count
 
 RECORD = ("station", "cell_lat", "cell_lon")
-CELL_DAY = ("cell_lat", "cell_lon", "date")
+CELL_BLOCK = ("cell_lat", "cell_lon", "block")
+
+
+def _record_blocks(readings: DataFrame, min_others: int, tasks: int) -> DataFrame:
+    """Per record and block: its ``days`` with values, their ``mask`` and their departures.
+
+    ``baselines`` are those for a record without a value. Of a cell's records, one lists each day's.
+    """
+    cell_day = Window.partitionBy("day", *CELL_BLOCK).orderBy("day")
+    baseline = F.expr(f"IF(records > {min_others}, (total - temp_avg_c) / (records - 1), NULL)")
+    departure = F.col("temp_avg_c") - baseline
+    lists_baseline = F.expr(f"turn = 1 AND records >= {min_others}")
+    whole_cell = F.expr("struct(day, total / records AS baseline)")
+    return (
+        readings.repartition(tasks, *CELL_BLOCK)
+        .groupBy(*RECORD, "block", "day")
+        .agg((F.avg("twentieths") / 20).alias("temp_avg_c"))
+        .select(
+            "*",
+            F.sum("temp_avg_c").over(cell_day).alias("total"),
+            F.count("*").over(cell_day).alias("records"),
+            F.row_number().over(cell_day).alias("turn"),
+        )
+        .groupBy(*RECORD, "block")
+        .agg(
+            F.collect_list(F.struct("day", "temp_avg_c")).alias("days"),
+            F.bit_or(day_bit()).alias("mask"),
+            F.sum(departure).alias("departures"),
+            F.count(departure).alias("shared_days"),
+            F.collect_list(F.when(lists_baseline, whole_cell)).alias("baselines"),
+        )
+    )
+
+
+def _gaps(blocks: DataFrame, min_shared_days: int, tasks: int) -> DataFrame:
+    """The incomplete blocks from the ``first`` to the ``last`` day of records with an offset."""
+    # A record has one row per block, so the calendar bounds these windows.
+    timeline = Window.partitionBy(*RECORD).orderBy("block")
+    record = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = {"first": F.array_min("days.day"), "last": F.array_max("days.day")}
+    return (
+        blocks.withColumns(ends)
+        .drop("days", "baselines")
+        .repartition(tasks, *RECORD)
+        .select(
+            *RECORD,
+            "mask",
+            F.col("block").alias("own_block"),
+            F.coalesce(F.lead("block").over(timeline) - 1, "block").alias("last_block"),
+            F.min("first").over(record).alias("first"),
+            F.max("last").over(record).alias("last"),
+            F.sum("departures").over(record).alias("departures"),
+            F.sum("shared_days").over(record).alias("shared_days"),
+        )
+        .where(F.col("shared_days") >= min_shared_days)
+        .withColumn("offset", F.try_divide("departures", "shared_days"))
+        .withColumn("block", F.explode(F.sequence("own_block", "last_block")))
+        .withColumn("mask", F.expr("IF(block = own_block, mask, 0L)"))
+        .where("~mask != 0")
+    )
 
 
 def fill_temperatures(
@@ -35,30 +98,27 @@ def fill_temperatures(
     ``min_shared_days`` with both a value and a baseline. Estimates never feed other estimates.
     """
     cell = F.expr("int(floor(latitude)) AS cell_lat"), F.expr("int(floor(longitude)) AS cell_lon")
-    values = materialize(
+    readings = (
         temperature_readings(silver.where(F.col("date").between(start, end)).where(ON_GLOBE))
-        .groupBy("station", *cell, "date")
-        .agg((F.avg("twentieths") / 20).alias("temp_avg_c"))
+        .withColumn("day", F.unix_date("date"))
+        .select("station", *cell, day_block(), "day", "twentieths")
     )
-    cell_days = Lookup.of(
-        values.groupBy(*CELL_DAY)
-        .agg(F.sum("temp_avg_c").alias("total"), F.count("*").alias("records"))
-        .where(F.col("records") >= min_others)
+    tasks = task_count(readings, WEATHER_BYTES_PER_TASK)
+    blocks = materialize(_record_blocks(readings, min_others, tasks))
+    baselines = (
+        blocks.where(F.size("baselines") > 0)
+        .repartition(tasks, *CELL_BLOCK)
+        .groupBy(*CELL_BLOCK)
+        .agg(F.flatten(F.collect_list("baselines")).alias("baselines"))
     )
 
-    # A record has one row per date, so the calendar bounds these windows.
-    record = Window.partitionBy(*RECORD)
-    baseline = F.expr(f"IF(records > {min_others}, (total - temp_avg_c) / (records - 1), NULL)")
-    departure = F.col("temp_avg_c") - baseline
-    gaps = (
-        cell_days.join(values, CELL_DAY, "left")
-        .withColumn("next_date", F.lead("date").over(record.orderBy("date")))
-        .withColumn("offset", F.avg(departure).over(record))
-        .withColumn("shared_days", F.count(departure).over(record))
-        .where(f"shared_days >= {min_shared_days} AND datediff(next_date, date) > 1")
-        .selectExpr(*RECORD, "offset", "explode(sequence(date + 1, next_date - 1)) AS date")
-    )
-    estimates = cell_days.join(gaps, CELL_DAY).selectExpr(
-        *RECORD, "date", "total / records + offset AS temp_avg_c", "true AS is_filled"
+    date = "date_from_unix_date(day) AS date"
+    estimates = (
+        _gaps(blocks, min_shared_days, tasks)
+        .join(baselines, list(CELL_BLOCK))
+        .select("*", F.inline("baselines"))
+        .where("day BETWEEN first AND last AND bit_get(mask, day & 63) = 0")
+        .selectExpr(*RECORD, date, "baseline + offset AS temp_avg_c", "true AS is_filled")
     )
-    return values.withColumn("is_filled", F.lit(False)).unionByName(estimates)
+    values = blocks.select(*RECORD, F.inline("days"))
+    return values.selectExpr(*RECORD, date, "temp_avg_c", "false AS is_filled").union(estimates)
