@@ -148,3 +148,8 @@ def test_infill_joins_no_single_days_and_bridges_long_outages(spark, joined_by_s
     expected = [("OUT", date, 7) for date in days[40:300] if date != days[99]]
     assert sorted(rows.tuples(filled, "station", "date", "temp_avg_c")) == expected
     assert not joined_by_shuffle
+
+
+def test_redrawing_markets_shuffles_no_bronze_or_silver_table(spark, landed, shuffles):
+    QUERIES["market_reconfiguration_job"](spark, landed)
+    assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
