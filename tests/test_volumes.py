@@ -153,3 +153,8 @@ def test_infill_joins_no_single_days_and_bridges_long_outages(spark, joined_by_s
 def test_redrawing_markets_shuffles_no_bronze_or_silver_table(spark, landed, shuffles):
     QUERIES["market_reconfiguration_job"](spark, landed)
     assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
+
+
+def test_a_resumed_load_shuffles_no_bronze_or_silver_table(spark, landed, shuffles):
+    QUERIES["full_load_resume_job"](spark, landed)
+    assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
