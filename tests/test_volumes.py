@@ -158,3 +158,9 @@ def test_redrawing_markets_shuffles_no_bronze_or_silver_table(spark, landed, shu
 def test_a_resumed_load_shuffles_no_bronze_or_silver_table(spark, landed, shuffles):
     QUERIES["full_load_resume_job"](spark, landed)
     assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
+
+
+def test_a_weather_rebuild_stores_observations_without_a_shuffle(spark, landed, shuffles):
+    sizes = QUERIES["weather_refresh_job"](spark, landed)
+    assert rows.values(sizes, "row_count") == [4000, 4000, 8 * 17, 0]
+    assert (shuffles["bronze_weather"], shuffles["silver_weather"]) == (0, 0)
