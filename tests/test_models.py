@@ -196,6 +196,32 @@ def test_planted_jumps_are_removed_and_a_shared_trend_is_kept(spark):
     assert (found[found.station > "S01"].adjustment_c == 0).all()
 
 
+def best_segments(values, weights, price, shortest):
+    """The optimal partition of one record, from all starts for every end."""
+    best = [(0, [])]
+    for end in range(1, len(values) + 1):
+        options = [(-np.inf, [])]
+        for start in range(end):
+            part = weights[start:end]
+            if np.count_nonzero(part) >= shortest:
+                fit = sum(part * values[start:end]) ** 2 / sum(part)
+                options.append((best[start][0] + fit - price, [*best[start][1], start]))
+        best.append(max(options, key=lambda option: option[0]))
+    return np.searchsorted(best[-1][1][1:], np.arange(len(values)), side="right")
+
+
+@pytest.mark.parametrize("shortest", [1, 6])
+def test_the_pruned_search_finds_the_best_segments_at_each_records_own_price(shortest):
+    draw = np.random.default_rng(shortest)
+    shape = (40, 70)
+    steps = (draw.normal(0, 2, shape) * (draw.random(shape) < 0.06)).cumsum(axis=1)
+    values = steps + draw.normal(0, 1, shape)
+    weights = draw.uniform(0.5, 2, shape) * (draw.random(shape) < np.linspace(0, 1.2, 40)[:, None])
+    prices = draw.choice([0.5, 4, 25], len(values))
+    expected = [best_segments(*record, shortest) for record in zip(values, weights, prices)]
+    assert (breaks._segments(values, weights, prices, shortest) == expected).all()
+
+
 def test_boundary_tuning_follows_the_weather_that_drives_demand(spark):
     draw = np.random.default_rng(1)
     west, east, elsewhere = draw.integers(0, 350, (3, 200))

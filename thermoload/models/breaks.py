@@ -10,14 +10,20 @@ each record at once by optimal partitioning. Noise is measured from month to mon
 other jumps don't count as noise. The price of a step starts high, which settles large jumps before
 they can show in the neighbors. At the final price every comparison lowers the cost of the fit, and
 the search ends when one no longer does.
+
+A single fit is too small for numpy to be quick, so a task searches many stations' records together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby, islice
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +38,10 @@ SPIKE_DEVIATIONS = 5
 # Costs are squared errors in units of the noise, so a smaller gain than this means nothing.
 NEGLIGIBLE_GAIN = 1.0
 PRICE_DECAY = 5
+# A segment's start is given up only if it is behind by more than rounding could explain.
+ROUNDING_MARGIN = 1e-5
 RECORDS_PER_TASK = 10_000
+SUBJECTS_PER_BATCH = 128
 
 
 @dataclass(frozen=True)
@@ -57,76 +66,171 @@ def _comparisons(months: DataFrame, positions: DataFrame, search: BreakSearch) -
     return nearest.where("subject != station").select("subject", "station")
 
 
-def _means(values: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """For each record (row) and month, the weighted mean of the record's months in its group."""
-    cells = (groups + values.shape[1] * np.arange(len(values))[:, None]).ravel()
-    sums, totals = (np.bincount(cells, each.ravel()) for each in (values * weights, weights))
-    return (sums / np.where(totals > 0, totals, 1))[cells].reshape(values.shape)
+def _averager(weights: np.ndarray, groups: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Gives for each record (row) and month the weighted mean of its months in the same group."""
+    cells = groups + (groups.max() + 1) * np.arange(len(weights))[:, None]
+    totals = np.bincount(cells.ravel(), weights.ravel())
+    totals[totals == 0] = 1
+    return lambda values: (np.bincount(cells.ravel(), (values * weights).ravel()) / totals)[cells]
 
 
-def _segments(values: np.ndarray, weights: np.ndarray, price: float, shortest: int) -> np.ndarray:
-    """Number each record's months by the segments that give the least error plus ``price`` each."""
-    records, length = values.shape
-    sums, totals, counts = (
-        np.pad(np.cumsum(each, axis=1), ((0, 0), (1, 0)))
-        for each in (values * weights, weights, weights > 0)
-    )
-    gains, starts = np.zeros((records, length + 1)), np.zeros((records, length + 1), int)
-    for end in range(1, length + 1):
-        fits = np.square(sums[:, end, None] - sums[:, :end])
-        fits /= totals[:, end, None] + 1e-9 - totals[:, :end]
-        fits += gains[:, :end]
-        fits[counts[:, :end] > counts[:, end, None] - shortest] = -np.inf
-        starts[:, end] = fits.argmax(axis=1)
-        gains[:, end] = fits[np.arange(records), starts[:, end]] - price
-
-    opens = np.zeros(values.shape, int)
-    for record, start in enumerate(starts[:, -1]):
-        while start:
-            opens[record, start], start = 1, starts[record, start]
+def _widen(
+    low: np.ndarray, high: np.ndarray, record: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> None:
+    """Extend each record's range by those of its other ranges that overlap it."""
+    overlapping = np.flatnonzero((lows < high[record]) & (highs > low[record]))
+    np.minimum.at(low, record[overlapping], lows[overlapping])
+    np.maximum.at(high, record[overlapping], highs[overlapping])
+
+
+def _last_starts(
+    sums: np.ndarray, totals: np.ndarray, lengths: np.ndarray, prices: np.ndarray, shortest: int
+) -> np.ndarray:
+    """For each number of months (row) and record, where the best partition's last segment starts.
+
+    Takes running sums of weighted values and of weights. Starts are pruned after Maidstone et al.
+    (2017): each beats all later ones only at levels from ``low`` to ``high``, and loses to an
+    earlier one from ``lost_low`` to ``lost_high``. With no level left it can never be best again.
+    So the search is exact, yet compares a handful of starts a month instead of all earlier months.
+    The bounds of an empty range are NaN.
+    """
+    gains, starts = np.zeros(sums.shape), np.zeros(sums.shape, int)
+    record, candidates = np.zeros(0, int), list(np.zeros((8, 0)))
+    each, any_level = np.arange(len(lengths)), np.full((2, len(lengths)), [[-np.inf], [np.inf]])
+    for end in range(shortest, lengths.max() + 1):
+        new = end - shortest
+        if new == 0 or new >= shortest:
+            _, sum_before, total_before, gain, low, high, lost_low, lost_high = candidates
+            weight = totals[new][record] - total_before
+            level = (sums[new][record] - sum_before) / weight
+            lead = level**2 + (gain - gains[new][record]) / weight
+            margin = ROUNDING_MARGIN / weight
+            reach, sure_reach = np.sqrt(lead + margin), np.sqrt(lead - margin)
+            np.maximum(low, level - reach, out=low)
+            np.minimum(high, level + reach, out=high)
+            has_levels = (low <= high) & ((low <= lost_low) | (high >= lost_high))
+            kept = np.flatnonzero(has_levels & (lengths[record] >= end))
+
+            lost = np.zeros((2, len(lengths)))
+            if new:
+                span = totals[new] - totals[starts[new], each]
+                mean = (sums[new] - sums[starts[new], each]) / span
+                reach = np.sqrt(np.maximum(prices - ROUNDING_MARGIN, 0) / span)
+                lost[:] = mean - reach, mean + reach
+                _widen(*lost, record, level - sure_reach, level + sure_reach)
+            going = np.flatnonzero(lengths >= end)
+            added = np.full_like(each, new), sums[new], totals[new], gains[new], *any_level, *lost
+            record = np.concatenate([record[kept], going])
+            candidates = [np.concatenate([a[kept], b[going]]) for a, b in zip(candidates, added)]
+
+        start, sum_before, total_before, gain = candidates[:4]
+        fits = np.square(sums[end][record] - sum_before)
+        fits /= totals[end][record] + 1e-9 - total_before
+        fits += gain
+        gains[end], starts[end] = -np.inf, end
+        np.maximum.at(gains[end], record, fits)
+        best = np.flatnonzero(fits == gains[end][record])
+        np.minimum.at(starts[end], record[best], start[best].astype(int))
+        gains[end] -= prices
+    return starts
+
+
+def _segments(
+    values: np.ndarray, weights: np.ndarray, prices: np.ndarray, shortest: int
+) -> np.ndarray:
+    """Number each record's months by the segments that give the least error plus its price each."""
+    lengths, usable_first = (weights > 0).sum(axis=1), np.argsort(weights <= 0, kind="stable")
+    record = np.arange(len(values))
+    sums, totals = np.zeros((2, values.shape[1] + 1, len(values)))
+    for running, each in ((sums, values * weights), (totals, weights)):
+        running[1:] = np.take_along_axis(each, usable_first, axis=1).cumsum(axis=1).T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        starts = _last_starts(sums, totals, lengths, prices, max(shortest, 1))
+
+    opens, start = np.zeros(values.shape, int), starts[lengths, record]
+    while start.any():
+        record, start = record[start > 0], start[start > 0]
+        opens[record, usable_first[record, start - 1] + 1] = 1
+        start = starts[start, record]
     return opens.cumsum(axis=1)
 
 
-def _weights(temps: pd.DataFrame) -> np.ndarray:
+def _medians(values: np.ndarray) -> np.ndarray:
+    """The medians along the last axis, without the gaps."""
+    ordered = np.sort(values.reshape(-1, values.shape[-1]))
+    each, counts = np.arange(len(ordered)), (~np.isnan(ordered)).sum(axis=1)
+    middle = (ordered[each, (counts - 1) // 2] + ordered[each, counts // 2]) / 2
+    return middle.reshape(values.shape[:-1])
+
+
+def _weights(temps: np.ndarray, seasons: np.ndarray) -> np.ndarray:
     """The inverse noise variance of each record and month; 0 for gaps and one-month spikes."""
-    seasons = temps.index % 12
-    departures = temps - temps.groupby(seasons).transform("mean")
-    differences = temps.sub(departures.mean(axis=1), axis=0)
-    departures = differences - differences.groupby(seasons).transform("mean")
-    years = temps.groupby(seasons).transform("count")
+    known = ~np.isnan(temps)
+    by_season = _averager(known, seasons)
+    departures = temps - by_season(np.where(known, temps, 0))
+    differences = temps - np.nansum(departures, axis=0) / known.sum(axis=0)
+    departures = differences - by_season(np.where(known, differences, 0))
+    years = np.array([np.bincount(seasons, record) for record in known])[:, seasons]
     # Taking out a calendar month's mean has shrunk the departures of its few years.
-    departures = departures.where(years > 1) * np.sqrt(years / (years - 1).clip(lower=1))
-
-    changes = (departures - departures.ffill().shift()).abs().dropna(axis=1, how="all")
-    noise = (changes.median() / MEDIAN_DIFFERENCE).clip(lower=LEAST_NOISE_C)
-    spikes = (departures - departures.rolling(7, center=True, min_periods=1).median()).abs()
-    usable = spikes <= SPIKE_DEVIATIONS * noise.reindex(temps.columns)
-    return (usable / noise.reindex(temps.columns) ** 2).fillna(0).to_numpy().T
-
-
-def _fit(temps: pd.DataFrame, search: BreakSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The level and the weight of each month of the first of the records (columns)."""
-    values, weights = temps.fillna(0).to_numpy().T, _weights(temps)
-    seasons = np.unique(temps.index % 12, return_inverse=True)[1]
-    cycles, levels = _means(values, weights, seasons), np.zeros_like(values)
-    segments, shares = np.zeros(values.shape, int), weights / (weights.sum(axis=0) + 1e-9)
-    final_price = search.min_t_statistic**2
-    price = cost = np.inf
-    while True:
-        error = np.inf
+    departures = np.where(years > 1, departures, np.nan) * np.sqrt(years / np.maximum(years - 1, 1))
+
+    latest = np.maximum.accumulate(~np.isnan(departures) * np.arange(len(seasons)), axis=1)
+    changes = np.abs(departures[:, 1:] - np.take_along_axis(departures, latest[:, :-1], axis=1))
+    noise = np.maximum(_medians(changes) / MEDIAN_DIFFERENCE, LEAST_NOISE_C)[:, None]
+    padded = np.pad(departures, ((0, 0), (3, 3)), constant_values=np.nan)
+    spikes = np.abs(departures - _medians(sliding_window_view(padded, 7, axis=1)))
+    return np.where(spikes <= SPIKE_DEVIATIONS * noise, 1 / noise**2, 0)
+
+
+class _Fit:
+    """The joint fit of the records (rows) of a subject, which comes first, and its neighbors."""
+
+    def __init__(self, months: np.ndarray, temps: np.ndarray, final_price: float):
+        seasons = months.astype(int) % 12
+        self.months, self.final_price = months, final_price
+        self.values, self.weights = np.where(np.isnan(temps), 0, temps), _weights(temps, seasons)
+        self.shares = self.weights / (self.weights.sum(axis=0) + 1e-9)
+        self.by_season = _averager(self.weights, seasons)
+        self.cycles = self.by_season(self.values)
+        self.levels = self.unexplained = np.zeros(temps.shape)
+        self.price = self.cost = np.inf
+
+    def compare(self, segments: np.ndarray) -> bool:
+        """Fit the weather, cycles and levels to ``segments``. True if the search should go on."""
+        by_segment = _averager(self.weights, segments)
+        cycles, levels, error = self.cycles, by_segment(self.unexplained), np.inf
         while True:
-            rest = values - ((values - cycles - levels) * shares).sum(axis=0)
-            cycles = _means(rest - levels, weights, seasons)
-            levels = _means(rest - cycles, weights, segments)
-            errors = (weights * (rest - cycles - levels) ** 2).sum(axis=1)
+            rest = self.values - ((self.values - cycles - levels) * self.shares).sum(axis=0)
+            cycles = self.by_season(rest - levels)
+            rest -= cycles
+            levels = by_segment(rest)
+            errors = (self.weights * (rest - levels) ** 2).sum(axis=1)
             if error - (error := errors.sum()) < NEGLIGIBLE_GAIN / 10:
                 break
-        if price == final_price:
-            if cost - (cost := error + price * segments[:, -1].sum()) < NEGLIGIBLE_GAIN:
-                return levels[0], weights[0]
-        price = max(min(price, errors.max()) / PRICE_DECAY, final_price)
-        segments = _segments(rest - cycles, weights, price, search.min_segment_months)
-        levels = _means(rest - cycles, weights, segments)
+        self.cycles, self.levels, self.unexplained = cycles, levels, rest
+        if self.price == self.final_price:
+            before, self.cost = self.cost, error + self.price * segments[:, -1].sum()
+            if before - self.cost < NEGLIGIBLE_GAIN:
+                return False
+        self.price = max(min(self.price, errors.max()) / PRICE_DECAY, self.final_price)
+        return True
+
+
+def _settle(fits: Iterable[_Fit], shortest: int) -> None:
+    """Take the fits to their ends. Those that go on share each search for segments."""
+    going = [fit for fit in fits if fit.compare(np.zeros(fit.values.shape, int))]
+    while going:
+        records, lengths = np.array([fit.values.shape for fit in going]).T
+        places = [
+            np.s_[end - count : end, :length]
+            for end, count, length in zip(records.cumsum(), records, lengths)
+        ]
+        values, weights = np.zeros((2, records.sum(), lengths.max()))
+        for fit, place in zip(going, places):
+            values[place], weights[place] = fit.unexplained, fit.weights
+        prices = np.repeat([fit.price for fit in going], records)
+        segments = _segments(values, weights, prices, shortest)
+        going = [fit for fit, place in zip(going, places) if fit.compare(segments[place])]
 
 
 def _steps(levels: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -141,27 +245,36 @@ def _steps(levels: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.nd
         starts = np.delete(starts, shifts.argmin() + 1)
 
 
-def _adjust(records: pd.DataFrame, search: BreakSearch) -> pd.DataFrame:
-    """A subject's months with their adjustments, from its own record and its neighbors'."""
-    ordered = records.assign(is_other=records["station"] != records["subject"])
-    ordered = ordered.sort_values(["is_other", "station"])
-    series = (pd.Series(*record) for record in zip(ordered["temps"], ordered["months"]))
-    temps = pd.concat(series, axis=1, ignore_index=True).sort_index().dropna(subset=[0])
-    compared = temps[temps.count(axis=1) > search.min_neighbors]
-
-    segment, levels = np.zeros(len(temps), int), np.zeros(1)
-    if len(compared) >= 2 * search.min_segment_months:
-        starts, levels = _steps(*_fit(compared, search), search.min_shift_c)
-        segment = np.searchsorted(compared.index[starts[1:]], temps.index, side="right")
-    return pd.DataFrame(
-        {
-            "station": records["subject"].iloc[0],
-            "month": temps.index,
-            "avg_temp_c": temps[0].to_numpy(),
-            "adjustment_c": levels[-1] - levels[segment],
-            "is_break": np.diff(segment, prepend=0) > 0,
-        }
-    )
+def _aligned(records: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The months in which the first record has a value, and all records' temperatures in them."""
+    own, *others = records
+    months = own.months[~np.isnan(own.temps)]
+    temps = [own.temps[~np.isnan(own.temps)]]
+    for other in others:
+        places = np.searchsorted(other.months[:-1], months)
+        temps.append(np.where(other.months[places] == months, other.temps[places], np.nan))
+    return months, np.array(temps, float)
+
+
+def _adjust(subjects: dict[str, tuple[np.ndarray, ...]], search: BreakSearch) -> pd.DataFrame:
+    """The subjects' months with their adjustments, from their :func:`_aligned` records."""
+    fits, parts = {}, []
+    for subject, (months, temps) in subjects.items():
+        compared = (~np.isnan(temps)).sum(axis=0) > search.min_neighbors
+        if compared.sum() >= 2 * max(search.min_segment_months, 1):
+            shared = months[compared], temps.compress(compared, axis=1)
+            fits[subject] = _Fit(*shared, search.min_t_statistic**2)
+    _settle(fits.values(), search.min_segment_months)
+
+    for subject, (months, temps) in subjects.items():
+        segment, levels = np.zeros(len(months), int), np.zeros(1)
+        if fit := fits.get(subject):
+            starts, levels = _steps(fit.levels[0], fit.weights[0], search.min_shift_c)
+            segment = np.searchsorted(fit.months[starts[1:]], months, side="right")
+        station, is_break = np.full(len(months), subject, object), np.diff(segment, prepend=0) > 0
+        parts.append((station, months, temps[0], levels[-1] - levels[segment], is_break))
+    names = ("station", "month", "avg_temp_c", "adjustment_c", "is_break")
+    return pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*parts))})
 
 
 def adjust_breaks(
@@ -171,20 +284,24 @@ def adjust_breaks(
 
     Takes one ``avg_temp_c`` per station and ``month_date``, and each station's position. Earlier
     months are shifted to today's level. Stations with too few neighbors to compare with stay
-    unadjusted. A task sees one station's and its neighbors' records, which the calendar bounds.
+    unadjusted. A task fits a fixed number of stations at a time; the calendar bounds their records.
     """
     months = materialize(months)
     number = F.expr("year(month_date) * 12 + month(month_date) - 1 AS month")
     records = (
         months.groupBy("station")
-        .agg(F.collect_list(F.struct(number, "avg_temp_c")).alias("record"))
+        .agg(F.sort_array(F.collect_list(F.struct(number, "avg_temp_c"))).alias("record"))
         .selectExpr("station", "record.month AS months", "record.avg_temp_c AS temps")
     )
     pairs = materialize(_comparisons(months, positions, search))
     lent = salted_join(pairs, records, ["station"], rows_per_task=RECORDS_PER_TASK)
 
-    def adjust(group: pd.DataFrame) -> pd.DataFrame:
-        return _adjust(group, search)
+    def adjust(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(batch.itertuples() for batch in batches)
+        groups = groupby(rows, attrgetter("subject"))
+        subjects = ((subject, _aligned(list(group))) for subject, group in groups)
+        while some := dict(islice(subjects, SUBJECTS_PER_BATCH)):
+            yield _adjust(some, search)
 
     # The fits are far costlier than their bytes suggest, so their tasks are kept from merging.
     tasks = int(months.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -192,8 +309,8 @@ def adjust_breaks(
     return (
         lent.unionByName(records.withColumn("subject", F.col("station")))
         .repartition(tasks, "subject")
-        .groupBy("subject")
-        .applyInPandas(adjust, schema)
+        .sortWithinPartitions("subject", F.expr("station != subject"), "station")
+        .mapInPandas(adjust, schema)
         .selectExpr(
             "station",
             "make_date(month DIV 12, month % 12 + 1, 1) AS month_date",
