@@ -9,7 +9,7 @@ from tests import rows
 from tests.comparison import assert_same_rows
 from tests.rows import body, day, observation, page, report, update
 from thermoload.jobs import catalog, incremental
-from thermoload.operators import infill, joins
+from thermoload.operators import demand_series, infill, joins
 from thermoload.plans import layers
 from thermoload.plans.registry import all_queries
 from thermoload.runtime import files
@@ -164,3 +164,24 @@ def test_a_weather_rebuild_stores_observations_without_a_shuffle(spark, landed,
     sizes = QUERIES["weather_refresh_job"](spark, landed)
     assert rows.values(sizes, "row_count") == [4000, 4000, 8 * 17, 0]
     assert (shuffles["bronze_weather"], shuffles["silver_weather"]) == (0, 0)
+
+
+@pytest.fixture
+def dealt_out(spark, landed, monkeypatch, capsys):
+    """Asserts that a query shares each scan among tasks, by its size, before it groups any row."""
+    size = Path(landed, "demand_rows.parquet").stat().st_size
+    monkeypatch.setattr(demand_series, "DEMAND_BYTES_PER_TASK", size / 499.5, raising=False)
+
+    def check(name, scans):
+        QUERIES[name](spark, landed).explain()
+        *above_scans, _ = capsys.readouterr().out.split("FileScan")
+        first_shuffles = [text.rsplit(" Exchange ", 1)[1] for text in above_scans]
+        assert len(first_shuffles) == scans
+        for text in first_shuffles:
+            assert ", 500), REPARTITION_BY_NUM" in text and "Aggregate" not in text
+
+    return check
+
+
+def test_forecasts_and_demand_are_dealt_out_before_they_are_averaged(dealt_out):
+    dealt_out("published_forecast_error", scans=2)

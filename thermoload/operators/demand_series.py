@@ -17,6 +17,7 @@ from thermoload.functions.rounding import exact_mwh
 from thermoload.functions.statistics import value_at_percent
 from thermoload.operators.joins import as_of_join
 from thermoload.operators.quality import STUDY_START
+from thermoload.runtime.tasks import DEMAND_BYTES_PER_TASK, task_count
 
 KWH_PER_MWH = 1000
 
@@ -36,9 +37,12 @@ def daily_demand(silver: DataFrame, end: dt.date, start: dt.date = STUDY_START)
 
     ``exact_mwh`` is the same mean as a decimal. It settles ties between days, and is computed only
     for the operators that read it.
+
+    Regions are dealt out to tasks first, so later steps by region need no shuffle of their own.
     """
     return (
         silver.where(F.col("region_code").isNotNull() & F.col("date").between(start, end))
+        .repartition(task_count(silver, DEMAND_BYTES_PER_TASK), "region_code")
         .groupBy("region_code", "date")
         .agg(F.avg("demand_mwh").alias("demand_mwh"), F.avg(exact_mwh()).alias("exact_mwh"))
     )
@@ -187,9 +191,12 @@ def missing_ranges(
 
 def forecast_accuracy(daily: DataFrame, forecast: DataFrame) -> DataFrame:
     """The yearly errors of one :func:`daily_demand` series as a forecast of another."""
-    expected = forecast.selectExpr("region_code", "date", "demand_mwh AS forecast_mwh")
+    key = ["region_code", "date"]
+    tasks = max(task_count(series, DEMAND_BYTES_PER_TASK) for series in (daily, forecast))
+    expected = forecast.selectExpr(*key, "demand_mwh AS forecast_mwh")
     return (
-        daily.join(expected, ["region_code", "date"])
+        daily.repartition(tasks, *key)
+        .join(expected.repartition(tasks, *key), key)
         .withColumn("error", F.expr("forecast_mwh - demand_mwh"))
         .groupBy("region_code", _year())
         .agg(
