@@ -222,6 +222,20 @@ def test_the_pruned_search_finds_the_best_segments_at_each_records_own_price(sho
     assert (breaks._segments(values, weights, prices, shortest) == expected).all()
 
 
+def test_stations_that_are_fitted_together_get_the_adjustments_that_they_get_alone():
+    draw, subjects = np.random.default_rng(2), {}
+    for n, shape in enumerate([(9, 60), (5, 36), (1, 48), (9, 8), (7, 90)]):
+        temps = draw.normal(0, 2, shape[1]) + draw.normal(0, 0.1, shape)
+        temps[0, : shape[1] // 2] += 2
+        temps[1:][draw.random(temps[1:].shape) < 0.05] = np.nan
+        subjects[f"S{n}"] = np.arange(shape[1]) + 24_000 + n, temps
+    together = breaks._adjust(subjects, breaks.BreakSearch())
+    assert list(together[together.is_break].station) == ["S0", "S1", "S4"]
+    for subject, records in subjects.items():
+        alone = breaks._adjust({subject: records}, breaks.BreakSearch())
+        assert alone.equals(together[together.station == subject].reset_index(drop=True))
+
+
 def test_boundary_tuning_follows_the_weather_that_drives_demand(spark):
     draw = np.random.default_rng(1)
     west, east, elsewhere = draw.integers(0, 350, (3, 200))
