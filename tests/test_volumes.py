@@ -185,3 +185,12 @@ def dealt_out(spark, landed, monkeypatch, capsys):
 
 def test_forecasts_and_demand_are_dealt_out_before_they_are_averaged(dealt_out):
     dealt_out("published_forecast_error", scans=2)
+
+
+def test_the_search_for_duplicates_shuffles_each_row_once(spark, landed, capsys):
+    QUERIES["duplicate_key_report"](spark, landed).explain()
+    above_union, below = capsys.readouterr().out.split("Union")
+    assert "Exchange" not in above_union
+    for branch in below.split("FileScan")[:2]:
+        _, before_the_shuffle = branch.split("Exchange")
+        assert "Aggregate" not in before_the_shuffle
