@@ -30,6 +30,12 @@ def test_salted_join_equals_a_plain_join(facts, lookup, how):
     assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_join_equals_a_plain_join(facts, lookup, setting, how):
+    setting(joins.BROADCAST_LIMIT_SETTING, 400)
+    assert_same_rows(joins.sparse_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+
+
 def test_salted_join_spreads_copies_of_one_row(facts, lookup, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -194,3 +194,10 @@ def test_the_search_for_duplicates_shuffles_each_row_once(spark, landed, capsys)
     for branch in below.split("FileScan")[:2]:
         _, before_the_shuffle = branch.split("Exchange")
         assert "Aggregate" not in before_the_shuffle
+
+
+def test_a_restatement_shuffles_only_changed_rows(spark, landed, joined_by_shuffle):
+    restated = QUERIES["regional_weather_restatement"](spark, landed)
+    found = rows.tuples(restated, "date", "new_station_count", "old_avg_temp_c", "new_avg_temp_c")
+    assert sorted(found) == [(date, 8, 5, 6) for date in CHANGED_DAYS]
+    assert max(joined_by_shuffle) < 150
