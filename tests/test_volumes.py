@@ -201,3 +201,21 @@ def test_a_restatement_shuffles_only_changed_rows(spark, landed, joined_by_shuff
     found = rows.tuples(restated, "date", "new_station_count", "old_avg_temp_c", "new_avg_temp_c")
     assert sorted(found) == [(date, 8, 5, 6) for date in CHANGED_DAYS]
     assert max(joined_by_shuffle) < 150
+
+
+@pytest.mark.parametrize(("chosen", "in_force"), [(None, "32"), ("3", "3")])
+def test_demand_is_written_to_open_files_instead_of_being_sorted(
+    spark, landed, setting, shuffles, monkeypatch, chosen, in_force
+):
+    name, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+
+    def noting(writer, path, *arguments, **options):
+        seen[Path(path).name] = spark.conf.get(name)
+        parquet(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    if chosen:
+        setting(name, chosen)
+    assert QUERIES["demand_ingest_job"](spark, landed).count() == 100
+    assert (seen["bronze_demand"], shuffles["bronze_demand"]) == (in_force, 0)
+    assert spark.conf.get(name, None) == chosen
