@@ -219,3 +219,7 @@ def test_demand_is_written_to_open_files_instead_of_being_sorted(
     assert QUERIES["demand_ingest_job"](spark, landed).count() == 100
     assert (seen["bronze_demand"], shuffles["bronze_demand"]) == (in_force, 0)
     assert spark.conf.get(name, None) == chosen
+
+
+def test_demand_is_dealt_out_before_its_seasons_are_summed(dealt_out):
+    dealt_out("demand_seasonal_profile", scans=1)
