@@ -223,3 +223,7 @@ def test_demand_is_written_to_open_files_instead_of_being_sorted(
 
 def test_demand_is_dealt_out_before_its_seasons_are_summed(dealt_out):
     dealt_out("demand_seasonal_profile", scans=1)
+
+
+def test_demand_is_dealt_out_before_its_duration_curves_are_collected(dealt_out):
+    dealt_out("load_duration", scans=1)
