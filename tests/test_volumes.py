@@ -227,3 +227,9 @@ def test_demand_is_dealt_out_before_its_seasons_are_summed(dealt_out):
 
 def test_demand_is_dealt_out_before_its_duration_curves_are_collected(dealt_out):
     dealt_out("load_duration", scans=1)
+
+
+def test_a_first_demand_merge_shuffles_changed_rows_in_one_join(spark, landed, joined_by_shuffle):
+    merged = QUERIES["demand_upsert"](spark, landed)
+    assert dict(rows.tuples(merged.groupBy("demand_mwh").count())) == {100: 3900, 7: 100}
+    assert sum(joined_by_shuffle) < 150
