@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -155,6 +156,22 @@ def test_redrawing_markets_shuffles_no_bronze_or_silver_table(spark, landed, shu
     assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_packed_tightly_unless_the_session_chooses(
+    spark, tmp_path, setting, chosen, codec
+):
+    if chosen:
+        setting("spark.sql.parquet.compression.codec", chosen)
+    weather = rows.frame(spark, "weather_daily", [observation("A", date) for date in DAYS])
+    table = tables.StoredTable(spark, str(tmp_path / "table"))
+    for partitioning in (tables.by_year(), None):
+        table.replace(weather, partitioning)
+        footers = map(pq.read_metadata, Path(table.path).rglob("*.parquet"))
+        groups = (footer.row_group(0) for footer in footers if footer.num_rows)
+        assert {group.column(0).compression for group in groups} == {codec}
+        assert_same_rows(table.read(), weather)
+
+
 def test_a_resumed_load_shuffles_no_bronze_or_silver_table(spark, landed, shuffles):
     QUERIES["full_load_resume_job"](spark, landed)
     assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
