@@ -9,12 +9,13 @@ from pyspark.sql import DataFrameWriter
 from tests import rows
 from tests.comparison import assert_same_rows
 from tests.rows import body, day, observation, page, report, update
-from thermoload.jobs import catalog, incremental
+from thermoload.jobs import catalog, incremental, refresh
 from thermoload.operators import demand_series, infill, joins
 from thermoload.plans import layers
 from thermoload.plans.registry import all_queries
 from thermoload.runtime import files
 from thermoload.sinks import tables
+from thermoload.sinks.warehouse import Warehouse
 from thermoload.sources.landing import read_landed
 
 QUERIES = all_queries()
@@ -177,6 +178,23 @@ def test_a_resumed_load_shuffles_no_bronze_or_silver_table(spark, landed, shuffl
     assert [shuffles[name] for name in ROW_BY_ROW] == [0] * 4
 
 
+def test_monthly_tables_are_written_by_the_tasks_that_summed_them(spark, landed, shuffles):
+    QUERIES["full_load_resume_job"](spark, landed)
+    assert (shuffles["monthly_station_summary"], shuffles["monthly_region_demand"]) == (2, 1)
+
+
+def test_a_summary_of_many_partitions_is_still_gathered_into_one_file_each(
+    spark, tmp_path, setting
+):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    dates = [day(31 * n) for n in range(tables.OPEN_FILES + 1)]
+    silver = rows.silver(spark, [observation(name, date) for name in NAMES for date in dates])
+    warehouse = Warehouse(spark, str(tmp_path), layout="months")
+    refresh.store_monthly_summary(warehouse, silver)
+    stored = warehouse.table(catalog.MONTHLY_STATIONS).read()
+    assert (stored.count(), len(stored.inputFiles())) == (len(NAMES) * len(dates), len(dates))
+
+
 def test_a_weather_rebuild_stores_observations_without_a_shuffle(spark, landed, shuffles):
     sizes = QUERIES["weather_refresh_job"](spark, landed)
     assert rows.values(sizes, "row_count") == [4000, 4000, 8 * 17, 0]
