@@ -201,6 +201,14 @@ def test_a_weather_rebuild_stores_observations_without_a_shuffle(spark, landed,
     assert (shuffles["bronze_weather"], shuffles["silver_weather"]) == (0, 0)
 
 
+def test_the_dashboard_is_stored_without_a_shuffle(spark, landed, shuffles):
+    sizes = QUERIES["weather_refresh_job"](spark, landed, today=day(375))
+    dashboard = sizes.where("table_name = 'dashboard_recent'")
+    found = rows.tuples(dashboard, "row_count", "first_date", "last_date")
+    assert found == [(8 * 31, day(345), day(375))]
+    assert shuffles["dashboard_recent"] == 0
+
+
 @pytest.fixture
 def dealt_out(spark, landed, monkeypatch, capsys):
     """Asserts that a query shares each scan among tasks, by its size, before it groups any row."""
