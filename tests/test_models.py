@@ -236,6 +236,20 @@ def test_stations_that_are_fitted_together_get_the_adjustments_that_they_get_alo
         assert alone.equals(together[together.station == subject].reset_index(drop=True))
 
 
+def test_records_are_collected_once_and_fitted_in_more_tasks_as_stations_grow(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(breaks, "SUBJECTS_PER_TASK", 2, raising=False)
+    stations = spark.range(22).selectExpr("string(id) AS station", "40 + id / 20 AS latitude")
+    calendar = "explode(sequence(DATE '2020-01-01', DATE '2021-12-01', INTERVAL 1 MONTH))"
+    months = stations.selectExpr("station", f"{calendar} AS month_date", "10D AS avg_temp_c")
+    found = breaks.adjust_breaks(months, stations.selectExpr("*", "-78D AS longitude"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "collect_list" not in plan and ", 11), REPARTITION_BY_NUM" in plan
+    assert rows.values(found, "adjusted_temp_c") == [10] * 22 * 24
+
+
 def test_boundary_tuning_follows_the_weather_that_drives_demand(spark):
     draw = np.random.default_rng(1)
     west, east, elsewhere = draw.integers(0, 350, (3, 200))

@@ -54,6 +54,16 @@ def test_nearest_stations_equal_an_exhaustive_search(spark, spread, stations_per
     assert sorted(rows.tuples(found)) == expected
 
 
+def test_the_search_takes_more_tasks_as_the_places_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr(proximity, "PLACES_PER_TASK", 1, raising=False)
+    count = spark.sparkContext.defaultParallelism + 3
+    sites = stations(spark, [(40 + n / 1000, -78.0) for n in range(count)])
+    found = proximity.nearest_stations(sites.withColumnRenamed("station", "place"), sites, 1, 100)
+    found.explain()
+    assert f", {count}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(rows.tuples(found)) == [(f"S{n:04}", 1, f"S{n:04}", 0) for n in range(count)]
+
+
 def test_colocated_groups_equal_an_exhaustive_search(spark):
     chain = [(10 + 0.0044 * n, 20.0) for n in range(40)]
     points = np.vstack([towns(3, 700, 0.02), chain])

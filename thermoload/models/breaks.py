@@ -16,6 +16,7 @@ A single fit is too small for numpy to be quick, so a task searches many station
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby, islice
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from thermoload.operators.joins import salted_join
 from thermoload.operators.proximity import nearest_stations
-from thermoload.runtime.scratch import materialize
+from thermoload.runtime.scratch import materialize, materialize_measured
 
 # The median absolute difference between two normal values, in standard deviations.
 MEDIAN_DIFFERENCE = 0.954
@@ -42,6 +43,7 @@ PRICE_DECAY = 5
 ROUNDING_MARGIN = 1e-5
 RECORDS_PER_TASK = 10_000
 SUBJECTS_PER_BATCH = 128
+SUBJECTS_PER_TASK = 32 * SUBJECTS_PER_BATCH
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,9 @@ class BreakSearch:
     min_t_statistic: float = 5
 
 
-def _comparisons(months: DataFrame, positions: DataFrame, search: BreakSearch) -> DataFrame:
+def _comparisons(records: DataFrame, positions: DataFrame, search: BreakSearch) -> DataFrame:
     """Pairs of a ``subject`` and another ``station``, both with long enough records."""
-    lengths = months.groupBy("station").count()
-    long_enough = lengths.where(F.col("count") >= 2 * search.min_segment_months)
+    long_enough = records.where(F.size("months") >= 2 * search.min_segment_months)
     sites = materialize(positions.join(long_enough, "station", "left_semi"))
     places = sites.withColumnRenamed("station", "subject")
     nearest = nearest_stations(places, sites, search.neighbors + 1, search.max_km)
@@ -286,14 +287,13 @@ def adjust_breaks(
     months are shifted to today's level. Stations with too few neighbors to compare with stay
     unadjusted. A task fits a fixed number of stations at a time; the calendar bounds their records.
     """
-    months = materialize(months)
     number = F.expr("year(month_date) * 12 + month(month_date) - 1 AS month")
-    records = (
+    records, station_count = materialize_measured(
         months.groupBy("station")
         .agg(F.sort_array(F.collect_list(F.struct(number, "avg_temp_c"))).alias("record"))
         .selectExpr("station", "record.month AS months", "record.avg_temp_c AS temps")
     )
-    pairs = materialize(_comparisons(months, positions, search))
+    pairs = materialize(_comparisons(records, positions, search))
     lent = salted_join(pairs, records, ["station"], rows_per_task=RECORDS_PER_TASK)
 
     def adjust(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -304,7 +304,8 @@ def adjust_breaks(
             yield _adjust(some, search)
 
     # The fits are far costlier than their bytes suggest, so their tasks are kept from merging.
-    tasks = int(months.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least_tasks = int(months.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, math.ceil(station_count / SUBJECTS_PER_TASK))
     schema = "station string, month int, avg_temp_c double, adjustment_c double, is_break boolean"
     return (
         lent.unionByName(records.withColumn("subject", F.col("station")))

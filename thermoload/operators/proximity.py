@@ -25,6 +25,7 @@ AXES = ("x", "y", "z")
 # Cubes of this level are as small as the error of a coordinate in double precision.
 FINEST_LEVEL = 20
 STATIONS_PER_TILE = 64
+PLACES_PER_TASK = 8000
 METRE_KM = 0.001
 BITS_PER_AXIS = 21
 
@@ -100,7 +101,7 @@ def nearest_stations(
     place and are returned. Distances are compared to the metre and ties go to the least station.
 
     At each level a place ranks its tiles by their greatest distance and finds the distance within
-    which it is sure of ``count`` stations. Tiles that begin beyond it can't matter.
+    which it is sure of ``count`` stations. Tiles and stations beyond it can't matter.
     """
     keys = [name for name in places.columns if name not in ("latitude", "longitude")]
     radius = chord_km(max_km) + METRE_KM
@@ -120,16 +121,21 @@ def nearest_stations(
     place = Window.partitionBy(*keys)
     covered = F.sum("size").over(place.orderBy("far"))
     reach = F.min(F.when(F.col("covered") >= count, F.col("far"))).over(place)
+    within_reach = f"reach IS NULL OR near <= reach + {2 * METRE_KM}"
+    # A place meets many tiles at every level, so its work is far greater than its bytes suggest.
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(places.count() / PLACES_PER_TASK))
     frontier = grid.probe(located, radius)
     for level in range(depth + 1):
         frontier = (
             frontier.join(grid.tiles(points, level), "parent")
             .withColumns(_distance_bounds())
             .where(F.col("near") <= radius)
+            .repartition(tasks, *keys)
             .withColumn("covered", covered)
             .withColumn("reach", reach)
-            .where(f"reach IS NULL OR near <= reach + {2 * METRE_KM}")
-            .select(*located.columns, F.col("tile").alias("parent"))
+            .where(within_reach)
+            .select(*located.columns, "reach", F.col("tile").alias("parent"))
         )
 
     members = points.select(
@@ -137,10 +143,13 @@ def nearest_stations(
         "station",
         F.col("latitude").alias("station_lat"),
         F.col("longitude").alias("station_lon"),
+        *(F.struct(*AXES).alias(corner) for corner in ("low", "high")),
     )
     ends = (F.col(name) for name in ("latitude", "longitude", "station_lat", "station_lon"))
     return (
         frontier.join(members, "parent")
+        .withColumns(_distance_bounds())
+        .where(within_reach)
         .select(*keys, "station", great_circle_km(*ends).alias("distance_km"))
         .where(F.col("distance_km") <= max_km)
         .withColumn("nearness", F.row_number().over(place.orderBy("distance_km", "station")))
