@@ -2,6 +2,7 @@
 
 from tests import rows
 from tests.rows import body, page, report
+from thermoload.runtime.scratch import materialize
 from thermoload.sources import pages
 
 GOOD = body([report()])
@@ -76,3 +77,12 @@ def test_an_offset_that_landed_twice_counts_once(spark, capsys):
     ]
     failures = rows.tuples(pages.page_failures(landed), "cause", "first_page_id")
     assert sorted(failures) == [("http_error", 6), ("no_answer", 3), ("unreadable", 7)]
+
+
+def test_pages_are_sorted_without_their_objects_to_judge_a_fetch(spark, capsys):
+    records = [page(1, body([report()] * 3, 4)), page(2, None, fetch_id=1, http_status=500)]
+    completeness = pages.fetch_completeness(materialize(parsed(spark, records)))
+    completeness.explain()
+    after_the_first_sort, before_it = capsys.readouterr().out.rsplit(" Sort ", 1)
+    assert "size(objects#" in before_it and "objects#" not in after_the_first_sort
+    assert rows.tuples(completeness) == [(1, "PJM", 2, 1, 3, 4, False)]
