@@ -268,6 +268,14 @@ def test_demand_is_dealt_out_before_its_seasons_are_summed(dealt_out):
     dealt_out("demand_seasonal_profile", scans=1)
 
 
+def test_all_seasons_share_one_hash_table_beside_the_two_of_the_days(spark, landed, capsys):
+    profile = QUERIES["demand_seasonal_profile"](spark, landed)
+    profile.explain()
+    assert capsys.readouterr().out.split(" Exchange ")[-2].count("HashAggregate") == 3
+    overall = profile.where("month IS NULL AND day_of_week IS NULL")
+    assert rows.tuples(overall, "days", "avg_demand_mwh", "demand_index") == [(500, 100, 1)] * 8
+
+
 def test_demand_is_dealt_out_before_its_duration_curves_are_collected(dealt_out):
     dealt_out("load_duration", scans=1)
 

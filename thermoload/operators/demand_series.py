@@ -84,13 +84,11 @@ def seasonal_profile(daily: DataFrame) -> DataFrame:
     A null month or weekday stands for all of them. Weekdays count from 1 for Sunday.
     """
     region = "region_code"
-    cells = daily.groupBy(
-        region, F.month("date").alias("month"), F.dayofweek("date").alias("day_of_week")
-    ).agg(F.count("*").alias("days"), F.sum("demand_mwh").alias("total"))
+    days = daily.withColumns({"month": F.month("date"), "day_of_week": F.dayofweek("date")})
     seasons = (["month", "day_of_week"], ["month"], ["day_of_week"], [])
     levels = [[region, *season] for season in seasons]
-    profile = cells.groupingSets(levels, *levels[0]).agg(
-        F.sum("days").alias("days"), (F.sum("total") / F.sum("days")).alias("avg_demand_mwh")
+    profile = days.groupingSets(levels, *levels[0]).agg(
+        F.count("*").alias("days"), (F.sum("demand_mwh") / F.count("*")).alias("avg_demand_mwh")
     )
     overall = F.expr("max(IF(month IS NULL AND day_of_week IS NULL, avg_demand_mwh, NULL))")
     index = F.col("avg_demand_mwh") / overall.over(Window.partitionBy(region))
