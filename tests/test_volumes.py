@@ -13,7 +13,7 @@ from thermoload.jobs import catalog, incremental, refresh
 from thermoload.operators import demand_series, infill, joins
 from thermoload.plans import layers
 from thermoload.plans.registry import all_queries
-from thermoload.runtime import files
+from thermoload.runtime import files, tasks
 from thermoload.sinks import tables
 from thermoload.sinks.warehouse import Warehouse
 from thermoload.sources.landing import read_landed
@@ -280,6 +280,16 @@ def test_demand_is_dealt_out_before_its_duration_curves_are_collected(dealt_out)
     dealt_out("load_duration", scans=1)
 
 
+@pytest.mark.parametrize(("stored_mb", "count"), [(300, 150), (1000, 200), (20_000, 10_000)])
+def test_demand_is_streamed_to_its_tasks_while_that_takes_less_memory(
+    spark, landed, setting, monkeypatch, capsys, stored_mb, count
+):
+    setting("spark.sql.files.minPartitionNum", 8)
+    monkeypatch.setattr(tasks, "_stored_bytes", lambda _: stored_mb * 2**20, raising=False)
+    QUERIES["load_duration"](spark, landed).explain()
+    assert f", {count}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_a_first_demand_merge_shuffles_changed_rows_in_one_join(spark, landed, joined_by_shuffle):
     merged = QUERIES["demand_upsert"](spark, landed)
     assert dict(rows.tuples(merged.groupBy("demand_mwh").count())) == {100: 3900, 7: 100}

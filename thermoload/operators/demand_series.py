@@ -17,7 +17,7 @@ from thermoload.functions.rounding import exact_mwh
 from thermoload.functions.statistics import value_at_percent
 from thermoload.operators.joins import as_of_join
 from thermoload.operators.quality import STUDY_START
-from thermoload.runtime.tasks import DEMAND_BYTES_PER_TASK, task_count
+from thermoload.runtime.tasks import DEMAND_BYTES_PER_TASK, leanest_task_count, task_count
 
 KWH_PER_MWH = 1000
 
@@ -42,7 +42,7 @@ def daily_demand(silver: DataFrame, end: dt.date, start: dt.date = STUDY_START)
     """
     return (
         silver.where(F.col("region_code").isNotNull() & F.col("date").between(start, end))
-        .repartition(task_count(silver, DEMAND_BYTES_PER_TASK), "region_code")
+        .repartition(leanest_task_count(silver, DEMAND_BYTES_PER_TASK), "region_code")
         .groupBy("region_code", "date")
         .agg(F.avg("demand_mwh").alias("demand_mwh"), F.avg(exact_mwh()).alias("exact_mwh"))
     )
