@@ -290,6 +290,15 @@ def test_demand_is_streamed_to_its_tasks_while_that_takes_less_memory(
     assert f", {count}), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_streaming_never_gives_a_task_more_than_a_few_shares(
+    spark, landed, setting, monkeypatch, capsys
+):
+    setting("spark.sql.files.minPartitionNum", 8)
+    monkeypatch.setattr(tasks, "_stored_bytes", lambda _: 8000 * 2**20)
+    QUERIES["load_duration"](spark, landed).explain()
+    assert ", 4000), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_a_first_demand_merge_shuffles_changed_rows_in_one_join(spark, landed, joined_by_shuffle):
     merged = QUERIES["demand_upsert"](spark, landed)
     assert dict(rows.tuples(merged.groupBy("demand_mwh").count())) == {100: 3900, 7: 100}
