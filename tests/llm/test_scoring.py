@@ -1,11 +1,14 @@
 """The attention network's mathematics, and the scores that Spark computes with it."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import by_id, corpus
+from thermoload.llm import attention, scoring
 from thermoload.llm.attention import Architecture, Network
 from thermoload.llm.queries import language_model_scores
 from thermoload.llm.scoring import Schedule, score_documents
@@ -96,3 +99,56 @@ def test_with_millions_of_words_the_network_beats_word_counts_on_held_out_text(s
     held_out = language_model_scores(spark, str(samples / "sf0.1")).where("held_out")
     network, unigram = held_out.agg(F.sum("score"), F.sum("base_score")).first()
     assert unigram < network < 0
+
+
+def test_scores_are_clipped_only_where_they_are_out_of_range(weights, monkeypatch):
+    clipped, clip = [], np.clip
+
+    def recording(scores, *limits, out):
+        clipped.append(np.abs(scores).max())
+        return clip(scores, *limits, out=out)
+
+    monkeypatch.setattr(np, "clip", recording)
+    text = np.random.default_rng(2).integers(0, 7, 40)
+    log_probabilities(weights, text)
+    assert not clipped
+    large = weights.astype(np.float32)
+    parts = NETWORK._parts(large)
+    for matrix in parts.query, parts.to_class, parts.to_symbol:
+        matrix *= 300
+    assert np.isfinite(log_probabilities(large, text)).all()
+    assert min(clipped) > attention.MAX_SCORE
+
+
+def test_scoring_weighs_each_pair_of_symbols_once_unless_they_are_too_many(weights, monkeypatch):
+    symbols = np.random.default_rng(3).integers(0, 7, 200)
+    batches = list(NETWORK.windows(symbols, np.array([1, 199]), 9))
+    sizes, odds = [], attention._odds
+
+    def recording(queries, keys):
+        sizes.append(odds(queries, keys).size)
+        return odds(queries, keys)
+
+    def scores():
+        scorer = attention.Scorer(NETWORK, weights)
+        return np.concatenate([scorer.log_probabilities(windows)[1] for windows in batches])
+
+    monkeypatch.setattr(attention, "_odds", recording)
+    looked_up = scores()
+    assert sizes == [7 * 7]
+    monkeypatch.setattr(attention, "MAX_TABLE_CELLS", 7 * 7 - 1)
+    assert scores() == pytest.approx(looked_up, rel=1e-12)
+    assert len(sizes) == 1 + len(batches)
+
+
+def test_rare_words_are_sorted_by_a_number_and_told_apart_when_it_is_equal(
+    spark, setting, monkeypatch
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    encoded = spark.sql("SELECT 1 id, 2 text_hash, array('ab', 'cd', 'ab', 'ef') rare_words")
+    vocabulary = spark.sql("VALUES ('ab', 3L), ('cd', 7L), ('gh', 9L) counts(word, count)")
+    totals = scoring._rare_word_totals(encoded, vocabulary)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[length\([^,]+\], \[length\([^,]+\]", plan)
+    assert totals.collect() == [(1, 2, 1, pytest.approx(np.log10(3.5 * 7.5 * 3.5 * 0.5)))]

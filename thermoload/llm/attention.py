@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from thermoload.llm.tokens import running_sums, spread
 # Scores are in bits. They are clipped here, which keeps odds and their ratios within 32-bit floats.
 MAX_SCORE = 55.0
 ADAM_DECAYS = (0.9, 0.98)
+# Scoring keeps a table of all pairs of symbols if it needs no more cells than this.
+MAX_TABLE_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -70,11 +73,24 @@ class _Weights(NamedTuple):
 
 
 def _exponentiate(scores: np.ndarray, greatest_possible: float = math.inf) -> None:
-    if greatest_possible > MAX_SCORE:
+    if greatest_possible > MAX_SCORE and max(scores.max(), -scores.min()) > MAX_SCORE:
         np.clip(scores, -MAX_SCORE, MAX_SCORE, out=scores)
     np.exp2(scores, out=scores)
 
 
+def _odds(queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    odds = queries @ keys.mT
+    _exponentiate(odds)
+    return odds
+
+
+def _project(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``rows @ matrix`` as one product, where NumPy would take one for each window."""
+    out, flat = np.empty_like(rows) if out is None else out, (-1, len(matrix))
+    np.matmul(rows.reshape(flat), matrix, out=out.reshape(flat))
+    return out
+
+
 def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
     """``table[numbers] += rows`` with repeated numbers, two values at a time."""
     pair = np.result_type(table, 1j)
@@ -83,10 +99,6 @@ def _add_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
 
 
 class _Activations(NamedTuple):
-    embedded: np.ndarray
-    # The same, with a column for each place.
-    keys: np.ndarray
-    queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
     # The predicted places in the order of their targets, and a row for each of them.
@@ -94,6 +106,12 @@ class _Activations(NamedTuple):
     hidden: np.ndarray
 
 
+class _Outputs(NamedTuple):
+    # For each class, a row for every class and then for each symbol of this one.
+    by_class: list[np.ndarray]
+    greatest_scores: list[float]
+
+
 class _Block(NamedTuple):
     """Both softmaxes, for the hidden states whose targets lie in one class."""
 
@@ -131,6 +149,22 @@ class Network:
             start += math.prod(shape)
         return _Weights(*parts)
 
+    @cached_property
+    def _members(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's class, and its number within it."""
+        return spread(np.diff(self.class_bounds))
+
+    def _outputs(self, weights: _Weights) -> _Outputs:
+        layers = weights.to_class, weights.to_symbol
+        by_class = [
+            np.concatenate([weights.to_class, weights.to_symbol[first:end]])
+            for first, end in pairwise(self.class_bounds)
+        ]
+        # Hidden units lie between -1 and 1, which bounds the scores.
+        of_class, of_symbol = (np.einsum("ij->i", np.abs(layer)) for layer in layers)
+        within_class = np.maximum.reduceat(of_symbol, self.class_bounds[:-1])
+        return _Outputs(by_class, np.maximum(within_class, of_class.max()).tolist())
+
     def initial_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict the symbols' ``frequencies`` and attend to the nearest tokens."""
         random = np.random.default_rng(seed)
@@ -173,67 +207,57 @@ class Network:
             texts, numbers = texts[order], numbers[order]
         yield from batches(texts, bounds[texts] + numbers * stride, context, stride)
 
-    def _forward(self, weights: _Weights, windows: Windows) -> _Activations:
+    def _forward(
+        self, weights: _Weights, windows: Windows, embedded: np.ndarray, attention: np.ndarray
+    ) -> _Activations:
+        """Go on from the odds between queries and keys, which become the ``attention`` in place."""
         asked, distances = slice(-windows.targets.shape[1], None), windows.distances
-        as_query = weights.embedding @ weights.query
-        embedded = weights.embedding.take(windows.inputs, axis=0)
-        keys, queries = embedded.mT.copy(), as_query.take(windows.inputs[:, asked], axis=0)
-        attention = queries @ keys
-        _exponentiate(attention)
         attention *= np.where(distances >= 0, np.exp2(weights.distance)[distances], 0)
         rows = attention.reshape(-1, attention.shape[2])
         rows *= 1 / rows.dot(np.ones((rows.shape[1], 1), rows.dtype))
         attended = attention @ embedded
-        mixed = attended @ weights.value
+        mixed = _project(attended, weights.value)
         mixed += embedded[:, asked]
 
         places = np.flatnonzero(windows.predicted)
         places = places[np.argsort(windows.targets.take(places), kind="stable")]
-        hidden = np.tanh(mixed.reshape(-1, self.shape.width).take(places, axis=0))
+        hidden = np.tanh(mixed, out=mixed).reshape(-1, self.shape.width).take(places, axis=0)
         hidden[:, -1] = 1
-        return _Activations(embedded, keys, queries, attention, attended, places, hidden)
+        return _Activations(attention, attended, places, hidden)
 
-    def _blocks(self, weights: _Weights, windows: Windows, state: _Activations) -> Iterator[_Block]:
+    def _blocks(self, layers: _Outputs, windows: Windows, state: _Activations) -> Iterator[_Block]:
         targets = windows.targets.take(state.places).astype(np.int64)
-        edges, classes = np.searchsorted(targets, self.class_bounds), len(weights.to_class)
-        owners, ranks = spread(np.diff(self.class_bounds))
+        edges, classes = np.searchsorted(targets, self.class_bounds), len(layers.by_class)
+        owners, ranks = self._members
         row_starts = (classes + ranks) * np.diff(edges)[owners] - edges[owners]
         truth = row_starts.take(targets) + np.arange(len(targets))
         sums = np.repeat(np.eye(2, dtype=state.hidden.dtype), [classes, self.class_bounds[-1]], 1)
-        # Hidden units lie between -1 and 1, which bounds the scores.
-        layers = weights.to_class, weights.to_symbol
-        greatest = max(np.einsum("ij->i", np.abs(layer)).max() for layer in layers)
         spans = zip(pairwise(self.class_bounds), pairwise(edges.tolist()))
         for number, ((first, end), (left, right)) in enumerate(spans):
             if right > left:
                 symbols, states = slice(first, end), slice(left, right)
-                outputs = np.concatenate([weights.to_class, weights.to_symbol[symbols]])
-                odds = outputs.dot(state.hidden[states].T.copy())
-                _exponentiate(odds, greatest)
+                outputs = layers.by_class[number]
+                odds = outputs @ state.hidden[states].T
+                _exponentiate(odds, layers.greatest_scores[number])
                 totals = sums[:, : len(odds)] @ odds
                 yield _Block(number, symbols, states, outputs, odds, totals, truth[states])
 
     def log_probabilities(
         self, vector: np.ndarray, windows: Windows
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that the windows predict, and the natural logarithm of each one's chance."""
-        weights = self._parts(vector)
-        state = self._forward(weights, windows)
-        parts = (
-            (block.odds[block.number].copy(), block.odds.take(block.truth), block.totals)
-            for block in self._blocks(weights, windows, state)
-        )
-        of_class, of_symbol, totals = (np.concatenate(each, axis=-1) for each in zip(*parts))
-        logs = np.log(of_class / totals[0]) + np.log(of_symbol / totals[1])
-        return windows.tokens.take(state.places), logs
+        """:meth:`Scorer.log_probabilities` for a single batch."""
+        return Scorer(self, vector).log_probabilities(windows)
 
     def gradient(self, vector: np.ndarray, windows: Windows) -> np.ndarray:
         """The gradient of training windows' total negative log probability, in bits."""
         weights, result = self._parts(vector), np.zeros_like(vector)
-        slopes, state = self._parts(result), self._forward(weights, windows)
+        embedded = weights.embedding.take(windows.inputs, axis=0)
+        queries = (weights.embedding @ weights.query).take(windows.inputs, axis=0)
+        state = self._forward(weights, windows, embedded, _odds(queries, embedded))
+        slopes = self._parts(result)
 
         to_hidden, classes = np.empty_like(state.hidden), len(weights.to_class)
-        for block in self._blocks(weights, windows, state):
+        for block in self._blocks(self._outputs(weights), windows, state):
             errors, scales = block.odds, 1 / block.totals
             errors[:classes] *= scales[0]
             errors[classes:] *= scales[1]
@@ -242,7 +266,7 @@ class Network:
             to_outputs = errors.dot(state.hidden[block.states])
             slopes.to_class[:] += to_outputs[:classes]
             slopes.to_symbol[block.symbols] = to_outputs[classes:]
-            np.dot(errors.T, block.outputs, out=to_hidden[block.states])
+            np.matmul(errors.T, block.outputs, out=to_hidden[block.states])
         squares = np.square(state.hidden, out=state.hidden)
         to_hidden *= np.subtract(1, squares, out=squares)
         rows = np.zeros(windows.inputs.shape, np.int64)
@@ -251,19 +275,21 @@ class Network:
         to_embedded[~windows.predicted] = 0
 
         slopes.value[:] = (state.attended.mT @ to_embedded).sum(axis=0)
-        to_attended = to_embedded @ weights.value.T.copy()
-        to_embedded += state.attention.mT @ to_attended
-        to_scores = to_attended @ state.keys
+        # Arrays that have served are filled again, as they are still in the processor's caches.
+        to_attended = _project(to_embedded, weights.value.T, out=state.attended)
+        term = state.attention.mT @ to_attended
+        to_embedded += term
+        to_scores = to_attended @ embedded.mT
         to_scores -= np.einsum("wqk,wqk->wq", to_scores, state.attention)[..., None]
         to_scores *= state.attention
         to_scores *= math.log(2)
         past = windows.distances >= 0
         slopes.distance[:] = np.bincount(windows.distances[past], to_scores.sum(axis=0)[past])
 
-        to_queries = to_scores @ state.embedded
-        slopes.query[:] = (state.embedded.mT @ to_queries).sum(axis=0)
-        to_embedded += to_scores.mT @ state.queries
-        to_embedded += to_queries @ weights.query.T.copy()
+        to_queries = np.matmul(to_scores, embedded, out=to_attended)
+        slopes.query[:] = (embedded.mT @ to_queries).sum(axis=0)
+        to_embedded += np.matmul(to_scores.mT, queries, out=term)
+        to_embedded += _project(to_queries, weights.query.T, out=term)
         _add_rows(slopes.embedding, windows.inputs, to_embedded)
         return result
 
@@ -284,3 +310,49 @@ class Network:
             vector -= rate(seen) * mean / (np.sqrt(power / (1 - slow**step)) + 1e-4)
             seen += int(np.count_nonzero(windows.predicted))
         return vector
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A network with fixed weights. What follows from them alone is computed once, on first use.
+
+    That includes the odds that one symbol attends to another, which every window then looks up.
+    """
+
+    network: Network
+    vector: np.ndarray
+
+    @cached_property
+    def _weights(self) -> _Weights:
+        return self.network._parts(self.vector)
+
+    @cached_property
+    def _outputs(self) -> _Outputs:
+        return self.network._outputs(self._weights)
+
+    @cached_property
+    def _queries(self) -> np.ndarray:
+        return self._weights.embedding @ self._weights.query
+
+    @cached_property
+    def _pair_odds(self) -> np.ndarray:
+        return _odds(self._queries, self._weights.embedding)
+
+    def _forward(self, windows: Windows) -> _Activations:
+        inputs, symbols = windows.inputs.astype(np.intp), len(self._queries)
+        asking = inputs[:, -windows.targets.shape[1] :]
+        embedded = self._weights.embedding.take(inputs, axis=0)
+        if symbols**2 > MAX_TABLE_CELLS:
+            odds = _odds(self._queries.take(asking, axis=0), embedded)
+        else:
+            odds = self._pair_odds.take(symbols * asking[:, :, None] + inputs[:, None], mode="wrap")
+        return self.network._forward(self._weights, windows, embedded, odds)
+
+    def log_probabilities(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that the windows predict, and the natural logarithm of each one's chance."""
+        state = self._forward(windows)
+        of_class, of_symbol = np.empty((2, len(state.places)), state.hidden.dtype)
+        for block in self.network._blocks(self._outputs, windows, state):
+            np.divide(block.odds[block.number], block.totals[0], out=of_class[block.states])
+            np.divide(block.odds.take(block.truth), block.totals[1], out=of_symbol[block.states])
+        return windows.tokens.take(state.places), np.log(of_class) + np.log(of_symbol)

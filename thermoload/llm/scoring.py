@@ -13,7 +13,7 @@ others are looked up in a shuffle join, which thus has no hot key.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,13 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.llm.attention import Architecture, Network
+from thermoload.llm.attention import Architecture, Network, Scorer
 from thermoload.llm.batches import BATCH_BYTES, flat_map, pack, per_row, unpack
 from thermoload.llm.corpus import KEY, attach, key_columns, whole_text, with_fields
 from thermoload.llm.crowds import scatter_crowds
 from thermoload.llm.frequencies import most_frequent
-from thermoload.llm.subwords import Subwords, word_tokens
+from thermoload.llm.subwords import Subwords, running_words
 from thermoload.llm.tokens import running_sums
+from thermoload.llm.vocabulary import count_words
 from thermoload.operators.joins import Lookup
 from thermoload.runtime.scratch import materialize, releasing_shuffles
 
@@ -40,10 +41,13 @@ SCORED_WINDOWS_AT_ONCE = 1280
 SMALLEST_BATCH = 8
 # Weights are averaged as integer multiples of this, so that the order of summing doesn't matter.
 WEIGHT_UNIT = 2.0**-20
+# A copy is shuffled in stretches of this many weights, and each stretch is summed on its own.
+WEIGHTS_PER_ROW = 1024
 # The copies of one row stay together while their words fill less than this share of a shard.
 CROWD_SHARE = 0.1
 
 ENCODED = "n_tokens bigint, frequent_logs double, rare_words array<string>, ids binary"
+WEIGHTS = "first bigint, units array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -97,25 +101,20 @@ class _Alphabet:
         return unpack(ids, np.min_scalar_type(len(self.symbols) - 1))
 
 
-def _count_words(texts: pa.Array) -> Sequence:
-    distinct, numbers, _ = word_tokens(texts)
-    return distinct, np.bincount(numbers)
-
-
 def _encode(subwords: Subwords, frequent: pa.RecordBatch, texts: pa.Array) -> Sequence:
-    distinct, numbers, bounds = word_tokens(texts)
-    entries = pc.index_in(distinct, frequent["word"]).fill_null(-1).to_numpy().copy()
-    others = distinct.filter(entries < 0)
-    entries[entries < 0] = len(frequent) + np.arange(len(others))
-    entries = entries[numbers]
+    words, bounds = running_words(texts)
+    entries = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy().copy()
+    rare = entries < 0
+    rare_words = words.filter(rare)
+    numbered = rare_words.dictionary_encode()
+    others = numbered.dictionary
+    entries[rare] = len(frequent) + numbered.indices.to_numpy()
 
     logs = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), np.zeros(len(others)))
-    rare = entries >= len(frequent)
-    rare_words = others.take(entries[rare] - len(frequent))
     spelled = pa.concat_arrays([frequent["ids"], subwords.spell(others)]).take(entries)
     return (
         np.diff(bounds),
-        np.add.reduceat(logs[entries], bounds[:-1]),
+        np.add.reduceat(logs.take(entries), bounds[:-1]),
         pa.ListArray.from_arrays(running_sums(rare)[bounds], rare_words),
         pack(spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds]),
     )
@@ -123,6 +122,8 @@ def _encode(subwords: Subwords, frequent: pa.RecordBatch, texts: pa.Array) -> Se
 
 def _frequent_words(vocabulary: DataFrame, limit: int, subwords: Subwords) -> pa.RecordBatch:
     found = most_frequent(vocabulary, limit).select("word", "count").toArrow()
+    # Side by side, the entries that are looked up most stay in the processor's caches.
+    found = found.sort_by([("count", "descending")])
     words, counts = (column.combine_chunks() for column in found.columns)
     words = words.cast(pa.string())
     return pa.record_batch({"word": words, "count": counts, "ids": subwords.spell(words)})
@@ -140,6 +141,14 @@ def _subword_counts(training: DataFrame, end_id: int) -> np.ndarray:
     return counts
 
 
+def _sum_copies(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    units = (batch["units"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
+    total = sum(copies.sum(axis=0) for copies in units)
+    yield pa.record_batch({"first": [key[0].as_py()], "units": [total]})
+
+
 def _train_phase(
     shards: DataFrame,
     alphabet: _Alphabet,
@@ -160,10 +169,12 @@ def _train_phase(
         # A last entry of 1 adds up to the divisor of the mean.
         copy = np.append(trained.astype(np.float64), 1)
         units = percent_full * np.rint(copy / WEIGHT_UNIT).astype(np.int64)
-        return pa.table({"weight": np.arange(len(copy)), "units": units})
+        firsts = np.arange(0, len(units), WEIGHTS_PER_ROW)
+        return pa.table({"first": firsts, "units": np.split(units, firsts[1:])})
 
-    copies = shards.groupBy("shard").applyInArrow(train, "weight bigint, units bigint")
-    sums = copies.groupBy("weight").sum("units").toArrow().sort_by("weight")[1].to_numpy()
+    copies = shards.groupBy("shard").applyInArrow(train, WEIGHTS)
+    summed = copies.groupBy("first").applyInArrow(_sum_copies, WEIGHTS)
+    sums = pc.list_flatten(summed.toArrow().sort_by("first")["units"]).to_numpy()
     return (sums[:-1] / sums[-1]).astype(np.float32) if len(sums) else weights
 
 
@@ -192,11 +203,11 @@ def _train(training: DataFrame, tokens: int, alphabet: _Alphabet, schedule: Sche
     return weights
 
 
-def _score(alphabet: _Alphabet, weights: np.ndarray, ids: pa.Array) -> Sequence:
+def _score(alphabet: _Alphabet, scorer: Scorer, ids: pa.Array) -> Sequence:
     ids, lengths = alphabet.read(ids)
     network, logs = alphabet.network, alphabet.log_shares[ids]
     for windows in network.windows(alphabet.symbols[ids], lengths, SCORED_WINDOWS_AT_ONCE):
-        tokens, predicted = network.log_probabilities(weights, windows)
+        tokens, predicted = scorer.log_probabilities(windows)
         logs[tokens] += predicted
     return (np.add.reduceat(logs, running_sums(lengths)[:-1]) / math.log(10),)
 
@@ -204,9 +215,11 @@ def _score(alphabet: _Alphabet, weights: np.ndarray, ids: pa.Array) -> Sequence:
 def _rare_word_totals(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per key, over all its rows: the unknown words, and the smoothed logs of the rare ones."""
     count = F.coalesce("count", F.lit(0))
+    rare = encoded.select(*KEY, F.explode("rare_words").alias("rare"))
+    # Spark sorts by every equality of a join, and by one number far faster than by strings.
+    same_word = F.col("rare").between(F.col("word"), F.col("word"))
     return (
-        encoded.select(*KEY, F.explode("rare_words").alias("word"))
-        .join(vocabulary, "word", "left")
+        rare.join(vocabulary, (F.xxhash64("rare") == F.xxhash64("word")) & same_word, "left")
         .groupBy(*KEY)
         .agg(
             F.count_if(count == 0).alias("n_unknown"),
@@ -243,9 +256,7 @@ def score_documents(
     texts = docs.select(whole_text(), *key_columns().values(), learns).toDF("text", *KEY, "learns")
 
     with releasing_shuffles(docs.sparkSession):
-        training = texts.where("learns").select("text")
-        counted = flat_map(training, _count_words, "word string, count bigint", BATCH_BYTES)
-        vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        vocabulary = materialize(count_words(texts.where("learns").select("text")))
         distinct, total = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
         encode = partial(_encode, subwords, _frequent_words(vocabulary, frequent_words, subwords))
         encoded = with_fields(texts, per_row(encode, ENCODED, BATCH_BYTES)("text"))
@@ -255,7 +266,8 @@ def score_documents(
         alphabet = _Alphabet.of(counts, shape)
         weights = _train(encoded.where("learns"), int(counts.sum()), alphabet, schedule)
 
-    score = per_row(partial(_score, alphabet, weights), "score double")("ids")["score"]
+    scorer = Scorer(alphabet.network, weights)
+    score = per_row(partial(_score, alphabet, scorer), "score double")("ids")["score"]
     per_text = (F.max(name).alias(name) for name in ("n_tokens", "frequent_logs", "score"))
     n_tokens, n_rows = F.col("n_tokens"), F.col("n_rows")
     logs = F.col("frequent_logs") + F.col("rare_logs") / n_rows

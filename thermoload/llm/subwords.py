@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,18 +23,25 @@ END = ""
 PIECE = r" [^ ]{0,64}|[^ ]{1,64}"
 
 
-def word_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Each text's words, with A to Z in lower case, and then :data:`END`.
-
-    Returns the distinct tokens, the number of each occurrence among them, and the texts' bounds.
-    """
+def running_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each text's words, with A to Z in lower case, and then :data:`END`; and the texts' bounds."""
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), END, " ")
     tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
-    encoded = tokens.flatten().dictionary_encode()
-    bounds = running_sums(tokens.value_lengths().to_numpy())
+    return tokens.flatten(), running_sums(tokens.value_lengths().to_numpy())
+
+
+def word_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct :func:`running_words`, each occurrence's number among them, and the bounds."""
+    words, bounds = running_words(texts)
+    encoded = words.dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy(), bounds
 
 
+def joined(words: pa.Array, bounds: Sequence[int]) -> pa.Array:
+    """The words between consecutive ``bounds``, each stretch as one string with single spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, words.cast(pa.string())), " ")
+
+
 @dataclass(frozen=True)
 class Subwords:
     """A tokenizer that encodes each word with a space before it, and :data:`END` as its own id."""
@@ -66,7 +74,8 @@ class Subwords:
 
     def spell(self, words: pa.Array) -> pa.ListArray:
         """The subword ids of each word."""
-        ids = self.encoding.encode_to_numpy(" ".join(["", *words.to_pylist()]))
+        text = f" {joined(words, [0, len(words)])[0].as_py()}" if len(words) else ""
+        ids = self.encoding.encode_to_numpy(text)
         starts = np.flatnonzero(self.opens_word[ids])
         ids = ids.astype(np.min_scalar_type(self.end_id))
         ids[starts[pc.equal(words, END).to_numpy(zero_copy_only=False)]] = self.end_id
